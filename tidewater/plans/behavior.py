@@ -41,3 +41,52 @@ def approx_distinct_users_per_item(spark: SparkSession, data_dir: str, rsd: floa
     return behavior_load_job(spark, data_dir).groupBy("item_id").agg(
         F.approx_count_distinct("user_id", rsd).alias("users")
     )
+
+
+# DuckDB statements of what the behaviour jobs return.
+
+DECODED_BEHAVIOR_SQL = r"""
+SELECT msg_offset, body,
+  CASE WHEN json_type(u) IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(CAST(u AS VARCHAR) AS BIGINT)
+       WHEN json_type(u) = 'VARCHAR' AND regexp_full_match(trim(json_extract_string(u, '$'), ' '), '-?[0-9]+')
+         THEN TRY_CAST(trim(json_extract_string(u, '$'), ' ') AS BIGINT) END AS user_id,
+  CASE WHEN json_type(i) IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(CAST(i AS VARCHAR) AS BIGINT)
+       WHEN json_type(i) = 'VARCHAR' AND regexp_full_match(trim(json_extract_string(i, '$'), ' '), '-?[0-9]+')
+         THEN TRY_CAST(trim(json_extract_string(i, '$'), ' ') AS BIGINT) END AS item_id,
+  CASE WHEN b IS NULL OR json_type(b) = 'NULL' THEN NULL
+       WHEN json_type(b) = 'VARCHAR' THEN json_extract_string(b, '$')
+       ELSE CAST(b AS VARCHAR) END AS behavior
+FROM (
+  SELECT msg_offset, body, json_extract(body, '$.user_id') AS u, json_extract(body, '$.item_id') AS i,
+    json_extract(body, '$.behavior') AS b
+  FROM behavior_feed WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+)
+"""
+
+STORED_BEHAVIOR_SQL = f"""
+SELECT msg_offset AS id, user_id, item_id, behavior FROM ({DECODED_BEHAVIOR_SQL})
+WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND (behavior IS NULL OR length(behavior) <= 256)
+"""
+
+BEHAVIOR_LOAD_JOB_SQL = STORED_BEHAVIOR_SQL
+
+BEHAVIOR_REJECTS_SQL = f"""
+SELECT msg_offset, body, user_id, item_id, behavior FROM ({DECODED_BEHAVIOR_SQL})
+WHERE user_id IS NULL OR item_id IS NULL OR length(behavior) > 256
+"""
+
+ITEM_BEHAVIOR_COUNTS_SQL = f"""
+SELECT item_id, behavior, COUNT(*) AS events, COUNT(DISTINCT user_id) AS users
+FROM ({STORED_BEHAVIOR_SQL}) GROUP BY 1, 2
+"""
+
+TOP_ITEMS_BY_BEHAVIOR_SQL = f"""
+SELECT behavior, CAST(rank AS INTEGER) AS rank, item_id, events FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY behavior ORDER BY events DESC, item_id ASC) AS rank
+  FROM ({ITEM_BEHAVIOR_COUNTS_SQL}) WHERE behavior IN ('view', 'cart', 'like', 'buy', 'share')
+) WHERE rank <= 10
+"""
+
+APPROX_DISTINCT_USERS_PER_ITEM_SQL = f"""
+SELECT item_id, COUNT(DISTINCT user_id) AS users FROM ({STORED_BEHAVIOR_SQL}) GROUP BY 1
+"""

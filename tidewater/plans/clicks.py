@@ -61,3 +61,46 @@ def click_statistics_messages(counts: DataFrame, time_pattern: str = CLICK_TIME_
         {"ignoreNullFields": "false"},
     )
     return counts.select(body.alias("value"))
+
+
+# DuckDB statements of what the click jobs return.
+
+DECODED_CLICKS_SQL = r"""
+SELECT msg_offset, msg_partition, msg_time, page,
+  make_timestamp(CAST(r.y AS BIGINT), CAST(r.m AS BIGINT), CAST(r.d AS BIGINT), CAST(r.h AS BIGINT) % 12,
+    CAST(r.mi AS BIGINT), CAST(r.s AS DOUBLE) + CAST(r.ms AS DOUBLE) / 1000) AS click_time
+FROM (
+  SELECT msg_offset, msg_partition, msg_time, json_extract_string(body, '$.page') AS page,
+    regexp_extract(json_extract_string(body, '$.timestamp'),
+      '^([0-9]{2})-([0-9]{2})-([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2}):([0-9]{3})$',
+      ['d', 'm', 'y', 'h', 'mi', 's', 'ms']) AS r
+  FROM click_feed
+)
+"""
+
+CLICK_COUNT_JOB_SQL = f"""
+SELECT make_timestamp(epoch_us(click_time) // 15000000 * 15000000) AS window_start,
+  make_timestamp(epoch_us(click_time) // 15000000 * 15000000 + 15000000) AS window_end, page, COUNT(*) AS count
+FROM ({DECODED_CLICKS_SQL}) GROUP BY 1, 2, 3
+"""
+
+CLICK_COUNTS_ARRIVAL_SQL = f"""
+SELECT make_timestamp(epoch_us(msg_time) // 15000000 * 15000000) AS window_start,
+  make_timestamp(epoch_us(msg_time) // 15000000 * 15000000 + 15000000) AS window_end, page, COUNT(*) AS count
+FROM ({DECODED_CLICKS_SQL}) GROUP BY 1, 2, 3
+"""
+
+TOP_PAGE_PER_WINDOW_SQL = f"""
+SELECT window_start, window_end, page, count FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY window_start ORDER BY count DESC, page ASC) AS rn
+  FROM ({CLICK_COUNT_JOB_SQL}) WHERE page IS NOT NULL
+) WHERE rn = 1
+"""
+
+LATE_CLICKS_SQL = f"""
+SELECT msg_offset, make_timestamp(epoch_us(click_time) // 15000000 * 15000000) AS window_start, page, msg_time
+FROM (
+  SELECT *, MAX(click_time) OVER (ORDER BY msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM ({DECODED_CLICKS_SQL})
+) WHERE make_timestamp(epoch_us(click_time) // 15000000 * 15000000 + 15000000) <= seen - INTERVAL 200 MILLISECOND
+"""

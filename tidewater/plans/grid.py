@@ -69,3 +69,105 @@ def shared_taxi_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     rides = _rides(spark, data_dir).select("driver_id", "taxi_id")
     fares = read_table(spark, data_dir, "fares").select("driver_id", "taxi_id")
     return graph.driver_taxi_groups(rides.unionByName(fares))
+
+
+# DuckDB statements of what the grid jobs return.
+
+def _cell_sql(lon: str, lat: str) -> str:
+    return (
+        f"CASE WHEN {lon} IS NULL OR {lat} IS NULL OR isnan({lon}) OR isnan({lat}) THEN NULL ELSE "
+        f"CAST(floor((74.05e0 - abs(CAST({lon} AS DOUBLE))) / 0.0014e0) "
+        f"+ 250e0 * floor((41.0e0 - CAST({lat} AS DOUBLE)) / 0.00125e0) AS INTEGER) END"
+    )
+
+
+START_CELL_SQL = _cell_sql("start_lon", "start_lat")
+END_CELL_SQL = _cell_sql("end_lon", "end_lat")
+
+CITY_ROWS_SQL = """
+SELECT * FROM ride_events
+WHERE CAST(start_lon AS DOUBLE) BETWEEN -74.05e0 AND -73.7e0 AND CAST(end_lon AS DOUBLE) BETWEEN -74.05e0 AND -73.7e0
+  AND CAST(start_lat AS DOUBLE) BETWEEN 40.5e0 AND 41.0e0 AND CAST(end_lat AS DOUBLE) BETWEEN 40.5e0 AND 41.0e0
+  AND NOT isnan(start_lon) AND NOT isnan(end_lon) AND NOT isnan(start_lat) AND NOT isnan(end_lat)
+"""
+
+RIDE_GRID_CELLS_SQL = f"SELECT ride_id, is_start, {START_CELL_SQL} AS start_cell, {END_CELL_SQL} AS end_cell FROM ride_events"
+
+GRID_CELL_CENTERS_SQL = f"""
+SELECT cell,
+  CAST(-(74.05e0 - 0.0014e0 * (cell % 250) - 0.0007e0) AS FLOAT) AS center_lon,
+  CAST(41.0e0 - 0.00125e0 * (cell // 250) - 0.000625e0 AS FLOAT) AS center_lat,
+  rides
+FROM (SELECT {START_CELL_SQL} AS cell, COUNT(DISTINCT ride_id) AS rides FROM ({CITY_ROWS_SQL}) WHERE is_start GROUP BY 1)
+"""
+
+HOURLY_PICKUPS_BY_CELL_SQL = f"""
+SELECT {START_CELL_SQL} AS cell, date_trunc('hour', start_time) AS hour_start, COUNT(DISTINCT ride_id) AS pickups
+FROM ({CITY_ROWS_SQL}) WHERE is_start AND start_time IS NOT NULL GROUP BY 1, 2
+"""
+
+APPROX_DISTINCT_DRIVERS_PER_CELL_HOUR_SQL = f"""
+SELECT {START_CELL_SQL} AS cell, date_trunc('hour', start_time) AS hour_start, COUNT(DISTINCT driver_id) AS drivers
+FROM ({CITY_ROWS_SQL}) WHERE is_start AND start_time IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_PICKUP_CELLS_DAILY_SQL = f"""
+SELECT day, CAST(rank AS INTEGER) AS rank, cell, pickups FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY day ORDER BY pickups DESC, cell ASC) AS rank FROM (
+    SELECT CAST(start_time AS DATE) AS day, {START_CELL_SQL} AS cell, COUNT(DISTINCT ride_id) AS pickups
+    FROM ({CITY_ROWS_SQL}) WHERE is_start AND start_time IS NOT NULL GROUP BY 1, 2
+  )
+) WHERE rank <= 10
+"""
+
+ORIGIN_DESTINATION_COUNTS_SQL = f"""
+WITH e AS (
+  SELECT ride_id, end_time, {START_CELL_SQL} AS start_cell, {END_CELL_SQL} AS end_cell
+  FROM ({CITY_ROWS_SQL}) WHERE NOT is_start
+), pick AS (
+  SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY ride_id
+    ORDER BY end_time DESC, start_cell ASC, end_cell ASC) AS rn FROM e) WHERE rn = 1
+), done AS (
+  SELECT ride_id, (epoch_us(et) - epoch_us(st)) / 1e6 AS duration_s FROM (
+    SELECT ride_id, MIN(start_time) FILTER (WHERE is_start) AS st, MAX(end_time) FILTER (WHERE NOT is_start) AS et,
+      COUNT(*) FILTER (WHERE NOT is_start) AS ends FROM ride_events GROUP BY ride_id
+  ) WHERE st IS NOT NULL AND ends > 0
+)
+SELECT start_cell, end_cell, COUNT(*) AS rides, AVG(duration_s) AS mean_duration_s
+FROM pick LEFT JOIN done USING (ride_id) GROUP BY 1, 2
+"""
+
+RIDE_DISTANCES_SQL = f"""
+SELECT ride_id, is_start,
+  110.25e0 * sqrt(pow(CAST(start_lat - end_lat AS DOUBLE), 2)
+    + pow(CAST(start_lon - end_lon AS DOUBLE) * cos(CAST(end_lat AS DOUBLE)), 2)) AS trip_km,
+  110.25e0 * sqrt(pow(CAST(CAST({DEFAULT_POINT_LAT} AS FLOAT) - lat AS DOUBLE), 2)
+    + pow(CAST(CAST({DEFAULT_POINT_LON} AS FLOAT) - lon AS DOUBLE) * cos(CAST(lat AS DOUBLE)), 2)) AS point_km
+FROM (SELECT *, CASE WHEN is_start THEN start_lon WHEN NOT is_start THEN end_lon END AS lon,
+  CASE WHEN is_start THEN start_lat WHEN NOT is_start THEN end_lat END AS lat FROM ride_events)
+"""
+
+RIDE_DIRECTIONS_SQL = """
+SELECT ride_id, is_start,
+  CASE WHEN start_lon IS NULL OR start_lat IS NULL OR end_lon IS NULL OR end_lat IS NULL
+    OR isnan(start_lon) OR isnan(start_lat) OR isnan(end_lon) OR isnan(end_lat) THEN NULL
+  ELSE CAST(trunc(degrees(atan2(CAST(end_lat - start_lat AS DOUBLE),
+    CASE WHEN b = 0 THEN 0e0 ELSE b END))) AS INTEGER) + 179 END AS heading
+FROM (SELECT *, CAST(end_lon - start_lon AS DOUBLE) * cos(CAST(start_lat AS DOUBLE)) AS b FROM ride_events)
+"""
+
+SHARED_TAXI_GROUPS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT driver_id, taxi_id FROM (
+    SELECT driver_id, taxi_id FROM ride_events UNION ALL SELECT driver_id, taxi_id FROM fares
+  ) WHERE driver_id IS NOT NULL AND taxi_id IS NOT NULL
+), reach(driver_id, other) AS (
+  SELECT driver_id, driver_id FROM e
+  UNION
+  SELECT r.driver_id, e2.driver_id FROM reach r JOIN e e1 ON e1.driver_id = r.other JOIN e e2 ON e2.taxi_id = e1.taxi_id
+), g AS (SELECT driver_id, MIN(other) AS group_id FROM reach GROUP BY driver_id)
+SELECT g.driver_id, g.group_id,
+  (SELECT COUNT(*) FROM g g2 WHERE g2.group_id = g.group_id) AS group_drivers,
+  (SELECT COUNT(DISTINCT e.taxi_id) FROM e JOIN g g3 ON e.driver_id = g3.driver_id WHERE g3.group_id = g.group_id) AS group_taxis
+FROM g
+"""

@@ -86,3 +86,69 @@ def payment_messages(txns: DataFrame) -> DataFrame:
 def payment_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every card transaction as a keyed CSV message stamped with its time."""
     return payment_messages(read_table(spark, data_dir, "card_txns"))
+
+
+# DuckDB statements of what the payment jobs return.
+
+PARSED_PAYMENTS_SQL = r"""
+SELECT msg_offset, msg_partition, msg_time, CAST(a AS BIGINT) AS account_id, CAST(b AS BIGINT) AS amount,
+  strptime(c, '%Y-%m-%d %H:%M:%S') AS payment_time
+FROM (
+  SELECT *, ltrim(p[1], ' ') AS a, ltrim(p[2], ' ') AS b, ltrim(p[3], ' ') AS c
+  FROM (SELECT *, string_split(body, ',') AS p FROM payment_feed WHERE body IS NOT NULL)
+  WHERE len(p) = 3
+)
+WHERE regexp_full_match(a, '-?[0-9]+') AND regexp_full_match(b, '-?[0-9]+')
+  AND regexp_full_match(c, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+  AND TRY_CAST(a AS BIGINT) IS NOT NULL AND TRY_CAST(b AS BIGINT) IS NOT NULL
+  AND try_strptime(c, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+"""
+
+SPEND_REPORT_JOB_SQL = f"""
+SELECT account_id, date_trunc('hour', payment_time) AS log_ts, CAST(SUM(amount) AS BIGINT) AS amount
+FROM ({PARSED_PAYMENTS_SQL}) GROUP BY 1, 2
+"""
+
+SPEND_BY_HOUR_FLOOR_SQL = SPEND_REPORT_JOB_SQL
+
+PAYMENT_FEED_REJECTS_SQL = f"""
+SELECT msg_offset, msg_partition, body FROM payment_feed
+WHERE msg_offset NOT IN (SELECT msg_offset FROM ({PARSED_PAYMENTS_SQL}))
+"""
+
+LATE_PAYMENTS_SQL = f"""
+SELECT msg_offset, account_id, date_trunc('hour', payment_time) AS log_ts, amount FROM (
+  SELECT *, MAX(payment_time) OVER (ORDER BY msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM ({PARSED_PAYMENTS_SQL})
+) WHERE date_trunc('hour', payment_time) + INTERVAL 1 HOUR <= seen - INTERVAL 5 SECOND
+"""
+
+FRAUD_ALERT_JOB_SQL = """
+WITH t AS (SELECT DISTINCT ON (txn_id) txn_id, account_id, amount, txn_time FROM card_txns),
+l AS (
+  SELECT *, LAG(amount) OVER w AS prev_amount, LAG(txn_time) OVER w AS prev_time, LAG(txn_id) OVER w AS prev_id
+  FROM t WINDOW w AS (PARTITION BY account_id ORDER BY txn_time, txn_id)
+)
+SELECT account_id, txn_id, amount, txn_time, prev_id AS small_txn_id FROM l
+WHERE prev_amount < 1.0e0 AND amount > 500.0e0 AND epoch_us(txn_time) - epoch_us(prev_time) < 60000000
+"""
+
+ACCOUNT_DAILY_RISK_SQL = f"""
+WITH s AS (
+  SELECT account_id, CAST(payment_time AS DATE) AS day, SUM(amount) AS spend, COUNT(*) AS payments
+  FROM ({PARSED_PAYMENTS_SQL}) GROUP BY 1, 2
+), a AS (
+  SELECT account_id, CAST(txn_time AS DATE) AS day, COUNT(*) AS alerts FROM ({FRAUD_ALERT_JOB_SQL}) GROUP BY 1, 2
+)
+SELECT COALESCE(s.account_id, a.account_id) AS account_id, COALESCE(s.day, a.day) AS day,
+  CAST(COALESCE(s.spend, 0) AS BIGINT) AS spend, COALESCE(s.payments, 0) AS payments, COALESCE(a.alerts, 0) AS alerts
+FROM s FULL OUTER JOIN a ON s.account_id = a.account_id AND s.day = a.day
+"""
+
+PAYMENT_CSV_EXPORT_SQL = """
+SELECT unhex(printf('%016x', account_id)) AS msg_key,
+  CAST(account_id AS VARCHAR) || ', ' || COALESCE(CAST(amount AS VARCHAR), '') || ', '
+    || strftime(txn_time, '%Y-%m-%d %H:%M:%S') AS value,
+  txn_time AS msg_time
+FROM card_txns
+"""

@@ -107,3 +107,109 @@ def ride_lines(rides: DataFrame) -> DataFrame:
 def ride_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ride event as a text line in the feed's print format."""
     return ride_lines(_rides(spark, data_dir))
+
+
+# DuckDB statements of what the ride jobs return, over views named after the tables.
+
+KIND_RANK_SQL = "CASE WHEN is_start THEN 0 WHEN NOT is_start THEN 1 ELSE 2 END"
+EVENT_TIME_SQL = "CASE WHEN is_start THEN start_time WHEN NOT is_start THEN end_time END"
+
+LONG_RIDES_JOB_SQL = """
+WITH s AS (
+  SELECT ride_id, MIN(start_time) AS s FROM ride_events
+  WHERE is_start AND start_time IS NOT NULL GROUP BY ride_id
+), d AS (
+  SELECT r.ride_id, MIN(r.driver_id) AS driver_id FROM ride_events r JOIN s
+    ON r.ride_id = s.ride_id AND r.is_start AND r.start_time = s.s GROUP BY r.ride_id
+), e AS (
+  SELECT ride_id, MIN(end_time) AS first_end FROM ride_events WHERE NOT is_start GROUP BY ride_id
+)
+SELECT s.ride_id, s.s AS start_time, d.driver_id
+FROM s JOIN d USING (ride_id) LEFT JOIN e USING (ride_id)
+WHERE e.first_end IS NULL OR e.first_end > s.s + INTERVAL 2 HOUR
+"""
+
+LONG_RIDE_ALERTS_DAILY_SQL = f"""
+WITH a AS ({LONG_RIDES_JOB_SQL})
+SELECT driver_id, CAST(start_time AS DATE) AS day, COUNT(*) AS alerts FROM a GROUP BY ALL
+"""
+
+RIDE_COUNT_JOB_SQL = f"""
+SELECT driver_id, ride_id, is_start, arrival_time,
+  COUNT(*) OVER (PARTITION BY driver_id ORDER BY arrival_time, ride_id, {KIND_RANK_SQL}
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ride_count
+FROM ride_events
+"""
+
+DRIVER_RIDE_TOTALS_SQL = "SELECT driver_id, COUNT(*) AS ride_count FROM ride_events GROUP BY driver_id"
+
+RIDE_CLEANSING_JOB_SQL = """
+SELECT * FROM ride_events
+WHERE CAST(start_lon AS DOUBLE) BETWEEN -74.05e0 AND -73.7e0
+  AND CAST(end_lon AS DOUBLE) BETWEEN -74.05e0 AND -73.7e0
+  AND CAST(start_lat AS DOUBLE) BETWEEN 40.5e0 AND 41.0e0
+  AND CAST(end_lat AS DOUBLE) BETWEEN 40.5e0 AND 41.0e0
+  AND NOT isnan(start_lon) AND NOT isnan(end_lon) AND NOT isnan(start_lat) AND NOT isnan(end_lat)
+"""
+
+COMPLETED_RIDES_SQL = """
+SELECT ride_id, driver_id, start_time, end_time,
+  (epoch_us(end_time) - epoch_us(start_time)) / 1e6 AS duration_s
+FROM (
+  SELECT ride_id, MIN(driver_id) AS driver_id,
+    MIN(start_time) FILTER (WHERE is_start) AS start_time,
+    MAX(end_time) FILTER (WHERE NOT is_start) AS end_time,
+    COUNT(*) FILTER (WHERE NOT is_start) AS ends
+  FROM ride_events GROUP BY ride_id
+) WHERE start_time IS NOT NULL AND ends > 0
+"""
+
+RIDE_EVENT_ORDER_SQL = f"""
+SELECT ride_id, is_start, {EVENT_TIME_SQL} AS event_time, driver_id,
+  COUNT(*) OVER (PARTITION BY driver_id
+    ORDER BY {EVENT_TIME_SQL} ASC NULLS LAST, {KIND_RANK_SQL}, ride_id, arrival_time
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS driver_seq
+FROM ride_events
+"""
+
+RIDE_EVENTS_DEDUP_SQL = "SELECT DISTINCT * FROM ride_events"
+
+DUPLICATE_RIDE_EVENTS_SQL = """
+SELECT ride_id, is_start, driver_id, arrival_time, COUNT(*) AS copies
+FROM ride_events GROUP BY ALL_COLUMNS_PLACEHOLDER HAVING COUNT(*) >= 2
+""".replace(
+    "ALL_COLUMNS_PLACEHOLDER",
+    "ride_id, is_start, start_time, end_time, start_lon, start_lat, end_lon, end_lat, "
+    "passenger_cnt, taxi_id, driver_id, arrival_time",
+)
+
+RIDE_EVENT_QUARANTINE_SQL = """
+SELECT ride_id, is_start, arrival_time, reason FROM (
+  SELECT *, CASE
+    WHEN is_start IS NULL THEN 'null_flag'
+    WHEN start_time IS NULL THEN 'null_time'
+    WHEN start_lon IS NULL OR start_lat IS NULL OR end_lon IS NULL OR end_lat IS NULL
+      OR isnan(start_lon) OR isnan(start_lat) OR isnan(end_lon) OR isnan(end_lat) THEN 'bad_coordinate'
+    WHEN NOT is_start AND end_time < start_time THEN 'end_before_start'
+  END AS reason FROM ride_events
+) WHERE reason IS NOT NULL
+"""
+
+LATE_RIDE_EVENTS_SQL = f"""
+WITH t AS (
+  SELECT ride_id, is_start, arrival_time, {EVENT_TIME_SQL} AS event_time, {KIND_RANK_SQL} AS k
+  FROM ride_events WHERE is_start IS NOT NULL AND {EVENT_TIME_SQL} IS NOT NULL
+), w AS (
+  SELECT *, MAX(event_time) OVER (ORDER BY arrival_time, ride_id, k, event_time
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM t
+)
+SELECT ride_id, is_start, event_time, arrival_time, (epoch_us(seen) - epoch_us(event_time)) / 1e6 AS lag_s
+FROM w WHERE event_time <= seen - INTERVAL 100 SECOND
+"""
+
+DRIVER_HOURLY_ACTIVITY_SQL = f"""
+SELECT date_trunc('hour', {EVENT_TIME_SQL}) AS hour_start,
+  COUNT(DISTINCT driver_id) AS active_drivers,
+  COUNT(DISTINCT ride_id) FILTER (WHERE is_start) AS rides_started
+FROM ride_events WHERE {EVENT_TIME_SQL} IS NOT NULL GROUP BY 1
+"""

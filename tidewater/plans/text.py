@@ -51,3 +51,53 @@ def control_filter_fixed_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def blocked_words_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per blocked word: when it was first blocked and how many data words it stopped."""
     return joins.blocked_words_report(read_table(spark, data_dir, "block_list"), read_table(spark, data_dir, "word_feed"))
+
+
+# DuckDB statements of what the text and block-list jobs return.
+
+TOKENS_SQL = r"""
+SELECT line_id, arrival_time, UNNEST(toks) AS word FROM (
+  SELECT line_id, arrival_time,
+    CASE WHEN line = '' THEN ['']
+         WHEN regexp_replace(line, '[ \t\n\x0B\f\r]+$', '') = '' THEN []::VARCHAR[]
+         ELSE string_split_regex(regexp_replace(line, '[ \t\n\x0B\f\r]+$', ''), '[ \t\n\x0B\f\r]') END AS toks
+  FROM text_lines
+)
+"""
+
+WORD_COUNT_JOB_SQL = f"""
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 5000000) AS window_end, word, COUNT(*) AS count
+FROM (SELECT *, (epoch_us(arrival_time) - 1000000) // 5000000 * 5000000 + 1000000 AS ws FROM ({TOKENS_SQL}))
+GROUP BY 1, 2, 3
+"""
+
+WORD_COUNT_SLIDING_SQL = f"""
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 5000000) AS window_end, word, COUNT(*) AS count
+FROM (
+  SELECT word, epoch_us(arrival_time) // 1000000 * 1000000 - k * 1000000 AS ws
+  FROM ({TOKENS_SQL}), (SELECT UNNEST(range(0, 5)) AS k)
+) GROUP BY 1, 2, 3
+"""
+
+WORD_TOTALS_SQL = f"SELECT word, COUNT(*) AS count FROM ({TOKENS_SQL}) WHERE word <> '' GROUP BY 1"
+
+FIRST_BLOCKS_SQL = """
+SELECT key, arg_min(seq, (arrival_time, seq)) AS first_seq, MIN(arrival_time) AS first_blocked
+FROM block_list WHERE key IS NOT NULL GROUP BY key
+"""
+
+CONTROL_FILTER_JOB_SQL = f"""
+SELECT d.seq, d.key, d.arrival_time FROM word_feed d LEFT JOIN ({FIRST_BLOCKS_SQL}) b ON d.key = b.key
+WHERE b.key IS NULL OR (d.arrival_time, d.seq) < (b.first_blocked, b.first_seq)
+"""
+
+CONTROL_FILTER_FIXED_LIST_SQL = """
+SELECT seq, key, arrival_time FROM word_feed d
+WHERE d.key IS NULL OR NOT EXISTS (SELECT 1 FROM block_list b WHERE b.key = d.key)
+"""
+
+BLOCKED_WORDS_REPORT_SQL = f"""
+SELECT b.key, b.first_seq, b.first_blocked,
+  COUNT(d.seq) FILTER (WHERE (d.arrival_time, d.seq) > (b.first_blocked, b.first_seq)) AS dropped
+FROM ({FIRST_BLOCKS_SQL}) b LEFT JOIN word_feed d ON d.key = b.key GROUP BY 1, 2, 3
+"""
