@@ -35,10 +35,14 @@ def shortest_decimal(x: str | Column) -> Column:
     """Shortest decimal text that reads back as the same FLOAT or DOUBLE.
 
     Always has a digit after the point (12.5, 7.0, -1.0); NaN stays NaN.
-    Values from 1e-3 up to 1e7 print without an exponent, which covers money
-    and coordinates.
+    Spark's cast already gives the shortest digits; outside 1e-3 to 1e7 it
+    writes an exponent, which is expanded to plain decimal digits here.
     """
-    return _col(x).cast("string")
+    text = _col(x).cast("string")
+    plain = F.regexp_replace(
+        F.regexp_replace(text.try_cast("decimal(38,20)").cast("string"), "0+$", ""), "\\.$", ".0"
+    )
+    return F.when(text.contains("E") & ~text.contains("Infinity"), plain).otherwise(text)
 
 
 def null_text(c: Column) -> Column:
