@@ -8,11 +8,17 @@ last checkpoint instead of from the first iteration.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def pagerank(
+def _pagerank_joined(
     edges: DataFrame,
     src: str,
     dst: str,
@@ -83,6 +89,117 @@ def pagerank(
     return z.select("node", (F.col("z") / F.lit(total)).alias("rank"))
 
 
+def _jacobi_edges(edges: DataFrame, src: str, dst: str, weight: str, damping: float):
+    """Off-diagonal Jacobi weights (src, dst, dp) and per-node scale (node, s)."""
+    e = edges.groupBy(F.col(src).alias("src"), F.col(dst).alias("dst")).agg(F.sum(weight).cast("double").alias("w"))
+    out_w = e.groupBy("src").agg(F.sum("w").alias("w_out"))
+    dp = e.join(out_w, "src").select("src", "dst", (F.lit(damping) * F.col("w") / F.col("w_out")).alias("dp"))
+    nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
+    loops = dp.where(F.col("src") == F.col("dst")).select(F.col("dst").alias("node"), F.col("dp").alias("loop"))
+    scale = nodes.join(loops, "node", "left").select(
+        "node", (F.lit(1.0) / (F.lit(1.0) - F.coalesce("loop", F.lit(0.0)))).alias("s")
+    )
+    trans = (
+        dp.where(F.col("src") != F.col("dst"))
+        .join(scale.withColumnRenamed("node", "dst"), "dst")
+        .select("src", "dst", (F.col("dp") * F.col("s")).alias("dp"))
+    )
+    return trans, scale
+
+
+def pagerank(
+    edges: DataFrame,
+    src: str,
+    dst: str,
+    weight: str,
+    damping: float = 0.85,
+    tol: float = 1e-13,
+    max_iter: int = 1000,
+    max_dense_nodes: int = 4_000_000,
+    extrapolate_every: int = 5,
+) -> DataFrame:
+    """Weighted PageRank: one row per node (``node``, ``rank``), ranks summing to 1.
+
+    rank(v) = (1 - d) / n + d * (sum over edges u->v of rank(u) * w(u,v) / W(u)
+    + sum over nodes without outgoing edges of rank / n).
+
+    The teleport and the mass of nodes without outgoing edges add the same
+    scalar to every node, so the solution is proportional to the solution z of
+    (I - d * P^T) z = 1.  That system is solved by Jacobi iteration with each
+    node's self-loop solved exactly (at least as fast as the power method),
+    and z is normalised once at the end.
+
+    When node ids are integers in [0, ``max_dense_nodes``) the vector z has a
+    size bound independent of the data (grid cells, for instance).  It is then
+    kept as a dense array, broadcast each iteration like model state in
+    iterative learners, while the edges stay partitioned by destination and
+    never move again: each iteration is one stage with no shuffle, and only
+    one value per node returns.  Once the error shrinks at a steady rate,
+    power extrapolation removes the slowest component (Haveliwala et al.,
+    "Computing PageRank using Power Extrapolation", 2003); the stopping test
+    is always a plain iteration step, so extrapolation cannot change the
+    fixed point, only how fast it is reached.  Otherwise the vector stays a DataFrame and
+    each iteration is a join and an aggregation.
+    """
+    trans, scale = _jacobi_edges(edges, src, dst, weight, damping)
+    stats = scale.agg(F.min("node").alias("lo"), F.max("node").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    if stats["n"] == 0:
+        return scale.select("node", F.lit(None).cast("double").alias("rank"))
+    if stats["lo"] < 0 or stats["hi"] >= max_dense_nodes:
+        return _pagerank_joined(edges, src, dst, weight, damping, tol=tol, max_iter=max_iter)
+    spark = edges.sparkSession
+    size = int(stats["hi"]) + 1
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = trans.repartition(parts, "dst").checkpoint(eager=True)
+    s = np.zeros(size)
+    present = np.zeros(size, dtype=bool)
+    known = scale.toPandas()
+    s[known["node"].to_numpy()] = known["s"].to_numpy()
+    present[known["node"].to_numpy()] = True
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    z = s.copy()
+    prev_step = None
+    prev_rate = None
+    for it in range(max_iter):
+        held = spark.sparkContext.broadcast(z)
+
+        def step(batches: Iterator[pd.DataFrame], vec=held) -> Iterator[pd.DataFrame]:
+            zz = vec.value
+            acc = None
+            for b in batches:
+                src_idx = b["src"].to_numpy()
+                part = np.bincount(b["dst"].to_numpy(), weights=b["dp"].to_numpy() * zz[src_idx], minlength=zz.size)
+                acc = part if acc is None else acc + part
+            if acc is not None:
+                idx = np.nonzero(acc)[0]
+                yield pd.DataFrame({"dst": idx.astype("int64"), "c": acc[idx]})
+
+        inflow = np.zeros(size)
+        got = placed.mapInPandas(step, "dst long, c double").toPandas()
+        np.add.at(inflow, got["dst"].to_numpy(), got["c"].to_numpy())
+        new = np.where(present, s + inflow, 0.0)
+        held.unpersist()
+        delta = new - z
+        change = np.max(np.abs(delta)[present] / new[present])
+        z = new
+        if change < tol:
+            break
+        # Power extrapolation: once successive steps shrink at a steady rate r,
+        # the slowest error component is removed with z + step * r / (1 - r).
+        size_now = np.abs(delta).sum()
+        if prev_step:
+            rate = size_now / prev_step
+            if prev_rate is not None and abs(rate - prev_rate) < 1e-3 and 0.0 < rate < 0.99 and it % extrapolate_every == 0:
+                z = np.where(present, z + delta * rate / (1.0 - rate), 0.0)
+                size_now = None
+            prev_rate = rate
+        prev_step = size_now
+    total = z[present].sum()
+    nodes = np.nonzero(present)[0]
+    out = pd.DataFrame({"node": nodes.astype("int64"), "rank": z[nodes] / total})
+    return spark.createDataFrame(out, "node long, rank double")
+
+
 def driver_taxi_groups(pairs: DataFrame, max_rounds: int = 100, checkpoint_every: int = 1) -> DataFrame:
     """Connected components of the bipartite driver-taxi graph, one row per driver.
 
