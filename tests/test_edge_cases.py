@@ -268,3 +268,14 @@ def test_text_formats(spark):
     )
     got = [(r[0], r[1]) for r in df.select(iso_instant("t"), shortest_decimal("x")).collect()]
     assert got == [("2026-03-02T00:00:04.014Z", "12.5"), ("1970-01-01T00:00:00Z", "7.0"), ("2026-01-01T00:00:00.000001Z", "0.00001")]
+
+
+def test_vectorised_walk_matches_the_step_rule():
+    import random
+
+    rng = random.Random(11)
+    pts = [tuple(rng.randint(0, 40) for _ in range(4)) for _ in range(400)]
+    pts += [(5, 5, 5, 5), (0, 9, 9, 0), (9, 0, 0, 9), (0, 0, 30, 1), (0, 1, 30, 0)]
+    for corrected in (False, True):
+        batch = geo.walk_cells_batch(*zip(*pts), corrected=corrected)
+        assert batch == [geo.walk_cells(*p, corrected=corrected) for p in pts]

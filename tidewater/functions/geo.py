@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -168,19 +169,65 @@ def walk_cells(x0: int, y0: int, x1: int, y1: int, corrected: bool = False) -> l
     return cells
 
 
+def walk_cells_batch(x0, y0, x1, y1, corrected: bool = False) -> list[list[int]]:
+    """:func:`walk_cells` for many walks at once: all walks advance in lock-step on numpy arrays."""
+    x0, y0, x1, y1 = (np.asarray(a, dtype=np.int64) for a in (x0, y0, x1, y1))
+    swap = x0 > x1
+    sx, sy = np.where(swap, x1, x0), np.where(swap, y1, y0)
+    ex, ey = np.where(swap, x0, x1), np.where(swap, y0, y1)
+    slope = (ey - sy) / ((ex - sx) + 1e-8)
+    limit = (ex - sx) + np.abs(ey - sy)
+    n = len(x0)
+    if n == 0:
+        return []
+    width = int(limit.max()) + 1
+    cells = np.empty((n, width), dtype=np.int64)
+    lengths = np.ones(n, dtype=np.int64)
+    x, y = sx.copy(), sy.copy()
+    cells[:, 0] = x + GRID_X * y
+    active = (x < ex) | (y != ey)
+    for k in range(1, width):
+        idx = np.nonzero(active)[0]
+        if idx.size == 0:
+            break
+        xa, ya, sl = x[idx], y[idx], slope[idx]
+        h = (xa - sx[idx] + 0.5) * sl + sy[idx]
+        t_up, t_dn = h - 0.5, h + 0.5
+        near_up = np.abs(t_up - ya) < 0.05
+        below = t_up < ya
+        nx_up = xa + (near_up | below)
+        ny_up = ya + (near_up | ~below)
+        near_dn = np.abs(t_dn - ya) < 0.05
+        if corrected:
+            right = ~near_dn & (t_dn > ya)
+            nx_dn = xa + (near_dn | right)
+            ny_dn = ya - (near_dn | ~right)
+        else:
+            cx, cy = xa + near_dn, ya - near_dn
+            right = t_dn > cy
+            nx_dn = cx + right
+            ny_dn = cy - ~right
+        going_up = sl > 0
+        x[idx] = np.where(going_up, nx_up, nx_dn)
+        y[idx] = np.where(going_up, ny_up, ny_dn)
+        cells[idx, k] = x[idx] + GRID_X * y[idx]
+        lengths[idx] += 1
+        active[idx] = ((x[idx] < ex[idx]) | (y[idx] != ey[idx])) & (lengths[idx] <= limit[idx])
+    return [cells[i, : lengths[i]].tolist() for i in range(n)]
+
+
 def path_cells(x0: str, y0: str, x1: str, y1: str, corrected: bool = False) -> Column:
     """Array of cells on the path between two grid points (int columns); see :func:`walk_cells`.
 
-    The walk is sequential per ride, so it runs as an Arrow-batched pandas UDF:
-    Spark distributes the rides, and each batch loops over its rows.
+    The walk is sequential within a ride, so it runs as an Arrow-batched
+    pandas UDF: Spark distributes the rides, and each batch advances all of
+    its walks together with numpy.
     """
     # Ship this module's code with the UDF, so executors need no installed copy.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
     @F.pandas_udf("array<int>")
     def _walk(a: pd.Series, b: pd.Series, c: pd.Series, d: pd.Series) -> pd.Series:
-        return pd.Series(
-            [walk_cells(int(p), int(q), int(r), int(s), corrected) for p, q, r, s in zip(a, b, c, d)]
-        )
+        return pd.Series(walk_cells_batch(a.to_numpy(), b.to_numpy(), c.to_numpy(), d.to_numpy(), corrected))
 
     return _walk(F.col(x0), F.col(y0), F.col(x1), F.col(y1))

@@ -50,7 +50,9 @@ def fare_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("tolls").cast("double").alias("tolls"),
         F.col("total_fare").cast("double").alias("label"),
     )
+    # Fitting reads the training rows several times; checkpoint them once.
     assembled = VectorAssembler(inputCols=["duration_min", "tolls"], outputCol="features").transform(train)
+    assembled = assembled.checkpoint(eager=True)
     model = LinearRegression(
         solver="normal", regParam=0.0, elasticNetParam=0.0, standardization=False, fitIntercept=True
     ).fit(assembled)
@@ -113,9 +115,10 @@ def tip_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = trip_features(spark, data_dir).where(
         F.col("total_fare").isNotNull() & F.col("duration_s").between(0, MAX_TRAIN_DURATION_S)
     ).withColumn("tipped", F.when(F.coalesce(F.col("tip"), F.lit(0.0)) > 0, 1.0).otherwise(0.0))
+    feats = feats.checkpoint(eager=True)
     stages = _categorical(["payment", "hour", "zone"]) + [
         VectorAssembler(inputCols=["payment_vec", "hour_vec", "zone_vec", "duration_min"], outputCol="features"),
-        LogisticRegression(labelCol="tipped", featuresCol="features", regParam=0.01, maxIter=50),
+        LogisticRegression(labelCol="tipped", featuresCol="features", regParam=0.01, maxIter=30),
     ]
     model = Pipeline(stages=stages).fit(feats.where(F.col("split") == "train"))
     scored = model.transform(feats)
@@ -154,7 +157,7 @@ def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
             _holdout().alias("split"),
         )
     )
-    labelled = starts.join(done, "ride_id", "left")
+    labelled = starts.join(done, "ride_id", "left").checkpoint(eager=True)
     train = labelled.where((F.col("split") == "train") & F.col("actual_s").between(0, MAX_TRAIN_DURATION_S))
     stages = _categorical(["zone", "hour"]) + [
         VectorAssembler(inputCols=["zone_vec", "hour_vec", "passengers"], outputCol="features"),
@@ -173,7 +176,7 @@ def pickup_hotspot_clusters(spark: SparkSession, data_dir: str, k: int = 12, see
         .where(F.col("is_start"))
         .select(F.col("start_lon").cast("double").alias("lon"), F.col("start_lat").cast("double").alias("lat"))
     )
-    assembled = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(points)
+    assembled = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(points).checkpoint(eager=True)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=40).fit(assembled)
     assigned = model.transform(assembled)
     return assigned.groupBy("cluster").agg(
