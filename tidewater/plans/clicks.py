@@ -49,6 +49,11 @@ def click_events_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return click_messages(_clicks(spark, data_dir))
 
 
+def click_statistics_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON statistics messages the click count publishes, one per (window, page)."""
+    return click_statistics_messages(click_count_job(spark, data_dir))
+
+
 def click_statistics_messages(counts: DataFrame, time_pattern: str = CLICK_TIME_PATTERN) -> DataFrame:
     """Window counts as JSON statistics messages {windowStart, windowEnd, page, count}."""
     body = F.to_json(

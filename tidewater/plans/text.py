@@ -33,6 +33,11 @@ def approx_top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFr
     return word_totals(spark, data_dir).orderBy(F.col("count").desc(), F.col("word").asc()).limit(k)
 
 
+def word_count_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word count written as the text lines 'word : count', one per (window, word)."""
+    return word_count_lines(word_count_job(spark, data_dir))
+
+
 def word_count_lines(counts: DataFrame) -> DataFrame:
     """Word counts as the text lines 'word : count'."""
     return counts.select(F.concat(F.col("word"), F.lit(" : "), F.col("count").cast("string")).alias("value"))

@@ -18,12 +18,16 @@ def jdbc_append(df: DataFrame, url: str, table: str, properties: dict[str, str]
 
 
 def merge_statement(target: str, staging: str, keys: Sequence[str], values: Sequence[str]) -> str:
-    """Standard SQL MERGE of ``staging`` into ``target`` on ``keys``."""
-    on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
-    update = ", ".join(f"{v} = s.{v}" for v in values)
+    """Standard SQL MERGE of ``staging`` into ``target`` on ``keys``.
+
+    Spark's JDBC writer creates the staging table with quoted column names, so
+    staging columns are quoted here; the target's columns are used as given.
+    """
+    on = " AND ".join(f't.{k} = s."{k}"' for k in keys)
+    update = ", ".join(f'{v} = s."{v}"' for v in values)
     cols = [*keys, *values]
     insert_cols = ", ".join(cols)
-    insert_vals = ", ".join(f"s.{c}" for c in cols)
+    insert_vals = ", ".join(f's."{c}"' for c in cols)
     return (
         f"MERGE INTO {target} t USING {staging} s ON {on} "
         f"WHEN MATCHED THEN UPDATE SET {update} "
