@@ -50,11 +50,22 @@ def in_city_box(lon: str | Column, lat: str | Column) -> Column:
     return F.coalesce(inside & _valid(lon) & _valid(lat), F.lit(False))
 
 
+def _loose_bounds(c: str, low: float, high: float) -> Column:
+    """A float-domain superset of [low, high] that Parquet readers can push down."""
+    return (F.col(c) >= F.lit(low - 1e-4).cast("float")) & (F.col(c) <= F.lit(high + 1e-4).cast("float"))
+
+
 def ride_in_city(prefix_start: str = "start", prefix_end: str = "end") -> Column:
-    """Both the start and the end point of a ride event lie in the box."""
-    return in_city_box(f"{prefix_start}_lon", f"{prefix_start}_lat") & in_city_box(
-        f"{prefix_end}_lon", f"{prefix_end}_lat"
-    )
+    """Both the start and the end point of a ride event lie in the box.
+
+    The exact test widens each FLOAT to DOUBLE; a slightly wider test on the
+    raw FLOAT columns is added in front so the scan can skip row groups.
+    """
+    pushed = F.lit(True)
+    for p in (prefix_start, prefix_end):
+        pushed = pushed & _loose_bounds(f"{p}_lon", LON_WEST, LON_EAST) & _loose_bounds(f"{p}_lat", LAT_SOUTH, LAT_NORTH)
+    exact = in_city_box(f"{prefix_start}_lon", f"{prefix_start}_lat") & in_city_box(f"{prefix_end}_lon", f"{prefix_end}_lat")
+    return pushed & exact
 
 
 def grid_x(lon: str | Column) -> Column:

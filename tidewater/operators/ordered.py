@@ -40,10 +40,21 @@ def _cols(xs: Sequence[str | Column]) -> list[Column]:
     return [F.col(x) if isinstance(x, str) else x for x in xs]
 
 
+# Target input per bucket, and a cap that bounds the broadcast carry table.
+BUCKET_BYTES = 256 * 1024 * 1024
+MAX_BUCKETS = 100_000
+
+
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
+    """At least the shuffle partition count, and enough buckets for ~256 MB each (estimated)."""
     if buckets:
         return buckets
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        size = 0
+    return max(base, min(MAX_BUCKETS, -(-size // BUCKET_BYTES)))
 
 
 def _attach(local: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
