@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same
+from tests.conftest import data_root
 from tidewater.plans import behavior, clicks, fares, grid, pairing, payments, rides, text
 
 CASES = {
@@ -71,3 +72,13 @@ def test_query_matches_duckdb(spark, sf001, name):
     fn, sql = CASES[name]
     n = assert_same(fn(spark, sf001), sf001, sql)
     assert n >= 0
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_query_matches_duckdb_on_odd_rows(spark, name):
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    odd = data_root() / "odd"
+    if not odd.exists():
+        pytest.skip("no odd tables")
+    fn, sql = CASES[name]
+    assert_same(fn(spark, str(odd)), str(odd), sql)

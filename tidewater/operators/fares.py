@@ -21,7 +21,9 @@ def current_fares(fares: DataFrame) -> DataFrame:
     """One fare per ride: the latest arrival, ties to the larger total fare.
 
     A single aggregation by ride_id; a later correction replaces an earlier
-    fare and exact repeats change nothing.
+    fare and exact repeats change nothing.  Versions that also tie on the
+    total are told apart by the remaining columns, largest first, a null
+    counting as lowest, so the pick is always the same.
     """
     latest = F.max(
         F.struct(

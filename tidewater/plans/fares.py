@@ -89,7 +89,7 @@ FROM fares
 
 CURRENT_FARES_SQL = """
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, ROW_NUMBER() OVER (PARTITION BY ride_id ORDER BY arrival_time DESC, total_fare DESC) AS rn FROM fares
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY ride_id ORDER BY arrival_time DESC, total_fare DESC, taxi_id DESC NULLS LAST, driver_id DESC NULLS LAST, start_time DESC NULLS LAST, payment_type DESC NULLS LAST, tip DESC NULLS LAST, tolls DESC NULLS LAST) AS rn FROM fares
 ) WHERE rn = 1
 """
 
