@@ -215,3 +215,144 @@ def test_dedup_stream_matches_distinct(spark, sf0001, within):
     q = jobs.dedup_stream(stream_of(spark, "ride_events", f"{work}/in"), f"{work}/out", f"{work}/ckpt", within, trigger=ONCE)
     q.awaitTermination(180)
     assert rows_of(spark.read.parquet(f"{work}/out").select(*rides.columns)) == rows_of(rides.distinct())
+
+
+def test_click_count_stream_publishes_closed_windows(spark, sf0001):
+    from tidewater.functions.formats import CLICK_TIME_PATTERN
+    from tidewater.plans import clicks
+
+    work = tempfile.mkdtemp(prefix="stream-clicks-", dir="/tmp")
+    feed = ordered(spark, sf0001, "click_feed", ["msg_offset"])
+    stage(feed, schemas.MESSAGES, f"{work}/in", cuts_for(len(feed), 3))
+    q = jobs.click_count_stream(stream_of(spark, "click_feed", f"{work}/in"), f"{work}/out", f"{work}/ckpt", trigger=ONCE)
+    q.awaitTermination(180)
+    published = (
+        spark.read.text(f"{work}/out")
+        .select(F.from_json("value", "windowStart string, windowEnd string, page string, count long").alias("m"))
+        .select("m.*")
+        .collect()
+    )
+    batch = {
+        (r.ws, r.page): r["count"]
+        for r in clicks.click_count_job(spark, sf0001)
+        .select(F.date_format("window_start", CLICK_TIME_PATTERN).alias("ws"), "page", "count")
+        .collect()
+    }
+    assert published, "no window was closed by the watermark"
+    # Each message is a batch window; clicks behind the watermark may be missing, never extra.
+    for m in published:
+        assert (m.windowStart, m.page) in batch
+        assert 1 <= m["count"] <= batch[(m.windowStart, m.page)]
+    assert sum(1 for m in published if m["count"] == batch[(m.windowStart, m.page)]) >= 0.9 * len(published)
+
+
+def test_late_click_stream_routes_rows_aside(spark, sf0001):
+    from tidewater.plans import clicks
+
+    work = tempfile.mkdtemp(prefix="stream-lateclicks-", dir="/tmp")
+    feed = ordered(spark, sf0001, "click_feed", ["msg_offset"])
+    stage(feed, schemas.MESSAGES, f"{work}/in", cuts_for(len(feed), 4))
+    q = jobs.late_click_stream(stream_of(spark, "click_feed", f"{work}/in"), f"{work}/out", f"{work}/ckpt", trigger=ONCE)
+    q.awaitTermination(180)
+    routed = {r.msg_offset for r in spark.read.parquet(f"{work}/out").collect()}
+    per_message = {r.msg_offset for r in clicks.late_clicks(spark, sf0001).collect()}
+    # A stream moves its watermark once per batch, so it routes a subset of the per-message rule.
+    assert routed and routed <= per_message
+
+
+def test_behavior_load_stream_matches_batch(spark, sf0001):
+    from tidewater.plans import behavior
+
+    work = tempfile.mkdtemp(prefix="stream-behavior-", dir="/tmp")
+    feed = ordered(spark, sf0001, "behavior_feed", ["msg_offset"])
+    stage(feed, schemas.MESSAGES, f"{work}/in", cuts_for(len(feed), 3))
+    q = jobs.behavior_load_stream(
+        stream_of(spark, "behavior_feed", f"{work}/in"), f"{work}/table", f"{work}/rejects", f"{work}/ckpt", trigger=ONCE
+    )
+    q.awaitTermination(180)
+    stored = spark.read.parquet(f"{work}/table").select("id", "user_id", "item_id", "behavior")
+    assert rows_of(stored) == rows_of(behavior.behavior_load_job(spark, sf0001))
+    rejects = spark.read.parquet(f"{work}/rejects").select("msg_offset", "body", "user_id", "item_id", "behavior")
+    assert rows_of(rejects) == rows_of(behavior.behavior_rejects(spark, sf0001))
+
+
+def test_word_count_stream_writes_closed_windows_as_lines(spark, sf0001):
+    from tidewater.plans import text
+
+    work = tempfile.mkdtemp(prefix="stream-words-", dir="/tmp")
+    lines = ordered(spark, sf0001, "text_lines", ["arrival_time", "line_id"])
+    stage(lines, schemas.TEXT_LINES, f"{work}/in", cuts_for(len(lines), 3))
+    q = jobs.word_count_stream(stream_of(spark, "text_lines", f"{work}/in"), f"{work}/out", f"{work}/ckpt", trigger=ONCE)
+    q.awaitTermination(180)
+    got = sorted(r.value for r in spark.read.text(f"{work}/out").collect())
+    last_start = text.word_count_job(spark, sf0001).agg(F.max("window_start")).first()[0]
+    want = sorted(
+        r.value
+        for r in text.word_count_lines(text.word_count_job(spark, sf0001).where(F.col("window_start") < last_start)).collect()
+    )
+    # Lines in the same window arrive in one file here, so every closed window is complete.
+    assert got == want
+
+
+def test_quarantine_and_cleansing_streams(spark, sf0001):
+    from tidewater.plans import rides
+
+    work = tempfile.mkdtemp(prefix="stream-quarantine-", dir="/tmp")
+    events = ordered(spark, sf0001, "ride_events", ["arrival_time"])
+    stage(events, schemas.RIDE_EVENTS, f"{work}/in", cuts_for(len(events), 2))
+    q = jobs.quarantine_stream(
+        stream_of(spark, "ride_events", f"{work}/in"), f"{work}/clean", f"{work}/bad", f"{work}/ckpt", trigger=ONCE
+    )
+    q.awaitTermination(180)
+    assert rows_of(spark.read.parquet(f"{work}/bad").select("ride_id", "is_start", "arrival_time", "reason")) == rows_of(
+        rides.ride_event_quarantine(spark, sf0001)
+    )
+    assert spark.read.parquet(f"{work}/clean").count() + spark.read.parquet(f"{work}/bad").count() == len(events)
+    q2 = jobs.cleansing_stream(stream_of(spark, "ride_events", f"{work}/in"), f"{work}/city", f"{work}/ckpt2", trigger=ONCE)
+    q2.awaitTermination(180)
+    assert rows_of(spark.read.parquet(f"{work}/city").select(*schemas.RIDE_EVENTS.fieldNames())) == rows_of(
+        rides.ride_cleansing_job(spark, sf0001)
+    )
+
+
+def test_rides_and_fares_stream_matches_batch(spark, sf0001):
+    from tidewater.plans import pairing
+
+    work = tempfile.mkdtemp(prefix="stream-join-", dir="/tmp")
+    for name in ("ride_events", "fares"):
+        got_rows = ordered(spark, sf0001, name, ["arrival_time"])
+        stage(got_rows, schemas.TABLES[name], f"{work}/{name}", cuts_for(len(got_rows), 2))
+    q = jobs.rides_and_fares_stream(
+        stream_of(spark, "ride_events", f"{work}/ride_events"),
+        stream_of(spark, "fares", f"{work}/fares"),
+        f"{work}/out",
+        f"{work}/ckpt",
+        trigger=ONCE,
+    )
+    q.awaitTermination(180)
+    want = pairing.rides_and_fares_job(spark, sf0001)
+    assert rows_of(spark.read.parquet(f"{work}/out").select(*want.columns)) == rows_of(want)
+
+
+def test_fare_routing_and_hourly_windows(spark, sf0001):
+    from tidewater.operators import fares as fare_ops
+
+    work = tempfile.mkdtemp(prefix="stream-tips-", dir="/tmp")
+    got_rows = ordered(spark, sf0001, "fares", ["arrival_time", "ride_id", "start_time"])
+    stage(got_rows, schemas.FARES, f"{work}/in", cuts_for(len(got_rows), 3))
+    q = jobs.route_late_fares_stream(
+        stream_of(spark, "fares", f"{work}/in"), f"{work}/on_time", f"{work}/late", f"{work}/ckpt", trigger=ONCE
+    )
+    q.awaitTermination(180)
+    late = {(r.ride_id, r.arrival_time) for r in spark.read.parquet(f"{work}/late").collect()}
+    per_row = {(r.ride_id, r.arrival_time) for r in fare_ops.late_fares(read_table(spark, sf0001, "fares")).collect()}
+    assert late <= per_row
+    on_time = spark.read.parquet(f"{work}/on_time")
+    assert on_time.count() + len(late) == len(got_rows)
+    q2 = jobs.hourly_tips_window_stream(
+        spark.readStream.schema(schemas.FARES).parquet(f"{work}/on_time/batch=*"), f"{work}/hourly", f"{work}/ckpt2",
+        trigger=ONCE,
+    )
+    q2.awaitTermination(180)
+    hourly = spark.read.parquet(f"{work}/hourly")
+    assert hourly.columns == ["driver_id", "window_ts", "tip_sum"] and hourly.count() > 0
