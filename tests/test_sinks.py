@@ -59,3 +59,18 @@ def test_catalog_reads_by_name_and_inserts(spark, sf0001):
     create_table_like(spark, "payments_copy", "payment_feed", f"{work}/copy")
     insert_into(spark.sql("SELECT * FROM payment_feed WHERE msg_offset < 10"), f"{work}/copy")
     assert spark.read.parquet(f"{work}/copy").count() == 10
+
+
+def test_broker_records_map_to_the_feed_layout(spark):
+    from tidewater.sources.messages import kafka_to_feed
+    from tidewater.sources.payments import parsed_payments
+
+    # A record shaped like Spark's Kafka source output, made up for the test.
+    records = spark.createDataFrame(
+        [(b"\x00\x00\x00\x00\x00\x00\x00\x01", b"1, 188, 2020-01-01 00:12:00", "payments", 3, 42, datetime(2020, 1, 1))],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp",
+    )
+    feed = kafka_to_feed(records)
+    assert feed.columns == ["msg_offset", "msg_partition", "msg_key", "body", "msg_time"]
+    row = parsed_payments(feed).collect()[0]
+    assert (row.msg_offset, row.account_id, row.amount) == (42, 1, 188)

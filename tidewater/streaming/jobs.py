@@ -29,6 +29,23 @@ CLICK_WATERMARK = "200 milliseconds"
 RIDE_WATERMARK = "100 seconds"
 
 
+def _to_sink(df: DataFrame, sink: dict | None, default_path: str | None, output_mode: str = "append"):
+    """A stream writer for the chosen sink.
+
+    ``sink`` is None (Parquet files at ``default_path``) or a dict with
+    ``format`` ('parquet', 'json', 'text', 'console' or 'kafka'), an optional
+    ``path`` and ``options`` (for Kafka: 'kafka.bootstrap.servers' and 'topic';
+    the rows must then carry ``value`` and optionally ``key``).
+    """
+    sink = sink or {"format": "parquet", "path": default_path}
+    writer = df.writeStream.outputMode(output_mode).format(sink["format"])
+    if sink.get("path"):
+        writer = writer.option("path", sink["path"])
+    for k, v in (sink.get("options") or {}).items():
+        writer = writer.option(k, v)
+    return writer
+
+
 def _start(writer, checkpoint: str, name: str | None, trigger: dict | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if name:
@@ -46,6 +63,7 @@ def spend_report_stream(
     watermark: str | None = SPEND_WATERMARK,
     trigger: dict | None = None,
     name: str | None = "spend_report",
+    jdbc_target: dict | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Hourly spend per account, upserted into a table keyed on (account_id, log_ts).
 
@@ -55,7 +73,9 @@ def spend_report_stream(
     payment; messages arriving after their hour fell behind the watermark are
     left out, as in the report's contract.  With ``watermark=None`` every
     message updates its row however late (the floored-hour report).  Rejected
-    bodies go, with their offsets, to ``rejects_path``.
+    bodies go, with their offsets, to ``rejects_path``.  With ``jdbc_target``
+    ({'url', 'table', 'properties'}) each batch is also upserted into a
+    database table keyed the same way.
     """
     report = KeyedTable(report_path, ["account_id", "log_ts"])
     decoded = payment_source.decode_payments(feed)
@@ -68,6 +88,12 @@ def spend_report_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         report.upsert(batch, batch_id)
+        if jdbc_target:
+            from tidewater.sinks.jdbc import jdbc_upsert
+
+            jdbc_upsert(
+                batch, jdbc_target["url"], jdbc_target["table"], ["account_id", "log_ts"], jdbc_target.get("properties")
+            )
 
     rejects = decoded.where(F.col("parsed").isNull()).select("msg_offset", "msg_partition", "body")
     reject_query = _start(
@@ -87,17 +113,20 @@ def click_count_stream(
     watermark: str = CLICK_WATERMARK,
     trigger: dict | None = None,
     name: str | None = "click_count",
+    time_col: str = "click_time",
+    sink: dict | None = None,
 ) -> StreamingQuery:
-    """Clicks per page per 15 s event-time window, published as JSON statistics messages.
+    """Clicks per page per 15 s window, published as JSON statistics messages.
 
     A body that does not decode fails the query.  Windows are emitted once,
     when the watermark (200 ms) passes their end; delivery to files is
-    exactly once per batch, to a broker at least once.
+    exactly once per batch, to a broker (``sink={'format': 'kafka', ...}``)
+    at least once.  ``time_col='msg_time'`` counts by broker arrival time.
     """
-    clicks = decode_clicks(feed).withWatermark("click_time", watermark)
-    counts = reports.click_counts(clicks)
+    clicks = decode_clicks(feed).withWatermark(time_col, watermark)
+    counts = reports.click_counts(clicks, time_col=time_col)
     messages = click_statistics_messages(counts)
-    return _start(messages.writeStream.outputMode("append").format("text").option("path", out_path), checkpoint, name, trigger)
+    return _start(_to_sink(messages, sink or {"format": "text", "path": out_path}, out_path), checkpoint, name, trigger)
 
 
 def late_click_stream(
@@ -145,14 +174,17 @@ def word_count_stream(
     time_col: str = "arrival_time",
     watermark: str = "0 seconds",
     trigger: dict | None = None,
+    slide: str | None = None,
 ) -> StreamingQuery:
     """Token counts per 5 s window offset by 1 s, written as 'word : count' text lines.
 
+    With ``slide`` (for instance '1 second') the windows slide instead.
+
     Plain text files have no arrival column; stamp one at ingest with
     ``current_timestamp()`` for processing-time windows.
     """
     timed = lines.withColumnRenamed(time_col, "arrival_time").withWatermark("arrival_time", watermark)
-    counts = reports.word_counts(timed)
+    counts = reports.word_counts(timed, "5 seconds", slide, None) if slide else reports.word_counts(timed)
     return _start(
         word_count_lines(counts).writeStream.outputMode("append").format("text").option("path", out_path),
         checkpoint,
@@ -267,11 +299,11 @@ def quarantine_stream(
     return _start(tagged.writeStream.foreachBatch(write), checkpoint, "ride_quarantine", trigger)
 
 
-def cleansing_stream(rides: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Emit events whose start and end lie in the city box to a Parquet sink."""
-    return _start(
-        ride_ops.cleanse(rides).writeStream.format("parquet").option("path", out_path), checkpoint, "ride_cleansing", trigger
-    )
+def cleansing_stream(
+    rides: DataFrame, out_path: str | None, checkpoint: str, trigger: dict | None = None, sink: dict | None = None
+) -> StreamingQuery:
+    """Emit events whose start and end lie in the city box to the chosen sink (Parquet by default)."""
+    return _start(_to_sink(ride_ops.cleanse(rides), sink, out_path), checkpoint, "ride_cleansing", trigger)
 
 
 def route_late_fares_stream(
