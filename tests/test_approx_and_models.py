@@ -136,3 +136,14 @@ def test_hotspot_clusters_cover_every_city_pickup(spark, sf001):
     _, rows = duckdb_rows(sf001, f"SELECT COUNT(*) FROM ({grid.CITY_ROWS_SQL}) WHERE is_start")
     assert sum(c.pickups for c in clusters) == rows[0][0]
     assert all(-74.05 <= c.center_lon <= -73.7 and 40.5 <= c.center_lat <= 41.0 for c in clusters)
+
+
+def test_driver_taxi_groups_on_a_long_chain(spark):
+    # Driver i and driver i + 1 share taxi i: one component of 300 drivers and 299 taxis.
+    pairs = spark.range(300).selectExpr("id + 1000 AS driver_id", "id AS taxi_id").union(
+        spark.range(299).selectExpr("id + 1001 AS driver_id", "id AS taxi_id")
+    )
+    pairs = pairs.union(spark.createDataFrame([(5, 9999)], "driver_id long, taxi_id long"))
+    got = {r.driver_id: (r.group_id, r.group_drivers, r.group_taxis) for r in graph.driver_taxi_groups(pairs).collect()}
+    assert got[5] == (5, 1, 1)
+    assert all(got[1000 + i] == (1000, 300, 300) for i in range(300))

@@ -86,3 +86,12 @@ def test_hot_key_previous_row_and_prior_max(spark):
     pm = ordered.prior_max(df, ["t", "v"], "v", "m", buckets=12)
     expected = df.withColumn("m", F.max("v").over(Window.orderBy("t", "v").rowsBetween(Window.unboundedPreceding, -1)))
     assert pm.exceptAll(expected).count() == 0
+
+
+def test_materialize_without_a_checkpoint_folder_persists(spark, monkeypatch):
+    from tidewater import session
+
+    monkeypatch.setattr(session, "checkpoint_dir", lambda s: None)
+    df = session.materialize(spark.range(10))
+    assert df.is_cached and df.count() == 10
+    df.unpersist()

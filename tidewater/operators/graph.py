@@ -17,6 +17,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.session import materialize
+
 
 def _pagerank_joined(
     edges: DataFrame,
@@ -61,9 +63,9 @@ def _pagerank_joined(
         dp.where(F.col("src") != F.col("dst"))
         .join(scale.withColumnRenamed("node", "dst"), "dst")
         .select("src", "dst", (F.col("dp") * F.col("s")).alias("dp"))
-        .checkpoint(eager=True)
+        .transform(materialize)
     )
-    ones = scale.select(F.col("node").alias("dst"), F.col("s").alias("c")).checkpoint(eager=True)
+    ones = scale.select(F.col("node").alias("dst"), F.col("s").alias("c")).transform(materialize)
     z = ones.select(F.col("dst").alias("node"), F.col("c").alias("z"))
     last = None
     done = 0
@@ -74,7 +76,7 @@ def _pagerank_joined(
             )
             z = contrib.unionByName(ones).groupBy("dst").agg(F.sum("c").alias("z")).withColumnRenamed("dst", "node")
             done += 1
-        z = z.checkpoint(eager=True)
+        z = z.transform(materialize)
         if last is not None:
             change = (
                 z.alias("a").join(last.alias("b"), "node")
@@ -150,7 +152,7 @@ def pagerank(
     spark = edges.sparkSession
     size = int(stats["hi"]) + 1
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    placed = trans.repartition(parts, "dst").checkpoint(eager=True)
+    placed = trans.repartition(parts, "dst").transform(materialize)
     s = np.zeros(size)
     present = np.zeros(size, dtype=bool)
     known = scale.toPandas()
@@ -200,29 +202,34 @@ def pagerank(
     return spark.createDataFrame(out, "node long, rank double")
 
 
-def driver_taxi_groups(pairs: DataFrame, max_rounds: int = 100, checkpoint_every: int = 1) -> DataFrame:
+def driver_taxi_groups(pairs: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Connected components of the bipartite driver-taxi graph, one row per driver.
 
-    Drivers and taxis are separate node kinds.  Labels start at each driver's
-    own id and spread as the minimum over shared taxis until nothing changes:
-    group_id is the smallest driver id of the component.  Edges are reduced to
-    distinct pairs first, so busy drivers add no work per row.
+    Drivers and taxis are separate node kinds; group_id is the smallest driver
+    id of the component.  Each round spreads the smallest label over shared
+    taxis and then jumps every label to its own label's label, which halves
+    chains, so long chains of drivers need few rounds.  Edges are reduced to
+    distinct pairs first, so busy drivers add no work per row; labels are
+    checkpointed every round.
     """
-    edges = pairs.where(F.col("driver_id").isNotNull() & F.col("taxi_id").isNotNull()).distinct().checkpoint(eager=True)
-    labels = edges.select("driver_id").distinct().withColumn("label", F.col("driver_id"))
-    taxi_labels = None
-    for i in range(max_rounds):
-        taxi_labels = (
-            edges.join(labels, "driver_id").groupBy("taxi_id").agg(F.min("label").alias("label"))
-        )
+    edges = pairs.where(F.col("driver_id").isNotNull() & F.col("taxi_id").isNotNull()).distinct().transform(materialize)
+    labels = edges.select("driver_id").distinct().withColumn("label", F.col("driver_id")).transform(materialize)
+    for _ in range(max_rounds):
+        taxi_labels = edges.join(labels, "driver_id").groupBy("taxi_id").agg(F.min("label").alias("label"))
         via_taxi = edges.join(taxi_labels, "taxi_id").groupBy("driver_id").agg(F.min("label").alias("via"))
-        new_labels = labels.join(via_taxi, "driver_id", "left").select(
-            "driver_id", F.least("label", F.coalesce("via", "label")).alias("label"), (F.col("via") < F.col("label")).alias("_chg")
+        spread = labels.join(via_taxi, "driver_id", "left").select(
+            "driver_id", F.least("label", F.coalesce("via", "label")).alias("label")
+        )
+        parent = spread.select(F.col("driver_id").alias("_p"), F.col("label").alias("_pl"))
+        jumped = spread.join(parent, spread.label == parent._p, "left").select(
+            "driver_id", F.least("label", F.coalesce("_pl", "label")).alias("label")
+        )
+        new_labels = jumped.transform(materialize)
+        changed = (
+            new_labels.alias("n").join(labels.alias("o"), "driver_id")
+            .where(F.col("n.label") != F.col("o.label")).limit(1).count()
         )
-        if i % checkpoint_every == 0:
-            new_labels = new_labels.checkpoint(eager=True)
-        changed = new_labels.where(F.coalesce("_chg", F.lit(False))).limit(1).count()
-        labels = new_labels.drop("_chg")
+        labels = new_labels
         if changed == 0:
             break
     taxi_labels = edges.join(labels, "driver_id").groupBy("taxi_id").agg(F.min("label").alias("label"))

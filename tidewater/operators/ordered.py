@@ -33,6 +33,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import materialize
+
 _B = "_scan_bucket"
 
 
@@ -68,8 +70,8 @@ def _attach(local: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFram
 
 
 def _materialize(df: DataFrame) -> DataFrame:
-    """Reliable, eager checkpoint: later branches read one fixed copy of the rows."""
-    return df.checkpoint(eager=True)
+    """Fix the bucketed rows once: later branches read one copy (see ``session.materialize``)."""
+    return materialize(df)
 
 
 def _bucketed(df: DataFrame, keys: Sequence[str], order: Sequence[str], buckets: int | None) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from tidewater.session import materialize
 from pyspark.sql import types as T
 
 from tidewater.functions import geo
@@ -52,7 +54,7 @@ def fare_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Fitting reads the training rows several times; checkpoint them once.
     assembled = VectorAssembler(inputCols=["duration_min", "tolls"], outputCol="features").transform(train)
-    assembled = assembled.checkpoint(eager=True)
+    assembled = assembled.transform(materialize)
     model = LinearRegression(
         solver="normal", regParam=0.0, elasticNetParam=0.0, standardization=False, fitIntercept=True
     ).fit(assembled)
@@ -115,7 +117,7 @@ def tip_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = trip_features(spark, data_dir).where(
         F.col("total_fare").isNotNull() & F.col("duration_s").between(0, MAX_TRAIN_DURATION_S)
     ).withColumn("tipped", F.when(F.coalesce(F.col("tip"), F.lit(0.0)) > 0, 1.0).otherwise(0.0))
-    feats = feats.checkpoint(eager=True)
+    feats = feats.transform(materialize)
     stages = _categorical(["payment", "hour", "zone"]) + [
         VectorAssembler(inputCols=["payment_vec", "hour_vec", "zone_vec", "duration_min"], outputCol="features"),
         LogisticRegression(labelCol="tipped", featuresCol="features", regParam=0.01, maxIter=30),
@@ -157,7 +159,7 @@ def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
             _holdout().alias("split"),
         )
     )
-    labelled = starts.join(done, "ride_id", "left").checkpoint(eager=True)
+    labelled = starts.join(done, "ride_id", "left").transform(materialize)
     train = labelled.where((F.col("split") == "train") & F.col("actual_s").between(0, MAX_TRAIN_DURATION_S))
     stages = _categorical(["zone", "hour"]) + [
         VectorAssembler(inputCols=["zone_vec", "hour_vec", "passengers"], outputCol="features"),
@@ -176,7 +178,7 @@ def pickup_hotspot_clusters(spark: SparkSession, data_dir: str, k: int = 12, see
         .where(F.col("is_start"))
         .select(F.col("start_lon").cast("double").alias("lon"), F.col("start_lat").cast("double").alias("lat"))
     )
-    assembled = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(points).checkpoint(eager=True)
+    assembled = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(points).transform(materialize)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=40).fit(assembled)
     assigned = model.transform(assembled)
     return assigned.groupBy("cluster").agg(

@@ -10,7 +10,8 @@ broadcasts a table whose size grows with the data without it.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # SQL settings that can be changed on a live session.
 RUNTIME_CONF = {
@@ -84,3 +85,19 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     spark.sparkContext.setCheckpointDir(fallback)
     spark.conf.set("spark.checkpoint.dir", fallback)
     return fallback
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Fix a DataFrame's rows once so that later branches read the same copy.
+
+    Uses a reliable checkpoint in the session's checkpoint folder, which also
+    cuts the lineage.  A session without a checkpoint folder gets a persisted
+    copy instead (memory, spilling to disk): a lost block is recomputed from
+    the same shuffle output, so the rows stay the same.
+    """
+    if checkpoint_dir(df.sparkSession):
+        jdir = df.sparkSession.sparkContext._jsc.sc().getCheckpointDir()
+        if not jdir.isDefined():
+            df.sparkSession.sparkContext.setCheckpointDir(checkpoint_dir(df.sparkSession))
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.session import materialize
+
 
 class KeyedTable:
     def __init__(self, path: str, keys: Sequence[str]):
@@ -41,7 +43,7 @@ class KeyedTable:
 
     def compact(self, spark: SparkSession, snapshot_batch: int) -> None:
         """Write the current rows as one batch folder; older folders can then be dropped by the owner."""
-        current = self.read(spark).checkpoint(eager=True)
+        current = materialize(self.read(spark))
         self.upsert(current, snapshot_batch)
 
 
