@@ -1,16 +1,18 @@
 """Models trained on the trip table with Spark ML.
 
 Features are built with DataFrame expressions; fitting runs as distributed
-Spark ML jobs.  Only fitted coefficients (a handful of numbers) come back to
-the driver.
+Spark jobs (Spark ML, or one aggregation of sufficient statistics for the
+least-squares fit).  Only fitted coefficients and fixed-size statistics come
+back to the driver.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -41,25 +43,28 @@ def _holdout(ride_id: str = "ride_id"):
 
 
 def fare_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """OLS fit total_fare ~ duration_min + tolls over completed rides with a fare."""
+    """OLS fit total_fare ~ duration_min + tolls over completed rides with a fare.
+
+    One distributed pass aggregates the sufficient statistics (count, sums and
+    cross products); the 3 x 3 centred normal equations are then solved on the
+    driver, whose input has a fixed size whatever the data.  r2 comes from the
+    same statistics, so the fit needs no second pass.
+    """
     trips = joins.trip_facts(read_table(spark, data_dir, "ride_events"), read_table(spark, data_dir, "fares"))
     train = trips.where(
         F.col("total_fare").isNotNull()
         & F.col("tolls").isNotNull()
         & F.col("duration_s").between(0, MAX_TRAIN_DURATION_S)
     ).select(
-        (F.col("duration_s") / 60.0).alias("duration_min"),
-        F.col("tolls").cast("double").alias("tolls"),
-        F.col("total_fare").cast("double").alias("label"),
+        (F.col("duration_s") / 60.0).alias("a"),
+        F.col("tolls").cast("double").alias("b"),
+        F.col("total_fare").cast("double").alias("y"),
     )
-    # Fitting reads the training rows several times; checkpoint them once.
-    assembled = VectorAssembler(inputCols=["duration_min", "tolls"], outputCol="features").transform(train)
-    assembled = assembled.transform(materialize)
-    model = LinearRegression(
-        solver="normal", regParam=0.0, elasticNetParam=0.0, standardization=False, fitIntercept=True
-    ).fit(assembled)
-    coef = model.coefficients.toArray().tolist()
-    row = (float(model.intercept), float(coef[0]), float(coef[1]), float(model.summary.r2), int(model.summary.numInstances))
+    cols = ["a", "b", "y"]
+    sums = [F.sum(c).alias(f"s_{c}") for c in cols]
+    prods = [F.sum(F.col(p) * F.col(q)).alias(f"s_{p}{q}") for i, p in enumerate(cols) for q in cols[i:]]
+    s = train.agg(F.count(F.lit(1)).alias("n"), *sums, *prods).first().asDict()
+    n = s["n"]
     schema = T.StructType(
         [
             T.StructField("intercept", T.DoubleType()),
@@ -69,6 +74,22 @@ def fare_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
             T.StructField("n", T.LongType()),
         ]
     )
+    if not n:
+        return spark.createDataFrame([(None, None, None, None, 0)], schema)
+    mean = {c: s[f"s_{c}"] / n for c in cols}
+
+    def centred(p: str, q: str) -> float:
+        key = f"s_{p}{q}" if f"s_{p}{q}" in s else f"s_{q}{p}"
+        return s[key] - n * mean[p] * mean[q]
+
+    xtx = np.array([[centred("a", "a"), centred("a", "b")], [centred("a", "b"), centred("b", "b")]])
+    xty = np.array([centred("a", "y"), centred("b", "y")])
+    beta = np.linalg.lstsq(xtx, xty, rcond=None)[0]
+    intercept = mean["y"] - beta[0] * mean["a"] - beta[1] * mean["b"]
+    syy = centred("y", "y")
+    rss = syy - float(beta @ xty)
+    r2 = 1.0 - rss / syy if syy else None
+    row = (float(intercept), float(beta[0]), float(beta[1]), None if r2 is None else float(r2), int(n))
     return spark.createDataFrame([row], schema)
 
 
@@ -99,12 +120,13 @@ def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Hashed one-hot space for categorical features: no fitting pass, fixed width.
+HASHED_FEATURES = 1 << 12
+
+
 def _categorical(cols: list[str]) -> list:
-    stages = []
-    for c in cols:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCol=f"{c}_idx", outputCol=f"{c}_vec", handleInvalid="keep"))
-    return stages
+    """Hash categorical columns into one sparse one-hot vector ``cats`` (no pass over the data to fit)."""
+    return [FeatureHasher(inputCols=cols, categoricalCols=cols, outputCol="cats", numFeatures=HASHED_FEATURES)]
 
 
 def tip_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,8 +141,8 @@ def tip_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("tipped", F.when(F.coalesce(F.col("tip"), F.lit(0.0)) > 0, 1.0).otherwise(0.0))
     feats = feats.transform(materialize)
     stages = _categorical(["payment", "hour", "zone"]) + [
-        VectorAssembler(inputCols=["payment_vec", "hour_vec", "zone_vec", "duration_min"], outputCol="features"),
-        LogisticRegression(labelCol="tipped", featuresCol="features", regParam=0.01, maxIter=30),
+        VectorAssembler(inputCols=["cats", "duration_min"], outputCol="features"),
+        LogisticRegression(labelCol="tipped", featuresCol="features", regParam=0.01, maxIter=20),
     ]
     model = Pipeline(stages=stages).fit(feats.where(F.col("split") == "train"))
     scored = model.transform(feats)
@@ -162,7 +184,7 @@ def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = starts.join(done, "ride_id", "left").transform(materialize)
     train = labelled.where((F.col("split") == "train") & F.col("actual_s").between(0, MAX_TRAIN_DURATION_S))
     stages = _categorical(["zone", "hour"]) + [
-        VectorAssembler(inputCols=["zone_vec", "hour_vec", "passengers"], outputCol="features"),
+        VectorAssembler(inputCols=["cats", "passengers"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="actual_s", regParam=0.01, elasticNetParam=0.0),
     ]
     model = Pipeline(stages=stages).fit(train)
