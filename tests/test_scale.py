@@ -95,3 +95,40 @@ def test_materialize_without_a_checkpoint_folder_persists(spark, monkeypatch):
     df = session.materialize(spark.range(10))
     assert df.is_cached and df.count() == 10
     df.unpersist()
+
+
+def test_consume_once_on_a_hot_ride_matches_the_state_machine(spark):
+    import random
+    from datetime import datetime, timedelta
+
+    from tidewater import schemas
+    from tidewater.operators import joins
+
+    rng = random.Random(5)
+    t0 = datetime(2024, 1, 1)
+    ride_rows, fare_rows, events = [], [], []
+    # Ride 1 gets thousands of STARTs and fares in random order; rides 2-40 get a few each.
+    for i in range(4000):
+        ride = 1 if i < 3000 else rng.randint(2, 40)
+        at = t0 + timedelta(seconds=i)
+        if rng.random() < 0.5:
+            ride_rows.append((ride, True, at, t0, 0.0, 0.0, 0.0, 0.0, 1, 1, 1000 + i, at))
+            events.append((ride, at, 0, 1000 + i, None))
+        else:
+            fare_rows.append((ride, 1, 1, at, "CARD", float(i), 0.0, 1.0, at))
+            events.append((ride, at, 1, None, float(i)))
+    pending, want = {}, []
+    for ride, at, side, driver, tip in events:
+        p = pending.get(ride)
+        if p is not None and p[0] != side:
+            r, f = (p, (side, at, driver, tip)) if side == 1 else ((side, at, driver, tip), p)
+            want.append((ride, r[1], f[1], r[2], f[3]))
+            pending[ride] = None
+        else:
+            pending[ride] = (side, at, driver, tip)
+    rides = spark.createDataFrame(ride_rows, schemas.RIDE_EVENTS)
+    fares = spark.createDataFrame(fare_rows, schemas.FARES)
+    got = joins.consume_once_pairs(rides, fares, buckets=8).select(
+        "ride_id", "ride_arrival", "fare_arrival", "driver_id", "tip"
+    )
+    assert sorted(tuple(r) for r in got.collect()) == sorted(want)

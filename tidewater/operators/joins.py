@@ -7,9 +7,10 @@ otherwise it keeps the shuffle join and splits skewed partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators import ordered
 from tidewater.operators import rides as ride_ops
 from tidewater.operators.fares import current_fares
 
@@ -27,7 +28,7 @@ def rides_with_fares(rides: DataFrame, fares: DataFrame) -> DataFrame:
     )
 
 
-def consume_once_pairs(rides: DataFrame, fares: DataFrame) -> DataFrame:
+def consume_once_pairs(rides: DataFrame, fares: DataFrame, buckets: int | None = None) -> DataFrame:
     """Pair STARTs and fares one at a time per ride_id in arrival order.
 
     Each side holds one pending row; a new row replaces its side's pending row,
@@ -37,8 +38,10 @@ def consume_once_pairs(rides: DataFrame, fares: DataFrame) -> DataFrame:
     In run terms: the merged sequence splits into runs of one side.  Runs k and
     k+1 pair (last of k with first of k+1) exactly when p(k) holds, where
     p(k) is true for a run of two or more rows and otherwise the negation of
-    p(k-1), with p(0) false.  That recurrence only depends on the distance to
-    the last long run, so it becomes two window passes instead of a loop.
+    p(k-1), with p(0) false.  So p(k) only depends on the distance to the last
+    long run.  Every per-ride step is a bucketed scan
+    (:mod:`tidewater.operators.ordered`), so a ride with very many rows is
+    spread over many tasks.
     """
     starts = start_events(rides).select(
         "ride_id", "arrival_time", F.lit(0).alias("side"), "start_time", "driver_id",
@@ -50,27 +53,23 @@ def consume_once_pairs(rides: DataFrame, fares: DataFrame) -> DataFrame:
     )
     merged = starts.unionByName(fare_rows)
     order = ["arrival_time", "side", "start_time", "driver_id", "tip", "total_fare"]
-    w = Window.partitionBy("ride_id").orderBy(*order)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev_side = F.lag("side").over(w)
-    new_run = F.when(prev_side.isNull() | (prev_side != F.col("side")), 1).otherwise(0)
-    with_runs = merged.withColumn("_new", new_run).withColumn("run", F.sum("_new").over(running))
+    with_prev = ordered.previous_row(merged, ["ride_id"], order, ["side"], buckets=buckets)
+    new_run = F.when(F.col("prev_side").isNull() | (F.col("prev_side") != F.col("side")), 1).otherwise(0)
+    with_runs = ordered.running_sum(with_prev, ["ride_id"], order, new_run, "run", buckets=buckets)
     row = F.struct(*[F.col(c).alias(c) for c in order])
     runs = with_runs.groupBy("ride_id", "run").agg(
         F.count(F.lit(1)).alias("len"),
         F.min(row).alias("first_row"),
         F.max(row).alias("last_row"),
-    )
-    wr = Window.partitionBy("ride_id").orderBy("run")
-    last_long = F.max(F.when(F.col("len") >= 2, F.col("run"))).over(wr.rowsBetween(Window.unboundedPreceding, 0))
+    ).withColumn("_long", F.when(F.col("len") >= 2, F.col("run")))
+    runs = ordered.prior_max(runs, ["run"], "_long", "_seen_long", keys=["ride_id"], buckets=buckets)
+    last_long = F.greatest("_long", "_seen_long")
     pairs_here = F.when(last_long.isNull(), F.col("run") % 2 == 1).otherwise((F.col("run") - last_long) % 2 == 0)
-    paired = (
-        runs.withColumn("_p", pairs_here)
-        .withColumn("_next", F.lead("first_row").over(wr))
-        .where(F.col("_p") & F.col("_next").isNotNull())
-    )
-    ride = F.when(F.col("last_row.side") == 0, F.col("last_row")).otherwise(F.col("_next"))
-    fare = F.when(F.col("last_row.side") == 0, F.col("_next")).otherwise(F.col("last_row"))
+    runs = runs.withColumn("_p", pairs_here).withColumn("_desc", -F.col("run"))
+    with_next = ordered.previous_row(runs, ["ride_id"], ["_desc"], ["first_row"], prefix="next_", buckets=buckets)
+    paired = with_next.where(F.col("_p") & F.col("next_first_row").isNotNull())
+    ride = F.when(F.col("last_row.side") == 0, F.col("last_row")).otherwise(F.col("next_first_row"))
+    fare = F.when(F.col("last_row.side") == 0, F.col("next_first_row")).otherwise(F.col("last_row"))
     return paired.select(
         "ride_id",
         ride["arrival_time"].alias("ride_arrival"),

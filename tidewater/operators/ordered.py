@@ -79,22 +79,24 @@ def _bucketed(df: DataFrame, keys: Sequence[str], order: Sequence[str], buckets:
     return df.repartitionByRange(n, *keys, *order).withColumn(_B, F.spark_partition_id())
 
 
-def running_count(
+def running_sum(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    value: str | Column,
     out: str,
     buckets: int | None = None,
 ) -> DataFrame:
-    """Add ``out``: the number of rows with the same keys up to and including this one.
+    """Add ``out``: the sum of ``value`` over rows with the same keys up to and including this one.
 
     ``order`` columns are sorted ascending with nulls first; rows that tie on
-    every order column get consecutive counts in an arbitrary order.
+    every order column are taken in an arbitrary order.  Null values add 0.
     """
-    b = _bucketed(df, keys, order, buckets)
+    val = F.coalesce(F.col(value) if isinstance(value, str) else value, F.lit(0))
+    b = _bucketed(df.withColumn("_val", val), keys, order, buckets)
     w = Window.partitionBy(_B, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = _materialize(b.withColumn("_local", F.count(F.lit(1)).over(w)))
-    summary = local.groupBy(_B, *keys).agg(F.max("_local").alias("_cnt"))
+    local = _materialize(b.withColumn("_local", F.sum("_val").over(w)))
+    summary = local.groupBy(_B, *keys).agg(F.sum("_val").alias("_cnt"))
     carry = (
         summary.withColumn(
             "_carry",
@@ -105,10 +107,25 @@ def running_count(
     )
     joined = _attach(local, carry, keys)
     return joined.withColumn(out, F.col("_local") + F.coalesce(F.col("_carry"), F.lit(0))).drop(
-        _B, "_local", "_carry"
+        _B, "_local", "_carry", "_val"
     )
 
 
+def running_count(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    out: str,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Add ``out``: the number of rows with the same keys up to and including this one.
+
+    ``order`` columns are sorted ascending with nulls first; rows that tie on
+    every order column get consecutive counts in an arbitrary order.
+    """
+    return running_sum(df, keys, order, F.lit(1).cast("long"), out, buckets)
+
+
 def prior_max(
     df: DataFrame,
     order: Sequence[str],
