@@ -356,3 +356,44 @@ def test_fare_routing_and_hourly_windows(spark, sf0001):
     q2.awaitTermination(180)
     hourly = spark.read.parquet(f"{work}/hourly")
     assert hourly.columns == ["driver_id", "window_ts", "tip_sum"] and hourly.count() > 0
+
+
+def test_running_max_tips_stream_matches_batch(spark, sf0001):
+    from pyspark.sql import types as T
+
+    from tidewater.plans import fares as fare_plans
+
+    work = tempfile.mkdtemp(prefix="stream-best-", dir="/tmp")
+    hourly = fare_plans.hourly_tips_per_driver(spark, sf0001)
+    schema = T.StructType(
+        [T.StructField("driver_id", T.LongType()), T.StructField("window_ts", T.TimestampType()), T.StructField("tip_sum", T.DoubleType())]
+    )
+    got_rows = hourly.orderBy("window_ts").collect()
+    stage(got_rows, schema, f"{work}/in", cuts_for(len(got_rows), 3))
+    q = jobs.running_max_tips_stream(
+        spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(f"{work}/in"),
+        f"{work}/out",
+        f"{work}/ckpt",
+        trigger=ONCE,
+    )
+    q.awaitTermination(180)
+    want = fare_plans.running_max_tips(spark, sf0001)
+    assert rows_of(spark.read.parquet(f"{work}/out").select(*want.columns)) == rows_of(want)
+
+
+def test_watermarked_spend_stream_misses_only_late_hours(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="stream-spendwm-", dir="/tmp")
+    feed = ordered(spark, sf0001, "payment_feed", ["msg_offset"])
+    stage(feed, schemas.PAYMENT_FEED, f"{work}/in", cuts_for(len(feed), 4))
+    queries = jobs.spend_report_stream(
+        stream_of(spark, "payment_feed", f"{work}/in"), f"{work}/report", f"{work}/rejects", f"{work}/ckpt", trigger=ONCE
+    )
+    for q in queries:
+        q.awaitTermination(180)
+    got = {(r.account_id, r.log_ts): r.amount for r in KeyedTable(f"{work}/report", ["account_id", "log_ts"]).read(spark).collect()}
+    want = {(r.account_id, r.log_ts): r.amount for r in payments.spend_report_job(spark, sf0001).collect()}
+    late_keys = {(r.account_id, r.log_ts) for r in payments.late_payments(spark, sf0001).collect()}
+    assert set(got) <= set(want)
+    for key, amount in want.items():
+        if key not in late_keys:
+            assert got.get(key) == amount, key

@@ -351,6 +351,15 @@ def hourly_tips_window_stream(
     return _start(hourly.writeStream.outputMode("append").format("parquet").option("path", out_path), checkpoint, "hourly_tips", trigger)
 
 
+def running_max_tips_stream(
+    hourly: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Best hourly tip result so far per driver over a stream of hourly results (driver_id, window_ts, tip_sum)."""
+    schema = "driver_id long, input_window_ts timestamp, window_ts timestamp, tip_sum double"
+    best = state.running_best(hourly.select("driver_id", "window_ts", "tip_sum"), schema)
+    return _start(best.writeStream.format("parquet").option("path", out_path), checkpoint, "running_max_tips", trigger)
+
+
 def consume_once_stream(
     rides: DataFrame, fares: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:

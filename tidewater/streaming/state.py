@@ -35,6 +35,29 @@ def running_counts(df: DataFrame, key: str, order: list[str], out: str, output_s
     )
 
 
+def running_best(df: DataFrame, output_schema: str) -> DataFrame:
+    """Per driver, the best hourly tip result so far, one output per hourly result in hour order.
+
+    Input rows: driver_id, window_ts, tip_sum.  State holds the best (tip_sum,
+    window_ts); on a tie the earlier hour stays the best.
+    """
+
+    def step(key_value, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        best = state.get if state.exists else None
+        rows = pd.concat(list(batches), ignore_index=True).sort_values("window_ts", kind="stable")
+        out = []
+        for r in rows.itertuples(index=False):
+            if best is None or r.tip_sum > best[0]:
+                best = (float(r.tip_sum), r.window_ts)
+            out.append((key_value[0], r.window_ts, best[1], best[0]))
+        state.update(best)
+        yield pd.DataFrame(out, columns=["driver_id", "input_window_ts", "window_ts", "tip_sum"])
+
+    return df.groupBy("driver_id").applyInPandasWithState(
+        step, output_schema, "tip_sum double, window_ts timestamp", "append", GroupStateTimeout.NoTimeout
+    )
+
+
 def small_then_large(
     df: DataFrame, small: float, large: float, within_ms: int, output_schema: str
 ) -> DataFrame:
