@@ -8,7 +8,7 @@ from tidewater.operators import grid as grid_ops
 from tidewater.operators import graph
 from tidewater.tables import read_table
 
-# Default reference point for distances: a point in midtown inside the box.
+# Default point distances are measured to: a point in midtown inside the box.
 DEFAULT_POINT_LON = -73.9857
 DEFAULT_POINT_LAT = 40.7484
 

@@ -71,7 +71,7 @@ def spend_report_stream(
 
     With a watermark (5 s by default) the hour is the event-time window of the
     payment; messages arriving after their hour fell behind the watermark are
-    left out, as in the report's contract.  With ``watermark=None`` every
+    left out, as the report allows.  With ``watermark=None`` every
     message updates its row however late (the floored-hour report).  Rejected
     bodies go, with their offsets, to ``rejects_path``.  With ``jdbc_target``
     ({'url', 'table', 'properties'}) each batch is also upserted into a
