@@ -128,7 +128,9 @@ def test_consume_once_on_a_hot_ride_matches_the_state_machine(spark):
             pending[ride] = (side, at, driver, tip)
     rides = spark.createDataFrame(ride_rows, schemas.RIDE_EVENTS)
     fares = spark.createDataFrame(fare_rows, schemas.FARES)
-    got = joins.consume_once_pairs(rides, fares, buckets=8).select(
+    got = joins.consume_once_pairs(rides, fares, buckets=8, max_window_rows=100).select(
         "ride_id", "ride_arrival", "fare_arrival", "driver_id", "tip"
     )
     assert sorted(tuple(r) for r in got.collect()) == sorted(want)
+    windowed = joins.consume_once_pairs(rides, fares).select("ride_id", "ride_arrival", "fare_arrival", "driver_id", "tip")
+    assert sorted(tuple(r) for r in windowed.collect()) == sorted(want)

@@ -7,7 +7,7 @@ otherwise it keeps the shuffle join and splits skewed partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import ordered
@@ -28,21 +28,13 @@ def rides_with_fares(rides: DataFrame, fares: DataFrame) -> DataFrame:
     )
 
 
-def consume_once_pairs(rides: DataFrame, fares: DataFrame, buckets: int | None = None) -> DataFrame:
-    """Pair STARTs and fares one at a time per ride_id in arrival order.
+# A ride with up to this many rows is paired by windows within one task; larger rides use bucketed scans.
+MAX_WINDOW_GROUP_ROWS = 2_000_000
 
-    Each side holds one pending row; a new row replaces its side's pending row,
-    and a row meeting a pending row of the other side forms a pair and clears
-    it.  So START r1, r2, fare f1, f2, START r3 give (r2, f1) and (r3, f2).
+_PAIR_ORDER = ["arrival_time", "side", "start_time", "driver_id", "tip", "total_fare"]
 
-    In run terms: the merged sequence splits into runs of one side.  Runs k and
-    k+1 pair (last of k with first of k+1) exactly when p(k) holds, where
-    p(k) is true for a run of two or more rows and otherwise the negation of
-    p(k-1), with p(0) false.  So p(k) only depends on the distance to the last
-    long run.  Every per-ride step is a bucketed scan
-    (:mod:`tidewater.operators.ordered`), so a ride with very many rows is
-    spread over many tasks.
-    """
+
+def _merged_sides(rides: DataFrame, fares: DataFrame) -> DataFrame:
     starts = start_events(rides).select(
         "ride_id", "arrival_time", F.lit(0).alias("side"), "start_time", "driver_id",
         F.lit(None).cast("float").alias("tip"), F.lit(None).cast("float").alias("total_fare"),
@@ -51,23 +43,70 @@ def consume_once_pairs(rides: DataFrame, fares: DataFrame, buckets: int | None =
         "ride_id", "arrival_time", F.lit(1).alias("side"), F.lit(None).cast("timestamp").alias("start_time"),
         F.lit(None).cast("bigint").alias("driver_id"), "tip", "total_fare",
     )
-    merged = starts.unionByName(fare_rows)
-    order = ["arrival_time", "side", "start_time", "driver_id", "tip", "total_fare"]
-    with_prev = ordered.previous_row(merged, ["ride_id"], order, ["side"], buckets=buckets)
+    return starts.unionByName(fare_rows)
+
+
+def _runs_by_windows(merged: DataFrame) -> DataFrame:
+    w = Window.partitionBy("ride_id").orderBy(*_PAIR_ORDER)
+    prev_side = F.lag("side").over(w)
+    new_run = F.when(prev_side.isNull() | (prev_side != F.col("side")), 1).otherwise(0)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return merged.withColumn("_new", new_run).withColumn("run", F.sum("_new").over(running)).drop("_new")
+
+
+def _runs_by_scans(merged: DataFrame, buckets: int | None) -> DataFrame:
+    with_prev = ordered.previous_row(merged, ["ride_id"], _PAIR_ORDER, ["side"], buckets=buckets)
     new_run = F.when(F.col("prev_side").isNull() | (F.col("prev_side") != F.col("side")), 1).otherwise(0)
-    with_runs = ordered.running_sum(with_prev, ["ride_id"], order, new_run, "run", buckets=buckets)
-    row = F.struct(*[F.col(c).alias(c) for c in order])
+    return ordered.running_sum(with_prev, ["ride_id"], _PAIR_ORDER, new_run, "run", buckets=buckets).drop("prev_side")
+
+
+def consume_once_pairs(
+    rides: DataFrame,
+    fares: DataFrame,
+    buckets: int | None = None,
+    max_window_rows: int = MAX_WINDOW_GROUP_ROWS,
+) -> DataFrame:
+    """Pair STARTs and fares one at a time per ride_id in arrival order.
+
+    Each side holds one pending row; a new row replaces its side's pending row,
+    and a row meeting a pending row of the other side forms a pair and clears
+    it.  So START r1, r2, fare f1, f2, START r3 give (r2, f1) and (r3, f2).
+
+    In run terms: the merged sequence splits into runs of one side.  Runs k and
+    k+1 pair (last of k with first of k+1) exactly when p(k) holds, where
+    p(k) is true for a run of two or more rows and otherwise the negation of
+    p(k-1), with p(0) false.  So p(k) only depends on the distance to the last
+    long run.
+
+    The largest ride is measured first (one aggregation).  When every ride has
+    at most ``max_window_rows`` rows the per-ride steps are windows; beyond it
+    they are bucketed scans (:mod:`tidewater.operators.ordered`), so a ride
+    with a huge number of rows is spread over many tasks.
+    """
+    merged = _merged_sides(rides, fares)
+    largest = merged.groupBy("ride_id").count().agg(F.max("count")).first()[0] or 0
+    skewed = largest > max_window_rows
+    with_runs = _runs_by_scans(merged, buckets) if skewed else _runs_by_windows(merged)
+    row = F.struct(*[F.col(c).alias(c) for c in _PAIR_ORDER])
     runs = with_runs.groupBy("ride_id", "run").agg(
         F.count(F.lit(1)).alias("len"),
         F.min(row).alias("first_row"),
         F.max(row).alias("last_row"),
     ).withColumn("_long", F.when(F.col("len") >= 2, F.col("run")))
-    runs = ordered.prior_max(runs, ["run"], "_long", "_seen_long", keys=["ride_id"], buckets=buckets)
-    last_long = F.greatest("_long", "_seen_long")
-    pairs_here = F.when(last_long.isNull(), F.col("run") % 2 == 1).otherwise((F.col("run") - last_long) % 2 == 0)
-    runs = runs.withColumn("_p", pairs_here).withColumn("_desc", -F.col("run"))
-    with_next = ordered.previous_row(runs, ["ride_id"], ["_desc"], ["first_row"], prefix="next_", buckets=buckets)
-    paired = with_next.where(F.col("_p") & F.col("next_first_row").isNotNull())
+    if skewed:
+        runs = ordered.prior_max(runs, ["run"], "_long", "_seen_long", keys=["ride_id"], buckets=buckets)
+        last_long = F.greatest("_long", "_seen_long")
+        runs = runs.withColumn("_last_long", last_long).withColumn("_desc", -F.col("run"))
+        runs = ordered.previous_row(runs, ["ride_id"], ["_desc"], ["first_row"], prefix="next_", buckets=buckets)
+    else:
+        wr = Window.partitionBy("ride_id").orderBy("run")
+        runs = runs.withColumn(
+            "_last_long", F.max("_long").over(wr.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        ).withColumn("next_first_row", F.lead("first_row").over(wr))
+    pairs_here = F.when(F.col("_last_long").isNull(), F.col("run") % 2 == 1).otherwise(
+        (F.col("run") - F.col("_last_long")) % 2 == 0
+    )
+    paired = runs.where(pairs_here & F.col("next_first_row").isNotNull())
     ride = F.when(F.col("last_row.side") == 0, F.col("last_row")).otherwise(F.col("next_first_row"))
     fare = F.when(F.col("last_row.side") == 0, F.col("next_first_row")).otherwise(F.col("last_row"))
     return paired.select(

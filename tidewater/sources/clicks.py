@@ -19,24 +19,31 @@ CLICK_JSON_SCHEMA = "timestamp STRING, page STRING, _corrupt_record STRING"
 
 
 def decode_clicks(feed: DataFrame, time_pattern: str = CLICK_TIME_PATTERN) -> DataFrame:
-    """Feed rows plus ``click_time`` and ``page``; raises on a bad body."""
+    """Feed rows plus ``click_time`` and ``page``; raises on a bad body.
+
+    The JSON is parsed once per message into a column; the checks then read
+    its fields.
+    """
     parsed = F.from_json(
         F.col("body"),
         CLICK_JSON_SCHEMA,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
     )
-    click_time = F.try_to_timestamp(parsed["timestamp"], F.lit(time_pattern))
+    staged = feed.select(*feed.columns, parsed.alias("_click"))
+    timed = staged.select(
+        *feed.columns, "_click", F.try_to_timestamp(F.col("_click.timestamp"), F.lit(time_pattern)).alias("_t")
+    )
     bad = (
         F.col("body").isNull()
         | (F.trim(F.col("body")) == "")
-        | parsed["_corrupt_record"].isNotNull()
-        | click_time.isNull()
+        | F.col("_click._corrupt_record").isNotNull()
+        | F.col("_t").isNull()
     )
     checked = F.when(
         bad,
         F.raise_error(F.concat(F.lit("undecodable click message at offset "), F.col("msg_offset").cast("string"))),
-    ).otherwise(click_time)
-    return feed.withColumn("_click", parsed).select(
+    ).otherwise(F.col("_t"))
+    return timed.select(
         *feed.columns,
         checked.cast("timestamp").alias("click_time"),
         F.col("_click.page").alias("page"),

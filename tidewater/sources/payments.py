@@ -15,38 +15,37 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.formats import PAYMENT_TIME_PATTERN
 
-_INTEGER = "^-?[0-9]+$"
-_TIME = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-
-
-def _field(parts: Column, i: int) -> Column:
-    return F.regexp_replace(F.get(parts, i), "^ +", "")
-
-
-def parse_payment_body(body: str | Column) -> Column:
-    """Struct (account_id, amount, payment_time); null when the body is a reject."""
-    body = F.col(body) if isinstance(body, str) else body
-    parts = F.split(body, ",", -1)
-    acct, amt, ts = _field(parts, 0), _field(parts, 1), _field(parts, 2)
-    acct_v = F.when(acct.rlike(_INTEGER), acct.try_cast("bigint"))
-    amt_v = F.when(amt.rlike(_INTEGER), amt.try_cast("bigint"))
-    ts_v = F.when(ts.rlike(_TIME), F.try_to_timestamp(ts, F.lit(PAYMENT_TIME_PATTERN)))
-    ok = (
-        body.isNotNull()
-        & (F.size(parts) == 3)
-        & acct_v.isNotNull()
-        & amt_v.isNotNull()
-        & ts_v.isNotNull()
-    )
-    return F.when(
-        ok,
-        F.struct(acct_v.alias("account_id"), amt_v.alias("amount"), ts_v.alias("payment_time")),
-    )
+# The whole body: three comma-separated fields, each with optional leading spaces;
+# two base-10 integers and a 'yyyy-MM-dd HH:mm:ss' time.  Fields cannot hold commas,
+# so this single match is the split-into-three-fields rule.
+_BODY = (
+    "^ *(-?[0-9]+), *(-?[0-9]+), *([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})\\z"
+)
 
 
 def decode_payments(feed: DataFrame) -> DataFrame:
-    """Feed rows with a ``parsed`` struct column (null for rejects)."""
-    return feed.withColumn("parsed", parse_payment_body("body"))
+    """Feed rows with a ``parsed`` struct (account_id, amount, payment_time); null for rejects.
+
+    The body is matched once per field group; out-of-range integers and
+    impossible dates also make the message a reject.
+    """
+    body = F.coalesce(F.col("body"), F.lit(""))
+    fields = feed.select(
+        *feed.columns,
+        F.regexp_extract(body, _BODY, 1).alias("_a"),
+        F.regexp_extract(body, _BODY, 2).alias("_b"),
+        F.regexp_extract(body, _BODY, 3).alias("_c"),
+    )
+    acct = F.when(F.col("_a") != "", F.col("_a").try_cast("bigint"))
+    amount = F.when(F.col("_b") != "", F.col("_b").try_cast("bigint"))
+    when = F.when(F.col("_c") != "", F.try_to_timestamp(F.col("_c"), F.lit(PAYMENT_TIME_PATTERN)))
+    typed = fields.select(*feed.columns, acct.alias("_acct"), amount.alias("_amt"), when.alias("_ts"))
+    ok = F.col("_acct").isNotNull() & F.col("_amt").isNotNull() & F.col("_ts").isNotNull()
+    parsed = F.when(
+        ok,
+        F.struct(F.col("_acct").alias("account_id"), F.col("_amt").alias("amount"), F.col("_ts").alias("payment_time")),
+    )
+    return typed.select(*feed.columns, parsed.alias("parsed"))
 
 
 def parsed_payments(feed: DataFrame) -> DataFrame:
