@@ -38,10 +38,6 @@ from tidewater.session import materialize
 _B = "_scan_bucket"
 
 
-def _cols(xs: Sequence[str | Column]) -> list[Column]:
-    return [F.col(x) if isinstance(x, str) else x for x in xs]
-
-
 # Target input per bucket, and a cap that bounds the broadcast carry table.
 BUCKET_BYTES = 256 * 1024 * 1024
 MAX_BUCKETS = 100_000
