@@ -74,3 +74,29 @@ def test_broker_records_map_to_the_feed_layout(spark):
     assert feed.columns == ["msg_offset", "msg_partition", "msg_key", "body", "msg_time"]
     row = parsed_payments(feed).collect()[0]
     assert (row.msg_offset, row.account_id, row.amount) == (42, 1, 188)
+
+
+def test_command_line_runs_a_job(spark, sf0001):
+    from tidewater.__main__ import jobs, main
+
+    assert {"spend_report_job", "ride_count_job", "cell_flow_rank"} <= set(jobs())
+    out = tempfile.mkdtemp(prefix="cli-", dir="/tmp") + "/report"
+    main(["spend_report_job", sf0001, out])
+    assert spark.read.parquet(out).columns == ["account_id", "log_ts", "amount"]
+
+
+def test_read_lines_and_compaction(spark):
+    from tidewater.sinks.tables import KeyedTable
+    from tidewater.sources.text import read_lines
+
+    work = tempfile.mkdtemp(prefix="lines-", dir="/tmp")
+    with open(f"{work}/a.txt", "w") as fh:
+        fh.write(" a  b  \n\nlast line")
+    rows = read_lines(spark, f"{work}/a.txt").collect()
+    assert [r.line for r in rows] == [" a  b  ", "", "last line"] and rows[0].arrival_time is not None
+    t = KeyedTable(f"{work}/t", ["account_id", "log_ts"])
+    ts = datetime(2020, 1, 1)
+    t.upsert(spark.createDataFrame([(1, ts, 5)], schemas.SPEND_REPORT), 0)
+    t.upsert(spark.createDataFrame([(1, ts, 7)], schemas.SPEND_REPORT), 1)
+    t.compact(spark, 2)
+    assert [tuple(r) for r in t.read(spark).collect()] == [(1, ts, 7)]
