@@ -47,7 +47,7 @@ PYTHON_NODES = re.compile(r"EvalPython|MapInPandas|FlatMapGroupsInPandas|PythonU
 def test_plan_stays_in_the_jvm_and_never_funnels_rows(spark, sf0001, name):
     plan = BATCH_JOBS[name](spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     if name == "ride_path_cells":
-        assert "ArrowEvalPython" in plan
+        assert "MapInPandas" in plan
     else:
         assert not PYTHON_NODES.search(plan), name
     lines = plan.splitlines()

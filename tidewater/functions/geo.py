@@ -242,3 +242,25 @@ def path_cells(x0: str, y0: str, x1: str, y1: str, corrected: bool = False) -> C
         return pd.Series(walk_cells_batch(a.to_numpy(), b.to_numpy(), c.to_numpy(), d.to_numpy(), corrected))
 
     return _walk(F.col(x0), F.col(y0), F.col(x1), F.col(y1))
+
+
+def path_rows(corrected: bool = False):
+    """A ``mapInPandas`` function: rows (ride_id, x0, y0, x1, y1) to rows (ride_id, step, cell).
+
+    Same walk as :func:`path_cells`, but emitting flat rows straight from each
+    Arrow batch, so no array column is built and exploded.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+    def walk(batches):
+        for b in batches:
+            paths = walk_cells_batch(b["x0"].to_numpy(), b["y0"].to_numpy(), b["x1"].to_numpy(), b["y1"].to_numpy(), corrected)
+            lengths = np.fromiter((len(p) for p in paths), dtype=np.int64, count=len(paths))
+            if len(paths):
+                steps = np.concatenate([np.arange(n, dtype=np.int32) for n in lengths])
+                cells = np.concatenate([np.asarray(p, dtype=np.int32) for p in paths])
+            else:
+                steps = cells = np.array([], dtype=np.int32)
+            yield pd.DataFrame({"ride_id": np.repeat(b["ride_id"].to_numpy(), lengths), "step": steps, "cell": cells})
+
+    return walk

@@ -98,18 +98,19 @@ def origin_destination_counts(rides: DataFrame) -> DataFrame:
 
 
 def ride_path_cells(rides: DataFrame, corrected: bool = False) -> DataFrame:
-    """Cells crossed by the straight path of each END row in the box, one row per step."""
+    """Cells crossed by the straight path of each END row in the box, one row per step.
+
+    The walk is sequential within a ride; Spark splits the rides over tasks
+    and each Arrow batch walks all of its rides together with numpy.
+    """
     ends = ride_ops.cleanse(rides).where(~F.col("is_start")).select(
         "ride_id",
-        geo.grid_x("start_lon").cast("int").alias("_x0"),
-        geo.grid_y("start_lat").cast("int").alias("_y0"),
-        geo.grid_x("end_lon").cast("int").alias("_x1"),
-        geo.grid_y("end_lat").cast("int").alias("_y1"),
-    )
-    walked = ends.select("ride_id", geo.path_cells("_x0", "_y0", "_x1", "_y1", corrected).alias("_cells"))
-    return walked.select("ride_id", F.posexplode("_cells").alias("step", "cell")).select(
-        "ride_id", F.col("step").cast("int").alias("step"), F.col("cell").cast("int").alias("cell")
+        geo.grid_x("start_lon").cast("int").alias("x0"),
+        geo.grid_y("start_lat").cast("int").alias("y0"),
+        geo.grid_x("end_lon").cast("int").alias("x1"),
+        geo.grid_y("end_lat").cast("int").alias("y1"),
     )
+    return ends.mapInPandas(geo.path_rows(corrected), "ride_id long, step int, cell int")
 
 
 def ride_distances(rides: DataFrame, point_lon: float, point_lat: float) -> DataFrame:
