@@ -279,3 +279,34 @@ def test_vectorised_walk_matches_the_step_rule():
     for corrected in (False, True):
         batch = geo.walk_cells_batch(*zip(*pts), corrected=corrected)
         assert batch == [geo.walk_cells(*p, corrected=corrected) for p in pts]
+
+
+def test_corrected_distance_and_compass(spark):
+    pts = [(-73.9, 40.7, -73.8, 40.7), (-73.9, 40.7, -73.9, 40.6), (-73.9, 40.7, -74.0, 40.7), (-73.9, 40.6, -73.9, 40.7)]
+    df = ride(spark, [(i, True, T0, T0, a, b, c, e, 1, T0) for i, (a, b, c, e) in enumerate(pts)])
+    got = [r.heading for r in grid_ops.ride_directions(df, corrected=True).orderBy("ride_id").collect()]
+    assert got == [0, 90, 180, 270]
+    quirky = grid_ops.ride_distances(df, -73.9, 40.7).orderBy("ride_id").collect()[0].trip_km
+    fixed = grid_ops.ride_distances(df, -73.9, 40.7, corrected=True).orderBy("ride_id").collect()[0].trip_km
+    # 0.1 degree of longitude at 40.7 N is about 8.4 km; the kept formula overstates it.
+    assert abs(fixed - 8.36) < 0.05 and quirky > fixed * 1.2
+
+
+def test_fraud_on_arrival_time(spark):
+    rows = [(1, 0.5, 0), (1, 600.0, 10)]
+    df = spark.createDataFrame(
+        [(i, a, amt, T0 + timedelta(seconds=s), T0 + timedelta(seconds=s * 10)) for i, (a, amt, s) in enumerate(rows)],
+        schemas.CARD_TXNS,
+    )
+    assert [r.txn_id for r in patterns.fraud_alerts(df).collect()] == [1]
+    assert patterns.fraud_alerts(df, time_col="arrival_time").count() == 0
+
+
+def test_running_best_by_another_key(spark):
+    hourly = spark.createDataFrame(
+        [(7, T0, 5.0), (3, T0, 6.0), (7, T0 + timedelta(hours=1), 2.0)], "driver_id long, window_ts timestamp, tip_sum double"
+    )
+    per_driver = {(r.driver_id, r.input_window_ts): r.tip_sum for r in fare_ops.running_max_tips(hourly).collect()}
+    assert per_driver[(7, T0 + timedelta(hours=1))] == 5.0
+    per_hour = fare_ops.running_max_tips(hourly, key="window_ts", time_col="driver_id").collect()
+    assert len(per_hour) == 3

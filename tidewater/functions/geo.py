@@ -99,36 +99,50 @@ def cell_center_lat(cell: str | Column) -> Column:
     return (F.lit(LAT_NORTH) - F.lit(DELTA_LAT) * y - F.lit(DELTA_LAT / 2)).cast("float")
 
 
-def planar_km(lon1: str | Column, lat1: str | Column, lon2: str | Column, lat2: str | Column) -> Column:
+def planar_km(
+    lon1: str | Column, lat1: str | Column, lon2: str | Column, lat2: str | Column, corrected: bool = False
+) -> Column:
     """The feed's planar distance: 110.25 * sqrt(a^2 + (c * cos(lat2))^2).
 
     ``a`` and ``c`` are differences taken in FLOAT, then widened.  The cosine is
     given the number of degrees as if it were radians; this matches the
-    published figures of the ride feed and is kept on purpose.
+    published figures of the ride feed and is kept on purpose.  With
+    ``corrected`` the latitude is converted to radians first.
     """
     lon1, lat1, lon2, lat2 = (_col(c).cast("float") for c in (lon1, lat1, lon2, lat2))
     a = (lat1 - lat2).cast("float").cast("double")
     c = (lon1 - lon2).cast("float").cast("double")
-    b = c * F.cos(lat2.cast("double"))
+    angle = F.radians(lat2.cast("double")) if corrected else lat2.cast("double")
+    b = c * F.cos(angle)
     return F.lit(KM_PER_DEGREE) * F.sqrt(a * a + b * b)
 
 
-def heading(start_lon: str | Column, start_lat: str | Column, end_lon: str | Column, end_lat: str | Column) -> Column:
+def heading(
+    start_lon: str | Column,
+    start_lat: str | Column,
+    end_lon: str | Column,
+    end_lat: str | Column,
+    corrected: bool = False,
+) -> Column:
     """Integer heading: trunc(degrees(atan2(a, c * cos(start_lat)))) + 179.
 
     Differences are taken in FLOAT; the cosine again receives degrees.  Inside
     the box this reads east 359, south 89, west 179, north 269, and equal
     endpoints give 179 (a negative zero from the cosine is read as zero).  A
-    null or NaN coordinate gives null.
+    null or NaN coordinate gives null.  With ``corrected`` the cosine gets
+    radians and the result is the documented compass: 0 east, 90 south,
+    180 west, 270 north.
     """
     slon, slat, elon, elat = (_col(c).cast("float") for c in (start_lon, start_lat, end_lon, end_lat))
     a = (elat - slat).cast("float").cast("double")
     c = (elon - slon).cast("float").cast("double")
-    b = c * F.cos(slat.cast("double"))
+    b = c * F.cos(F.radians(slat.cast("double")) if corrected else slat.cast("double"))
     b = F.when(b == 0, F.lit(0.0)).otherwise(b)
     angle = F.degrees(F.atan2(a, b))
     truncated = F.when(angle >= 0, F.floor(angle)).otherwise(F.ceil(angle)).cast("int")
     ok = _valid(slon) & _valid(slat) & _valid(elon) & _valid(elat)
+    if corrected:
+        return F.when(ok, F.pmod(-truncated, F.lit(360)))
     return F.when(ok, truncated + F.lit(179))
 
 

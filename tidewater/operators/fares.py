@@ -126,17 +126,21 @@ def hourly_top_driver(hourly: DataFrame) -> DataFrame:
     )
 
 
-def running_max_tips(hourly: DataFrame) -> DataFrame:
-    """Best hourly result so far per driver, one row per hourly result in hour order.
+def running_max_tips(hourly: DataFrame, key: str = "driver_id", time_col: str = "window_ts") -> DataFrame:
+    """Best hourly result so far per ``key``, one row per hourly result in time order.
 
-    On a tie the earlier hour stays the best.  A driver has at most one row per
-    hour of data, so the per-driver window is bounded by the time span.
+    On a tie the earlier hour stays the best.  A key has at most one row per
+    hour of data, so the per-key window is bounded by the time span.  With
+    ``key`` set to the hour column instead, the same step keeps the best
+    driver of each hour.
     """
-    w = Window.partitionBy("driver_id").orderBy("window_ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    best = F.max(F.struct(F.col("tip_sum").alias("t"), (-F.unix_micros("window_ts")).alias("neg_ts"), F.col("window_ts").alias("ts")))
+    w = Window.partitionBy(key).orderBy(time_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_time = hourly.schema[time_col].dataType.typeName() == "timestamp"
+    earlier_first = -F.unix_micros(time_col) if is_time else -F.col(time_col)
+    best = F.max(F.struct(F.col("tip_sum").alias("t"), earlier_first.alias("neg_ts"), F.col(time_col).alias("ts")))
     return hourly.withColumn("_best", best.over(w)).select(
-        "driver_id",
-        F.col("window_ts").alias("input_window_ts"),
-        F.col("_best.ts").alias("window_ts"),
+        key,
+        F.col(time_col).alias(f"input_{time_col}"),
+        F.col("_best.ts").alias(time_col),
         F.col("_best.t").alias("tip_sum"),
     )

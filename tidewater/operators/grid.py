@@ -113,7 +113,7 @@ def ride_path_cells(rides: DataFrame, corrected: bool = False) -> DataFrame:
     return ends.mapInPandas(geo.path_rows(corrected), "ride_id long, step int, cell int")
 
 
-def ride_distances(rides: DataFrame, point_lon: float, point_lat: float) -> DataFrame:
+def ride_distances(rides: DataFrame, point_lon: float, point_lat: float, corrected: bool = False) -> DataFrame:
     """Trip length and distance to a point for each event, by the planar formula."""
     plon = F.lit(point_lon).cast("float")
     plat = F.lit(point_lat).cast("float")
@@ -122,10 +122,12 @@ def ride_distances(rides: DataFrame, point_lon: float, point_lat: float) -> Data
     return rides.select(
         "ride_id",
         "is_start",
-        geo.planar_km("start_lon", "start_lat", "end_lon", "end_lat").alias("trip_km"),
-        geo.planar_km(plon, plat, lon, lat).alias("point_km"),
+        geo.planar_km("start_lon", "start_lat", "end_lon", "end_lat", corrected).alias("trip_km"),
+        geo.planar_km(plon, plat, lon, lat, corrected).alias("point_km"),
     )
 
 
-def ride_directions(rides: DataFrame) -> DataFrame:
-    return rides.select("ride_id", "is_start", geo.heading("start_lon", "start_lat", "end_lon", "end_lat").alias("heading"))
+def ride_directions(rides: DataFrame, corrected: bool = False) -> DataFrame:
+    """Integer heading of each event from start to end (see :func:`tidewater.functions.geo.heading`)."""
+    heading = geo.heading("start_lon", "start_lat", "end_lon", "end_lat", corrected)
+    return rides.select("ride_id", "is_start", heading.alias("heading"))

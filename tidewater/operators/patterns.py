@@ -18,21 +18,26 @@ def fraud_alerts(
     large: float = LARGE_AMOUNT,
     within_seconds: float = WINDOW_SECONDS,
     buckets: int | None = None,
+    time_col: str = "txn_time",
 ) -> DataFrame:
     """Transactions over ``large`` immediately preceded on the account by one under ``small``.
 
     Rows with equal txn_id are copies and count once.  An account's
     transactions are ordered by (txn_time, txn_id); any transaction in between
     (one with a null amount included) breaks the pair.  Both thresholds and
-    the time limit are strict.  The previous row comes from a bucketed scan,
+    the time limit are strict.  ``time_col`` picks the clock: the transaction
+    time for a repeatable result, or ``arrival_time`` to pair payments as they
+    reached the service.  The previous row comes from a bucketed scan,
     so a busy account is spread over many tasks.
     """
-    unique = txns.dropDuplicates(["txn_id"]).select("account_id", "txn_id", "amount", "txn_time")
+    unique = txns.dropDuplicates(["txn_id"]).select(
+        "account_id", "txn_id", "amount", "txn_time", F.col(time_col).alias("_clock")
+    )
     paired = ordered.previous_row(
-        unique, keys=["account_id"], order=["txn_time", "txn_id"], cols=["txn_id", "amount", "txn_time"],
+        unique, keys=["account_id"], order=["_clock", "txn_id"], cols=["txn_id", "amount", "_clock"],
         buckets=buckets,
     )
-    gap_us = F.unix_micros("txn_time") - F.unix_micros("prev_txn_time")
+    gap_us = F.unix_micros("_clock") - F.unix_micros("prev__clock")
     alert = (
         (F.col("prev_amount") < F.lit(small))
         & (F.col("amount") > F.lit(large))

@@ -204,17 +204,35 @@ def ride_count_stream(rides: DataFrame, out_path: str, checkpoint: str, trigger:
 
 
 def rides_and_fares_stream(
-    rides: DataFrame, fares: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None
+    rides: DataFrame,
+    fares: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    within: str | None = None,
 ) -> StreamingQuery:
     """Every START paired with every fare of its ride, whichever arrives first.
 
     A stream-stream inner join: unmatched rows of either side wait in state
-    until their partner arrives, across restarts.  There is no time bound, as
-    rides may be paid any time later.
+    until their partner arrives, across restarts.  By default there is no time
+    bound, as rides may be paid any time later; ``within`` (say '6 hours')
+    bounds how far apart the two arrivals may be, so state is dropped once
+    the arrival-time watermark passes it.
     """
-    starts = rides.where("is_start").select("ride_id", "start_time", "driver_id", "taxi_id")
-    f = fares.select("ride_id", "payment_type", "tip", "tolls", "total_fare")
-    pairs = starts.join(f, "ride_id")
+    starts = rides.where("is_start").select("ride_id", "start_time", "driver_id", "taxi_id", "arrival_time")
+    f = fares.select(
+        F.col("ride_id").alias("fare_ride_id"), "payment_type", "tip", "tolls", "total_fare",
+        F.col("arrival_time").alias("fare_arrival"),
+    )
+    cond = F.col("ride_id") == F.col("fare_ride_id")
+    if within:
+        starts = starts.withWatermark("arrival_time", within)
+        f = f.withWatermark("fare_arrival", within)
+        bound = F.expr(f"INTERVAL {within}")
+        cond = cond & F.col("fare_arrival").between(F.col("arrival_time") - bound, F.col("arrival_time") + bound)
+    pairs = starts.join(f, cond).select(
+        "ride_id", "start_time", "driver_id", "taxi_id", "payment_type", "tip", "tolls", "total_fare"
+    )
     return _start(pairs.writeStream.format("parquet").option("path", out_path), checkpoint, "rides_and_fares", trigger)
 
 
