@@ -43,16 +43,28 @@ BUCKET_BYTES = 256 * 1024 * 1024
 MAX_BUCKETS = 100_000
 
 
+def _input_bytes(df: DataFrame) -> int:
+    """Estimated bytes of the plan's inputs: the sum over its leaf relations.
+
+    Leaves are used rather than the plan's own estimate, which multiplies the
+    sizes of joined inputs.  A leaf without a size estimate counts as zero.
+    """
+    total = 0
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves().iterator()
+    while leaves.hasNext():
+        size = leaves.next().stats().sizeInBytes()
+        size = int(size) if isinstance(size, int) else int(size.toString())
+        if size < (1 << 60):
+            total += size
+    return total
+
+
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
-    """At least the shuffle partition count, and enough buckets for ~256 MB each (estimated)."""
+    """At least the shuffle partition count, and enough buckets for ~256 MB of input each."""
     if buckets:
         return buckets
     base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        size = 0
-    return max(base, min(MAX_BUCKETS, -(-size // BUCKET_BYTES)))
+    return max(base, min(MAX_BUCKETS, -(-_input_bytes(df) // BUCKET_BYTES)))
 
 
 def _attach(local: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
