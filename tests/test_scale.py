@@ -134,3 +134,13 @@ def test_consume_once_on_a_hot_ride_matches_the_state_machine(spark):
     assert sorted(tuple(r) for r in got.collect()) == sorted(want)
     windowed = joins.consume_once_pairs(rides, fares).select("ride_id", "ride_arrival", "fare_arrival", "driver_id", "tip")
     assert sorted(tuple(r) for r in windowed.collect()) == sorted(want)
+
+
+def test_bucket_count_grows_with_input_and_is_capped(spark, monkeypatch):
+    df = spark.range(10)
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert ordered._bucket_count(df, None) == base
+    monkeypatch.setattr(ordered, "_input_bytes", lambda d: 10 * 1024**4)
+    assert ordered._bucket_count(df, None) == 10 * 1024**4 // ordered.BUCKET_BYTES
+    monkeypatch.setattr(ordered, "_input_bytes", lambda d: 100 * 1024**5)
+    assert ordered._bucket_count(df, None) == ordered.MAX_BUCKETS
