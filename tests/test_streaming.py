@@ -397,3 +397,40 @@ def test_watermarked_spend_stream_misses_only_late_hours(spark, sf0001):
     for key, amount in want.items():
         if key not in late_keys:
             assert got.get(key) == amount, key
+
+
+def test_late_payment_stream_routes_a_subset_of_late_messages(spark, sf001):
+    work = tempfile.mkdtemp(prefix="stream-latepay-", dir="/tmp")
+    feed = ordered(spark, sf001, "payment_feed", ["msg_offset"])
+    stage(feed, schemas.PAYMENT_FEED, f"{work}/in", cuts_for(len(feed), 8))
+    q = jobs.late_payment_stream(stream_of(spark, "payment_feed", f"{work}/in"), f"{work}/out", f"{work}/ckpt", trigger=ONCE)
+    q.awaitTermination(180)
+    routed = {tuple(r) for r in spark.read.parquet(f"{work}/out").collect()}
+    per_message = {tuple(r) for r in payments.late_payments(spark, sf001).collect()}
+    assert routed <= per_message
+
+
+def test_late_payment_stream_routes_a_closed_hour(spark):
+    work = tempfile.mkdtemp(prefix="stream-latepay2-", dir="/tmp")
+    t = datetime(2020, 1, 1)
+    # Payment bodies made up for the test: 10:00, then 08:30 (its hour closed) and 09:59:58 (still open).
+    first = [(0, 0, None, "1, 5, 2020-01-01 10:00:00", t)]
+    second = [(1, 0, None, "1, 7, 2020-01-01 08:30:00", t), (2, 0, None, "2, 9, 2020-01-01 09:59:58", t)]
+    stage(first, schemas.PAYMENT_FEED, f"{work}/in", [0, 1])
+    stage(first + second, schemas.PAYMENT_FEED, f"{work}/in", [0, 1, 3], start=1)
+    q = jobs.late_payment_stream(stream_of(spark, "payment_feed", f"{work}/in"), f"{work}/out", f"{work}/ckpt", trigger=ONCE)
+    q.awaitTermination(180)
+    got = [tuple(r) for r in spark.read.parquet(f"{work}/out").collect()]
+    assert got == [(1, 1, datetime(2020, 1, 1, 8), 7)]
+
+
+def test_click_export_stream_writes_wire_messages(spark, sf0001):
+    from tidewater.plans import clicks
+
+    work = tempfile.mkdtemp(prefix="stream-clickexport-", dir="/tmp")
+    feed = ordered(spark, sf0001, "click_feed", ["msg_offset"])
+    stage(feed, schemas.MESSAGES, f"{work}/in", cuts_for(len(feed), 2))
+    q = jobs.click_export_stream(stream_of(spark, "click_feed", f"{work}/in"), f"{work}/out", f"{work}/ckpt", trigger=ONCE)
+    q.awaitTermination(180)
+    got = sorted(r.value for r in spark.read.text(f"{work}/out").collect())
+    assert got == sorted(r.value for r in clicks.click_events_json_export(spark, sf0001).collect())

@@ -144,6 +144,37 @@ def late_click_stream(
     return _start(late.writeStream.format("parquet").option("path", late_path), checkpoint, "late_clicks", trigger)
 
 
+def late_payment_stream(
+    feed: DataFrame, late_path: str, checkpoint: str, watermark: str = SPEND_WATERMARK, trigger: dict | None = None
+) -> StreamingQuery:
+    """Route parsed payments whose hour had closed behind the watermark to a side table.
+
+    Rows: msg_offset, account_id, log_ts (start of the payment's hour), amount.
+    """
+    parsed = (
+        payment_source.decode_payments(feed)
+        .where(F.col("parsed").isNotNull())
+        .select("msg_offset", "msg_partition", "parsed.*")
+        .withWatermark("payment_time", watermark)
+    )
+    schema = "msg_offset long, msg_partition int, account_id long, amount long, payment_time timestamp, is_late boolean"
+    tagged = state.tag_behind_watermark(parsed, "msg_partition", "payment_time", schema, window_ms=3_600_000)
+    late = tagged.where("is_late").select(
+        "msg_offset", "account_id", F.date_trunc("hour", "payment_time").alias("log_ts"), "amount"
+    )
+    return _start(late.writeStream.format("parquet").option("path", late_path), checkpoint, "late_payments", trigger)
+
+
+def click_export_stream(
+    feed: DataFrame, out_path: str | None, checkpoint: str, trigger: dict | None = None, sink: dict | None = None
+) -> StreamingQuery:
+    """Re-encode every click message in the feed's wire format, unkeyed, to text files or a topic."""
+    from tidewater.plans.clicks import click_messages
+
+    messages = click_messages(decode_clicks(feed)).select("value")
+    return _start(_to_sink(messages, sink or {"format": "text", "path": out_path}, out_path), checkpoint, "click_export", trigger)
+
+
 def behavior_load_stream(
     feed: DataFrame, table_path: str, rejects_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
