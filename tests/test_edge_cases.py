@@ -310,3 +310,15 @@ def test_running_best_by_another_key(spark):
     assert per_driver[(7, T0 + timedelta(hours=1))] == 5.0
     per_hour = fare_ops.running_max_tips(hourly, key="window_ts", time_col="driver_id").collect()
     assert len(per_hour) == 3
+
+
+def test_reports_use_utc_whatever_the_session_zone(spark, sf0001):
+    from tidewater.plans import fares as fare_plans
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        days = {r.day for r in fare_plans.driver_daily_summary(spark, sf0001).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    utc_days = {r.day for r in fare_plans.driver_daily_summary(spark, sf0001).collect()}
+    assert days == utc_days

@@ -11,8 +11,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def pin_utc(spark: SparkSession) -> None:
+    """Feed times are UTC instants and every report's hours and days are UTC ones."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of one feed table with its declared schema."""
+    """Batch read of one feed table with its declared schema (pins the session time zone to UTC)."""
+    pin_utc(spark)
     reader = spark.read
     if name in schemas.TABLES:
         reader = reader.schema(schemas.TABLES[name])
@@ -22,7 +29,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_table_stream(
     spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Streaming read of a folder of Parquet files holding one feed."""
+    """Streaming read of a folder of Parquet files holding one feed (pins the session time zone to UTC)."""
+    pin_utc(spark)
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
