@@ -100,3 +100,15 @@ def test_read_lines_and_compaction(spark):
     t.upsert(spark.createDataFrame([(1, ts, 7)], schemas.SPEND_REPORT), 1)
     t.compact(spark, 2)
     assert [tuple(r) for r in t.read(spark).collect()] == [(1, ts, 7)]
+
+
+def test_trip_table_rerun_gives_the_same_table(spark, sf0001):
+    from tidewater.plans import pairing
+    from tidewater.sinks.tables import write_table
+
+    path = tempfile.mkdtemp(prefix="trips-", dir="/tmp") + "/trip_facts"
+    write_table(pairing.trip_facts(spark, sf0001), path)
+    first = sorted(tuple(r) for r in spark.read.parquet(path).collect())
+    write_table(pairing.trip_facts(spark, sf0001), path)
+    again = sorted(tuple(r) for r in spark.read.parquet(path).collect())
+    assert first == again and len(first) == pairing.trip_facts(spark, sf0001).count()
