@@ -182,7 +182,10 @@ def fare_rows(spark, rows):
 
 def test_late_fares_and_on_time_hours(spark):
     h = datetime(2020, 1, 1, 10)
-    m = lambda x: h + timedelta(minutes=x)
+
+    def m(x):
+        return h + timedelta(minutes=x)
+
     rows = [(1, 7, m(10), 1.0, m(11)), (2, 7, m(30), 2.0, m(31)), (3, 7, m(20), 4.0, m(32)), (4, 7, m(30), 8.0, m(33))]
     tagged = fare_ops.tag_late_fares(fare_rows(spark, rows), buckets=2)
     assert sorted(r.ride_id for r in tagged.where("is_late").collect()) == [3, 4]
@@ -198,7 +201,10 @@ def test_hourly_top_driver_ties_to_lowest_id(spark):
 
 
 def test_consume_once_pairs_latest_pending(spark):
-    m = lambda x: T0 + timedelta(minutes=x)
+
+    def m(x):
+        return T0 + timedelta(minutes=x)
+
     starts = [(1, True, m(s), m(0), 0.0, 0.0, 0.0, 0.0, d, m(a)) for s, d, a in [(0, 101, 1), (1, 102, 2), (2, 103, 5)]]
     rides_df = ride(spark, starts)
     fares_df = fare_rows(spark, [(1, 7, m(0), 1.0, m(3)), (1, 7, m(0), 2.0, m(4))])
