@@ -109,6 +109,6 @@ def test_trip_table_rerun_gives_the_same_table(spark, sf0001):
     path = tempfile.mkdtemp(prefix="trips-", dir="/tmp") + "/trip_facts"
     write_table(pairing.trip_facts(spark, sf0001), path)
     first = sorted(tuple(r) for r in spark.read.parquet(path).collect())
-    write_table(pairing.trip_facts(spark, sf0001), path)
+    write_table(pairing.trip_facts(spark, sf0001), path, mode="overwrite")
     again = sorted(tuple(r) for r in spark.read.parquet(path).collect())
     assert first == again and len(first) == pairing.trip_facts(spark, sf0001).count()

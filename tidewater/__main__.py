@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result.
 
-    python -m tidewater <job> <data_dir> <out_path> [--format parquet|json|csv|text]
+    python -m tidewater <job> <data_dir> <out_path> [--format parquet|json|csv|text] [--replace]
 
 ``data_dir`` holds the feeds as ``<name>.parquet``.  The session comes from
 ``spark-submit`` settings when run there, or a local one otherwise.
@@ -35,10 +35,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir")
     parser.add_argument("out_path")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv", "text"])
+    parser.add_argument("--replace", action="store_true", help="replace out_path if it exists")
     args = parser.parse_args(argv)
     spark = build_session()
     result = available[args.job](spark, args.data_dir)
-    result.write.mode("overwrite").format(args.format).save(args.out_path)
+    result.write.mode("overwrite" if args.replace else "errorifexists").format(args.format).save(args.out_path)
 
 
 if __name__ == "__main__":

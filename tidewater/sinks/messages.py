@@ -20,14 +20,16 @@ def as_messages(df: DataFrame, value: str = "value", key: str | None = None, tim
     return df.select(*cols)
 
 
-def write_messages(df: DataFrame, target: str, options: dict[str, str] | None = None) -> None:
+def write_messages(
+    df: DataFrame, target: str, options: dict[str, str] | None = None, mode: str = "errorifexists"
+) -> None:
     """Batch write: ``target`` is 'kafka' (topic and servers in ``options``) or a folder for Parquet files."""
     if target == "kafka":
         df.write.format("kafka").options(**(options or {})).save()
     else:
-        df.write.mode("overwrite").parquet(target)
+        df.write.mode(mode).parquet(target)
 
 
-def write_text_lines(df: DataFrame, path: str, column: str = "value") -> None:
+def write_text_lines(df: DataFrame, path: str, column: str = "value", mode: str = "errorifexists") -> None:
     """Write one text line per row (the column must be a string)."""
-    df.select(F.col(column).alias("value")).write.mode("overwrite").text(path)
+    df.select(F.col(column).alias("value")).write.mode(mode).text(path)

@@ -2,11 +2,12 @@
 
 ``KeyedTable`` is an upsert table for keyed results such as the hourly spend
 report.  Each micro-batch writes its changed rows into its own folder
-``batch=<id>`` (overwriting that folder if the batch is replayed), and reading
-takes, per key, the row of the latest batch.  A replayed batch therefore
-leaves the table unchanged, a restart resumes cleanly, and no writer ever
-rewrites rows it did not change.  ``compact`` folds the batches into one
-snapshot when the folder grows.
+``batch=<id>``, and reading takes, per key, the row of the latest batch.  A
+batch whose folder is already committed is skipped when replayed, so a
+replay leaves the table unchanged, a restart resumes cleanly, and no writer
+ever rewrites rows it did not change.  Only an unfinished folder of the same
+batch (no ``_SUCCESS`` marker) is written again.  ``compact`` folds the
+batches into one snapshot when the folder grows.
 """
 
 from __future__ import annotations
@@ -19,14 +20,27 @@ from pyspark.sql import functions as F
 from tidewater.session import materialize
 
 
+def _committed(spark: SparkSession, folder: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def _write_batch(rows: DataFrame, folder: str) -> None:
+    """Write one batch folder once; a committed folder is left as it is."""
+    if _committed(rows.sparkSession, folder):
+        return
+    rows.write.mode("overwrite").parquet(folder)
+
+
 class KeyedTable:
     def __init__(self, path: str, keys: Sequence[str]):
         self.path = path.rstrip("/")
         self.keys = list(keys)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Write the changed rows of one batch; replaying a batch id rewrites the same folder."""
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch={int(batch_id)}")
+        """Write the changed rows of one batch; a replayed, committed batch is skipped."""
+        _write_batch(rows, f"{self.path}/batch={int(batch_id)}")
 
     def exists(self, spark: SparkSession) -> bool:
         jvm = spark.sparkContext._jvm
@@ -48,10 +62,14 @@ class KeyedTable:
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Append-only table: one folder per batch id, so a replayed batch replaces its own rows."""
-    rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={int(batch_id)}")
+    """Append-only table: one folder per batch id, so a replayed batch adds nothing twice."""
+    _write_batch(rows, f"{path.rstrip('/')}/batch={int(batch_id)}")
+
 
+def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a whole result as a table.
 
-def write_table(rows: DataFrame, path: str) -> None:
-    """Write a whole result as a table; rerunning over the same input gives the same table."""
-    rows.write.mode("overwrite").parquet(path)
+    The output depends only on the input, so rerunning over the same input
+    with ``mode="overwrite"`` (the caller's choice) gives the same table.
+    """
+    rows.write.mode(mode).parquet(path)

@@ -23,7 +23,7 @@ def register_feeds(spark: SparkSession, data_dir: str, names: list[str] | None =
 def create_table_like(spark: SparkSession, name: str, like: str, location: str) -> None:
     """Create an empty Parquet table with the schema of another table or view (SQL ``LIKE``)."""
     schema = spark.table(like).schema
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(location)
+    spark.createDataFrame([], schema).write.parquet(location)
     spark.read.parquet(location).createOrReplaceTempView(name)
 
 
