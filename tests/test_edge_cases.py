@@ -106,6 +106,7 @@ def test_click_time_reads_twelve_as_zero_and_round_trips(spark):
 
 
 def test_bad_click_body_fails_the_job(spark):
+    # A deliberately corrupted click body, made up for the test.
     feed = spark.createDataFrame([(0, 0, "not json", T0)], schemas.MESSAGES)
     with pytest.raises(Exception):
         decode_clicks(feed).collect()

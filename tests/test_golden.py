@@ -15,7 +15,7 @@ from tidewater.sources.payments import parsed_payments
 from tidewater.streaming import jobs
 
 T0 = datetime(2020, 1, 1)
-# (account, amount, minute after 2020-01-01 00:00), two payments per account.
+# Payments made up for the test: (account, amount, minute after 2020-01-01 00:00), two per account.
 PAYMENTS = [
     (1, 188, 12), (2, 374, 47), (3, 112, 36), (4, 478, 3), (5, 208, 8),
     (1, 379, 53), (2, 351, 32), (3, 320, 31), (4, 259, 19), (5, 273, 42),
