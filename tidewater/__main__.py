@@ -29,6 +29,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and write its result."""
     available = jobs()
     parser = argparse.ArgumentParser(prog="python -m tidewater", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(available))

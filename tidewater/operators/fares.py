@@ -102,6 +102,7 @@ def tag_late_fares(fares: DataFrame, delay: str = "0 seconds", buckets: int | No
 
 
 def late_fares(fares: DataFrame, delay: str = "0 seconds") -> DataFrame:
+    """Fares at or behind the watermark of earlier arrivals, every column as stored."""
     return tag_late_fares(fares, delay).where("is_late").select(*FARE_COLUMNS)
 
 

@@ -16,6 +16,7 @@ from tidewater.operators.fares import current_fares
 
 
 def start_events(rides: DataFrame) -> DataFrame:
+    """START rows of the ride feed."""
     return rides.where(F.col("is_start"))
 
 

@@ -46,6 +46,7 @@ def window_counts(df: DataFrame, time_col: str, key: str, size: str, slide: str
 
 
 def click_counts(clicks: DataFrame, time_col: str = "click_time", size: str = "15 seconds") -> DataFrame:
+    """Clicks per page per tumbling window (15 s by default) of click or arrival time."""
     return window_counts(clicks, time_col, "page", size)
 
 

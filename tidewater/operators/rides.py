@@ -175,6 +175,7 @@ def quarantine_reason() -> Column:
 
 
 def with_quarantine_reason(rides: DataFrame) -> DataFrame:
+    """Add ``reason``: the first validation rule the row breaks, null when clean."""
     return rides.withColumn("reason", quarantine_reason())
 
 

@@ -18,40 +18,49 @@ def _rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ride_grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start and end cell of every ride event on the 250 x 400 city grid (no range check)."""
     return grid_ops.ride_grid_cells(_rides(spark, data_dir))
 
 
 def grid_cell_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Centre point and number of rides of each cell where rides start inside the box."""
     return grid_ops.grid_cell_centers(_rides(spark, data_dir))
 
 
 def ride_path_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid cells crossed by the straight path of each completed ride in the box, step by step."""
     return grid_ops.ride_path_cells(_rides(spark, data_dir))
 
 
 def ride_distances(
     spark: SparkSession, data_dir: str, point_lon: float = DEFAULT_POINT_LON, point_lat: float = DEFAULT_POINT_LAT
 ) -> DataFrame:
+    """Trip length of each ride event and its distance to a given point, by the feed's planar formula."""
     return grid_ops.ride_distances(_rides(spark, data_dir), point_lon, point_lat)
 
 
 def ride_directions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integer heading of each ride event from its start to its end."""
     return grid_ops.ride_directions(_rides(spark, data_dir))
 
 
 def hourly_pickups_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides starting in each grid cell per UTC hour, inside the box."""
     return grid_ops.hourly_pickups(_rides(spark, data_dir))
 
 
 def top_pickup_cells_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest start cells of each UTC day."""
     return grid_ops.top_pickup_cells_daily(_rides(spark, data_dir))
 
 
 def approx_distinct_drivers_per_cell_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct drivers starting rides per grid cell and UTC hour."""
     return grid_ops.approx_drivers_per_cell_hour(_rides(spark, data_dir))
 
 
 def origin_destination_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed rides between each pair of start and end cells in the box, with mean duration."""
     return grid_ops.origin_destination_counts(_rides(spark, data_dir))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 
 def jdbc_append(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
+    """Insert rows into a database table in parallel; the database assigns generated ids."""
     df.write.jdbc(url, table, mode="append", properties=properties or {})
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 
 def as_messages(df: DataFrame, value: str = "value", key: str | None = None, timestamp: str | None = None) -> DataFrame:
+    """Rename columns to the message layout (value, and optionally key and timestamp)."""
     cols = [F.col(value).alias("value")]
     if key:
         cols.append(F.col(key).alias("key"))

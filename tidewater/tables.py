@@ -8,6 +8,7 @@ from tidewater import schemas
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of one feed table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
