@@ -434,3 +434,73 @@ def test_click_export_stream_writes_wire_messages(spark, sf0001):
     q.awaitTermination(180)
     got = sorted(r.value for r in spark.read.text(f"{work}/out").collect())
     assert got == sorted(r.value for r in clicks.click_events_json_export(spark, sf0001).collect())
+
+
+def test_spend_stream_also_upserts_into_a_database_table(spark, sf0001):
+    from tidewater.sinks import jdbc
+
+    url = "jdbc:derby:memory:tidewater_stream;create=true"
+    jdbc.run_statements(
+        spark,
+        url,
+        ["CREATE TABLE spend_report (account_id BIGINT NOT NULL, log_ts TIMESTAMP NOT NULL, amount BIGINT, "
+         "PRIMARY KEY (account_id, log_ts))"],
+    )
+    work = tempfile.mkdtemp(prefix="stream-jdbc-", dir="/tmp")
+    feed = ordered(spark, sf0001, "payment_feed", ["msg_offset"])
+    stage(feed, schemas.PAYMENT_FEED, f"{work}/in", cuts_for(len(feed), 3))
+    queries = jobs.spend_report_stream(
+        stream_of(spark, "payment_feed", f"{work}/in"), f"{work}/report", f"{work}/rejects", f"{work}/ckpt",
+        watermark=None, trigger=ONCE, jdbc_target={"url": url, "table": "spend_report"},
+    )
+    for q in queries:
+        q.awaitTermination(180)
+    got = {(r.ACCOUNT_ID, r.LOG_TS): r.AMOUNT for r in spark.read.jdbc(url, "spend_report").collect()}
+    want = {(r.account_id, r.log_ts): r.amount for r in payments.spend_by_hour_floor(spark, sf0001).collect()}
+    assert got == want
+
+
+def test_bounded_ride_fare_stream_keeps_close_pairs(spark, sf0001):
+    from tidewater.plans import pairing
+
+    work = tempfile.mkdtemp(prefix="stream-bound-", dir="/tmp")
+    for name in ("ride_events", "fares"):
+        got_rows = ordered(spark, sf0001, name, ["arrival_time"])
+        stage(got_rows, schemas.TABLES[name], f"{work}/{name}", cuts_for(len(got_rows), 2))
+    q = jobs.rides_and_fares_stream(
+        stream_of(spark, "ride_events", f"{work}/ride_events"),
+        stream_of(spark, "fares", f"{work}/fares"),
+        f"{work}/out",
+        f"{work}/ckpt",
+        trigger=ONCE,
+        within="6 hours",
+    )
+    q.awaitTermination(180)
+    want = pairing.rides_and_fares_job(spark, sf0001)
+    got = rows_of(spark.read.parquet(f"{work}/out").select(*want.columns))
+    everything = rows_of(want)
+    assert got and len(got) <= len(everything)
+    assert set(got) <= set(everything)
+
+
+def test_sliding_word_and_arrival_click_streams(spark, sf0001):
+    from tidewater.plans import clicks, text
+
+    work = tempfile.mkdtemp(prefix="stream-slide-", dir="/tmp")
+    lines = ordered(spark, sf0001, "text_lines", ["arrival_time", "line_id"])
+    stage(lines, schemas.TEXT_LINES, f"{work}/lines", cuts_for(len(lines), 2))
+    q = jobs.word_count_stream(
+        stream_of(spark, "text_lines", f"{work}/lines"), f"{work}/words", f"{work}/ckpt1", trigger=ONCE, slide="1 second"
+    )
+    q.awaitTermination(180)
+    got = {r.value for r in spark.read.text(f"{work}/words").collect()}
+    want = {r.value for r in text.word_count_lines(text.word_count_sliding(spark, sf0001)).collect()}
+    assert got and got <= want
+    feed = ordered(spark, sf0001, "click_feed", ["msg_offset"])
+    stage(feed, schemas.MESSAGES, f"{work}/clicks", cuts_for(len(feed), 2))
+    q2 = jobs.click_count_stream(
+        stream_of(spark, "click_feed", f"{work}/clicks"), f"{work}/stats", f"{work}/ckpt2", trigger=ONCE, time_col="msg_time"
+    )
+    q2.awaitTermination(180)
+    published = spark.read.text(f"{work}/stats").count()
+    assert 0 < published <= clicks.click_counts_arrival(spark, sf0001).count()
