@@ -68,32 +68,35 @@ def top_pickup_cells_daily(rides: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("day", "rank", "cell", "pickups")
 
 
-def city_end_cells(rides: DataFrame) -> DataFrame:
-    """Per ride, start and end cell from its END row in the box.
+def origin_destination_counts(rides: DataFrame) -> DataFrame:
+    """Rides per (start cell, end cell) in the box, with mean duration of completed ones.
 
-    If a ride's END rows disagree, the one with the latest end time, then the
-    smallest start cell, then the smallest end cell is used.
+    Per ride, the cells come from its END row in the box (if END rows
+    disagree: latest end time, then smallest start cell, then smallest end
+    cell); the duration is that of the completed ride.  Both come from one
+    aggregation by ride_id, so the ride feed is read and shuffled once.
     """
-    ends = ride_ops.cleanse(rides).where(~F.col("is_start")).select(
-        "ride_id",
-        "end_time",
-        geo.grid_cell("start_lon", "start_lat").alias("start_cell"),
-        geo.grid_cell("end_lon", "end_lat").alias("end_cell"),
+    is_start = F.col("is_start")
+    city_end = ~is_start & geo.ride_in_city()
+    pick = F.struct(
+        F.col("end_time").alias("t"),
+        (-geo.grid_cell("start_lon", "start_lat")).alias("ns"),
+        (-geo.grid_cell("end_lon", "end_lat")).alias("ne"),
     )
-    pick = F.max(F.struct("end_time", (-F.col("start_cell")).alias("ns"), (-F.col("end_cell")).alias("ne")))
-    return ends.groupBy("ride_id").agg(pick.alias("_p")).select(
-        "ride_id", (-F.col("_p.ns")).alias("start_cell"), (-F.col("_p.ne")).alias("end_cell")
+    per_ride = rides.groupBy("ride_id").agg(
+        F.max(F.when(city_end, pick)).alias("_p"),
+        F.min(F.when(is_start, F.col("start_time"))).alias("first_start"),
+        F.max(F.when(~is_start, F.col("end_time"))).alias("last_end"),
+    )
+    duration = F.when(
+        F.col("first_start").isNotNull() & F.col("last_end").isNotNull(),
+        ride_ops.seconds_between("last_end", "first_start"),
     )
-
-
-def origin_destination_counts(rides: DataFrame) -> DataFrame:
-    """Rides per (start cell, end cell) in the box, with mean duration of completed ones."""
-    cells = city_end_cells(rides)
-    done = ride_ops.completed_rides(rides).select("ride_id", "duration_s")
     return (
-        cells.join(done, "ride_id", "left")
+        per_ride.where(F.col("_p").isNotNull())
+        .select((-F.col("_p.ns")).alias("start_cell"), (-F.col("_p.ne")).alias("end_cell"), duration.alias("d"))
         .groupBy("start_cell", "end_cell")
-        .agg(F.count(F.lit(1)).alias("rides"), F.avg("duration_s").alias("mean_duration_s"))
+        .agg(F.count(F.lit(1)).alias("rides"), F.avg("d").alias("mean_duration_s"))
     )
 
 
