@@ -93,27 +93,39 @@ def fare_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([row], schema)
 
 
-def _start_places(rides: DataFrame) -> DataFrame:
-    """Per ride, the pickup zone and passengers of its START row(s) inside the box."""
-    starts = ride_ops.cleanse(rides).where(F.col("is_start"))
-    return starts.groupBy("ride_id").agg(
-        F.min(_zone("start_lon", "start_lat")).alias("zone"),
-        F.max("passenger_cnt").alias("passengers"),
+def _ride_profile(rides: DataFrame) -> DataFrame:
+    """One aggregation per ride: completion times, driver, and pickup zone and passengers inside the box.
+
+    Everything the models need from the ride feed comes from this single pass.
+    """
+    is_start = F.col("is_start")
+    city_start = is_start & geo.ride_in_city()
+    return rides.groupBy("ride_id").agg(
+        F.min(F.when(is_start, F.col("start_time"))).alias("first_start"),
+        F.max(F.when(~is_start, F.col("end_time"))).alias("last_end"),
+        F.min(F.when(city_start & F.col("start_time").isNotNull(), _zone("start_lon", "start_lat"))).alias("zone"),
+        F.max(F.when(city_start, F.col("passenger_cnt"))).alias("passengers"),
+        F.max(F.when(city_start & F.col("start_time").isNotNull(), F.lit(True))).alias("timed_city_start"),
     )
 
 
 def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Completed rides with their current fare and pickup zone, ready for modelling."""
-    rides = read_table(spark, data_dir, "ride_events")
-    trips = joins.trip_facts(rides, read_table(spark, data_dir, "fares"))
-    return trips.join(_start_places(rides), "ride_id").select(
+    """Completed rides in the box with their current fare and pickup zone, ready for modelling."""
+    from tidewater.operators.fares import current_fares
+
+    profile = _ride_profile(read_table(spark, data_dir, "ride_events")).where(
+        F.col("first_start").isNotNull() & F.col("last_end").isNotNull() & F.col("zone").isNotNull()
+    )
+    fares = current_fares(read_table(spark, data_dir, "fares")).select("ride_id", "payment_type", "tip", "total_fare")
+    duration = ride_ops.seconds_between("last_end", "first_start")
+    return profile.join(fares, "ride_id", "left").select(
         "ride_id",
         F.upper(F.trim(F.coalesce("payment_type", F.lit("UNKNOWN")))).alias("payment"),
-        F.hour("start_time").cast("string").alias("hour"),
-        (F.col("duration_s") / 60.0).alias("duration_min"),
+        F.hour("first_start").cast("string").alias("hour"),
+        (duration / 60.0).alias("duration_min"),
         "zone",
         F.coalesce(F.col("passengers").cast("double"), F.lit(1.0)).alias("passengers"),
-        "duration_s",
+        duration.alias("duration_s"),
         "tip",
         "total_fare",
         _holdout().alias("split"),
@@ -158,30 +170,21 @@ def tip_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted duration at a ride's START from pickup zone, hour of day and passengers.
 
-    A linear model on one-hot zone and hour plus passengers, trained on the
-    training split of completed rides.  Every START row in the box with a start
-    time is scored: ride_id, split, predicted_s and, when known, actual_s.
+    A linear model on hashed zone and hour plus passengers, trained on the
+    training split of completed rides.  Every ride with a timed START in the
+    box is scored: ride_id, split, predicted_s and, when known, actual_s.
+    The ride feed is read once (one aggregation per ride).
     """
-    rides = read_table(spark, data_dir, "ride_events")
-    done = ride_ops.completed_rides(rides).select("ride_id", F.col("duration_s").alias("actual_s"))
-    starts = (
-        ride_ops.cleanse(rides)
-        .where(F.col("is_start") & F.col("start_time").isNotNull())
-        .groupBy("ride_id")
-        .agg(
-            F.min("start_time").alias("start_time"),
-            F.min(_zone("start_lon", "start_lat")).alias("zone"),
-            F.max("passenger_cnt").alias("passengers"),
-        )
-        .select(
-            "ride_id",
-            "zone",
-            F.hour("start_time").cast("string").alias("hour"),
-            F.coalesce(F.col("passengers").cast("double"), F.lit(1.0)).alias("passengers"),
-            _holdout().alias("split"),
-        )
-    )
-    labelled = starts.join(done, "ride_id", "left").transform(materialize)
+    profile = _ride_profile(read_table(spark, data_dir, "ride_events")).where(F.col("timed_city_start"))
+    actual = F.when(F.col("last_end").isNotNull(), ride_ops.seconds_between("last_end", "first_start"))
+    labelled = profile.select(
+        "ride_id",
+        "zone",
+        F.hour("first_start").cast("string").alias("hour"),
+        F.coalesce(F.col("passengers").cast("double"), F.lit(1.0)).alias("passengers"),
+        _holdout().alias("split"),
+        actual.alias("actual_s"),
+    ).transform(materialize)
     train = labelled.where((F.col("split") == "train") & F.col("actual_s").between(0, MAX_TRAIN_DURATION_S))
     stages = _categorical(["zone", "hour"]) + [
         VectorAssembler(inputCols=["cats", "passengers"], outputCol="features"),
