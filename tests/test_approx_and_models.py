@@ -147,3 +147,14 @@ def test_driver_taxi_groups_on_a_long_chain(spark):
     got = {r.driver_id: (r.group_id, r.group_drivers, r.group_taxis) for r in graph.driver_taxi_groups(pairs).collect()}
     assert got[5] == (5, 1, 1)
     assert all(got[1000 + i] == (1000, 300, 300) for i in range(300))
+
+
+def test_pagerank_dataframe_fallback_matches_the_dense_path(spark, sf001):
+    od = grid.origin_destination_counts(spark, sf001).transform(lambda d: d.checkpoint(eager=True))
+    dense = {r.node: r.rank for r in graph.pagerank(od, "start_cell", "end_cell", "rides").collect()}
+    joined = {
+        r.node: r.rank
+        for r in graph.pagerank(od, "start_cell", "end_cell", "rides", max_dense_nodes=0).collect()
+    }
+    assert set(joined) == set(dense)
+    assert max(abs(joined[v] - dense[v]) / dense[v] for v in dense) < 1e-6
