@@ -41,6 +41,7 @@ CASES = {
     "top_pickup_cells_daily": (grid.top_pickup_cells_daily, grid.TOP_PICKUP_CELLS_DAILY_SQL),
     "origin_destination_counts": (grid.origin_destination_counts, grid.ORIGIN_DESTINATION_COUNTS_SQL),
     "ride_distances": (grid.ride_distances, grid.RIDE_DISTANCES_SQL),
+    "ride_path_cells": (grid.ride_path_cells, grid.RIDE_PATH_CELLS_SQL),
     "ride_directions": (grid.ride_directions, grid.RIDE_DIRECTIONS_SQL),
     "shared_taxi_groups": (grid.shared_taxi_groups, grid.SHARED_TAXI_GROUPS_SQL),
     "spend_report_job": (payments.spend_report_job, payments.SPEND_REPORT_JOB_SQL),

@@ -180,3 +180,41 @@ SELECT g.driver_id, g.group_id,
   (SELECT COUNT(DISTINCT e.taxi_id) FROM e JOIN g g3 ON e.driver_id = g3.driver_id WHERE g3.group_id = g.group_id) AS group_taxis
 FROM g
 """
+
+RIDE_PATH_CELLS_SQL = f"""
+WITH RECURSIVE ends AS (
+  SELECT row_number() OVER () AS rid, ride_id,
+    CAST(floor((74.05e0 - abs(CAST(start_lon AS DOUBLE))) / 0.0014e0) AS INTEGER) AS ax,
+    CAST(floor((41.0e0 - CAST(start_lat AS DOUBLE)) / 0.00125e0) AS INTEGER) AS ay,
+    CAST(floor((74.05e0 - abs(CAST(end_lon AS DOUBLE))) / 0.0014e0) AS INTEGER) AS bx,
+    CAST(floor((41.0e0 - CAST(end_lat AS DOUBLE)) / 0.00125e0) AS INTEGER) AS by_
+  FROM ({CITY_ROWS_SQL}) WHERE NOT is_start
+), oriented AS (
+  SELECT rid, ride_id,
+    CASE WHEN ax <= bx THEN ax ELSE bx END AS sx, CASE WHEN ax <= bx THEN ay ELSE by_ END AS sy,
+    CASE WHEN ax <= bx THEN bx ELSE ax END AS ex, CASE WHEN ax <= bx THEN by_ ELSE ay END AS ey
+  FROM ends
+), walk(rid, ride_id, step, x, y, sx, sy, ex, ey, slope) AS (
+  SELECT rid, ride_id, 0, sx, sy, sx, sy, ex, ey,
+    CAST(ey - sy AS DOUBLE) / (CAST(ex - sx AS DOUBLE) + 1e-8) FROM oriented
+  UNION ALL
+  SELECT rid, ride_id, step + 1,
+    CASE WHEN slope > 0 THEN
+           CASE WHEN abs(t - 0.5e0 - y) < 0.05e0 OR t - 0.5e0 < y THEN x + 1 ELSE x END
+         ELSE
+           CASE WHEN t + 0.5e0 > y - near THEN x + near + 1 ELSE x + near END
+    END,
+    CASE WHEN slope > 0 THEN
+           CASE WHEN abs(t - 0.5e0 - y) < 0.05e0 THEN y + 1 WHEN t - 0.5e0 < y THEN y ELSE y + 1 END
+         ELSE
+           CASE WHEN t + 0.5e0 > y - near THEN y - near ELSE y - near - 1 END
+    END,
+    sx, sy, ex, ey, slope
+  FROM (
+    SELECT *, (CAST(x - sx AS DOUBLE) + 0.5e0) * slope + sy AS t,
+      CASE WHEN abs((CAST(x - sx AS DOUBLE) + 0.5e0) * slope + sy + 0.5e0 - y) < 0.05e0 THEN 1 ELSE 0 END AS near
+    FROM walk WHERE x < ex OR y <> ey
+  )
+)
+SELECT ride_id, CAST(step AS INTEGER) AS step, CAST(x + 250 * y AS INTEGER) AS cell FROM walk
+"""
