@@ -62,6 +62,8 @@ CASES = {
     "word_count_job": (text.word_count_job, text.WORD_COUNT_JOB_SQL),
     "word_count_sliding": (text.word_count_sliding, text.WORD_COUNT_SLIDING_SQL),
     "word_totals": (text.word_totals, text.WORD_TOTALS_SQL),
+    "approx_top_words": (text.approx_top_words, text.APPROX_TOP_WORDS_SQL),
+    "word_count_text": (text.word_count_text, text.WORD_COUNT_TEXT_SQL),
     "control_filter_job": (text.control_filter_job, text.CONTROL_FILTER_JOB_SQL),
     "control_filter_fixed_list": (text.control_filter_fixed_list, text.CONTROL_FILTER_FIXED_LIST_SQL),
     "blocked_words_report": (text.blocked_words_report, text.BLOCKED_WORDS_REPORT_SQL),

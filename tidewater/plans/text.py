@@ -106,3 +106,7 @@ SELECT b.key, b.first_seq, b.first_blocked,
   COUNT(d.seq) FILTER (WHERE (d.arrival_time, d.seq) > (b.first_blocked, b.first_seq)) AS dropped
 FROM ({FIRST_BLOCKS_SQL}) b LEFT JOIN word_feed d ON d.key = b.key GROUP BY 1, 2, 3
 """
+
+APPROX_TOP_WORDS_SQL = f"SELECT word, count FROM ({WORD_TOTALS_SQL}) ORDER BY count DESC, word ASC LIMIT 100"
+
+WORD_COUNT_TEXT_SQL = f"SELECT word || ' : ' || CAST(count AS VARCHAR) AS value FROM ({WORD_COUNT_JOB_SQL})"
