@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -329,3 +331,22 @@ def test_reports_use_utc_whatever_the_session_zone(spark, sf0001):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     utc_days = {r.day for r in fare_plans.driver_daily_summary(spark, sf0001).collect()}
     assert days == utc_days
+
+
+def _split_rule(line: str) -> list[str]:
+    """Split at each single space, tab, LF, VT, FF or CR; drop trailing empties; '' gives ['']."""
+    if line == "":
+        return [""]
+    parts = re.split("[ \t\n\x0b\f\r]", line)
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def test_tokenizer_against_the_split_rule_on_random_lines(spark):
+    rng = random.Random(3)
+    alphabet = ["a", "B", "é", ".", ",", " ", "😀", " ", "\t", "\n", "\x0b", "\f", "\r"]
+    lines = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(400)]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i long, line string")
+    got = {r.i: r.t for r in df.select("i", split_tokens("line").alias("t")).collect()}
+    assert all(got[i] == _split_rule(s) for i, s in enumerate(lines))
