@@ -350,3 +350,42 @@ def test_tokenizer_against_the_split_rule_on_random_lines(spark):
     df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i long, line string")
     got = {r.i: r.t for r in df.select("i", split_tokens("line").alias("t")).collect()}
     assert all(got[i] == _split_rule(s) for i, s in enumerate(lines))
+
+
+def _payment_rule(body):
+    """Three comma-separated fields, leading spaces ignored; two 64-bit integers and a valid time."""
+    if body is None:
+        return None
+    parts = [p.lstrip(" ") for p in body.split(",")]
+    if len(parts) != 3 or not all(re.fullmatch("-?[0-9]+", p) for p in parts[:2]):
+        return None
+    a, b = int(parts[0]), int(parts[1])
+    if not all(-(2**63) <= v < 2**63 for v in (a, b)):
+        return None
+    if not re.fullmatch("[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", parts[2]):
+        return None
+    try:
+        t = datetime.strptime(parts[2], "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return None
+    return (a, b, t)
+
+
+def test_payment_parse_against_the_rule_on_random_bodies(spark):
+    rng = random.Random(9)
+    # Body fragments made up for the test, valid and malformed.
+    accounts = ["10001", " 7", "-3", "12.5", "x", "", "99999999999999999999", "  42"]
+    amounts = [" 188", "5", " -20", " 7.50", " n/a", "", " 9223372036854775807", " 9223372036854775808"]
+    times = [" 2026-03-02 10:00:00", "2026-03-02 23:59:59", " 2026-02-30 10:00:00", " 2026-03-02T10:00:00Z", " 2026-03-02 10:00", ""]
+    bodies = []
+    for _ in range(400):
+        parts = [rng.choice(accounts), rng.choice(amounts), rng.choice(times)]
+        sep = rng.choice([",", ",", ",", ";"])
+        extra = rng.choice(["", "", ", retry"])
+        bodies.append(sep.join(parts[: rng.choice([2, 3, 3, 3])]) + extra)
+    bodies += [None, "", " ", ",,"]
+    feed = spark.createDataFrame([(i, 0, None, b, T0) for i, b in enumerate(bodies)], schemas.PAYMENT_FEED)
+    got = {r.msg_offset: (r.account_id, r.amount, r.payment_time) for r in parsed_payments(feed).collect()}
+    want = {i: _payment_rule(b) for i, b in enumerate(bodies)}
+    assert got == {i: v for i, v in want.items() if v is not None}
+    assert 20 < len(got) < len(bodies) - 20
