@@ -378,7 +378,7 @@ def test_payment_parse_against_the_rule_on_random_bodies(spark):
     amounts = [" 188", "5", " -20", " 7.50", " n/a", "", " 9223372036854775807", " 9223372036854775808"]
     times = [" 2026-03-02 10:00:00", "2026-03-02 23:59:59", " 2026-02-30 10:00:00", " 2026-03-02T10:00:00Z", " 2026-03-02 10:00", ""]
     bodies = []
-    for _ in range(400):
+    for _ in range(1000):
         parts = [rng.choice(accounts), rng.choice(amounts), rng.choice(times)]
         sep = rng.choice([",", ",", ",", ";"])
         extra = rng.choice(["", "", ", retry"])
