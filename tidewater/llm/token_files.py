@@ -17,17 +17,32 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.shared import new_folder, ranges, read_documents, use_small_batches, utf8_texts
+from tidewater.llm.shared import ASCII_LOWER, new_folder, ranges, read_documents, use_small_batches, utf8_texts
 
 FILE_SCHEMA = "file long, doc_id long, file_start long, n_tokens long, ids array<int>"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+CACHED_PARTS = 500_000
+
+
+def word_parts(word: bytes) -> tuple[bytes, bytes]:
+    """A word's letters with A-Z in lower case, and the punctuation behind them.
+
+    This suits tokenizers that ignore case and never join letters with punctuation.  All other words stay whole,
+    as their signs may belong together or name a special token.
+    """
+    stem = word.rstrip(b",.;:!?*#$%&")
+    if stem.isalpha() or stem.decode("utf-8", "replace").isalpha():
+        return stem.translate(ASCII_LOWER), word[len(stem) :]
+    return word, b""
 
 
 class WordTokenizer:
     """Encodes whole texts with a tokenizer that never joins text across white space.
 
     Such a tokenizer gives a text the ids of its words one after another, so each distinct word is encoded
-    once and remembered.  The memory is emptied when it holds ``CACHED_WORDS`` words.
+    once and remembered.  New words are first reduced to parts that they share with others: ``The,`` has the ids of
+    ``the`` and ``,``.  Each memory is emptied when it
+    is full.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -35,6 +50,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.parts: dict[bytes, list[int]] = {}
         self._forget()
 
     def _forget(self) -> None:
@@ -46,8 +62,13 @@ class WordTokenizer:
         new = [w for w in words if w not in self.known]
         if not new:
             return
-        encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        ids = [e.ids for e in encoded]
+        if len(self.parts) > CACHED_PARTS:
+            self.parts = {}
+        split = [word_parts(w) for w in new]
+        unknown = [p for p in set(chain.from_iterable(split)) if p not in self.parts]
+        encoded = self.tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in unknown], add_special_tokens=False)
+        self.parts.update((p, e.ids) for p, e in zip(unknown, encoded, strict=True))
+        ids = [self.parts[stem] + self.parts[end] if end else self.parts[stem] for stem, end in split]
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
         ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))) + self.starts[-1]
         self.starts = np.concatenate([self.starts, ends])
@@ -80,6 +101,7 @@ def _tokenizer(path: str) -> WordTokenizer:
 def write_token_files(documents: DataFrame, tokenizer_file: str, path: str, end_id: int = 1) -> None:
     """Encode whole texts and write them as ORC token files below ``path``.
 
+    The tokenizer must ignore case and split texts at white space and between letters and punctuation.
     ``tokenizer_file`` must exist on every executor.  A null text counts as empty and holds only the end id.
     Repeated document ids keep a row each; null ids come first.  Other columns are ignored.
     """
