@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.elias_fano import Trie
-from tidewater.llm.shared import ASCII_LOWER, read_documents, stage, use_small_batches, utf8_texts
+from tidewater.llm.shared import ASCII_LOWER, Numbers, read_documents, stage, use_small_batches, utf8_texts
 
 BLOCK_TOKENS = 1_000_000
 MU = 1000.0
@@ -30,14 +30,6 @@ END = b" "  # cannot be a word
 BLOCK_SCHEMA = "block long, doc_ids array<long>, held_out array<boolean>, sizes binary, words binary, tokens binary, n_training long"
 
 
-class Numbers(dict):
-    """Numbers words in the order in which they are first looked up."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self)
-        return number
-
-
 def _encode(documents: DataFrame, block_tokens: int) -> DataFrame:
     """Blocks of documents; rows have doc_id, text and held_out."""
     import pyarrow as pa

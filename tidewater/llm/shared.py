@@ -17,6 +17,14 @@ ROWS_PER_BATCH = 1000
 ASCII_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
+class Numbers(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __missing__(self, word: bytes | str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """Path of a new folder in the shared checkpoint folder that every executor can reach.
 

@@ -11,13 +11,13 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.shared import ASCII_LOWER, new_folder, ranges, read_documents, use_small_batches, utf8_texts
+from tidewater.llm.shared import ASCII_LOWER, Numbers, new_folder, ranges, read_documents, use_small_batches, utf8_texts
 
 FILE_SCHEMA = "file long, doc_id long, file_start long, n_tokens long, ids array<int>"
 CACHED_WORDS = 1_000_000
@@ -54,12 +54,11 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[bytes, int] = {}
+        self.known = Numbers()
         self.starts = np.zeros(1, np.int64)  # start of each known word's ids, and the end of the last
         self.ids = np.zeros(0, np.int32)
 
-    def _learn(self, words: set[bytes]) -> None:
-        new = [w for w in words if w not in self.known]
+    def _learn(self, new: list[bytes]) -> None:
         if not new:
             return
         if len(self.parts) > CACHED_PARTS:
@@ -69,7 +68,6 @@ class WordTokenizer:
         encoded = self.tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in unknown], add_special_tokens=False)
         self.parts.update((p, e.ids) for p, e in zip(unknown, encoded, strict=True))
         ids = [self.parts[stem] + self.parts[end] if end else self.parts[stem] for stem, end in split]
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
         ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))) + self.starts[-1]
         self.starts = np.concatenate([self.starts, ends])
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.int32)])
@@ -80,8 +78,9 @@ class WordTokenizer:
         flat = list(chain.from_iterable(words))
         if len(self.known) > CACHED_WORDS:
             self._forget()
-        self._learn(set(flat))
+        before = len(self.known)
         word = np.fromiter(map(self.known.__getitem__, flat), np.int64, len(flat))
+        self._learn(list(islice(self.known, before, None)))
         lengths = self.starts[word + 1] - self.starts[word]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         ids = self.ids[ranges(self.starts[word], lengths)]
