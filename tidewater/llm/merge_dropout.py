@@ -13,13 +13,13 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.shared import ranges, read_documents, use_small_batches
+from tidewater.llm.shared import Numbers, ranges, read_documents, use_small_batches
 
 VARIANTS = 8
 CACHED_WORDS = 500_000
@@ -37,6 +37,14 @@ def _mix(key: np.ndarray, left: np.ndarray, middle: np.ndarray, right: np.ndarra
     return x ^ (x >> np.uint64(31))
 
 
+SLOTS = 1 << 19
+
+
+def _slot(pairs: np.ndarray) -> np.ndarray:
+    """First place of each pair of ids in the table of merges."""
+    return ((pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - 19)).astype(np.int64)
+
+
 class MergeModel:
     """A merge-type SentencePiece model whose merges can be dropped."""
 
@@ -53,19 +61,25 @@ class MergeModel:
             raise ValueError("the model needs byte pieces, and no piece may continue behind a space or line feed")
         self.seed, self.limit = seed, int(dropout * 2**64)
         self.bytes = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
-        self.text = [p.replace(SPACE, " ").encode() for p in map(model.id_to_piece, range(size))]
+        text = [p.replace(SPACE, " ").encode() for p in map(model.id_to_piece, range(size))]
         for b, i in enumerate(self.bytes):
-            self.text[i] = bytes([b])
-        # Merges as sorted keys (left id, right id), with the piece they form and its rank.
+            text[i] = bytes([b])
+        self.text, self.text_sizes = np.frombuffer(b"".join(text), np.uint8), np.array([len(t) for t in text])
+        self.text_starts = np.cumsum(self.text_sizes) - self.text_sizes
+        # Merges in a hash table: pairs of left and right id, and the piece they form.
         best = {i: rank for rank, i in enumerate(sorted(pieces.values(), key=lambda i: -model.get_score(i)))}
-        merges = sorted(
-            (pieces[p[:i]] * size + pieces[p[i:]], whole)
-            for p, whole in pieces.items() for i in range(1, len(p)) if p[:i] in pieces and p[i:] in pieces
-        )
         self.size = size
-        self.pairs = np.array([k for k, _ in merges] + [size * size])
-        self.merged = np.array([i for _, i in merges] + [0])
         self.rank = np.array([best.get(i, 0) for i in range(size)])
+        self.by_rank = np.array(sorted(best, key=best.get))
+        self.pairs, self.merged = np.full(SLOTS + 1000, -1), np.zeros(SLOTS + 1000, np.int64)
+        for p, whole in pieces.items():
+            for i in range(1, len(p)):
+                if p[:i] in pieces and p[i:] in pieces:
+                    pair = pieces[p[:i]] * size + pieces[p[i:]]
+                    at = int(_slot(np.array([pair]))[0])
+                    while self.pairs[at] not in (-1, pair):
+                        at += 1
+                    self.pairs[at], self.merged[at] = pair, whole
         self.by_char = np.full(0x110000, -1)
         for p, i in pieces.items():
             if len(p) == 1 and p != SPACE:
@@ -74,7 +88,7 @@ class MergeModel:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = Numbers()
         self.segment_of = np.zeros(0, np.int64)  # by word and variant: its segment's number, or -1
         self.hashes = np.zeros(0, np.uint64)
         self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.int64)
@@ -82,11 +96,17 @@ class MergeModel:
     def _candidates(self, key, left, middle, right, a, b) -> tuple[np.ndarray, np.ndarray]:
         """Merged piece of each pair of symbols, and whether the merge exists and isn't dropped."""
         pair = a * self.size + b
-        at = np.searchsorted(self.pairs, pair)
-        exists = (a >= 0) & (b >= 0) & (self.pairs[np.minimum(at, len(self.pairs) - 1)] == pair)
+        at = _slot(pair)
+        found = self.pairs[at]
+        on = np.flatnonzero((found != pair) & (found >= 0))
+        while len(on):  # the slot holds another pair, so look in the next one
+            at[on] += 1
+            found[on] = self.pairs[at[on]]
+            on = on[(found[on] != pair[on]) & (found[on] >= 0)]
+        exists = (found == pair) & (a >= 0) & (b >= 0)
         if self.limit:
             exists &= _mix(key, left, middle, right) >= np.uint64(self.limit)
-        return self.merged[np.where(exists, at, 0)], exists
+        return self.merged[at], exists
 
     def _merge_short(self, symbols: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """Merge words in the columns of ``symbols``; unused places are -1, before and after."""
@@ -111,7 +131,7 @@ class MergeModel:
             c, at = column[live], best[live] % width
             second = after[at, c]
             third = after[second, c]
-            symbols[at, c] = self.merged[np.searchsorted(self.pairs, symbols[at, c] * self.size + symbols[second, c])]
+            symbols[at, c] = self.by_rank[best[live] // width]
             symbols[second, c] = -1
             after[at, c] = third
             inner = third < width
@@ -204,12 +224,12 @@ class MergeModel:
         flat = list(chain.from_iterable(words))
         if len(self.known) > CACHED_WORDS:
             self._forget()
-        new = [w for w in set(flat) if w not in self.known]
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
+        before = len(self.known)
+        word = np.fromiter(map(self.known.__getitem__, flat), np.int64, len(flat))
+        new = list(islice(self.known, before, None))
         self.segment_of = np.append(self.segment_of, np.full(VARIANTS * len(new), -1))
         self.hashes = np.append(self.hashes, np.fromiter((xxh64_intdigest(w.encode(), self.seed) for w in new), np.uint64, len(new)))
         sizes = np.array([len(w) for w in words], np.int64)
-        word = np.fromiter(map(self.known.__getitem__, flat), np.int64, len(flat))
         ordinal = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         variant = (np.repeat(np.array(keys, np.int64), sizes) + ordinal) % VARIANTS if self.limit else 0
         wanted = word * VARIANTS + variant
@@ -228,9 +248,10 @@ class MergeModel:
         ids = self.ids[ranges(self.starts[segment], lengths)]
         return ids, ends[np.append(0, np.cumsum(sizes))]
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids, without the space that encoding puts in front."""
-        return b"".join(map(self.text.__getitem__, ids))[1:].decode("utf-8", "replace")
+        spelled = self.text[ranges(self.text_starts[ids], self.text_sizes[ids])]
+        return spelled[1:].tobytes().decode("utf-8", "replace")
 
 
 _models: dict[tuple, MergeModel] = {}
@@ -272,7 +293,8 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(model_file, 0.0, 0)
         for batch in batches:
-            texts = [model.decode(ids or []) for ids in batch.column(1).to_pylist()]
+            ids, ends = batch.column(1).values.to_numpy(), batch.column(1).offsets.to_numpy()
+            texts = [model.decode(ids[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "pieces", "text"])
 
     return encoded.select("doc_id", "pieces").mapInArrow(decode, "doc_id long, pieces array<int>, text string")
