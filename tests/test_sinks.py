@@ -98,7 +98,7 @@ def test_read_lines_and_compaction(spark):
     ts = datetime(2020, 1, 1)
     t.upsert(spark.createDataFrame([(1, ts, 5)], schemas.SPEND_REPORT), 0)
     t.upsert(spark.createDataFrame([(1, ts, 7)], schemas.SPEND_REPORT), 1)
-    t.compact(spark, 2)
+    t.compact(spark)
     assert [tuple(r) for r in t.read(spark).collect()] == [(1, ts, 7)]
 
 
@@ -112,3 +112,32 @@ def test_trip_table_rerun_gives_the_same_table(spark, sf0001):
     write_table(pairing.trip_facts(spark, sf0001), path, mode="overwrite")
     again = sorted(tuple(r) for r in spark.read.parquet(path).collect())
     assert first == again and len(first) == pairing.trip_facts(spark, sf0001).count()
+
+
+def test_new_checkpoint_and_snapshot_lose_no_batch(spark, tmp_path):
+    """A stream goes on after a compaction, and a second stream on the same table starts at batch 0 again."""
+    from tidewater.sinks.tables import KeyedTable
+
+    table, source = KeyedTable(str(tmp_path / "table"), ["k"]), str(tmp_path / "in")
+
+    def run(checkpoint: str, *values: int) -> None:
+        for v in values:
+            spark.createDataFrame([(v, v)], "k long, v long").write.mode("append").parquet(source)
+            stream = spark.readStream.schema("k long, v long").parquet(source)
+            query = stream.writeStream.foreachBatch(table.upsert).option("checkpointLocation", str(tmp_path / checkpoint))
+            query.trigger(availableNow=True).start().awaitTermination()
+
+    run("first", 1, 2)
+    table.compact(spark)
+    run("first", 3, 4)
+    assert sorted(r.k for r in table.read(spark).collect()) == [1, 2, 3, 4]
+    run("second", 5)
+    assert sorted(r.k for r in table.read(spark).collect()) == [1, 2, 3, 4, 5]
+
+
+def test_number_text_reads_back(spark):
+    from tidewater.functions.formats import shortest_decimal
+
+    values = [float(f"{sign}{digits}e{e}") for e in range(-30, 31) for digits in ("1", "1.5", "9.87654321") for sign in ("", "-")]
+    rows = spark.createDataFrame([(v,) for v in values], "x double").select("x", shortest_decimal("x").alias("t")).collect()
+    assert all(float(r.t) == r.x and "E" not in r.t and "." in r.t for r in rows)

@@ -39,10 +39,24 @@ def shortest_decimal(x: str | Column) -> Column:
     writes an exponent, which is expanded to plain decimal digits here.
     """
     text = _col(x).cast("string")
-    plain = F.regexp_replace(
-        F.regexp_replace(text.try_cast("decimal(38,20)").cast("string"), "0+$", ""), "\\.$", ".0"
-    )
-    return F.when(text.contains("E") & ~text.contains("Infinity"), plain).otherwise(text)
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    digits = F.regexp_replace(F.regexp_extract(text, "^-?([0-9.]+)E", 1), "\\.0?\\z|\\.", "")
+    exponent = F.regexp_extract(text, "E(-?[0-9]+)\\z", 1).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    whole = F.rpad(digits, F.greatest(exponent + 1, F.length(digits)), "0")
+    after = F.substring(whole, exponent + 2, F.length(whole))
+    large = F.concat(F.substring(whole, F.lit(1), exponent + 1), F.lit("."), F.when(after == "", "0").otherwise(after))
+    return F.when(exponent.isNull(), text).otherwise(F.concat(sign, F.when(exponent < 0, small).otherwise(large)))
+
+
+def json_object(body: Column, schema: str) -> Column:
+    """The fields of a text that is exactly one JSON object, else null.
+
+    The text is read as the only element of an array, so that anything before or after the object shows.
+    """
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    elements = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<struct<{schema}>>", options)
+    return F.when((F.size(elements) == 1) & body.rlike("^\\s*\\{"), F.get(elements, F.lit(0)))
 
 
 def null_text(c: Column) -> Column:

@@ -21,7 +21,7 @@ def split_tokens(line: str | Column) -> Column:
     line gives ``[]``.  Case and punctuation are kept.
     """
     line = F.col(line) if isinstance(line, str) else line
-    trimmed = F.regexp_replace(line, WHITESPACE_CLASS + "+$", "")
+    trimmed = F.regexp_replace(line, WHITESPACE_CLASS + "+\\z", "")
     return (
         F.when(line == "", F.array(F.lit("")))
         .when(trimmed == "", F.array().cast("array<string>"))

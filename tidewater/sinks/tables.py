@@ -2,16 +2,18 @@
 
 ``KeyedTable`` is an upsert table for keyed results such as the hourly spend
 report.  Each micro-batch writes its changed rows into its own folder
-``batch=<id>``, and reading takes, per key, the row of the latest batch.  A
-batch whose folder is already committed is skipped when replayed, so a
-replay leaves the table unchanged, a restart resumes cleanly, and no writer
-ever rewrites rows it did not change.  Only an unfinished folder of the same
-batch (no ``_SUCCESS`` marker) is written again.  ``compact`` folds the
-batches into one snapshot when the folder grows.
+``batch=<position>-<writer>-<number>``.  Positions count up over all writers,
+and reading takes, per key, the row with the highest one.  Writer and number
+identify a batch: the writer is the streaming query, whose id survives restarts
+but not a new checkpoint.  So a replayed batch is skipped, while a new stream or
+a snapshot never takes another batch's place.  A folder without ``_SUCCESS`` is
+unfinished; readers pass over it and its batch is written again.  One writer at
+a time may write a table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,17 +22,25 @@ from pyspark.sql import functions as F
 from tidewater.session import materialize
 
 
-def _committed(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+def _batches(spark: SparkSession, path: str) -> dict[str, bool]:
+    """Names of a table's batch folders in order of position, and whether each is finished."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    fs = hadoop.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(hadoop.Path(f"{path}/batch=*")) or []
+    names = sorted(status.getPath().getName().removeprefix("batch=") for status in found)
+    return {name: fs.exists(hadoop.Path(f"{path}/batch={name}/_SUCCESS")) for name in names}
 
 
-def _write_batch(rows: DataFrame, folder: str) -> None:
-    """Write one batch folder once; a committed folder is left as it is."""
-    if _committed(rows.sparkSession, folder):
+def _write_batch(rows: DataFrame, path: str, number: int, writer: str | None = None) -> None:
+    """Write one batch behind all others, unless its writer has already finished it."""
+    spark = rows.sparkSession
+    writer = writer or spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+    batches = _batches(spark, path)
+    same = f"-{writer}-{int(number)}"
+    if any(name.endswith(same) and finished for name, finished in batches.items()):
         return
-    rows.write.mode("overwrite").parquet(folder)
+    position = 1 + max((int(name.split("-")[0]) for name in batches), default=0)
+    rows.write.parquet(f"{path}/batch={position:012d}{same}")
 
 
 class KeyedTable:
@@ -39,8 +49,8 @@ class KeyedTable:
         self.keys = list(keys)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Write the changed rows of one batch; a replayed, committed batch is skipped."""
-        _write_batch(rows, f"{self.path}/batch={int(batch_id)}")
+        """Write the changed rows of one batch; a replayed, finished batch is skipped."""
+        _write_batch(rows, self.path, batch_id)
 
     def exists(self, spark: SparkSession) -> bool:
         jvm = spark.sparkContext._jvm
@@ -50,20 +60,20 @@ class KeyedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Current rows: per key, the row written by the latest batch."""
-        raw = spark.read.option("basePath", self.path).parquet(f"{self.path}/batch=*")
+        finished = [f"{self.path}/batch={name}" for name, done in _batches(spark, self.path).items() if done]
+        raw = spark.read.option("basePath", self.path).parquet(*finished)
         values = [c for c in raw.columns if c not in self.keys and c != "batch"]
         latest = F.max(F.struct(F.col("batch").alias("_b"), *[F.col(c).alias(c) for c in values]))
         return raw.groupBy(*self.keys).agg(latest.alias("_r")).select(*self.keys, *[F.col(f"_r.{c}").alias(c) for c in values])
 
-    def compact(self, spark: SparkSession, snapshot_batch: int) -> None:
-        """Write the current rows as one batch folder; older folders can then be dropped by the owner."""
-        current = materialize(self.read(spark))
-        self.upsert(current, snapshot_batch)
+    def compact(self, spark: SparkSession) -> None:
+        """Write the current rows as one snapshot; the owner can then drop the older folders."""
+        _write_batch(materialize(self.read(spark)), self.path, 0, f"snapshot-{uuid.uuid4().hex}")
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Append-only table: one folder per batch id, so a replayed batch adds nothing twice."""
-    _write_batch(rows, f"{path.rstrip('/')}/batch={int(batch_id)}")
+    """Append-only table: one folder per batch, so a replayed batch adds nothing twice."""
+    _write_batch(rows, path.rstrip("/"), batch_id)
 
 
 def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:

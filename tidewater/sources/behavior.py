@@ -13,32 +13,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.functions.formats import json_object
+
 MAX_BEHAVIOR_CHARS = 256
 
 # Every field is read as text so that a wrong type nulls one field, not the row.
-BEHAVIOR_JSON_SCHEMA = "user_id STRING, item_id STRING, behavior STRING, _corrupt_record STRING"
+BEHAVIOR_JSON_SCHEMA = "user_id STRING, item_id STRING, behavior STRING"
 
 
 def _json_long(text: Column) -> Column:
-    trimmed = F.regexp_replace(text, "^ +| +$", "")
-    return F.when(trimmed.rlike("^-?[0-9]+$"), trimmed.try_cast("bigint"))
+    trimmed = F.regexp_replace(text, "^ +| +\\z", "")
+    return F.when(trimmed.rlike("^-?[0-9]+\\z"), trimmed.try_cast("bigint"))
 
 
 def decode_behavior(feed: DataFrame) -> DataFrame:
     """Object messages with decoded user_id, item_id, behavior and a ``storable`` flag."""
-    parsed = F.from_json(
-        F.col("body"),
-        BEHAVIOR_JSON_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
-    )
-    is_object = (
-        F.col("body").isNotNull()
-        & F.col("body").rlike("^\\s*\\{")
-        & F.col("_j._corrupt_record").isNull()
-    )
     decoded = (
-        feed.withColumn("_j", parsed)
-        .where(is_object)
+        feed.withColumn("_j", json_object(F.col("body"), BEHAVIOR_JSON_SCHEMA))
+        .where(F.col("_j").isNotNull())
         .select(
             *feed.columns,
             _json_long(F.col("_j.user_id")).alias("user_id"),

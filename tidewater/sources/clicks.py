@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.formats import CLICK_TIME_PATTERN
+from tidewater.functions.formats import CLICK_TIME_PATTERN, json_object
 
-CLICK_JSON_SCHEMA = "timestamp STRING, page STRING, _corrupt_record STRING"
+CLICK_JSON_SCHEMA = "timestamp STRING, page VARIANT"
 
 
 def decode_clicks(feed: DataFrame, time_pattern: str = CLICK_TIME_PATTERN) -> DataFrame:
@@ -24,27 +24,14 @@ def decode_clicks(feed: DataFrame, time_pattern: str = CLICK_TIME_PATTERN) -> Da
     The JSON is parsed once per message into a column; the checks then read
     its fields.
     """
-    parsed = F.from_json(
-        F.col("body"),
-        CLICK_JSON_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
-    )
-    staged = feed.select(*feed.columns, parsed.alias("_click"))
+    staged = feed.select(*feed.columns, json_object(F.col("body"), CLICK_JSON_SCHEMA).alias("_click"))
     timed = staged.select(
         *feed.columns, "_click", F.try_to_timestamp(F.col("_click.timestamp"), F.lit(time_pattern)).alias("_t")
     )
-    bad = (
-        F.col("body").isNull()
-        | (F.trim(F.col("body")) == "")
-        | F.col("_click._corrupt_record").isNotNull()
-        | F.col("_t").isNull()
-    )
-    checked = F.when(
-        bad,
-        F.raise_error(F.concat(F.lit("undecodable click message at offset "), F.col("msg_offset").cast("string"))),
-    ).otherwise(F.col("_t"))
-    return timed.select(
-        *feed.columns,
-        checked.cast("timestamp").alias("click_time"),
-        F.col("_click.page").alias("page"),
+    page = F.col("_click.page")
+    good = F.col("_t").isNotNull() & (page.isNull() | F.schema_of_variant(page).isin("STRING", "VOID"))
+    # As a filter the check runs whichever columns a job reads.
+    failure = F.raise_error(F.concat(F.lit("undecodable click message at offset "), F.col("msg_offset").cast("string")))
+    return timed.where(F.when(good, True).otherwise(failure.cast("boolean"))).select(
+        *feed.columns, F.col("_t").cast("timestamp").alias("click_time"), F.try_variant_get(page, "$", "string").alias("page")
     )
