@@ -89,9 +89,9 @@ class MergeModel:
 
     def _forget(self) -> None:
         self.known = Numbers()
-        self.segment_of = np.zeros(0, np.int64)  # by word and variant: its segment's number, or -1
+        self.segment_of = np.zeros(0, np.int32)  # by word and variant: its segment's number, or -1
         self.hashes = np.zeros(0, np.uint64)
-        self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.int64)
+        self.starts, self.ids = np.zeros(1, np.int32), np.zeros(0, np.int32)
 
     def _candidates(self, key, left, middle, right, a, b) -> tuple[np.ndarray, np.ndarray]:
         """Merged piece of each pair of symbols, and whether the merge exists and isn't dropped."""
@@ -227,7 +227,7 @@ class MergeModel:
         before = len(self.known)
         word = np.fromiter(map(self.known.__getitem__, flat), np.int64, len(flat))
         new = list(islice(self.known, before, None))
-        self.segment_of = np.append(self.segment_of, np.full(VARIANTS * len(new), -1))
+        self.segment_of = np.append(self.segment_of, np.full(VARIANTS * len(new), -1, np.int32))
         self.hashes = np.append(self.hashes, np.fromiter((xxh64_intdigest(w.encode(), self.seed) for w in new), np.uint64, len(new)))
         sizes = np.array([len(w) for w in words], np.int64)
         ordinal = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -240,8 +240,8 @@ class MergeModel:
             dropout_keys = self.hashes[word[missing]] + (wanted[missing] % VARIANTS).astype(np.uint64)
             ids, counts = self.segment([flat[i] for i in missing.tolist()], dropout_keys)
             self.segment_of[wanted[missing]] = np.arange(len(missing)) + len(self.starts) - 1
-            self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(counts))
-            self.ids = np.append(self.ids, ids)
+            self.starts = np.append(self.starts, (self.starts[-1] + np.cumsum(counts)).astype(np.int32))
+            self.ids = np.append(self.ids, ids.astype(np.int32))
         segment = self.segment_of[wanted]
         lengths = self.starts[segment + 1] - self.starts[segment]
         ends = np.append(0, np.cumsum(lengths))
