@@ -31,7 +31,7 @@ def fraud_alerts(
     so a busy account is spread over many tasks.
     """
     unique = txns.dropDuplicates(["txn_id"]).select(
-        "account_id", "txn_id", "amount", "txn_time", F.col(time_col).alias("_clock")
+        "account_id", "txn_id", "amount", F.col(time_col).alias("_clock")
     )
     paired = ordered.previous_row(
         unique, keys=["account_id"], order=["_clock", "txn_id"], cols=["txn_id", "amount", "_clock"],
@@ -44,5 +44,5 @@ def fraud_alerts(
         & (gap_us < F.lit(int(within_seconds * 1_000_000)))
     )
     return paired.where(alert).select(
-        "account_id", "txn_id", "amount", "txn_time", F.col("prev_txn_id").alias("small_txn_id")
+        "account_id", "txn_id", "amount", F.col("_clock").alias(time_col), F.col("prev_txn_id").alias("small_txn_id")
     )

@@ -45,6 +45,11 @@ def fraud_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.fraud_alerts(read_table(spark, data_dir, "card_txns"))
 
 
+def fraud_alerts_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same alerts as a stream finds them: payments in the order and at the time they arrive."""
+    return patterns.fraud_alerts(read_table(spark, data_dir, "card_txns"), time_col="arrival_time")
+
+
 def account_daily_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account and UTC day: parsed spend and payments beside fraud alerts."""
     spend = (
@@ -152,3 +157,13 @@ SELECT unhex(printf('%016x', account_id)) AS msg_key,
   txn_time AS msg_time
 FROM card_txns
 """
+
+FRAUD_ALERTS_ARRIVAL_ORDER_SQL = """
+WITH once AS (SELECT DISTINCT ON (txn_id) * FROM card_txns),
+paired AS (
+    SELECT *, lag(txn_id) OVER w AS small_txn_id, lag(amount) OVER w AS small, lag(arrival_time) OVER w AS before
+    FROM once WINDOW w AS (PARTITION BY account_id ORDER BY arrival_time, txn_id)
+)
+SELECT account_id, txn_id, amount, arrival_time, small_txn_id FROM paired
+WHERE small < 1.00 AND amount > 500.00 AND arrival_time - before < INTERVAL 60 SECOND
+"""
