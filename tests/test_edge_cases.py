@@ -167,7 +167,7 @@ def txns(spark, rows):
     ],
 )
 def test_fraud_pairs(spark, rows, alerts):
-    got = sorted(r.txn_id for r in patterns.fraud_alerts(txns(spark, rows), buckets=3).collect())
+    got = sorted(r.txn_id for r in patterns.fraud_alerts(txns(spark, rows)).collect())
     assert got == alerts
 
 
@@ -190,7 +190,7 @@ def test_late_fares_and_on_time_hours(spark):
         return h + timedelta(minutes=x)
 
     rows = [(1, 7, m(10), 1.0, m(11)), (2, 7, m(30), 2.0, m(31)), (3, 7, m(20), 4.0, m(32)), (4, 7, m(30), 8.0, m(33))]
-    tagged = fare_ops.tag_late_fares(fare_rows(spark, rows), buckets=2)
+    tagged = fare_ops.tag_late_fares(fare_rows(spark, rows))
     assert sorted(r.ride_id for r in tagged.where("is_late").collect()) == [3, 4]
     on_time = fare_ops.hourly_tips_on_time(tagged).collect()
     assert [(r.window_ts, r.tip_sum) for r in on_time] == [(datetime(2020, 1, 1, 10, 59, 59, 999000), 3.0)]

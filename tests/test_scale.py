@@ -65,10 +65,10 @@ def test_hot_key_is_spread_over_buckets_and_counted_exactly(spark):
         (F.col("id") * 7919 % 10_007).alias("t"),
         F.col("id").alias("seq"),
     )
-    buckets = ordered._bucketed(df, ["driver_id"], ["t", "seq"], 16)
-    spread = buckets.where("driver_id = 1").select("_scan_bucket").distinct().count()
-    assert spread >= 4
-    got = ordered.running_count(df, ["driver_id"], ["t", "seq"], "n", buckets=16)
+    bucket = ordered.number_bucket("t", 600)
+    largest = df.where("driver_id = 1").groupBy(bucket).count().agg(F.max("count")).first()[0]
+    assert largest < 20_000 / 10
+    got = ordered.running_count(df, ["driver_id"], ["t", "seq"], bucket, "n")
     want = df.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("driver_id").orderBy("t", "seq")))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
@@ -81,9 +81,9 @@ def test_hot_key_previous_row_and_prior_max(spark):
         F.col("id").alias("v"),
     )
     w = Window.partitionBy("k").orderBy("t", "v")
-    prev = ordered.previous_row(df, ["k"], ["t", "v"], ["v"], buckets=12)
+    prev = ordered.previous_row(df, ["k"], ["t", "v"], ordered.number_bucket("t", 2500), ["v"])
     assert prev.exceptAll(df.withColumn("prev_v", F.lag("v").over(w))).count() == 0
-    pm = ordered.prior_max(df, ["t", "v"], "v", "m", buckets=12)
+    pm = ordered.prior_max(df, ["t", "v"], ordered.number_bucket("t", 2500), "v", "m")
     expected = df.withColumn("m", F.max("v").over(Window.orderBy("t", "v").rowsBetween(Window.unboundedPreceding, -1)))
     assert pm.exceptAll(expected).count() == 0
 
@@ -128,19 +128,17 @@ def test_consume_once_on_a_hot_ride_matches_the_state_machine(spark):
             pending[ride] = (side, at, driver, tip)
     rides = spark.createDataFrame(ride_rows, schemas.RIDE_EVENTS)
     fares = spark.createDataFrame(fare_rows, schemas.FARES)
-    got = joins.consume_once_pairs(rides, fares, buckets=8, max_window_rows=100).select(
+    got = joins.consume_once_pairs(rides, fares).select(
         "ride_id", "ride_arrival", "fare_arrival", "driver_id", "tip"
     )
     assert sorted(tuple(r) for r in got.collect()) == sorted(want)
-    windowed = joins.consume_once_pairs(rides, fares).select("ride_id", "ride_arrival", "fare_arrival", "driver_id", "tip")
-    assert sorted(tuple(r) for r in windowed.collect()) == sorted(want)
-
-
-def test_bucket_count_grows_with_input_and_is_capped(spark, monkeypatch):
-    df = spark.range(10)
-    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    assert ordered._bucket_count(df, None) == base
-    monkeypatch.setattr(ordered, "_input_bytes", lambda d: 10 * 1024**4)
-    assert ordered._bucket_count(df, None) == 10 * 1024**4 // ordered.BUCKET_BYTES
-    monkeypatch.setattr(ordered, "_input_bytes", lambda d: 100 * 1024**5)
-    assert ordered._bucket_count(df, None) == ordered.MAX_BUCKETS
+
+
+@pytest.mark.parametrize("name", ["ride_count_job", "late_fares", "late_ride_events", "ride_event_order"])
+def test_ordered_scan_shuffles_the_rows_once(spark, sf0001, name):
+    """Besides the rows, only per-bucket summaries move; nothing is stored in between."""
+    plan = BATCH_JOBS[name](spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "ExistingRDD" not in plan and "rangepartitioning" not in plan
+    lines = plan.splitlines()
+    exchanges = [lines[i + 1] for i, line in enumerate(lines) if "Exchange " in line]
+    assert sum("HashAggregate" not in below for below in exchanges) == 1, exchanges

@@ -88,15 +88,17 @@ def hourly_tips(fares: DataFrame) -> DataFrame:
     )
 
 
-def tag_late_fares(fares: DataFrame, delay: str = "0 seconds", buckets: int | None = None) -> DataFrame:
+def tag_late_fares(fares: DataFrame, delay: str = "0 seconds") -> DataFrame:
     """Add ``is_late``: start_time at or before the watermark of earlier arrivals.
 
     The watermark at a fare is the largest start_time among the fares that
     arrived before it, minus ``delay``; the first fare is never late.  The
-    scan over the global arrival order runs in range buckets (see
+    scan over the global arrival order runs in spans of arrival time (see
     :mod:`tidewater.operators.ordered`), not in one task.
     """
-    scanned = ordered.prior_max(fares, FARE_ARRIVAL_ORDER, "start_time", "_seen", buckets=buckets)
+    scanned = ordered.prior_max(
+        fares, FARE_ARRIVAL_ORDER, ordered.time_bucket("arrival_time"), "start_time", "_seen"
+    )
     watermark = F.col("_seen") - F.expr(f"INTERVAL {delay}")
     return scanned.withColumn("is_late", F.coalesce(F.col("start_time") <= watermark, F.lit(False))).drop("_seen")
 

@@ -7,12 +7,13 @@ otherwise it keeps the shuffle join and splits skewed partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators import ordered
 from tidewater.operators import rides as ride_ops
 from tidewater.operators.fares import current_fares
+from tidewater.session import materialize
 
 
 def start_events(rides: DataFrame) -> DataFrame:
@@ -29,9 +30,6 @@ def rides_with_fares(rides: DataFrame, fares: DataFrame) -> DataFrame:
     )
 
 
-# A ride with up to this many rows is paired by windows within one task; larger rides use bucketed scans.
-MAX_WINDOW_GROUP_ROWS = 2_000_000
-
 _PAIR_ORDER = ["arrival_time", "side", "start_time", "driver_id", "tip", "total_fare"]
 
 
@@ -47,26 +45,19 @@ def _merged_sides(rides: DataFrame, fares: DataFrame) -> DataFrame:
     return starts.unionByName(fare_rows)
 
 
-def _runs_by_windows(merged: DataFrame) -> DataFrame:
-    w = Window.partitionBy("ride_id").orderBy(*_PAIR_ORDER)
-    prev_side = F.lag("side").over(w)
-    new_run = F.when(prev_side.isNull() | (prev_side != F.col("side")), 1).otherwise(0)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return merged.withColumn("_new", new_run).withColumn("run", F.sum("_new").over(running)).drop("_new")
-
-
-def _runs_by_scans(merged: DataFrame, buckets: int | None) -> DataFrame:
-    with_prev = ordered.previous_row(merged, ["ride_id"], _PAIR_ORDER, ["side"], buckets=buckets)
+def _runs(merged: DataFrame) -> DataFrame:
+    """Runs of one side per ride: their number (from 1), length, first and last row."""
+    span = ordered.time_bucket("arrival_time")
+    with_prev = ordered.previous_row(merged, ["ride_id"], _PAIR_ORDER, span, ["side"])
     new_run = F.when(F.col("prev_side").isNull() | (F.col("prev_side") != F.col("side")), 1).otherwise(0)
-    return ordered.running_sum(with_prev, ["ride_id"], _PAIR_ORDER, new_run, "run", buckets=buckets).drop("prev_side")
+    numbered = ordered.running_sum(with_prev, ["ride_id"], _PAIR_ORDER, span, new_run, "run")
+    row = F.struct(*_PAIR_ORDER)
+    return numbered.groupBy("ride_id", "run").agg(
+        F.count(F.lit(1)).alias("len"), F.min(row).alias("first_row"), F.max(row).alias("last_row")
+    )
 
 
-def consume_once_pairs(
-    rides: DataFrame,
-    fares: DataFrame,
-    buckets: int | None = None,
-    max_window_rows: int = MAX_WINDOW_GROUP_ROWS,
-) -> DataFrame:
+def consume_once_pairs(rides: DataFrame, fares: DataFrame) -> DataFrame:
     """Pair STARTs and fares one at a time per ride_id in arrival order.
 
     Each side holds one pending row; a new row replaces its side's pending row,
@@ -79,31 +70,15 @@ def consume_once_pairs(
     p(k-1), with p(0) false.  So p(k) only depends on the distance to the last
     long run.
 
-    The largest ride is measured first (one aggregation).  When every ride has
-    at most ``max_window_rows`` rows the per-ride steps are windows; beyond it
-    they are bucketed scans (:mod:`tidewater.operators.ordered`), so a ride
-    with a huge number of rows is spread over many tasks.
+    All steps are bucketed scans (:mod:`tidewater.operators.ordered`), so a
+    ride with a huge number of rows is spread over many tasks.
     """
-    merged = _merged_sides(rides, fares)
-    largest = merged.groupBy("ride_id").count().agg(F.max("count")).first()[0] or 0
-    skewed = largest > max_window_rows
-    with_runs = _runs_by_scans(merged, buckets) if skewed else _runs_by_windows(merged)
-    row = F.struct(*[F.col(c).alias(c) for c in _PAIR_ORDER])
-    runs = with_runs.groupBy("ride_id", "run").agg(
-        F.count(F.lit(1)).alias("len"),
-        F.min(row).alias("first_row"),
-        F.max(row).alias("last_row"),
-    ).withColumn("_long", F.when(F.col("len") >= 2, F.col("run")))
-    if skewed:
-        runs = ordered.prior_max(runs, ["run"], "_long", "_seen_long", keys=["ride_id"], buckets=buckets)
-        last_long = F.greatest("_long", "_seen_long")
-        runs = runs.withColumn("_last_long", last_long).withColumn("_desc", -F.col("run"))
-        runs = ordered.previous_row(runs, ["ride_id"], ["_desc"], ["first_row"], prefix="next_", buckets=buckets)
-    else:
-        wr = Window.partitionBy("ride_id").orderBy("run")
-        runs = runs.withColumn(
-            "_last_long", F.max("_long").over(wr.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        ).withColumn("next_first_row", F.lead("first_row").over(wr))
+    runs = materialize(_runs(_merged_sides(rides, fares)))
+    runs = runs.withColumn("_long", F.when(F.col("len") >= 2, F.col("run"))).withColumn("_back", -F.col("run"))
+    runs = ordered.prior_max(runs, ["run"], ordered.number_bucket("run"), "_long", "_seen_long", keys=["ride_id"])
+    runs = ordered.previous_row(
+        runs, ["ride_id"], ["_back"], ordered.number_bucket("_back"), ["first_row"], prefix="next_"
+    ).withColumn("_last_long", F.greatest("_long", "_seen_long"))
     pairs_here = F.when(F.col("_last_long").isNull(), F.col("run") % 2 == 1).otherwise(
         (F.col("run") - F.col("_last_long")) % 2 == 0
     )

@@ -4,14 +4,11 @@ A stream's watermark is the largest event time seen so far minus a delay.
 These batch operators apply that rule per row, in arrival order, so they give
 the exact set a stream advancing its watermark after every message would
 route aside; a stream that advances it once per micro-batch drops a subset.
-The running maximum over the global arrival order is computed in range
-buckets (:mod:`tidewater.operators.ordered`), never in a single task.
+The running maximum over the global arrival order is computed in buckets (:mod:`tidewater.operators.ordered`), never in a single task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,30 +17,30 @@ from tidewater.operators.rides import event_time, kind_rank, seconds_between
 
 
 def with_watermark_at_row(
-    df: DataFrame, order: Sequence[str], time_col: str, delay: str, out: str = "watermark"
+    df: DataFrame, offset: str, time_col: str, delay: str, out: str = "watermark"
 ) -> DataFrame:
-    """Add ``out``: the largest ``time_col`` among earlier rows minus ``delay`` (null for none)."""
-    scanned = ordered.prior_max(df, order, time_col, "_seen")
+    """Add ``out``: the largest ``time_col`` among rows of a lower ``offset`` minus ``delay`` (null for none)."""
+    scanned = ordered.prior_max(df, [offset], ordered.number_bucket(offset), time_col, "_seen")
     return scanned.withColumn(out, F.col("_seen") - F.expr(f"INTERVAL {delay}")).drop("_seen")
 
 
 def late_window_rows(
-    df: DataFrame, order: Sequence[str], time_col: str, window: str, delay: str
+    df: DataFrame, offset: str, time_col: str, window: str, delay: str
 ) -> DataFrame:
     """Rows whose tumbling window had closed (window end <= watermark) when they arrived."""
-    marked = with_watermark_at_row(df, order, time_col, delay).withColumn("_w", F.window(time_col, window))
+    marked = with_watermark_at_row(df, offset, time_col, delay).withColumn("_w", F.window(time_col, window))
     return marked.where(F.col("_w.end") <= F.col("watermark"))
 
 
 def late_clicks(clicks: DataFrame, delay: str = "200 milliseconds", window: str = "15 seconds") -> DataFrame:
     """Decoded clicks a watermarked 15 s window count would drop, in msg_offset order."""
-    late = late_window_rows(clicks, ["msg_offset"], "click_time", window, delay)
+    late = late_window_rows(clicks, "msg_offset", "click_time", window, delay)
     return late.select("msg_offset", F.col("_w.start").alias("window_start"), "page", "msg_time")
 
 
 def late_payments(payments: DataFrame, delay: str = "5 seconds") -> DataFrame:
     """Parsed payments whose hour had closed behind the watermark, in msg_offset order."""
-    late = late_window_rows(payments, ["msg_offset"], "payment_time", "1 hour", delay)
+    late = late_window_rows(payments, "msg_offset", "payment_time", "1 hour", delay)
     return late.select("msg_offset", "account_id", F.col("_w.start").alias("log_ts"), "amount")
 
 
@@ -57,7 +54,13 @@ def late_ride_events(rides: DataFrame, delay: str = "100 seconds") -> DataFrame:
     timed = rides.select(
         "ride_id", "is_start", "arrival_time", event_time().alias("event_time"), kind_rank().alias("_kind")
     ).where(F.col("event_time").isNotNull())
-    scanned = ordered.prior_max(timed, ["arrival_time", "ride_id", "_kind", "event_time"], "event_time", "_seen")
+    scanned = ordered.prior_max(
+        timed,
+        ["arrival_time", "ride_id", "_kind", "event_time"],
+        ordered.time_bucket("arrival_time"),
+        "event_time",
+        "_seen",
+    )
     late = scanned.where(F.col("event_time") <= F.col("_seen") - F.expr(f"INTERVAL {delay}"))
     return late.select(
         "ride_id", "is_start", "event_time", "arrival_time",

@@ -7,191 +7,111 @@ A plain ``Window.partitionBy(key).orderBy(...)`` sends a whole key to one task,
 and a window without ``partitionBy`` sends the whole table to one task.  Both
 break down when one key holds a large share of the rows.
 
-The scans here split the order into contiguous buckets instead:
-
-1. ``repartitionByRange`` over (keys, order) cuts the sorted sequence into
-   ``n`` balanced buckets; a hot key is spread over many of them.
-2. Inside a bucket a window partitioned by (bucket, keys) computes the local
-   prefix.
-3. Per (bucket, key) a summary (count, max or last row) is aggregated.  A key
-   can continue from earlier buckets only as the first key of a bucket, so
-   after the carries are computed at most one carry row per bucket remains.
-   That table is bounded by the bucket count, not by the data, and is
-   broadcast back to combine with the local prefix.
-
-The bucket id comes from the range exchange, whose bounds are sampled each
-time the exchange runs.  The locally scanned rows are therefore checkpointed
-once (a reliable checkpoint in the session's checkpoint folder) before the
-summary and the final join read them, so both see the same buckets; this also
-cuts the lineage, so a lost executor recomputes from the checkpoint.
+The scans here cut the order into buckets with fixed bounds instead, ten
+minutes of event time for instance, so a row's bucket follows from the row
+alone:
+
+1. Each (bucket, keys) is summarised (sum, maximum or last row) from the few
+   columns that takes; map-side aggregation keeps this small.
+2. What all earlier buckets of the same keys hold becomes one more row, which
+   goes in front of the bucket's own rows.
+3. One window partitioned by (bucket, keys) then gives every row its prefix.
+
+The rows themselves are shuffled once.  A busy key is spread over as many
+tasks as it has buckets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidewater.session import materialize
-
 _B = "_scan_bucket"
+_OWN = "_scan_own"  # false for the row that stands for all earlier buckets, which sorts first
 
 
-# Target input per bucket, and a cap that bounds the broadcast carry table.
-BUCKET_BYTES = 256 * 1024 * 1024
-MAX_BUCKETS = 100_000
-
-
-def _input_bytes(df: DataFrame) -> int:
-    """Estimated bytes of the plan's inputs: the sum over its leaf relations.
-
-    Leaves are used rather than the plan's own estimate, which multiplies the
-    sizes of joined inputs.  A leaf without a size estimate counts as zero.
-    """
-    total = 0
-    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves().iterator()
-    while leaves.hasNext():
-        size = leaves.next().stats().sizeInBytes()
-        size = int(size) if isinstance(size, int) else int(size.toString())
-        if size < (1 << 60):
-            total += size
-    return total
-
+def time_bucket(column: str | Column, seconds: int = 600) -> Column:
+    """Bucket number of a timestamp: spans of ``seconds`` since the epoch."""
+    return F.floor(F.unix_micros(column) / F.lit(seconds * 1_000_000))
 
-def _bucket_count(df: DataFrame, buckets: int | None) -> int:
-    """At least the shuffle partition count, and enough buckets for ~256 MB of input each."""
-    if buckets:
-        return buckets
-    base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(base, min(MAX_BUCKETS, -(-_input_bytes(df) // BUCKET_BYTES)))
 
+def number_bucket(column: str | Column, size: int = 1_000_000) -> Column:
+    """Bucket number of an integer, such as a message offset: spans of ``size`` values."""
+    column = F.col(column) if isinstance(column, str) else column
+    return F.floor(column / F.lit(size))
 
-def _attach(local: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join the bounded carry table on (bucket, keys), null keys matching null."""
-    c = carry.select(*[F.col(x).alias(f"_c_{x}") for x in [_B, *keys]], "_carry")
-    cond = F.col(_B) == F.col(f"_c_{_B}")
-    for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_c_{k}"))
-    joined = local.join(F.broadcast(c), on=cond, how="left")
-    return joined.drop(*[f"_c_{x}" for x in [_B, *keys]])
 
+def _earlier(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Fix the bucketed rows once: later branches read one copy (see ``session.materialize``)."""
-    return materialize(df)
 
-
-def _bucketed(df: DataFrame, keys: Sequence[str], order: Sequence[str], buckets: int | None) -> DataFrame:
-    n = _bucket_count(df, buckets)
-    return df.repartitionByRange(n, *keys, *order).withColumn(_B, F.spark_partition_id())
+def _scan(rows: DataFrame, carried: DataFrame, keys: Sequence[str], order: Sequence[str], out: str, prefix) -> DataFrame:
+    """Put the ``carried`` rows in front of their buckets, add ``prefix(window)`` as ``out`` and drop them again."""
+    both = rows.withColumn(_OWN, F.lit(True)).unionByName(carried.withColumn(_OWN, F.lit(False)), allowMissingColumns=True)
+    window = Window.partitionBy(_B, *keys).orderBy(_OWN, *order)
+    return both.withColumn(out, prefix(window)).where(_OWN).drop(_B, _OWN)
 
 
 def running_sum(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: str | Column,
-    out: str,
-    buckets: int | None = None,
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, value: str | Column, out: str
 ) -> DataFrame:
     """Add ``out``: the sum of ``value`` over rows with the same keys up to and including this one.
 
     ``order`` columns are sorted ascending with nulls first; rows that tie on
-    every order column are taken in an arbitrary order.  Null values add 0.
+    every order column are taken in an arbitrary order.  ``bucket`` must never
+    fall along that order.  Null values add 0.
     """
     val = F.coalesce(F.col(value) if isinstance(value, str) else value, F.lit(0))
-    b = _bucketed(df.withColumn("_val", val), keys, order, buckets)
-    w = Window.partitionBy(_B, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = _materialize(b.withColumn("_local", F.sum("_val").over(w)))
-    summary = local.groupBy(_B, *keys).agg(F.sum("_val").alias("_cnt"))
-    carry = (
-        summary.withColumn(
-            "_carry",
-            F.sum("_cnt").over(Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)),
-        )
-        .where(F.col("_carry").isNotNull())
-        .select(_B, *keys, "_carry")
-    )
-    joined = _attach(local, carry, keys)
-    return joined.withColumn(out, F.col("_local") + F.coalesce(F.col("_carry"), F.lit(0))).drop(
-        _B, "_local", "_carry", "_val"
-    )
-
-
-def running_count(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    out: str,
-    buckets: int | None = None,
-) -> DataFrame:
+    rows = df.withColumn(_B, bucket).withColumn("_val", val)
+    sums = rows.groupBy(_B, *keys).agg(F.sum("_val").alias("_sum"))
+    carried = sums.select(_B, *keys, F.sum("_sum").over(_earlier(keys)).alias("_val")).where("_val IS NOT NULL")
+    return _scan(
+        rows, carried, keys, order, out,
+        lambda w: F.sum("_val").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    ).drop("_val")
+
+
+def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, out: str) -> DataFrame:
     """Add ``out``: the number of rows with the same keys up to and including this one.
 
-    ``order`` columns are sorted ascending with nulls first; rows that tie on
-    every order column get consecutive counts in an arbitrary order.
+    As :func:`running_sum`; rows that tie on every order column get
+    consecutive counts in an arbitrary order.
     """
-    return running_sum(df, keys, order, F.lit(1).cast("long"), out, buckets)
+    return running_sum(df, keys, order, bucket, F.lit(1).cast("long"), out)
 
 
 def prior_max(
-    df: DataFrame,
-    order: Sequence[str],
-    value: str,
-    out: str,
-    keys: Sequence[str] = (),
-    buckets: int | None = None,
+    df: DataFrame, order: Sequence[str], bucket: Column, value: str, out: str, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``out``: the largest ``value`` among rows strictly before this one.
 
     Null when no earlier row (with the same keys) has a non-null value.  Rows
     that tie on every order column are taken in an arbitrary order, so one of
-    two exact copies sees the other.
+    two exact copies sees the other.  ``bucket`` must never fall along the order.
     """
-    b = _bucketed(df, keys, order, buckets)
-    w = Window.partitionBy(_B, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = _materialize(b.withColumn("_local", F.max(value).over(w)))
-    summary = local.groupBy(_B, *keys).agg(F.max(value).alias("_bmax"))
-    carry = (
-        summary.withColumn(
-            "_carry",
-            F.max("_bmax").over(Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)),
-        )
-        .where(F.col("_carry").isNotNull())
-        .select(_B, *keys, "_carry")
-    )
-    joined = _attach(local, carry, keys)
-    return joined.withColumn(out, F.greatest("_local", "_carry")).drop(_B, "_local", "_carry")
+    rows = df.withColumn(_B, bucket).withColumn("_val", F.col(value))
+    largest = rows.groupBy(_B, *keys).agg(F.max("_val").alias("_max"))
+    carried = largest.select(_B, *keys, F.max("_max").over(_earlier(keys)).alias("_val")).where("_val IS NOT NULL")
+    return _scan(
+        rows, carried, keys, order, out, lambda w: F.max("_val").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    ).drop("_val")
 
 
 def previous_row(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    cols: Sequence[str],
-    prefix: str = "prev_",
-    buckets: int | None = None,
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, cols: Sequence[str], prefix: str = "prev_"
 ) -> DataFrame:
     """Add ``prefix + c`` for each of ``cols``: the values of the previous row with the same keys.
 
     All null for the first row of a key.  ``order`` must be a total order
-    within a key for the result to be deterministic.
+    within a key for the result to be deterministic, and ``bucket`` must never
+    fall along it.
     """
-    b = _bucketed(df, keys, order, buckets)
-    w = Window.partitionBy(_B, *keys).orderBy(*order)
-    packed = F.struct(*[F.col(c).alias(c) for c in cols])
-    local = _materialize(b.withColumn("_prev", F.lag(packed).over(w)).withColumn("_pos", F.row_number().over(w)))
-    # The last row of each (bucket, key): the largest (order..., cols...) struct.
-    last_key = F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], packed.alias("_row"))
-    summary = local.groupBy(_B, *keys).agg(F.max(last_key).alias("_last"))
-    carry = (
-        summary.withColumn("_carry", F.lag("_last._row").over(Window.partitionBy(*keys).orderBy(_B)))
-        .where(F.col("_carry").isNotNull())
-        .select(_B, *keys, "_carry")
-    )
-    joined = _attach(local, carry, keys)
-    prev = F.when(F.col("_pos") == 1, F.col("_carry")).otherwise(F.col("_prev"))
-    out = joined.withColumn("_prev_row", prev)
-    for c in cols:
-        out = out.withColumn(prefix + c, F.col("_prev_row")[c])
-    return out.drop(_B, "_prev", "_pos", "_carry", "_prev_row")
+    rows = df.withColumn(_B, bucket).withColumn("_row", F.struct(*cols))
+    position = F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], "_row")
+    last = rows.groupBy(_B, *keys).agg(F.max(position).alias("_last"))
+    before = F.lag("_last._row").over(Window.partitionBy(*keys).orderBy(_B))
+    carried = last.select(_B, *keys, before.alias("_row")).where("_row IS NOT NULL")
+    found = _scan(rows, carried, keys, order, "_prev", lambda w: F.lag("_row").over(w))
+    return found.withColumns({prefix + c: F.col("_prev")[c] for c in cols}).drop("_row", "_prev")

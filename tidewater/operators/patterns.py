@@ -17,7 +17,6 @@ def fraud_alerts(
     small: float = SMALL_AMOUNT,
     large: float = LARGE_AMOUNT,
     within_seconds: float = WINDOW_SECONDS,
-    buckets: int | None = None,
     time_col: str = "txn_time",
 ) -> DataFrame:
     """Transactions over ``large`` immediately preceded on the account by one under ``small``.
@@ -34,8 +33,11 @@ def fraud_alerts(
         "account_id", "txn_id", "amount", F.col(time_col).alias("_clock")
     )
     paired = ordered.previous_row(
-        unique, keys=["account_id"], order=["_clock", "txn_id"], cols=["txn_id", "amount", "_clock"],
-        buckets=buckets,
+        unique,
+        keys=["account_id"],
+        order=["_clock", "txn_id"],
+        bucket=ordered.time_bucket("_clock"),
+        cols=["txn_id", "amount", "_clock"],
     )
     gap_us = F.unix_micros("_clock") - F.unix_micros("prev__clock")
     alert = (

@@ -40,16 +40,20 @@ def cleanse(rides: DataFrame) -> DataFrame:
     return rides.where(geo.ride_in_city())
 
 
-def running_ride_count(rides: DataFrame, buckets: int | None = None) -> DataFrame:
+def running_ride_count(rides: DataFrame) -> DataFrame:
     """One row per event with the driver's running number of events in arrival order.
 
     Arrival order is arrival_time, then ride_id, then START before END before
-    a null kind.  A finished ride counts twice.  The scan is split over
-    range buckets, so a driver holding a large share of rows is not one task.
+    a null kind.  A finished ride counts twice.  The scan is split into spans
+    of arrival time, so a driver holding a large share of rows is not one task.
     """
     keyed = rides.select("driver_id", "ride_id", "is_start", "arrival_time", kind_rank().alias("_kind"))
     counted = ordered.running_count(
-        keyed, keys=["driver_id"], order=["arrival_time", "ride_id", "_kind"], out="ride_count", buckets=buckets
+        keyed,
+        keys=["driver_id"],
+        order=["arrival_time", "ride_id", "_kind"],
+        bucket=ordered.time_bucket("arrival_time"),
+        out="ride_count",
     )
     return counted.select("driver_id", "ride_id", "is_start", "arrival_time", "ride_count")
 
@@ -59,7 +63,7 @@ def driver_totals(rides: DataFrame) -> DataFrame:
     return rides.groupBy("driver_id").agg(F.count(F.lit(1)).alias("ride_count"))
 
 
-def event_order(rides: DataFrame, buckets: int | None = None) -> DataFrame:
+def event_order(rides: DataFrame) -> DataFrame:
     """Events numbered per driver in event-time order, START before END on ties.
 
     Order: event time ascending with nulls last, then START, END, null kind,
@@ -75,8 +79,8 @@ def event_order(rides: DataFrame, buckets: int | None = None) -> DataFrame:
         keyed,
         keys=["driver_id"],
         order=["_et_null", "event_time", "_kind", "ride_id", "arrival_time"],
+        bucket=F.coalesce(ordered.time_bucket("event_time"), F.lit(2**62)),  # no event time: last
         out="driver_seq",
-        buckets=buckets,
     )
     return numbered.select("ride_id", "is_start", "event_time", "driver_id", "driver_seq")
 
