@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 
 from tests.compare import duckdb_rows
+from tests.conftest import data_root
 from tidewater.operators import graph
 from tidewater.plans import behavior, grid, models, rides, text
 
@@ -131,6 +133,26 @@ def test_duration_model_beats_the_mean_on_held_out_rides(spark, sf001):
     assert model_err <= mean_err * 1.02
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_models_score_every_ride(spark, folder):
+    """Rides outside the city box and rides of any duration get a score, too."""
+    data_dir = str(data_root() / folder)
+    if not (data_root() / folder).exists():
+        pytest.skip("no such test tables")
+    timed = "SELECT DISTINCT ride_id FROM ride_events WHERE is_start AND start_time IS NOT NULL"
+    _, started = duckdb_rows(data_dir, timed)
+    _, paid = duckdb_rows(
+        data_dir,
+        f"{timed} AND ride_id IN (SELECT ride_id FROM ride_events WHERE NOT is_start AND ride_id IS NOT NULL) "
+        "AND ride_id IN (SELECT ride_id FROM fares WHERE ride_id IS NOT NULL)",
+    )
+    durations = models.trip_duration_model(spark, data_dir).where("predicted_s IS NOT NULL")
+    tips = models.tip_likelihood_model(spark, data_dir).where("p_tip BETWEEN 0 AND 1")
+    for scores, rides in ((durations, started), (tips, paid)):
+        ids = [r.ride_id for r in scores.select("ride_id").collect()]
+        assert len(ids) == len(rides) and set(ids) == {r[0] for r in rides}
+
+
 def test_hotspot_clusters_cover_every_city_pickup(spark, sf001):
     clusters = models.pickup_hotspot_clusters(spark, sf001).collect()
     _, rows = duckdb_rows(sf001, f"SELECT COUNT(*) FROM ({grid.CITY_ROWS_SQL}) WHERE is_start")

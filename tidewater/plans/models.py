@@ -15,19 +15,20 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from tidewater.session import materialize
 from pyspark.sql import types as T
 
 from tidewater.functions import geo
 from tidewater.operators import joins
 from tidewater.operators import rides as ride_ops
+from tidewater.operators.fares import current_fares
+from tidewater.session import materialize
 from tidewater.tables import read_table
 
 # Pickup zones: blocks of 25 x 25 grid cells, so zone one-hot vectors stay small.
 ZONE_CELLS = 25
+OUTSIDE = "outside"
 MAX_TRAIN_DURATION_S = 36_000
 
 
@@ -94,71 +95,77 @@ def fare_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ride_profile(rides: DataFrame) -> DataFrame:
-    """One aggregation per ride: completion times, driver, and pickup zone and passengers inside the box.
+    """One row per ride with a timed START: its first START's time, place and passengers, and whether and when it ended.
 
-    Everything the models need from the ride feed comes from this single pass.
+    Rides that start outside the city box get ``outside`` as their cell and zone.  Everything the models need from
+    the ride feed comes from this single pass.
     """
-    is_start = F.col("is_start")
-    city_start = is_start & geo.ride_in_city()
-    return rides.groupBy("ride_id").agg(
-        F.min(F.when(is_start, F.col("start_time"))).alias("first_start"),
-        F.max(F.when(~is_start, F.col("end_time"))).alias("last_end"),
-        F.min(F.when(city_start & F.col("start_time").isNotNull(), _zone("start_lon", "start_lat"))).alias("zone"),
-        F.max(F.when(city_start, F.col("passenger_cnt"))).alias("passengers"),
-        F.max(F.when(city_start & F.col("start_time").isNotNull(), F.lit(True))).alias("timed_city_start"),
+    timed_start = F.col("is_start") & F.col("start_time").isNotNull()
+    inside = geo.in_city_box("start_lon", "start_lat")
+    cell = F.when(inside, geo.grid_cell("start_lon", "start_lat").cast("string"))
+    start = F.struct(
+        "start_time",
+        F.coalesce(cell, F.lit(OUTSIDE)).alias("cell"),
+        F.coalesce(F.when(inside, _zone("start_lon", "start_lat")), F.lit(OUTSIDE)).alias("zone"),
+        F.coalesce(F.col("passenger_cnt").cast("double"), F.lit(1.0)).alias("passengers"),
+    )
+    return (
+        rides.groupBy("ride_id")
+        .agg(
+            F.min(F.when(timed_start, start)).alias("start"),
+            F.max(F.when(~F.col("is_start"), F.col("end_time"))).alias("last_end"),
+            F.coalesce(F.max(~F.col("is_start")), F.lit(False)).alias("has_end"),
+        )
+        .where(F.col("start").isNotNull())
+        .select(
+            "ride_id",
+            "start.*",
+            "has_end",
+            F.hour("start.start_time").cast("string").alias("hour"),
+            ride_ops.seconds_between(F.col("last_end"), F.col("start.start_time")).alias("duration_s"),
+            _holdout().alias("split"),
+        )
     )
 
 
-def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Completed rides in the box with their current fare and pickup zone, ready for modelling."""
-    from tidewater.operators.fares import current_fares
-
-    profile = _ride_profile(read_table(spark, data_dir, "ride_events")).where(
-        F.col("first_start").isNotNull() & F.col("last_end").isNotNull() & F.col("zone").isNotNull()
-    )
-    fares = current_fares(read_table(spark, data_dir, "fares")).select("ride_id", "payment_type", "tip", "total_fare")
-    duration = ride_ops.seconds_between("last_end", "first_start")
-    return profile.join(fares, "ride_id", "left").select(
-        "ride_id",
-        F.upper(F.trim(F.coalesce("payment_type", F.lit("UNKNOWN")))).alias("payment"),
-        F.hour("first_start").cast("string").alias("hour"),
-        (duration / 60.0).alias("duration_min"),
-        "zone",
-        F.coalesce(F.col("passengers").cast("double"), F.lit(1.0)).alias("passengers"),
-        duration.alias("duration_s"),
-        "tip",
-        "total_fare",
-        _holdout().alias("split"),
-    )
+def _trains(duration: str) -> Column:
+    """Rows to learn from: the training split, without rides of an impossible duration."""
+    return (F.col("split") == "train") & F.col(duration).between(0, MAX_TRAIN_DURATION_S)
 
 
 # Hashed one-hot space for categorical features: no fitting pass, fixed width.
 HASHED_FEATURES = 1 << 12
+HASHED_CELLS = 1 << 14
 
 
-def _categorical(cols: list[str]) -> list:
+def _categorical(cols: list[str], width: int = HASHED_FEATURES) -> list:
     """Hash categorical columns into one sparse one-hot vector ``cats`` (no pass over the data to fit)."""
-    return [FeatureHasher(inputCols=cols, categoricalCols=cols, outputCol="cats", numFeatures=HASHED_FEATURES)]
+    return [FeatureHasher(inputCols=cols, categoricalCols=cols, outputCol="cats", numFeatures=width)]
 
 
 def tip_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that a ride is tipped, from payment type, hour, duration and pickup zone.
 
-    Trained by logistic regression on the training split of completed rides
-    with a fare; every such ride is scored.  Columns: ride_id, split, tipped
-    (the observed label), p_tip and predicted.
+    Trained by logistic regression on the training split; every completed ride
+    with a fare is scored.  A missing or negative duration counts as 0, one of
+    more than ten hours as ten.  Columns: ride_id, split, tipped (the observed
+    label), p_tip and predicted.
     """
-    feats = trip_features(spark, data_dir).where(
-        F.col("total_fare").isNotNull() & F.col("duration_s").between(0, MAX_TRAIN_DURATION_S)
-    ).withColumn("tipped", F.when(F.coalesce(F.col("tip"), F.lit(0.0)) > 0, 1.0).otherwise(0.0))
-    feats = feats.transform(materialize)
+    fares = current_fares(read_table(spark, data_dir, "fares")).select("ride_id", "payment_type", "tip")
+    completed = _ride_profile(read_table(spark, data_dir, "ride_events")).where("has_end")
+    counted = F.least(F.greatest("duration_s", F.lit(0.0)), F.lit(float(MAX_TRAIN_DURATION_S)))
+    feats = completed.join(fares, "ride_id").select(
+        "ride_id", "split", "hour", "zone", "duration_s",
+        F.upper(F.trim(F.coalesce("payment_type", F.lit("UNKNOWN")))).alias("payment"),
+        (counted / 60.0).alias("duration_min"),
+        F.when(F.col("tip") > 0, 1.0).otherwise(0.0).alias("tipped"),
+    ).transform(materialize)
     stages = _categorical(["payment", "hour", "zone"]) + [
         VectorAssembler(inputCols=["cats", "duration_min"], outputCol="features"),
         LogisticRegression(labelCol="tipped", featuresCol="features", regParam=0.01, maxIter=20),
     ]
-    model = Pipeline(stages=stages).fit(feats.where(F.col("split") == "train"))
-    scored = model.transform(feats)
-    return scored.select(
+    model = Pipeline(stages=stages).fit(feats.where(_trains("duration_s")))
+    return model.transform(feats).select(
         "ride_id",
         "split",
         F.col("tipped").cast("int").alias("tipped"),
@@ -168,29 +175,25 @@ def tip_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted duration at a ride's START from pickup zone, hour of day and passengers.
+    """Predicted duration at a ride's START from start cell, hour of day and passengers.
 
-    A linear model on hashed zone and hour plus passengers, trained on the
-    training split of completed rides.  Every ride with a timed START in the
-    box is scored: ride_id, split, predicted_s and, when known, actual_s.
-    The ride feed is read once (one aggregation per ride).
+    A linear model on hashed cell, zone (which speaks for cells seen rarely)
+    and hour plus passengers, trained on the training split of completed
+    rides.  Every ride with a timed START is scored: ride_id, split,
+    predicted_s and, when known, actual_s.
     """
-    profile = _ride_profile(read_table(spark, data_dir, "ride_events")).where(F.col("timed_city_start"))
-    actual = F.when(F.col("last_end").isNotNull(), ride_ops.seconds_between("last_end", "first_start"))
-    labelled = profile.select(
-        "ride_id",
-        "zone",
-        F.hour("first_start").cast("string").alias("hour"),
-        F.coalesce(F.col("passengers").cast("double"), F.lit(1.0)).alias("passengers"),
-        _holdout().alias("split"),
-        actual.alias("actual_s"),
+    labelled = _ride_profile(read_table(spark, data_dir, "ride_events")).select(
+        "ride_id", "cell", "zone", "hour", "passengers", "split", F.col("duration_s").alias("actual_s")
     ).transform(materialize)
-    train = labelled.where((F.col("split") == "train") & F.col("actual_s").between(0, MAX_TRAIN_DURATION_S))
-    stages = _categorical(["zone", "hour"]) + [
+    # Without standardisation the penalty holds back rare cells most, so they follow their zone.
+    regression = LinearRegression(
+        featuresCol="features", labelCol="actual_s", regParam=0.02, standardization=False, maxIter=20, solver="l-bfgs"
+    )
+    stages = _categorical(["cell", "zone", "hour"], HASHED_CELLS) + [
         VectorAssembler(inputCols=["cats", "passengers"], outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="actual_s", regParam=0.01, elasticNetParam=0.0),
+        regression,
     ]
-    model = Pipeline(stages=stages).fit(train)
+    model = Pipeline(stages=stages).fit(labelled.where(_trains("actual_s")))
     return model.transform(labelled).select(
         "ride_id", "split", F.col("prediction").alias("predicted_s"), "actual_s"
     )
