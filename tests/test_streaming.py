@@ -206,6 +206,57 @@ def test_long_rides_stream_alerts_when_watermark_passes(spark):
     assert got == [3, 4]
 
 
+def test_long_rides_stream_alerts_once_per_ride(spark):
+    """Repeated STARTs, a later second START, and ENDs stamped long before the START, as in the batch job."""
+    work = tempfile.mkdtemp(prefix="stream-long-", dir="/tmp")
+    t0, epoch = datetime(2020, 1, 10), datetime(1970, 1, 1)
+
+    def event(ride, hours, is_start=True, driver=9):
+        at = t0 + timedelta(hours=hours)
+        return (ride, is_start, at if is_start else t0, epoch if is_start else at, 0.0, 0.0, 0.0, 0.0, 1, 1, driver, at)
+
+    batches = [
+        [event(1, 0), event(1, 0), event(2, 0), event(3, 0), event(3, -30, False), event(4, 0, driver=8), event(4, 0)],
+        [event(1, 0), event(2, 1, False), event(99, 5), event(99, 6, False)],
+        [event(1, 5.5), event(2, 5.5), event(5, 5), event(5, -50, False), event(98, 12), event(98, 13, False)],
+        [event(1, 12), event(97, 40), event(97, 41, False)],
+    ]
+    rows = [row for batch in batches for row in batch]
+    cuts = [0]
+    for batch in batches:
+        cuts.append(cuts[-1] + len(batch))
+    stage(rows, schemas.RIDE_EVENTS, f"{work}/in", cuts[:3])
+
+    def run():
+        feed = stream_of(spark, "ride_events", f"{work}/in")
+        jobs.long_rides_stream(feed, f"{work}/out", f"{work}/ckpt", trigger=ONCE).awaitTermination(180)
+
+    run()
+    stage(rows, schemas.RIDE_EVENTS, f"{work}/in", cuts, start=2)
+    run()
+    want = ride_ops.long_ride_alerts(spark.createDataFrame(rows, schemas.RIDE_EVENTS))
+    got = rows_of(spark.read.parquet(f"{work}/out"))
+    assert got == rows_of(want) and [r[0] for r in got] == [1, 4]
+
+
+def test_hourly_top_driver_stream_matches_batch(spark, sf0001):
+    from tidewater.operators import fares as fare_ops
+
+    work = tempfile.mkdtemp(prefix="stream-top-", dir="/tmp")
+    # In order of start time no fare is late; a fare a day later closes every hour.
+    fares = ordered(spark, sf0001, "fares", ["start_time", "ride_id", "arrival_time"])
+    fares = [r for r in fares if r.start_time is not None]
+    last = fares[-1].asDict()
+    last["start_time"] += timedelta(days=1)
+    stage(fares + [tuple(last.values())], schemas.FARES, f"{work}/in", [*cuts_for(len(fares), 3), len(fares) + 1])
+    jobs.hourly_top_driver_stream(
+        stream_of(spark, "fares", f"{work}/in"), f"{work}/out", f"{work}/ckpt", trigger=ONCE
+    ).awaitTermination(180)
+    tagged = spark.createDataFrame(fares, schemas.FARES).withColumn("is_late", F.lit(False))
+    want = fare_ops.hourly_top_driver(fare_ops.hourly_tips_on_time(tagged))
+    assert rows_of(spark.read.parquet(f"{work}/out")) == rows_of(want.select("window_ts", "driver_id", "tip_sum"))
+
+
 @pytest.mark.parametrize("within", ["10 minutes"])
 def test_dedup_stream_matches_distinct(spark, sf0001, within):
     work = tempfile.mkdtemp(prefix="stream-dedup-", dir="/tmp")

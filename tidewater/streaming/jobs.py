@@ -10,6 +10,8 @@ define the results; these builders add watermarks, state and sinks.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -271,32 +273,32 @@ def long_rides_stream(
     rides: DataFrame,
     out_path: str,
     checkpoint: str,
-    timeout: str = "2 hours",
+    timeout: timedelta = timedelta(hours=2),
     watermark: str = RIDE_WATERMARK,
+    remember: timedelta = timedelta(days=7),
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Alert on rides with no END within ``timeout`` of their start.
+    """Alert once per ride that has no END within ``timeout`` of its first START.
 
-    A watermarked left outer stream-stream join of STARTs with ENDs bounded by
-    start + timeout: once the watermark (100 s behind the newest event) passes
-    a START's deadline, an unmatched START is emitted as an alert and its
-    state is dropped.
+    The alert comes when the watermark (100 s behind the newest event) passes
+    the deadline.  A small state per ride lives ``remember`` longer, so that
+    repeated and later STARTs of the same ride raise no further alert.
     """
-    starts = (
-        rides.where(F.col("is_start") & F.col("start_time").isNotNull())
-        .select("ride_id", "start_time", "driver_id")
-        .withWatermark("start_time", watermark)
+    # Spark drops rows behind the watermark before they reach the state, but a late END must still cancel its alert.
+    # So each event comes twice: once without a clock, which is never late, and once to move the watermark.
+    moment = ride_ops.event_time()
+    event = F.struct(F.unix_micros(moment).alias("event_us"), F.lit(None).cast("timestamp").alias("clock"))
+    tick = F.struct(F.lit(None).cast("long").alias("event_us"), moment.alias("clock"))
+    timed = (
+        rides.where(moment.isNotNull())
+        .select("ride_id", "is_start", "driver_id", F.inline(F.array(event, tick)))
+        .withWatermark("clock", watermark)
     )
-    ends = (
-        rides.where(~F.col("is_start"))
-        .select(F.col("ride_id").alias("end_ride_id"), "end_time")
-        .withWatermark("end_time", watermark)
+    millisecond = timedelta(milliseconds=1)
+    overdue = state.overdue_rides(
+        timed, timeout // millisecond, remember // millisecond, "ride_id long, start_us long, driver_id long"
     )
-    cond = (F.col("ride_id") == F.col("end_ride_id")) & (
-        F.col("end_time") <= F.col("start_time") + F.expr(f"INTERVAL {timeout}")
-    ) & (F.col("end_time") >= F.col("start_time") - F.expr(f"INTERVAL {timeout}"))
-    joined = starts.join(ends, cond, "left_outer")
-    alerts = joined.where(F.col("end_ride_id").isNull()).select("ride_id", "start_time", "driver_id")
+    alerts = overdue.select("ride_id", F.timestamp_micros("start_us").alias("start_time"), "driver_id")
     return _start(alerts.writeStream.format("parquet").option("path", out_path), checkpoint, "long_rides", trigger)
 
 
@@ -392,7 +394,7 @@ def hourly_tips_window_stream(
 
     Rows: driver_id, window_ts (the hour's last millisecond), tip_sum.  The top
     driver per hour is :func:`tidewater.operators.fares.hourly_top_driver` over
-    this table.
+    this table, and :func:`hourly_top_driver_stream` gives it as a stream.
     """
     from tidewater.operators.fares import hourly_tips_on_time
 
@@ -400,6 +402,33 @@ def hourly_tips_window_stream(
     return _start(hourly.writeStream.outputMode("append").format("parquet").option("path", out_path), checkpoint, "hourly_tips", trigger)
 
 
+def hourly_top_driver_stream(
+    on_time: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Each hour's driver with the largest tip sum over on-time fares, emitted once when the watermark closes the hour.
+
+    Rows: window_ts (the hour's last millisecond), driver_id, tip_sum; ties go
+    to the lowest driver id.
+    """
+    tips = F.round(F.coalesce(F.sum(F.col("tip").cast("double")), F.lit(0.0)), 2)
+    sums = (
+        on_time.withWatermark("start_time", "0 seconds")
+        .groupBy(F.window("start_time", "1 hour").alias("hour"), "driver_id")
+        .agg(tips.alias("tip_sum"))
+    )
+    best = F.min(F.struct((-F.col("tip_sum")).alias("negative"), "driver_id"))
+    top = (
+        sums.groupBy(F.window(F.window_time("hour"), "1 hour").alias("hour"))
+        .agg(best.alias("best"))
+        .select(
+            (F.col("hour.end") - F.expr("INTERVAL 1 MILLISECOND")).alias("window_ts"),
+            "best.driver_id",
+            (-F.col("best.negative")).alias("tip_sum"),
+        )
+    )
+    return _start(top.writeStream.format("parquet").option("path", out_path), checkpoint, "hourly_top_driver", trigger)
+
+
 def running_max_tips_stream(
     hourly: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:

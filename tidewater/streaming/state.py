@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.errors import PySparkValueError
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -95,6 +96,63 @@ def small_then_large(
     )
 
 
+def overdue_rides(df: DataFrame, timeout_ms: int, remember_ms: int, output_schema: str) -> DataFrame:
+    """One alert per ride without an END at or before its first START plus ``timeout_ms``.
+
+    Input columns: ride_id, is_start, driver_id and event_us; rows without
+    ``event_us`` only move the watermark.  A timer decides when the watermark
+    passes the deadline.  The ride is then remembered for ``remember_ms``, so
+    repeated or later STARTs raise no second alert.
+    """
+
+    def smallest(*values) -> int | None:
+        return min((int(v) for v in values if not pd.isna(v)), default=None)
+
+    def set_timer(state: GroupState, time_us: int, after_ms: int) -> bool:
+        """False when the watermark has already passed that time."""
+        try:
+            state.setTimeoutTimestamp(time_us // 1000 + after_ms)
+        except PySparkValueError:
+            return False
+        return True
+
+    def step(key_value, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        start, driver, end, decided = state.get if state.exists else (None, None, None, False)
+        if state.hasTimedOut:
+            if decided or start is None:
+                state.remove()
+                return
+        else:
+            for rows in batches:
+                rows = rows[rows.event_us.notna()]
+                starts, ends = rows[rows.is_start], rows[~rows.is_start]
+                end = smallest(end, ends.event_us.min())
+                first = smallest(start, starts.event_us.min())
+                if first is not None and not decided:
+                    drivers = starts.driver_id[starts.event_us == first]
+                    driver = smallest(driver if first == start else None, drivers.min())
+                    start = first
+        if start is None and end is None:
+            return
+        known = True
+        if start is None:
+            set_timer(state, end, remember_ms)
+        elif decided or state.hasTimedOut or not set_timer(state, start, timeout_ms):
+            if not decided and (end is None or end > start + timeout_ms * 1000):
+                yield pd.DataFrame({"ride_id": [key_value[0]], "start_us": [start], "driver_id": [driver]})
+            decided = True
+            known = set_timer(state, start, timeout_ms + remember_ms)
+        if known:
+            state.update((start, driver, end, decided))
+        elif state.exists:
+            state.remove()
+
+    return df.groupBy("ride_id").applyInPandasWithState(
+        step, output_schema, "start_us long, driver_id long, end_us long, decided boolean", "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+
+
 def pair_one_at_a_time(df: DataFrame, output_schema: str) -> DataFrame:
     """Rides and fares paired one at a time per ride_id, each side holding one pending row.
 
