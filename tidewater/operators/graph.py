@@ -20,7 +20,25 @@ from pyspark.sql import functions as F
 from tidewater.session import materialize
 
 
-def _pagerank_joined(
+def _jacobi_edges(edges: DataFrame, src: str, dst: str, weight: str, damping: float):
+    """Off-diagonal Jacobi weights (src, dst, dp) and per-node scale (node, s)."""
+    e = edges.groupBy(F.col(src).alias("src"), F.col(dst).alias("dst")).agg(F.sum(weight).cast("double").alias("w"))
+    out_w = e.groupBy("src").agg(F.sum("w").alias("w_out"))
+    dp = e.join(out_w, "src").select("src", "dst", (F.lit(damping) * F.col("w") / F.col("w_out")).alias("dp"))
+    nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
+    loops = dp.where(F.col("src") == F.col("dst")).select(F.col("dst").alias("node"), F.col("dp").alias("loop"))
+    scale = nodes.join(loops, "node", "left").select(
+        "node", (F.lit(1.0) / (F.lit(1.0) - F.coalesce("loop", F.lit(0.0)))).alias("s")
+    )
+    trans = (
+        dp.where(F.col("src") != F.col("dst"))
+        .join(scale.withColumnRenamed("node", "dst"), "dst")
+        .select("src", "dst", (F.col("dp") * F.col("s")).alias("dp"))
+    )
+    return trans, scale
+
+
+def pagerank(
     edges: DataFrame,
     src: str,
     dst: str,
@@ -29,7 +47,6 @@ def _pagerank_joined(
     tol: float = 1e-10,
     max_iter: int = 400,
     unroll: int = 10,
-    broadcast_ranks: bool = False,
 ) -> DataFrame:
     """Weighted PageRank: one row per node (``node``, ``rank``), ranks summing to 1.
 
@@ -44,118 +61,68 @@ def _pagerank_joined(
     exactly), which converges at least as fast as the power method.
     ``unroll`` iterations run in one plan before a reliable checkpoint cuts
     the lineage and the change since the last checkpoint is measured; the
-    vector is normalised once at the end.
-
-    Pass ``broadcast_ranks`` only when the node set has a known bound (grid
-    cells, say); the edges then never move between iterations.
+    vector is normalised once at the end.  Raises an error if ``max_iter``
+    iterations do not reach ``tol``.
     """
-    e = edges.groupBy(F.col(src).alias("src"), F.col(dst).alias("dst")).agg(F.sum(weight).cast("double").alias("w"))
-    out_w = e.groupBy("src").agg(F.sum("w").alias("w_out"))
-    dp = e.join(out_w, "src").select("src", "dst", (F.lit(damping) * F.col("w") / F.col("w_out")).alias("dp"))
-    nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
-    # Jacobi form of (I - M) z = 1: a node's own self-loop is solved exactly,
-    # z(v) = s(v) * (1 + sum over u != v of dp(u, v) z(u)) with s(v) = 1 / (1 - dp(v, v)).
-    loops = dp.where(F.col("src") == F.col("dst")).select(F.col("dst").alias("node"), F.col("dp").alias("loop"))
-    scale = nodes.join(loops, "node", "left").select(
-        "node", (F.lit(1.0) / (F.lit(1.0) - F.coalesce("loop", F.lit(0.0)))).alias("s")
-    )
-    trans = (
-        dp.where(F.col("src") != F.col("dst"))
-        .join(scale.withColumnRenamed("node", "dst"), "dst")
-        .select("src", "dst", (F.col("dp") * F.col("s")).alias("dp"))
-        .transform(materialize)
-    )
+    trans, scale = _jacobi_edges(edges, src, dst, weight, damping)
+    trans = materialize(trans)
     ones = scale.select(F.col("node").alias("dst"), F.col("s").alias("c")).transform(materialize)
     z = ones.select(F.col("dst").alias("node"), F.col("c").alias("z"))
-    last = None
-    done = 0
-    while done < max_iter:
-        for _ in range(min(unroll, max_iter - done)):
-            contrib = trans.join(F.broadcast(z) if broadcast_ranks else z, trans.src == z.node).select(
-                "dst", (F.col("dp") * F.col("z")).alias("c")
-            )
+    for _ in range(0, max_iter, unroll):
+        last = z
+        for _ in range(unroll):
+            contrib = trans.join(z, trans.src == z.node).select("dst", (F.col("dp") * F.col("z")).alias("c"))
             z = contrib.unionByName(ones).groupBy("dst").agg(F.sum("c").alias("z")).withColumnRenamed("dst", "node")
-            done += 1
         z = z.transform(materialize)
-        if last is not None:
-            change = (
-                z.alias("a").join(last.alias("b"), "node")
-                .agg(F.max(F.abs(F.col("a.z") - F.col("b.z")) / F.col("a.z")).alias("d"))
-                .first()["d"]
-            )
-            if change is not None and change < tol:
-                break
-        last = z
-
+        change = (
+            z.alias("a").join(last.alias("b"), "node")
+            .agg(F.max(F.abs(F.col("a.z") - F.col("b.z")) / F.col("a.z")).alias("d"))
+            .first()["d"]
+        )
+        if change is None or change < tol:
+            break
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_iter} iterations")
     total = z.agg(F.sum("z").alias("t")).first()["t"]
     return z.select("node", (F.col("z") / F.lit(total)).alias("rank"))
 
 
-def _jacobi_edges(edges: DataFrame, src: str, dst: str, weight: str, damping: float):
-    """Off-diagonal Jacobi weights (src, dst, dp) and per-node scale (node, s)."""
-    e = edges.groupBy(F.col(src).alias("src"), F.col(dst).alias("dst")).agg(F.sum(weight).cast("double").alias("w"))
-    out_w = e.groupBy("src").agg(F.sum("w").alias("w_out"))
-    dp = e.join(out_w, "src").select("src", "dst", (F.lit(damping) * F.col("w") / F.col("w_out")).alias("dp"))
-    nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
-    loops = dp.where(F.col("src") == F.col("dst")).select(F.col("dst").alias("node"), F.col("dp").alias("loop"))
-    scale = nodes.join(loops, "node", "left").select(
-        "node", (F.lit(1.0) / (F.lit(1.0) - F.coalesce("loop", F.lit(0.0)))).alias("s")
-    )
-    trans = (
-        dp.where(F.col("src") != F.col("dst"))
-        .join(scale.withColumnRenamed("node", "dst"), "dst")
-        .select("src", "dst", (F.col("dp") * F.col("s")).alias("dp"))
-    )
-    return trans, scale
-
-
-def pagerank(
+def pagerank_of_cells(
     edges: DataFrame,
     src: str,
     dst: str,
     weight: str,
+    cells: int,
     damping: float = 0.85,
-    tol: float = 1e-13,
+    tol: float = 1e-10,
     max_iter: int = 1000,
-    max_dense_nodes: int = 4_000_000,
     extrapolate_every: int = 5,
 ) -> DataFrame:
-    """Weighted PageRank: one row per node (``node``, ``rank``), ranks summing to 1.
+    """:func:`pagerank` for nodes numbered from 0 to ``cells`` - 1, a number that does not grow with the data.
 
-    rank(v) = (1 - d) / n + d * (sum over edges u->v of rank(u) * w(u,v) / W(u)
-    + sum over nodes without outgoing edges of rank / n).
-
-    The teleport and the mass of nodes without outgoing edges add the same
-    scalar to every node, so the solution is proportional to the solution z of
-    (I - d * P^T) z = 1.  That system is solved by Jacobi iteration with each
-    node's self-loop solved exactly (at least as fast as the power method),
-    and z is normalised once at the end.
-
-    When node ids are integers in [0, ``max_dense_nodes``) the vector z has a
-    size bound independent of the data (grid cells, for instance).  It is then
-    kept as a dense array, broadcast each iteration like model state in
+    The vector is kept as a dense array, broadcast each iteration like model state in
     iterative learners, while the edges stay partitioned by destination and
     never move again: each iteration is one stage with no shuffle, and only
     one value per node returns.  Once the error shrinks at a steady rate,
     power extrapolation removes the slowest component (Haveliwala et al.,
     "Computing PageRank using Power Extrapolation", 2003); the stopping test
     is always a plain iteration step, so extrapolation cannot change the
-    fixed point, only how fast it is reached.  Otherwise the vector stays a DataFrame and
-    each iteration is a join and an aggregation.
+    fixed point, only how fast it is reached.  Raises an error if ``max_iter``
+    iterations do not reach ``tol``, or if a node lies outside the range.
     """
     trans, scale = _jacobi_edges(edges, src, dst, weight, damping)
-    stats = scale.agg(F.min("node").alias("lo"), F.max("node").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if stats["n"] == 0:
-        return scale.select("node", F.lit(None).cast("double").alias("rank"))
-    if stats["lo"] < 0 or stats["hi"] >= max_dense_nodes:
-        return _pagerank_joined(edges, src, dst, weight, damping, tol=tol, max_iter=max_iter)
+    outside = scale.where(~F.col("node").between(0, cells - 1)).first()
+    if outside:
+        raise ValueError(f"node {outside['node']} is not in 0 to {cells - 1}")
     spark = edges.sparkSession
-    size = int(stats["hi"]) + 1
+    size = cells
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    placed = trans.repartition(parts, "dst").transform(materialize)
+    placed = trans.repartition(parts, "dst").persist()
     s = np.zeros(size)
     present = np.zeros(size, dtype=bool)
     known = scale.toPandas()
+    if known.empty:
+        return scale.select("node", F.lit(None).cast("double").alias("rank"))
     s[known["node"].to_numpy()] = known["s"].to_numpy()
     present[known["node"].to_numpy()] = True
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -180,7 +147,7 @@ def pagerank(
         got = placed.mapInPandas(step, "dst long, c double").toPandas()
         np.add.at(inflow, got["dst"].to_numpy(), got["c"].to_numpy())
         new = np.where(present, s + inflow, 0.0)
-        held.unpersist()
+        held.destroy()
         delta = new - z
         change = np.max(np.abs(delta)[present] / new[present])
         z = new
@@ -196,6 +163,9 @@ def pagerank(
                 size_now = None
             prev_rate = rate
         prev_step = size_now
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_iter} iterations")
+    placed.unpersist()
     total = z[present].sum()
     nodes = np.nonzero(present)[0]
     out = pd.DataFrame({"node": nodes.astype("int64"), "rank": z[nodes] / total})
@@ -232,6 +202,8 @@ def driver_taxi_groups(pairs: DataFrame, max_rounds: int = 200) -> DataFrame:
         labels = new_labels
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"labels still change after {max_rounds} rounds")
     taxi_labels = edges.join(labels, "driver_id").groupBy("taxi_id").agg(F.min("label").alias("label"))
     drivers_per = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_drivers"))
     taxis_per = taxi_labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_taxis"))

@@ -67,9 +67,8 @@ def origin_destination_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def cell_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of cells in the weighted origin-destination graph."""
     od = origin_destination_counts(spark, data_dir)
-    # Cells come from END rows inside the box, so ids lie in [0, 250 x 401):
-    # the rank vector has a fixed bound and is held as a dense array.
-    ranks = graph.pagerank(od, src="start_cell", dst="end_cell", weight="rides")
+    # Cells come from END rows inside the box, so ids lie in [0, 250 x 401).
+    ranks = graph.pagerank_of_cells(od, src="start_cell", dst="end_cell", weight="rides", cells=250 * 401)
     return ranks.withColumnRenamed("node", "cell")
 
 
