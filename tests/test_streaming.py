@@ -76,6 +76,19 @@ def stream_of(spark, name: str, folder: str):
     return spark.readStream.schema(schemas.TABLES[name]).option("maxFilesPerTrigger", "1").parquet(folder)
 
 
+def stopped_and_resumed(start, *feeds) -> None:
+    """Run a stream over the first files of each feed, stop it, add the rest and resume from its checkpoint.
+
+    ``start`` starts the query; a feed is given as the arguments of :func:`stage`.
+    """
+    for rows, schema, folder, cuts in feeds:
+        stage(rows, schema, folder, cuts[:-1])
+    start().awaitTermination(180)
+    for rows, schema, folder, cuts in feeds:
+        stage(rows, schema, folder, cuts, start=len(cuts) - 2)
+    start().awaitTermination(180)
+
+
 def test_spend_report_stream_resumes_and_matches_batch(spark, sf0001):
     work = tempfile.mkdtemp(prefix="stream-spend-", dir="/tmp")
     feed = ordered(spark, sf0001, "payment_feed", ["msg_offset"])
@@ -118,9 +131,12 @@ def test_ride_count_stream_matches_batch(spark, sf0001):
     work = tempfile.mkdtemp(prefix="stream-count-", dir="/tmp")
     rides = read_table(spark, sf0001, "ride_events")
     pdf = rides.withColumn("_k", ride_ops.kind_rank()).orderBy("arrival_time", "ride_id", "_k").drop("_k").collect()
-    stage(pdf, schemas.RIDE_EVENTS, f"{work}/in", cuts_for(len(pdf), 3))
-    q = jobs.ride_count_stream(stream_of(spark, "ride_events", f"{work}/in"), f"{work}/out", f"{work}/ckpt", trigger=ONCE)
-    q.awaitTermination(180)
+    stopped_and_resumed(
+        lambda: jobs.ride_count_stream(
+            stream_of(spark, "ride_events", f"{work}/in"), f"{work}/out", f"{work}/ckpt", trigger=ONCE
+        ),
+        (pdf, schemas.RIDE_EVENTS, f"{work}/in", cuts_for(len(pdf), 3)),
+    )
     got = spark.read.parquet(f"{work}/out")
     want = ride_ops.running_ride_count(rides)
     assert rows_of(got.select(*want.columns)) == rows_of(want)
@@ -145,18 +161,21 @@ def test_consume_once_stream_matches_batch(spark, sf0001):
     lo = rides.agg(F.min("arrival_time")).first()[0]
     hi = max(rides.agg(F.max("arrival_time")).first()[0], fares.agg(F.max("arrival_time")).first()[0])
     bounds = [lo + (hi - lo) * i / 3 for i in range(4)]
+    feeds = []
     for name, df in (("ride_events", rides), ("fares", fares)):
         got_rows = df.orderBy("arrival_time").collect()
         cuts = [0] + [sum(1 for r in got_rows if r.arrival_time < b) for b in bounds[1:-1]] + [len(got_rows)]
-        stage(got_rows, schemas.TABLES[name], f"{work}/{name}", cuts)
-    q = jobs.consume_once_stream(
-        stream_of(spark, "ride_events", f"{work}/ride_events"),
-        stream_of(spark, "fares", f"{work}/fares"),
-        f"{work}/out",
-        f"{work}/ckpt",
-        trigger=ONCE,
+        feeds.append((got_rows, schemas.TABLES[name], f"{work}/{name}", cuts))
+    stopped_and_resumed(
+        lambda: jobs.consume_once_stream(
+            stream_of(spark, "ride_events", f"{work}/ride_events"),
+            stream_of(spark, "fares", f"{work}/fares"),
+            f"{work}/out",
+            f"{work}/ckpt",
+            trigger=ONCE,
+        ),
+        *feeds,
     )
-    q.awaitTermination(180)
     got = spark.read.parquet(f"{work}/out")
     want = joins.consume_once_pairs(rides, fares)
     assert rows_of(got.select(*want.columns)) == rows_of(want)
@@ -274,9 +293,12 @@ def test_click_count_stream_publishes_closed_windows(spark, sf0001):
 
     work = tempfile.mkdtemp(prefix="stream-clicks-", dir="/tmp")
     feed = ordered(spark, sf0001, "click_feed", ["msg_offset"])
-    stage(feed, schemas.MESSAGES, f"{work}/in", cuts_for(len(feed), 3))
-    q = jobs.click_count_stream(stream_of(spark, "click_feed", f"{work}/in"), f"{work}/out", f"{work}/ckpt", trigger=ONCE)
-    q.awaitTermination(180)
+    stopped_and_resumed(
+        lambda: jobs.click_count_stream(
+            stream_of(spark, "click_feed", f"{work}/in"), f"{work}/out", f"{work}/ckpt", trigger=ONCE
+        ),
+        (feed, schemas.MESSAGES, f"{work}/in", cuts_for(len(feed), 3)),
+    )
     published = (
         spark.read.text(f"{work}/out")
         .select(F.from_json("value", "windowStart string, windowEnd string, page string, count long").alias("m"))
@@ -316,11 +338,12 @@ def test_behavior_load_stream_matches_batch(spark, sf0001):
 
     work = tempfile.mkdtemp(prefix="stream-behavior-", dir="/tmp")
     feed = ordered(spark, sf0001, "behavior_feed", ["msg_offset"])
-    stage(feed, schemas.MESSAGES, f"{work}/in", cuts_for(len(feed), 3))
-    q = jobs.behavior_load_stream(
-        stream_of(spark, "behavior_feed", f"{work}/in"), f"{work}/table", f"{work}/rejects", f"{work}/ckpt", trigger=ONCE
+    stopped_and_resumed(
+        lambda: jobs.behavior_load_stream(
+            stream_of(spark, "behavior_feed", f"{work}/in"), f"{work}/table", f"{work}/rejects", f"{work}/ckpt", trigger=ONCE
+        ),
+        (feed, schemas.MESSAGES, f"{work}/in", cuts_for(len(feed), 3)),
     )
-    q.awaitTermination(180)
     stored = spark.read.parquet(f"{work}/table").select("id", "user_id", "item_id", "behavior")
     assert rows_of(stored) == rows_of(behavior.behavior_load_job(spark, sf0001))
     rejects = spark.read.parquet(f"{work}/rejects").select("msg_offset", "body", "user_id", "item_id", "behavior")
@@ -370,17 +393,20 @@ def test_rides_and_fares_stream_matches_batch(spark, sf0001):
     from tidewater.plans import pairing
 
     work = tempfile.mkdtemp(prefix="stream-join-", dir="/tmp")
+    feeds = []
     for name in ("ride_events", "fares"):
         got_rows = ordered(spark, sf0001, name, ["arrival_time"])
-        stage(got_rows, schemas.TABLES[name], f"{work}/{name}", cuts_for(len(got_rows), 2))
-    q = jobs.rides_and_fares_stream(
-        stream_of(spark, "ride_events", f"{work}/ride_events"),
-        stream_of(spark, "fares", f"{work}/fares"),
-        f"{work}/out",
-        f"{work}/ckpt",
-        trigger=ONCE,
+        feeds.append((got_rows, schemas.TABLES[name], f"{work}/{name}", cuts_for(len(got_rows), 2)))
+    stopped_and_resumed(
+        lambda: jobs.rides_and_fares_stream(
+            stream_of(spark, "ride_events", f"{work}/ride_events"),
+            stream_of(spark, "fares", f"{work}/fares"),
+            f"{work}/out",
+            f"{work}/ckpt",
+            trigger=ONCE,
+        ),
+        *feeds,
     )
-    q.awaitTermination(180)
     want = pairing.rides_and_fares_job(spark, sf0001)
     assert rows_of(spark.read.parquet(f"{work}/out").select(*want.columns)) == rows_of(want)
 
