@@ -48,7 +48,7 @@ def hourly_pickups(rides: DataFrame) -> DataFrame:
     )
 
 
-def approx_drivers_per_cell_hour(rides: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_drivers_per_cell_hour(rides: DataFrame, rsd: float = 0.035) -> DataFrame:
     """Estimated distinct drivers per (cell, hour) with HyperLogLog++ sketches."""
     return (
         _timed_starts(rides)

@@ -71,6 +71,19 @@ def word_counts(lines: DataFrame, size: str = "5 seconds", slide: str | None = N
     return window_counts(tokens(lines), "arrival_time", "word", size, slide, offset)
 
 
+def sliding_word_counts(lines: DataFrame, size: str = "5 seconds", slide: str = "1 second") -> DataFrame:
+    """Token counts per sliding arrival-time window; ``size`` must be a multiple of ``slide``.
+
+    Tokens are counted per slide first, so only those counts are copied into every window they belong to.
+    """
+    steps = window_counts(tokens(lines), "arrival_time", "word", slide)
+    return (
+        steps.groupBy(F.window("window_start", size, slide).alias("w"), "word")
+        .agg(F.sum("count").alias("count"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
+    )
+
+
 def word_totals(lines: DataFrame) -> DataFrame:
     """Occurrences of each non-empty token over all lines, unwindowed."""
     return lines.select(F.explode(words("line")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))

@@ -192,11 +192,6 @@ def quarantined(rides: DataFrame) -> DataFrame:
     )
 
 
-def clean_events(rides: DataFrame) -> DataFrame:
-    """Rows that break no validation rule, all columns unchanged."""
-    return with_quarantine_reason(rides).where(F.col("reason").isNull()).drop("reason")
-
-
 def hourly_activity(rides: DataFrame) -> DataFrame:
     """Per UTC hour of event time: distinct active drivers and distinct rides started."""
     timed = rides.select(

@@ -16,7 +16,7 @@ def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts per 5 s arrival-time window sliding by one second."""
-    return reports.word_counts(read_table(spark, data_dir, "text_lines"), "5 seconds", "1 second", None)
+    return reports.sliding_word_counts(read_table(spark, data_dir, "text_lines"))
 
 
 def word_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ the target ends the same.  URL and credentials are always arguments.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -58,10 +59,13 @@ def jdbc_upsert(
     table: str,
     keys: Sequence[str],
     properties: dict[str, str] | None = None,
-    staging: str | None = None,
 ) -> None:
-    """Upsert rows into ``table`` keyed on ``keys`` (rows must be unique per key)."""
-    staging = staging or f"{table}_staging"
+    """Upsert rows into ``table`` keyed on ``keys`` (rows must be unique per key).
+
+    Each call has a staging table of its own, so writers to one table do not meet; it is dropped after the merge.
+    """
+    staging = f"{table}_staging_{uuid.uuid4().hex[:12]}"
     values = [c for c in df.columns if c not in keys]
-    df.write.jdbc(url, staging, mode="overwrite", properties={**(properties or {}), "truncate": "true"})
-    run_statements(df.sparkSession, url, [merge_statement(table, staging, keys, values)], properties)
+    df.write.jdbc(url, staging, mode="errorifexists", properties=properties or {})
+    merge = merge_statement(table, staging, keys, values)
+    run_statements(df.sparkSession, url, [merge, f"DROP TABLE {staging}"], properties)

@@ -1,8 +1,8 @@
 """Message outputs: key/value rows to a broker topic or to files.
 
 A message row has ``value`` (text or bytes) and optionally ``key`` and
-``timestamp``.  Spark's Kafka sink takes exactly these columns; where no
-broker is configured the same rows go to Parquet or JSON files.
+``timestamp``.  Spark's Kafka sink takes ``key`` and ``value`` and lets the
+broker set the time; files keep all three columns.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ def write_messages(
 ) -> None:
     """Batch write: ``target`` is 'kafka' (topic and servers in ``options``) or a folder for Parquet files."""
     if target == "kafka":
-        df.write.format("kafka").options(**(options or {})).save()
+        df.drop("timestamp").write.format("kafka").options(**(options or {})).save()
     else:
         df.write.mode(mode).parquet(target)
 
