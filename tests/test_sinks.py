@@ -57,7 +57,8 @@ def test_catalog_reads_by_name_and_inserts(spark, sf0001):
     work = tempfile.mkdtemp(prefix="catalog-", dir="/tmp")
     register_feeds(spark, sf0001, ["payment_feed"])
     create_table_like(spark, "payments_copy", "payment_feed", f"{work}/copy")
-    insert_into(spark.sql("SELECT * FROM payment_feed WHERE msg_offset < 10"), f"{work}/copy")
+    insert_into(spark.sql("SELECT * FROM payment_feed WHERE msg_offset < 10"), "payments_copy")
+    assert spark.table("payments_copy").count() == 10
     assert spark.read.parquet(f"{work}/copy").count() == 10
 
 

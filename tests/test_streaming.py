@@ -513,6 +513,16 @@ def test_click_export_stream_writes_wire_messages(spark, sf0001):
     assert got == sorted(r.value for r in clicks.click_events_json_export(spark, sf0001).collect())
 
 
+def test_payment_export_stream_writes_keyed_messages(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="stream-payexport-", dir="/tmp")
+    txns = ordered(spark, sf0001, "card_txns", ["txn_id"])
+    stage(txns, schemas.CARD_TXNS, f"{work}/in", cuts_for(len(txns), 2))
+    feed = stream_of(spark, "card_txns", f"{work}/in")
+    jobs.payment_export_stream(feed, f"{work}/out", f"{work}/ckpt", trigger=ONCE).awaitTermination(180)
+    want = payments.payment_messages(read_table(spark, sf0001, "card_txns")).select("msg_key", "value", "msg_time")
+    assert rows_of(spark.read.parquet(f"{work}/out").select("key", "value", "timestamp")) == rows_of(want)
+
+
 def test_spend_stream_also_upserts_into_a_database_table(spark, sf0001):
     from tidewater.sinks import jdbc
 

@@ -22,11 +22,10 @@ def register_feeds(spark: SparkSession, data_dir: str, names: list[str] | None =
 
 def create_table_like(spark: SparkSession, name: str, like: str, location: str) -> None:
     """Create an empty Parquet table with the schema of another table or view (SQL ``LIKE``)."""
-    schema = spark.table(like).schema
-    spark.createDataFrame([], schema).write.parquet(location)
-    spark.read.parquet(location).createOrReplaceTempView(name)
+    spark.catalog.createTable(name, path=location, source="parquet", schema=spark.table(like).schema)
 
 
-def insert_into(result: DataFrame, location: str, overwrite: bool = False) -> None:
-    """Insert a query's rows into the table stored at ``location``."""
-    result.write.mode("overwrite" if overwrite else "append").parquet(location)
+def insert_into(result: DataFrame, table: str, overwrite: bool = False) -> None:
+    """Insert a query's rows into a named table, matching columns by name."""
+    columns = result.sparkSession.table(table).columns
+    result.select(*columns).write.insertInto(table, overwrite=overwrite)

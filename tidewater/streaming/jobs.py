@@ -20,6 +20,7 @@ from tidewater.operators import reports
 from tidewater.operators import rides as ride_ops
 from tidewater.plans.clicks import click_statistics_messages
 from tidewater.plans.text import word_count_lines
+from tidewater.sinks.messages import as_messages
 from tidewater.sinks.tables import KeyedTable, append_batch
 from tidewater.sources import behavior as behavior_source
 from tidewater.sources import payments as payment_source
@@ -177,6 +178,21 @@ def click_export_stream(
     return _start(_to_sink(messages, sink or {"format": "text", "path": out_path}, out_path), checkpoint, "click_export", trigger)
 
 
+def payment_export_stream(
+    txns: DataFrame, out_path: str | None, checkpoint: str, trigger: dict | None = None, sink: dict | None = None
+) -> StreamingQuery:
+    """Publish card transactions as CSV messages keyed by account, to files or a topic.
+
+    Rows: ``key``, ``value`` and, in files, ``timestamp`` (a broker sets its own).
+    """
+    from tidewater.plans.payments import payment_messages
+
+    messages = as_messages(payment_messages(txns), "value", "msg_key", "msg_time")
+    if sink and sink["format"] == "kafka":
+        messages = messages.drop("timestamp")
+    return _start(_to_sink(messages, sink, out_path), checkpoint, "payment_export", trigger)
+
+
 def behavior_load_stream(
     feed: DataFrame, table_path: str, rejects_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
