@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.llm.digest_index import unique_documents
-from tidewater.llm.merge_dropout import encode_and_decode
+from tidewater.llm.merge_dropout import encode_and_decode, number_copies
 from tidewater.llm.mixing import mix, mixed_documents
 from tidewater.llm.quality_ledger import passing_documents
 from tidewater.llm.shared import read_documents, stage
@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Piece ids of each document with merge-dropout, and the digest of the text they decode to."""
-    return encode_and_decode(docs)
+    """Piece ids of each document with merge-dropout, and the digest of the text they decode to; copies vary in pieces."""
+    return encode_and_decode(number_copies(docs), copy="copy")
 
 
 STAGES = [

@@ -26,3 +26,12 @@ def test_pipeline_keeps_one_copy_of_clean_documents(spark, no_documents):
 def test_stages_take_odd_rows(spark, odd_documents):
     for _, function in corpus_pipeline.STAGES:
         function(spark, odd_documents, "").write.format("noop").mode("overwrite").save()
+
+
+def test_copies_of_a_document_differ_in_pieces_and_keep_their_order(spark):
+    texts = [prose(i, 100) for i in range(20)]
+    docs = spark.createDataFrame(rows(*texts) + rows(*texts)[::-1], SCHEMA).coalesce(1)
+    encoded = corpus_pipeline.encode_pieces(spark, docs, "").collect()
+    assert [r.doc_id for r in encoded] == [*range(20), *reversed(range(20))]
+    for one, other in zip(encoded[:20], encoded[:19:-1], strict=True):
+        assert one.decoded_sha256 == other.decoded_sha256 and one.pieces != other.pieces

@@ -81,6 +81,25 @@ def test_long_words_merge_like_short_ones():
         assert model._merge_long(model.by_char[[ord(c) for c in word]], key).tolist() == part.tolist()
 
 
+def test_every_occurrence_draws_its_own_drops():
+    model = merge_dropout.MergeModel(PIECE_FILE, 0.1, 42)
+    ids, offsets = model.encode(["a " * 100] * 200, list(range(200)))
+    assert len(ids) / 20000 == pytest.approx(1.1, abs=0.02)  # " a" has one merge; the last space is a piece too
+    ids, offsets = model.encode(["internationalisation"] * 3000, list(range(3000)))
+    assert len({tuple(ids[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)}) > 100
+
+
+def test_remembered_segments_equal_merging_by_key():
+    model = merge_dropout.MergeModel(PIECE_FILE, 0.3, 42)
+    words = [" understanding", " a", " zażółć", " " + "counterrevolution" * 3] * 200
+    keys = np.arange(len(words), dtype=np.uint64) * np.uint64(977)
+    segment = model._remember(words, keys, 0)
+    model._drop(words, segment, keys)
+    ids, counts = model.segment(words, keys)
+    for s, part in zip(segment, np.split(ids, np.cumsum(counts)[:-1]), strict=True):
+        assert model.ids[model.starts[s] : model.starts[s + 1]].tolist() == part.tolist()
+
+
 def test_dropout_must_be_a_share():
     with pytest.raises(ValueError):
         merge_dropout.MergeModel(PIECE_FILE, 1.0, 1)

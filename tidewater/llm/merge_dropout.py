@@ -2,9 +2,13 @@
 
 A merge-type model joins neighbouring symbols, best piece first, until no pair forms a piece.  With dropout some
 candidate merges are skipped, so a word appears in different segmentations, which makes a language model robust;
-all of them decode to the same text.  Here a keyed hash of the word and of the candidate's place decides, so runs
-agree and lost tasks repeat exactly.  Each occurrence of a word uses one of ``VARIANTS`` keys, chosen by document
-and position; a task segments each pair of word and key once and remembers it.
+all of them decode to the same text.  A hash of seed, document, copy and word position decides for every occurrence
+of a word by itself, so runs agree and lost tasks repeat exactly.
+
+A word's segmentation follows from the merges that are dropped, counted in the order in which they come up.  A task
+remembers the segmentation of each word without drops, and of each series of drops that it has met.  An occurrence
+draws how many merges succeed before the next drop: if no more are left, the remembered pieces are its own, else it
+goes on from the series with that drop.  So frequent words are rarely merged again, yet no segmentation is ruled out.
 """
 
 from __future__ import annotations
@@ -16,24 +20,26 @@ from collections.abc import Iterator
 from itertools import chain, islice
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.shared import Numbers, ranges, read_documents, use_small_batches
 
-VARIANTS = 8
 CACHED_WORDS = 500_000
+CACHED_SEGMENTS = 2_000_000
+# Longer words rarely repeat a series of drops, so each of their occurrences with drops is merged by itself.
+WIDTHS = (4, 8, 12, 16, 24, 32)
 SPACE = "▁"
 # No piece of a supported model has a space behind another character, or a line feed, so texts can be cut there.
 CHUNK = re.compile(r" *[^ \n]+| +|\n")
 _NONE = np.iinfo(np.int32).max
 
 
-def _mix(key: np.ndarray, left: np.ndarray, middle: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Hash of a candidate merge: the word's key and the positions at which its two symbols start and end."""
-    x = key ^ (left.astype(np.uint64) << np.uint64(42) ^ middle.astype(np.uint64) << np.uint64(21) ^ right.astype(np.uint64))
-    for multiplier in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
-        x = (x ^ (x >> np.uint64(30))) * np.uint64(multiplier)
+def _mix(x: np.ndarray) -> np.ndarray:
+    """Hash of 64-bit numbers."""
+    x = x + np.uint64(0x9E3779B97F4A7C15)
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(multiplier)
     return x ^ (x >> np.uint64(31))
 
 
@@ -59,7 +65,7 @@ class MergeModel:
         pieces = {model.id_to_piece(i): i for i in range(size) if not special[i]}
         if any(SPACE in p.lstrip(SPACE) or "\n" in p for p in pieces) or not model.is_byte(model.piece_to_id("<0x00>")):
             raise ValueError("the model needs byte pieces, and no piece may continue behind a space or line feed")
-        self.seed, self.limit = seed, int(dropout * 2**64)
+        self.seed, self.dropout = seed, dropout
         self.bytes = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
         text = [p.replace(SPACE, " ").encode() for p in map(model.id_to_piece, range(size))]
         for b, i in enumerate(self.bytes):
@@ -89,12 +95,21 @@ class MergeModel:
 
     def _forget(self) -> None:
         self.known = Numbers()
-        self.segment_of = np.zeros(0, np.int32)  # by word and variant: its segment's number, or -1
-        self.hashes = np.zeros(0, np.uint64)
+        self.root = np.zeros(0, np.int32)  # by word: its segment without drops
+        # By segment: its pieces, the merges behind its last drop, and where its next segments start in ``next``,
+        # one for each merge that can be dropped next; -1 where none has come up.  Long words have no next segments.
         self.starts, self.ids = np.zeros(1, np.int32), np.zeros(0, np.int32)
+        self.merges, self.next_starts, self.next = np.zeros(0, np.int32), np.zeros(1, np.int32), np.zeros(0, np.int32)
+
+    def _gaps(self, keys: np.ndarray, drops: np.ndarray | int) -> np.ndarray:
+        """How many merges succeed before the next drop, after so many drops."""
+        if not self.dropout:
+            return np.full(len(keys), _NONE, np.int64)
+        share = ((_mix(keys ^ _mix(np.atleast_1d(drops).astype(np.uint64))) >> np.uint64(11)) + np.uint64(1)) * 2.0**-53
+        return np.minimum(np.log(share) / np.log1p(-self.dropout), _NONE).astype(np.int64)
 
-    def _candidates(self, key, left, middle, right, a, b) -> tuple[np.ndarray, np.ndarray]:
-        """Merged piece of each pair of symbols, and whether the merge exists and isn't dropped."""
+    def _candidates(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merged piece of each pair of symbols, and whether the merge exists."""
         pair = a * self.size + b
         at = _slot(pair)
         found = self.pairs[at]
@@ -103,13 +118,13 @@ class MergeModel:
             at[on] += 1
             found[on] = self.pairs[at[on]]
             on = on[(found[on] != pair[on]) & (found[on] >= 0)]
-        exists = (found == pair) & (a >= 0) & (b >= 0)
-        if self.limit:
-            exists &= _mix(key, left, middle, right) >= np.uint64(self.limit)
-        return self.merged[at], exists
+        return self.merged[at], (found == pair) & (a >= 0) & (b >= 0)
+
+    def _merge_short(self, symbols: np.ndarray, keys: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """Merge words in the columns of ``symbols``; unused places are -1, before and after.
 
-    def _merge_short(self, symbols: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """Merge words in the columns of ``symbols``; unused places are -1, before and after."""
+        Also returns how many merges each word has behind its last drop; there are at most ``most`` drops.
+        """
         width, n = symbols.shape
         place, column = np.arange(width), np.arange(n)
         symbols = np.vstack([symbols, np.full(n, -1)])
@@ -117,18 +132,29 @@ class MergeModel:
         before = np.repeat(np.append(place - 1, width)[:, None], n, 1)
         before[0] = width
         left = np.repeat(place, n)
-        merged, exists = self._candidates(np.tile(keys, width), left, left + 1, left + 2, symbols[:-1].ravel(), symbols[1:].ravel())
+        merged, exists = self._candidates(symbols[:-1].ravel(), symbols[1:].ravel())
         # The agenda: for each place, rank and place of the merge that starts there, so the least entry is next.
         agenda = np.where(exists, self.rank[merged] * width + left, _NONE).astype(np.int32).reshape(width, n)
+        drops, since = np.zeros(n, np.int64), np.zeros(n, np.int64)
+        gaps = self._gaps(keys, 0) if most else np.full(n, _NONE)
         while True:
             best = agenda.min(axis=0)
             live = np.flatnonzero(best != _NONE)
             if not len(live):
-                return symbols[:-1]
+                return symbols[:-1], since
             if len(live) < 0.5 * len(column):  # finished words leave the agenda
                 column, agenda = column[live], agenda[:, live]
                 best, live = best[live], np.arange(len(live))
+            dropped = since[column[live]] == gaps[column[live]]
+            if dropped.any():
+                off, live = live[dropped], live[~dropped]
+                agenda[best[off] % width, off] = _NONE
+                c = column[off]
+                drops[c] += 1
+                since[c] = 0
+                gaps[c] = np.where(drops[c] < most, self._gaps(keys[c], drops[c]), _NONE)
             c, at = column[live], best[live] % width
+            since[c] += 1
             second = after[at, c]
             third = after[second, c]
             symbols[at, c] = self.by_rank[best[live] // width]
@@ -141,10 +167,10 @@ class MergeModel:
                 ok = (start < width) & (middle < width)
                 agenda[start[start < width], live[start < width]] = _NONE
                 s, m, k = start[ok], middle[ok], c[ok]
-                merged, exists = self._candidates(keys[k], s, m, after[m, k], symbols[s, k], symbols[m, k])
+                merged, exists = self._candidates(symbols[s, k], symbols[m, k])
                 agenda[s[exists], live[ok][exists]] = self.rank[merged[exists]] * width + s[exists]
 
-    def _merge_long(self, symbols: np.ndarray, key: np.uint64) -> np.ndarray:
+    def _merge_long(self, symbols: np.ndarray, key: np.uint64, most: int = _NONE) -> np.ndarray:
         """The same merges for one word of any length, with a heap as agenda."""
         n = len(symbols)
         symbols, after, before = symbols.tolist(), list(range(1, n + 1)), list(range(-1, n - 1))
@@ -153,13 +179,12 @@ class MergeModel:
         def candidates(starts: list[int]) -> list[tuple]:
             if not starts:
                 return []
-            s = np.array(starts)
-            m = np.array([after[i] for i in starts])
             a, b = np.array([symbols[i] for i in starts]), np.array([symbols[after[i]] for i in starts])
-            merged, exists = self._candidates(one, s, m, np.array([after[i] for i in m]), a, b)
+            merged, exists = self._candidates(a, b)
             found = zip(self.rank[merged].tolist(), starts, a.tolist(), b.tolist(), merged.tolist(), exists.tolist(), strict=True)
             return [entry[:5] for entry in found if entry[5]]
 
+        drops, since, gap = 0, 0, int(self._gaps(one, 0)[0]) if most else _NONE
         agenda = candidates(list(range(n - 1)))
         heapq.heapify(agenda)
         while agenda:
@@ -167,6 +192,11 @@ class MergeModel:
             second = after[at]
             if symbols[at] != a or second >= n or symbols[second] != b:
                 continue
+            if since == gap:
+                drops, since = drops + 1, 0
+                gap = int(self._gaps(one, drops)[0]) if drops < most else _NONE
+                continue
+            since += 1
             symbols[at], symbols[second], after[at] = whole, -1, after[second]
             if after[at] < n:
                 before[after[at]] = at
@@ -176,32 +206,41 @@ class MergeModel:
 
     def segment(self, words: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all words, one after another, and the number of pieces of each; ``keys`` steer the dropout."""
+        return self._segment(words, keys, _NONE)[:2]
+
+    def _segment(self, words: list[str], keys: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The same with at most ``most`` drops; also each word's merges behind the last drop, and whether it is long.
+
+        A long word's merges are all that it has.
+        """
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
         symbols = self.by_char[codes]
         symbols = np.where(symbols < 0, -2 - codes, symbols)  # characters without a piece
         starts = np.cumsum(lengths) - lengths
-        counts = np.zeros(len(words), np.int64)
+        counts, merges = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
         found: list[tuple[np.ndarray, np.ndarray]] = []  # numbers of words, and their pieces
         least = 0
-        for width in (4, 8, 12, 16, 24, 32):
+        for width in WIDTHS:
             own = np.flatnonzero((lengths > least) & (lengths <= width))
             least = width
             if len(own):
                 place = np.arange(width)[:, None]
                 inside = place < lengths[own]
-                grid = self._merge_short(np.where(inside, symbols[np.where(inside, starts[own] + place, 0)], -1), keys[own]).T
+                grid = np.where(inside, symbols[np.where(inside, starts[own] + place, 0)], -1)
+                grid, merges[own] = self._merge_short(grid, keys[own], most)
+                grid = grid.T
                 counts[own] = (grid != -1).sum(axis=1)
                 found.append((own, grid[grid != -1]))
         for i in np.flatnonzero(lengths > least).tolist():
-            pieces = self._merge_long(symbols[starts[i] : starts[i] + lengths[i]], keys[i])
-            counts[i] = len(pieces)
+            pieces = self._merge_long(symbols[starts[i] : starts[i] + lengths[i]], keys[i], most)
+            counts[i], merges[i] = len(pieces), lengths[i] - len(pieces)
             found.append((np.array([i]), pieces))
         ids = np.zeros(counts.sum(), np.int64)
         ends = np.cumsum(counts)
         for own, pieces in found:
             ids[ranges(ends[own] - counts[own], counts[own])] = pieces
-        return self._spell_out(ids, counts)
+        return *self._spell_out(ids, counts), merges, lengths > least
 
     def _spell_out(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Replace characters without a piece by the pieces of their bytes."""
@@ -216,33 +255,55 @@ class MergeModel:
         ids[ranges(ends[at], times[at])] = np.concatenate(spelled)
         return ids, np.diff(ends[np.append(0, np.cumsum(counts))])
 
+    def _remember(self, words: list[str], keys: np.ndarray, most: int) -> np.ndarray:
+        """Numbers of new segments, one for each word with the first ``most`` drops of its key."""
+        first = len(self.merges)
+        ids, counts, merges, long = self._segment(words, keys, most)
+        slots = np.where(long, 0, merges)
+        self.ids = np.append(self.ids, ids.astype(np.int32))
+        self.starts = np.append(self.starts, (self.starts[-1] + np.cumsum(counts)).astype(np.int32))
+        self.merges = np.append(self.merges, merges.astype(np.int32))
+        self.next_starts = np.append(self.next_starts, (self.next_starts[-1] + np.cumsum(slots)).astype(np.int32))
+        self.next = np.append(self.next, np.full(slots.sum(), -1, np.int32))
+        return np.arange(first, first + len(words), dtype=np.int32)
+
+    def _drop(self, words: list[str], segment: np.ndarray, keys: np.ndarray) -> None:
+        """Replace each occurrence's segment without drops by the one with all drops of its key."""
+        live, drops = np.arange(len(words)), 0
+        while len(live):
+            gap = self._gaps(keys[live], drops)
+            going = gap < self.merges[segment[live]]
+            live, gap, drops = live[going], gap[going], drops + 1
+            long = self.next_starts[segment[live]] == self.next_starts[segment[live] + 1]
+            if long.any():
+                own, live, gap = live[long], live[~long], gap[~long]
+                segment[own] = self._remember([words[i] for i in own.tolist()], keys[own], _NONE)
+            slot = self.next_starts[segment[live]] + gap
+            missing = np.flatnonzero(self.next[slot] < 0)
+            if len(missing):
+                new, one = np.unique(slot[missing], return_index=True)
+                own = live[missing[one]]
+                added = self._remember([words[i] for i in own.tolist()], keys[own], drops)
+                self.next[new] = added
+            segment[live] = self.next[slot]
+
     def encode(self, texts: list[str], keys: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """All piece ids and the offsets of the texts; ``keys`` (one per text) vary the segmentations."""
-        from xxhash import xxh64_intdigest
-
         words = [CHUNK.findall(" " + t) if t else [] for t in texts]
         flat = list(chain.from_iterable(words))
-        if len(self.known) > CACHED_WORDS:
+        if len(self.known) > CACHED_WORDS or len(self.merges) > CACHED_SEGMENTS:
             self._forget()
         before = len(self.known)
         word = np.fromiter(map(self.known.__getitem__, flat), np.int64, len(flat))
         new = list(islice(self.known, before, None))
-        self.segment_of = np.append(self.segment_of, np.full(VARIANTS * len(new), -1, np.int32))
-        self.hashes = np.append(self.hashes, np.fromiter((xxh64_intdigest(w.encode(), self.seed) for w in new), np.uint64, len(new)))
+        if new:
+            self.root = np.append(self.root, self._remember(new, np.zeros(len(new), np.uint64), 0))
+        segment = self.root[word]
         sizes = np.array([len(w) for w in words], np.int64)
-        ordinal = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        variant = (np.repeat(np.array(keys, np.int64), sizes) + ordinal) % VARIANTS if self.limit else 0
-        wanted = word * VARIANTS + variant
-        missing = np.flatnonzero(self.segment_of[wanted] < 0)
-        if len(missing):
-            _, first = np.unique(wanted[missing], return_index=True)
-            missing = missing[first]
-            dropout_keys = self.hashes[word[missing]] + (wanted[missing] % VARIANTS).astype(np.uint64)
-            ids, counts = self.segment([flat[i] for i in missing.tolist()], dropout_keys)
-            self.segment_of[wanted[missing]] = np.arange(len(missing)) + len(self.starts) - 1
-            self.starts = np.append(self.starts, (self.starts[-1] + np.cumsum(counts)).astype(np.int32))
-            self.ids = np.append(self.ids, ids.astype(np.int32))
-        segment = self.segment_of[wanted]
+        if self.dropout:
+            ordinal = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            text_keys = _mix(np.array(keys, np.int64).view(np.uint64) ^ _mix(np.array([self.seed], np.int64).view(np.uint64)))
+            self._drop(flat, segment, _mix(np.repeat(text_keys, sizes) + ordinal.astype(np.uint64)))
         lengths = self.starts[segment + 1] - self.starts[segment]
         ends = np.append(0, np.cumsum(lengths))
         ids = self.ids[ranges(self.starts[segment], lengths)]
@@ -263,10 +324,25 @@ def _model(*key) -> MergeModel:
     return _models[key]
 
 
-def encode_documents(documents: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 42) -> DataFrame:
+def number_copies(documents: DataFrame) -> DataFrame:
+    """doc_id, text and copy, which numbers the rows that repeat a doc_id with the same text from 1.
+
+    Rows move to find their copies, and move back after that, so rows of one partition stay together in their order.
+    """
+    shards = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = documents.select("doc_id", F.col("text").cast("string").alias("text"), F.monotonically_increasing_id().alias("place"))
+    copies = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("place")
+    numbered = rows.withColumn("copy", F.row_number().over(copies))
+    # The upper bits of a place are its partition.
+    back = numbered.repartitionById(shards, (F.shiftright("place", 33) % shards).cast("int")).sortWithinPartitions("place")
+    return back.select("doc_id", "text", "copy")
+
+
+def encode_documents(documents: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 42, copy: str | None = None) -> DataFrame:
     """doc_id and pieces, the ids of each whole text; a null or empty text has none.
 
-    ``model_file`` must exist on every executor.  Repeated rows are encoded alike.  Other columns are ignored.
+    ``model_file`` must exist on every executor.  Repeated rows are encoded alike unless the column ``copy`` tells them
+    apart.  Other columns are ignored.
     """
     import pyarrow as pa
 
@@ -279,7 +355,7 @@ def encode_documents(documents: DataFrame, model_file: str, dropout: float = 0.1
             pieces = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column(0), pieces], names=["doc_id", "pieces"])
 
-    key = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(VARIANTS)).cast("int")
+    key = F.xxhash64(F.lit(seed), "doc_id", *([copy] if copy else []))
     columns = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), key.alias("key"))
     return columns.mapInArrow(encode, "doc_id long, pieces array<int>")
 
@@ -305,8 +381,8 @@ def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_and_decode(read_documents(spark, data_dir))
 
 
-def encode_and_decode(documents: DataFrame) -> DataFrame:
-    """doc_id, n_pieces, pieces and the SHA-256 of the text that the pieces decode to."""
+def encode_and_decode(documents: DataFrame, copy: str | None = None) -> DataFrame:
+    """doc_id, n_pieces, pieces and the SHA-256 of the text that the pieces decode to; ``copy`` as in ``encode_documents``."""
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    decoded = decode_documents(encode_documents(documents, model_file), model_file)
+    decoded = decode_documents(encode_documents(documents, model_file, copy=copy), model_file)
     return decoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.sha2("text", 256).alias("decoded_sha256"))
