@@ -55,6 +55,15 @@ def test_licenses_are_found_in_other_dress(spark, odd_documents, no_documents):
     assert license_scan.scan(no_documents, known).collect() == []
 
 
+def test_licenses_are_found_when_lines_break_within_a_spelling(spark):
+    known = license_scan.known_digests(spark, known_licenses.known_texts())
+    mit, bsd = known_licenses.LICENSE_TEXTS["MIT"][0], known_licenses.LICENSE_TEXTS["BSD-3-Clause"][0]
+    texts = [mit.replace("NONINFRINGEMENT", "NON-\nINFRINGEMENT"), bsd.replace("COPYRIGHT HOLDER ", "COPYRIGHT\nOWNER ")]
+    assert texts[0] != mit and texts[1] != bsd
+    found = license_scan.scan(spark.createDataFrame(rows(*texts), SCHEMA), known).collect()
+    assert {r.doc_id: r.license for r in found} == {0: "MIT", 1: "BSD-3-Clause"}
+
+
 def test_urls_follow_rules_then_the_model(spark):
     labelled = [(f"http://{w}.example.com/{i}", int(w in ("casino", "poker"))) for i in range(9) for w in ("casino", "poker", "garden", "museum", "school")]
     model = url_filter.train(spark.createDataFrame([*labelled, ("http://unlabelled.com", None)], "url string, blocked int"))

@@ -31,19 +31,30 @@ SPELLINGS = {
 }
 
 
+def usual_spelling(words: Column) -> Column:
+    """Lower-case words without punctuation in their usual spelling."""
+    for spelling, usual in SPELLINGS.items():
+        words = F.replace(words, F.lit(spelling), F.lit(usual))
+    return words
+
+
 def canonical_lines(text: Column) -> Column:
     """The non-empty lines of a text in canonical form."""
     plain = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
     plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
-    for spelling, usual in SPELLINGS.items():
-        plain = F.replace(plain, F.lit(spelling), F.lit(usual))
-    return F.filter(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), lambda line: line != "")
+    lines = F.split(usual_spelling(plain), "\n")
+    return F.filter(F.transform(lines, lambda line: F.trim(line)), lambda line: line != "")
+
+
+def canonical_text(lines: Column) -> Column:
+    """A whole text from its canonical lines; a spelling of two words can be split between lines, so it is looked for again."""
+    return usual_spelling(F.array_join(lines, " "))
 
 
 def known_digests(spark: SparkSession, texts: Iterable[tuple[str, str]]) -> DataFrame:
     """digest, length and license of each known text given as (license, text)."""
     known = spark.createDataFrame(list(texts), "license string, text string")
-    whole = F.array_join(canonical_lines(F.col("text")), " ")
+    whole = canonical_text(canonical_lines(F.col("text")))
     return known.select(F.sha2(whole, 256).alias("digest"), F.length(whole).alias("length"), "license").distinct()
 
 
@@ -57,7 +68,7 @@ def scan(documents: DataFrame, known: DataFrame) -> DataFrame:
     lengths = [row.length for row in known.select("length").distinct().collect()]
 
     def digests(lines: Column) -> Column:
-        whole = F.array_join(lines, " ")
+        whole = canonical_text(lines)
         # Only texts as long as a known one can match.
         likely = F.filter(F.array_distinct(lines), lambda x: F.length(x).isin(lengths))
         return F.struct(F.sha2(whole, 256).alias("whole"), F.transform(likely, lambda x: F.sha2(x, 256)).alias("lines"))
