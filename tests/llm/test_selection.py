@@ -55,6 +55,23 @@ def test_licenses_are_found_in_other_dress(spark, odd_documents, no_documents):
     assert license_scan.scan(no_documents, known).collect() == []
 
 
+def test_long_licenses_and_file_headers_are_found(spark):
+    known = license_scan.known_digests(spark, known_licenses.known_texts())
+    long = {name: text for name, text in known_licenses.long_texts() if "END OF TERMS" not in text or "pply" in text.split("END OF TERMS")[1]}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"} <= set(long)
+    refilled = [" ".join(text.split("\n\n")[0].split()) + "\n\n" + text.split("\n\n", 1)[1].replace("\n", "\r\n") for text in long.values()]
+    found = license_scan.scan(spark.createDataFrame(rows(*refilled), SCHEMA), known).collect()
+    assert {r.doc_id: r.license for r in found} == dict(enumerate(long))
+    headers = {
+        '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file': "Apache-2.0",
+        " * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation; either version 2 of the License, or\n": "GPL-2.0",
+        "// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy of the MPL was not distributed with this\n": "MPL-2.0",
+        "/* SPDX-License-Identifier: GPL-3.0-or-later */": "GPL-3.0",
+    }
+    found = license_scan.scan(spark.createDataFrame(rows(*[h + "\ncode" for h in headers]), SCHEMA), known).collect()
+    assert {r.doc_id: (r.license, r.notices) for r in found} == {i: (None, [name]) for i, name in enumerate(headers.values())}
+
+
 def test_licenses_are_found_when_lines_break_within_a_spelling(spark):
     known = license_scan.known_digests(spark, known_licenses.known_texts())
     mit, bsd = known_licenses.LICENSE_TEXTS["MIT"][0], known_licenses.LICENSE_TEXTS["BSD-3-Clause"][0]

@@ -1,7 +1,13 @@
-"""Texts of common licences, and the one-line notices with which documents name a licence."""
+"""Texts of common licences, and the short notices with which documents name a licence.
+
+Long texts are files in the folder ``licenses``, named by licence identifier.
+"""
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -76,10 +82,64 @@ LICENSE_NAMES = {
 }
 NOTICES = ["Licensed under {}", "Released under {}", "This work is licensed under {}", "This software is released under {}"]
 
+# Standard headers of source files: the line, or two lines in a row, that names the licence.
+HEADERS = {
+    "Apache-2.0": [
+        'Licensed under the Apache License, Version 2.0 (the "License");',
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+        "The ASF licenses this file to You under the Apache License, Version 2.0",
+        "to you under the Apache License, Version 2.0 (the",
+    ],
+    "LGPL-2.1": [
+        "License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    ],
+    "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1"],
+    "MPL-2.0": [
+        "License, v. 2.0. If a copy of the MPL was not distributed with this",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    ],
+}
+GNU_LICENSES = {
+    "GPL-2.0": ("General", "2"),
+    "GPL-3.0": ("General", "3"),
+    "LGPL-2.1": ("Lesser General", "2.1"),
+    "LGPL-3.0": ("Lesser General", "3"),
+    "AGPL-3.0": ("Affero General", "3"),
+}
+_GNU_TERMS = "it under the terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of the License, or"
+GNU_HEADERS = [_GNU_TERMS] + [
+    f"This {work} is free software: you can redistribute it and/or modify {_GNU_TERMS} (at your option) any later version."
+    for work in ("program", "library")
+]
+# The publisher's address in older texts has changed, and newer ones have none.
+_ADDRESS = re.compile(r"51 Franklin St(reet)?, Fifth Floor,\s+Boston,?\s+MA\s+02110-1301,?\s+USA")
+_ADDRESSES = ["51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", ""]
+_END = "END OF TERMS AND CONDITIONS"
+
+
+def long_texts() -> list[tuple[str, str]]:
+    """The licences of the folder ``licenses``, each with and without its appendix, and with the addresses in use."""
+    texts = set()
+    for file in files(__package__).joinpath("licenses").iterdir():
+        if file.name.endswith(".txt"):
+            text = file.read_text(encoding="utf-8")
+            terms, end, _ = text.partition(_END)
+            for form in (text, terms, terms + end):
+                for address in _ADDRESSES:
+                    moved = _ADDRESS.sub(address, form)
+                    texts |= {(file.name.removesuffix(".txt"), t) for t in (form, moved, moved.replace("https://", "http://"), moved.replace("http://", "https://"))}
+    return sorted(texts)
+
 
 def known_texts() -> list[tuple[str, str]]:
     """Pairs of licence identifier and text."""
-    texts = [(name, text) for name, texts in LICENSE_TEXTS.items() for text in texts]
+    long = long_texts()
+    texts = long + [(name, text) for name, texts in LICENSE_TEXTS.items() for text in texts]
+    texts += [(name, line) for name, lines in HEADERS.items() for line in lines]
+    texts += [(name, header.format(*words)) for name, words in GNU_LICENSES.items() for header in GNU_HEADERS]
     names = [(name, n) for name, names in LICENSE_NAMES.items() for n in names]
-    tags = [(name, f"SPDX-License-Identifier: {name}") for name in {**LICENSE_TEXTS, **LICENSE_NAMES}]
+    identifiers = {**LICENSE_TEXTS, **LICENSE_NAMES, **dict(long)}
+    tags = [(name, f"SPDX-License-Identifier: {name}{end}") for name in identifiers for end in ("", "-only", "-or-later")]
     return texts + tags + [(name, notice.format(n)) for name, n in names for notice in NOTICES]

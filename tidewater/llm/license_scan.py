@@ -2,7 +2,8 @@
 
 Licence texts are copied with other line breaks, quotes, years and spellings.  A canonical form removes these
 differences, after which a whole text either is a known licence or isn't, and a hash join with the digests of
-known texts decides.  Both whole documents and their single lines are looked up, so one-line notices count too.
+known texts decides.  Whole documents, their single lines and any two lines in a row are looked up, so short notices
+count too.
 """
 
 from __future__ import annotations
@@ -61,7 +62,7 @@ def known_digests(spark: SparkSession, texts: Iterable[tuple[str, str]]) -> Data
 def scan(documents: DataFrame, known: DataFrame) -> DataFrame:
     """Per document: doc_id, canonical_sha256, license (of the whole text, else null) and notices.
 
-    ``notices`` lists the licences that single lines name.  ``known`` comes from ``known_digests``; it holds
+    ``notices`` lists the licences that single lines, or two in a row, name.  ``known`` comes from ``known_digests``; it holds
     hand-picked texts, so it is broadcast.  Null and empty texts have no licence.  Rows that repeat a doc_id with
     the same canonical text are one row.
     """
@@ -69,8 +70,9 @@ def scan(documents: DataFrame, known: DataFrame) -> DataFrame:
 
     def digests(lines: Column) -> Column:
         whole = canonical_text(lines)
+        pairs = F.zip_with(lines, F.slice(lines, F.lit(2), F.size(lines)), lambda a, b: F.concat_ws(" ", a, b))
         # Only texts as long as a known one can match.
-        likely = F.filter(F.array_distinct(lines), lambda x: F.length(x).isin(lengths))
+        likely = F.array_distinct(F.filter(F.concat(lines, pairs), lambda x: F.length(x).isin(lengths)))
         return F.struct(F.sha2(whole, 256).alias("whole"), F.transform(likely, lambda x: F.sha2(x, 256)).alias("lines"))
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
