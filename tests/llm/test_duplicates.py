@@ -72,6 +72,15 @@ def test_exact_duplicates_keep_the_largest_id(odd_documents):
     assert {r.doc_id for r in digest_index.unique_documents(docs).collect()} == {max(ids) for ids in groups.values()}
 
 
+def test_other_texts_of_a_dropped_id_stay(spark):
+    a, b = prose(1, 100), prose(2, 100)
+    docs = lambda *pairs: spark.createDataFrame([(i, t, "en", "a", 0) for i, t in pairs], SCHEMA)
+    unique = digest_index.unique_documents(docs((1, a), (1, b), (2, a)))
+    assert {(r.doc_id, r.text) for r in unique.collect()} == {(1, b), (2, a)}
+    first = simhash.group_representatives(docs((2, a), (2, b), (1, a)))
+    assert {(r.doc_id, r.text) for r in first.collect()} == {(2, b), (1, a)}
+
+
 def test_index_remembers_earlier_batches(spark, folder):
     index = digest_index.open_index(spark, "digests_under_test", folder(), buckets=3)
     first = spark.createDataFrame(rows("a", "b", "b"), SCHEMA)

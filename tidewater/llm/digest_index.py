@@ -66,8 +66,11 @@ def unique_documents(documents: DataFrame) -> DataFrame:
 
     Rows without a doc_id stay, and rows that repeat a kept doc_id stay together.
     """
-    dropped = deduplicate_into_new_index(documents).where("not kept").select(F.col("doc_id").alias("dropped_id"))
-    return documents.join(dropped, documents["doc_id"] == F.col("dropped_id"), "left_anti")
+    dropped = deduplicate_into_new_index(documents).where("not kept")
+    dropped = dropped.select(F.col("doc_id").alias("dropped_id"), F.col("text_sha256").alias("dropped_text"))
+    # A doc_id can have other texts, which stay.
+    same_text = F.sha2(F.coalesce(documents["text"].cast("string"), F.lit("")), 256) == F.col("dropped_text")
+    return documents.join(dropped, (documents["doc_id"] == F.col("dropped_id")) & same_text, "left_anti")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and the fingerprint of each whole text, as a signed long with the same bits."""
+    """doc_id, the fingerprint of each whole text, as a signed long with the same bits, and text_hash, which tells texts apart."""
     import pyarrow as pa
 
     use_small_batches(documents.sparkSession)
@@ -54,10 +54,11 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([simhash(t, shingle_words) for t in utf8_texts(batch.column(1))], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], names=["doc_id", "print"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64)), batch.column(2)], names=["doc_id", "print", "text_hash"])
 
-    columns = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return columns.mapInArrow(hash_texts, "doc_id long, print long")
+    text = F.col("text").cast("string")
+    columns = documents.select(F.col("doc_id").cast("long"), text, F.xxhash64(text).alias("text_hash"))
+    return columns.mapInArrow(hash_texts, "doc_id long, print long, text_hash long")
 
 
 def pivot_distances(fingerprint: Column, pivots: int = PIVOTS) -> Column:
@@ -93,6 +94,11 @@ def near_duplicates(
     Texts without words, null texts included, share fingerprint zero.  Repeated rows link to each other.  A null
     doc_id gets a row, but names no component unless every document of it has none.
     """
+    return _grouped(documents, shingle_words, max_bits, pivots).drop("text_hash")
+
+
+def _grouped(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, pivots: int = PIVOTS) -> DataFrame:
+    """The near duplicates with the text_hash of each row."""
     prints = stage(fingerprints(documents, shingle_words), "fingerprints")
     groups = stage(connected_components(links(prints, max_bits, pivots)), "fingerprint-groups")
     # A group's name is its smallest fingerprint; a fingerprint without links is its own group.
@@ -103,7 +109,7 @@ def near_duplicates(
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = stage(named.join(smallest, "component").select(F.col("print").alias("p"), "component_id"), "fingerprint-classes")
     return prints.join(named, F.col("print") == F.col("p")).select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id", "text_hash"
     )
 
 
@@ -112,8 +118,11 @@ def group_representatives(documents: DataFrame) -> DataFrame:
 
     Rows without a doc_id stay, and rows that repeat a kept doc_id stay together.
     """
-    others = near_duplicates(documents).where("doc_id != component_id").select(F.col("doc_id").alias("dropped_id"))
-    return documents.join(others, documents["doc_id"] == F.col("dropped_id"), "left_anti")
+    others = _grouped(documents).where("doc_id != component_id")
+    others = others.select(F.col("doc_id").alias("dropped_id"), F.col("text_hash").alias("dropped_text"))
+    # A doc_id can have other texts, which stay.
+    same_text = F.xxhash64(documents["text"].cast("string")) == F.col("dropped_text")
+    return documents.join(others, (documents["doc_id"] == F.col("dropped_id")) & same_text, "left_anti")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
