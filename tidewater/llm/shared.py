@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tidewater.session import checkpoint_dir, ensure_checkpoint_dir
 from tidewater.tables import read_table
@@ -49,6 +51,27 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def number_in_order(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add rank, a row's place from 0 among the rows with the same ``key``, and size, the number of these rows.
+
+    The rows are cut into ranges by key and order, nulls first, so a key that holds a third of them spreads over many
+    tasks; only the number of rows that each range has of each key meets in a window.
+    """
+    in_ranges = rows.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
+    # The upper bits of a place are its range.
+    placed = stage(in_ranges.withColumn("place", F.monotonically_increasing_id()), "ordered-rows")
+    pieces = placed.groupBy(F.col(key).alias("of_key"), F.shiftright("place", 33).alias("range")).agg(
+        F.min("place").alias("first"), F.count(F.lit(1)).alias("n")
+    )
+    same_key = Window.partitionBy("of_key")
+    up_to = same_key.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pieces = pieces.select(
+        "of_key", "range", (F.sum("n").over(up_to) - F.col("n") - F.col("first")).alias("shift"), F.sum("n").over(same_key).alias("size")
+    )
+    here = F.col(key).eqNullSafe(F.col("of_key")) & (F.shiftright("place", 33) == F.col("range"))
+    return placed.join(pieces, here).withColumn("rank", F.col("place") + F.col("shift")).drop("of_key", "range", "shift", "place")
+
+
 def use_small_batches(spark: SparkSession) -> None:
     """Bound the memory of one Arrow batch of texts."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
