@@ -264,10 +264,10 @@ def test_distance_and_heading(spark):
     rows = [(1, True, T0, T0, -74.0, 40.5, -74.0, 41.0, 1, T0)]
     d = grid_ops.ride_distances(ride(spark, rows), -74.0, 41.0).collect()[0]
     assert abs(d.trip_km - 55.125) < 1e-6
-    pts = [(-73.9, 40.7, -73.8, 40.7), (-73.9, 40.7, -73.9, 40.6), (-73.9, 40.7, -74.0, 40.7), (-73.9, 40.6, -73.9, 40.7), (-73.9, 40.7, -73.9, 40.7)]
+    pts = [(-73.9, 40.7, -73.8, 40.7), (-73.9, 40.7, -73.9, 40.6), (-73.9, 40.7, -74.0, 40.7), (-73.9, 40.6, -73.9, 40.7), (-73.9, 40.7, -73.9, 40.7), (0.0, 0.0, 0.0, 0.0)]
     df = ride(spark, [(i, True, T0, T0, a, b, c, e, 1, T0) for i, (a, b, c, e) in enumerate(pts)])
     got = [r.heading for r in grid_ops.ride_directions(df).orderBy("ride_id").collect()]
-    assert got == [359, 89, 179, 269, 179]
+    assert got == [359, 89, 179, 269, 359, 179]
 
 
 def test_text_formats(spark):

@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same
 from tests.conftest import data_root
-from tidewater.plans import behavior, clicks, fares, grid, pairing, payments, rides, text
+from tidewater.plans import behavior, clicks, fares, grid, pairing, payments, replays, rides, text
 
 CASES = {
     "long_rides_job": (rides.long_rides_job, rides.LONG_RIDES_JOB_SQL),
@@ -59,6 +59,12 @@ CASES = {
     "behavior_rejects": (behavior.behavior_rejects, behavior.BEHAVIOR_REJECTS_SQL),
     "item_behavior_counts": (behavior.item_behavior_counts, behavior.ITEM_BEHAVIOR_COUNTS_SQL),
     "top_items_by_behavior": (behavior.top_items_by_behavior, behavior.TOP_ITEMS_BY_BEHAVIOR_SQL),
+    "item_funnel_job": (behavior.item_funnel_job, behavior.ITEM_FUNNEL_JOB_SQL),
+    "related_items": (behavior.related_items, behavior.RELATED_ITEMS_SQL),
+    "peak_rides_in_progress": (rides.peak_rides_in_progress, rides.PEAK_RIDES_IN_PROGRESS_SQL),
+    "taxi_driver_history": (rides.taxi_driver_history, rides.TAXI_DRIVER_HISTORY_SQL),
+    "card_spend_relay_job": (replays.card_spend_relay_job, replays.CARD_SPEND_RELAY_JOB_SQL),
+    "fleet_status_job": (replays.fleet_status_job, replays.FLEET_STATUS_JOB_SQL),
     "word_count_job": (text.word_count_job, text.WORD_COUNT_JOB_SQL),
     "word_count_sliding": (text.word_count_sliding, text.WORD_COUNT_SLIDING_SQL),
     "word_totals": (text.word_totals, text.WORD_TOTALS_SQL),

@@ -13,7 +13,7 @@ TIME = '"timestamp":"02-03-2026 01:00:00:000"'
 BAD_CLICKS = [
     None, "", "garbage", "{}", f'{{{TIME},"page":5}}', f'{{{TIME},"page":{{"a":1}}}}', f'{{{TIME},"page":"a"}} x',
     f"{{{TIME}}}{{{TIME}}}", f"{{{TIME}}},{{{TIME}}}", "{'timestamp':'02-03-2026 01:00:00:000'}", f"[{{{TIME}}}]",
-    '{"timestamp":"soon","page":"a"}', f'{{{TIME},"page":"a"',
+    '{"timestamp":"soon","page":"a"}', f'{{{TIME},"page":"a"', f"{{{TIME}}}]", f"{{{TIME}}}] junk", f"{{{TIME}}}}}", f'{{{TIME}}},"end":1',
 ]
 
 
@@ -25,10 +25,10 @@ def test_bad_click_fails_a_job_that_reads_no_decoded_column(spark, body):
 
 
 def test_behaviour_load_skips_what_is_no_object(spark):
-    bodies = ['{"user_id":1,"item_id":2}', '{"user_id":1} tail', "{'user_id':1}", "[1]", "5", "", None, '{"user_id":"12\\n","item_id":" 3 "}']
+    bodies = ['{"user_id":1,"item_id":2}', '{"user_id":1} tail', "{'user_id':1}", "[1]", "5", "", None, '{"user_id":"1"}]', '{"user_id":"1"}] junk', '{}}', '{"user_id":"12\\n","item_id":" 3 "}']
     feed = spark.createDataFrame(list(enumerate(bodies)), "msg_offset long, body string")
     got = decode_behavior(feed).select("msg_offset", "user_id", "item_id").collect()
-    assert sorted(map(tuple, got)) == [(0, 1, 2), (7, None, 3)]
+    assert sorted(map(tuple, got)) == [(0, 1, 2), (10, None, 3)]
 
 
 @pytest.mark.parametrize("sign", ["\u0085", "\u2028", "\u2029"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Click times on the wire: day-month-year, 12-hour clock with no AM/PM marker.
@@ -39,24 +39,41 @@ def shortest_decimal(x: str | Column) -> Column:
     writes an exponent, which is expanded to plain decimal digits here.
     """
     text = _col(x).cast("string")
-    sign = F.when(text.startswith("-"), "-").otherwise("")
-    digits = F.regexp_replace(F.regexp_extract(text, "^-?([0-9.]+)E", 1), "\\.0?\\z|\\.", "")
-    exponent = F.regexp_extract(text, "E(-?[0-9]+)\\z", 1).try_cast("int")
-    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
-    whole = F.rpad(digits, F.greatest(exponent + 1, F.length(digits)), "0")
-    after = F.substring(whole, exponent + 2, F.length(whole))
-    large = F.concat(F.substring(whole, F.lit(1), exponent + 1), F.lit("."), F.when(after == "", "0").otherwise(after))
-    return F.when(exponent.isNull(), text).otherwise(F.concat(sign, F.when(exponent < 0, small).otherwise(large)))
 
+    def expanded(text: Column) -> Column:
+        parts = F.split(F.ltrim(text, F.lit("-")), "E")
+        digits, exponent = F.regexp_replace(parts[0], "\\.0?\\z|\\.", ""), parts[1].cast("int")
+        small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+        whole = F.rpad(digits, F.greatest(exponent + 1, F.length(digits)), "0")
+        after = F.substring(whole, exponent + 2, F.length(whole))
+        large = F.concat(F.substring(whole, F.lit(1), exponent + 1), F.lit("."), F.when(after == "", "0").otherwise(after))
+        return F.concat(F.when(text.startswith("-"), "-").otherwise(""), F.when(exponent < 0, small).otherwise(large))
 
-def json_object(body: Column, schema: str) -> Column:
-    """The fields of a text that is exactly one JSON object, else null.
+    # Nearly all numbers have no exponent, and their text is ready.  As a lambda the rest stays out of the code for these.
+    return F.when(~text.contains("E"), text).otherwise(F.transform(F.array(text), expanded)[0])
 
-    The text is read as the only element of an array, so that anything before or after the object shows.
+
+def computed_once(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add a column that filters and later columns read, where they would else each compute it again.
+
+    The optimiser copies a column's expression into whatever uses it, but not through a generator.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
+def with_json_object(df: DataFrame, body: str, schema: str, name: str) -> DataFrame:
+    """Add the fields of a text that is exactly one JSON object, else null; the text is parsed once.
+
+    The text is read as the first of two elements of an array, and the second holds a hash of the text.  Only if nothing
+    comes before or after the object in the text are there these two.
     """
     options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
-    elements = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<struct<{schema}>>", options)
-    return F.when((F.size(elements) == 1) & body.rlike("^\\s*\\{"), F.get(elements, F.lit(0)))
+    text_hash = F.xxhash64(body)
+    array = F.concat(F.lit("["), body, F.lit(',{"text_hash":'), text_hash.cast("string"), F.lit("}]"))
+    elements = F.from_json(array, f"array<struct<{schema}, text_hash: long>>", options)
+    parsed = computed_once(df, elements, name)
+    whole = (F.size(name) == 2) & (F.get(name, F.lit(1))["text_hash"] == text_hash) & F.col(body).rlike("^\\s*\\{")
+    return parsed.withColumn(name, F.when(whole, F.get(name, F.lit(0))))
 
 
 def null_text(c: Column) -> Column:

@@ -127,9 +127,9 @@ def heading(
     """Integer heading: trunc(degrees(atan2(a, c * cos(start_lat)))) + 179.
 
     Differences are taken in FLOAT; the cosine again receives degrees.  Inside
-    the box this reads east 359, south 89, west 179, north 269, and equal
-    endpoints give 179 (a negative zero from the cosine is read as zero).  A
-    null or NaN coordinate gives null.  With ``corrected`` the cosine gets
+    the box this reads east 359, south 89, west 179, north 269.  Zeros keep
+    their sign, so equal endpoints read 359 there, and 179 where the cosine
+    is positive.  A null or NaN coordinate gives null.  With ``corrected`` the cosine gets
     radians and the result is the documented compass: 0 east, 90 south,
     180 west, 270 north.
     """
@@ -137,8 +137,10 @@ def heading(
     a = (elat - slat).cast("float").cast("double")
     c = (elon - slon).cast("float").cast("double")
     b = c * F.cos(F.radians(slat.cast("double")) if corrected else slat.cast("double"))
-    b = F.when(b == 0, F.lit(0.0)).otherwise(b)
-    angle = F.degrees(F.atan2(a, b))
+    # Spark's atan2 reads a negative zero as zero.
+    negative = lambda zero: zero.cast("string").startswith("-")
+    half_turn = F.when(negative(a), F.lit(-180.0)).otherwise(F.lit(180.0))
+    angle = F.when((a == 0) & ((b < 0) | ((b == 0) & negative(b))), half_turn).otherwise(F.degrees(F.atan2(a, b)))
     truncated = F.when(angle >= 0, F.floor(angle)).otherwise(F.ceil(angle)).cast("int")
     ok = _valid(slon) & _valid(slat) & _valid(elon) & _valid(elat)
     if corrected:

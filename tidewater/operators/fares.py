@@ -93,12 +93,11 @@ def tag_late_fares(fares: DataFrame, delay: str = "0 seconds") -> DataFrame:
 
     The watermark at a fare is the largest start_time among the fares that
     arrived before it, minus ``delay``; the first fare is never late.  The
-    scan over the global arrival order runs in spans of arrival time (see
-    :mod:`tidewater.operators.ordered`), not in one task.
+    scan over the global arrival order runs in ranges of about as many fares
+    (see :mod:`tidewater.operators.ordered`), however many arrive at once.
     """
-    scanned = ordered.prior_max(
-        fares, FARE_ARRIVAL_ORDER, ordered.time_bucket("arrival_time"), "start_time", "_seen"
-    )
+    ranges = ordered.in_ranges(fares, FARE_ARRIVAL_ORDER)
+    scanned = ordered.prior_max(ranges, FARE_ARRIVAL_ORDER, F.col("_range"), "start_time", "_seen").drop("_range")
     watermark = F.col("_seen") - F.expr(f"INTERVAL {delay}")
     return scanned.withColumn("is_late", F.coalesce(F.col("start_time") <= watermark, F.lit(False))).drop("_seen")
 

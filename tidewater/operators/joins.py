@@ -30,17 +30,18 @@ def rides_with_fares(rides: DataFrame, fares: DataFrame) -> DataFrame:
     )
 
 
-_PAIR_ORDER = ["arrival_time", "side", "start_time", "driver_id", "tip", "total_fare"]
+PAIR_ORDER = ["arrival_time", "side", "start_time", "driver_id", "tip", "total_fare"]
 
 
-def _merged_sides(rides: DataFrame, fares: DataFrame) -> DataFrame:
+def merged_sides(rides: DataFrame, fares: DataFrame) -> DataFrame:
+    """START rows (side 0) and fares (side 1) as one table; fares have driver 0, so that ids stay whole in pandas."""
     starts = start_events(rides).select(
         "ride_id", "arrival_time", F.lit(0).alias("side"), "start_time", "driver_id",
         F.lit(None).cast("float").alias("tip"), F.lit(None).cast("float").alias("total_fare"),
     )
     fare_rows = fares.select(
         "ride_id", "arrival_time", F.lit(1).alias("side"), F.lit(None).cast("timestamp").alias("start_time"),
-        F.lit(None).cast("bigint").alias("driver_id"), "tip", "total_fare",
+        F.lit(0).cast("bigint").alias("driver_id"), "tip", "total_fare",
     )
     return starts.unionByName(fare_rows)
 
@@ -48,10 +49,10 @@ def _merged_sides(rides: DataFrame, fares: DataFrame) -> DataFrame:
 def _runs(merged: DataFrame) -> DataFrame:
     """Runs of one side per ride: their number (from 1), length, first and last row."""
     span = ordered.time_bucket("arrival_time")
-    with_prev = ordered.previous_row(merged, ["ride_id"], _PAIR_ORDER, span, ["side"])
+    with_prev = ordered.previous_row(merged, ["ride_id"], PAIR_ORDER, span, ["side"])
     new_run = F.when(F.col("prev_side").isNull() | (F.col("prev_side") != F.col("side")), 1).otherwise(0)
-    numbered = ordered.running_sum(with_prev, ["ride_id"], _PAIR_ORDER, span, new_run, "run")
-    row = F.struct(*_PAIR_ORDER)
+    numbered = ordered.running_sum(with_prev, ["ride_id"], PAIR_ORDER, span, new_run, "run")
+    row = F.struct(*PAIR_ORDER)
     return numbered.groupBy("ride_id", "run").agg(
         F.count(F.lit(1)).alias("len"), F.min(row).alias("first_row"), F.max(row).alias("last_row")
     )
@@ -73,7 +74,7 @@ def consume_once_pairs(rides: DataFrame, fares: DataFrame) -> DataFrame:
     All steps are bucketed scans (:mod:`tidewater.operators.ordered`), so a
     ride with a huge number of rows is spread over many tasks.
     """
-    runs = materialize(_runs(_merged_sides(rides, fares)))
+    runs = materialize(_runs(merged_sides(rides, fares)))
     runs = runs.withColumn("_long", F.when(F.col("len") >= 2, F.col("run"))).withColumn("_back", -F.col("run"))
     runs = ordered.prior_max(runs, ["run"], ordered.number_bucket("run"), "_long", "_seen_long", keys=["ride_id"])
     runs = ordered.previous_row(
@@ -110,11 +111,12 @@ def control_filter(control: DataFrame, data: DataFrame) -> DataFrame:
     """Data rows whose key has not yet appeared on the control stream.
 
     Blocking is permanent and not retroactive; keys match as exact strings;
-    a null key is never blocked.
+    a null key is never blocked.  A row that ties with its key's first block
+    passes.
     """
     blocks = first_blocks(control)
     joined = data.join(blocks, "key", "left")
-    passing = F.col("_first").isNull() | (_position() < F.col("_first"))
+    passing = F.col("_first").isNull() | (_position() <= F.col("_first"))
     return joined.where(passing).select("seq", "key", "arrival_time")
 
 

@@ -54,13 +54,8 @@ def late_ride_events(rides: DataFrame, delay: str = "100 seconds") -> DataFrame:
     timed = rides.select(
         "ride_id", "is_start", "arrival_time", event_time().alias("event_time"), kind_rank().alias("_kind")
     ).where(F.col("event_time").isNotNull())
-    scanned = ordered.prior_max(
-        timed,
-        ["arrival_time", "ride_id", "_kind", "event_time"],
-        ordered.time_bucket("arrival_time"),
-        "event_time",
-        "_seen",
-    )
+    order = ["arrival_time", "ride_id", "_kind", "event_time"]
+    scanned = ordered.prior_max(ordered.in_ranges(timed, order), order, F.col("_range"), "event_time", "_seen")
     late = scanned.where(F.col("event_time") <= F.col("_seen") - F.expr(f"INTERVAL {delay}"))
     return late.select(
         "ride_id", "is_start", "event_time", "arrival_time",

@@ -18,7 +18,9 @@ alone:
 3. One window partitioned by (bucket, keys) then gives every row its prefix.
 
 The rows themselves are shuffled once.  A busy key is spread over as many
-tasks as it has buckets.
+tasks as it has buckets.  Without keys, a whole span of time would be one task,
+however many rows arrive in it; such scans take ranges of the order instead
+(:func:`in_ranges`).
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tidewater.session import materialize
+
 _B = "_scan_bucket"
 _OWN = "_scan_own"  # false for the row that stands for all earlier buckets, which sorts first
 
@@ -82,6 +86,15 @@ def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], buck
     return running_sum(df, keys, order, bucket, F.lit(1).cast("long"), out)
 
 
+def in_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows with ``_range``, a bucket number for scans without keys, where times can't bound a bucket.
+
+    Ranges of the whole order hold about as many rows each, even if all rows have the same time.  They follow from a
+    sample, so the rows are fixed before a scan reads them twice.
+    """
+    return materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id().cast("long")))
+
+
 def prior_max(
     df: DataFrame, order: Sequence[str], bucket: Column, value: str, out: str, keys: Sequence[str] = ()
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.functions.formats import PAYMENT_TIME_PATTERN
 from tidewater.functions.text import split_tokens, words
 
 
@@ -24,6 +25,18 @@ def spend_by_hour_floor(payments: DataFrame, time_col: str = "payment_time") ->
     )
 
 
+def card_spend(messages: DataFrame) -> DataFrame:
+    """Payments and their amount per account and hour, from published messages ``account, amount, time`` in ``value``.
+
+    An empty amount adds 0.
+    """
+    account, amount, time = (F.split("value", ", ")[i] for i in range(3))
+    return (
+        messages.groupBy(account.cast("long").alias("account_id"), F.date_trunc("hour", F.to_timestamp(time, PAYMENT_TIME_PATTERN)).alias("log_ts"))
+        .agg(F.count(F.lit(1)).alias("payments"), F.coalesce(F.sum(F.when(amount != "", amount).cast("double")), F.lit(0.0)).alias("amount"))
+    )
+
+
 def account_totals(report: DataFrame, as_of=None) -> DataFrame:
     """Dashboard rows (time, metric, value): total per account over the whole report."""
     when = F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")

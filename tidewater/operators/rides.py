@@ -201,3 +201,25 @@ def hourly_activity(rides: DataFrame) -> DataFrame:
         F.count_distinct("driver_id").alias("active_drivers"),
         F.count_distinct(F.when(F.col("is_start"), F.col("ride_id"))).alias("rides_started"),
     )
+
+
+# Of a driver's events the largest by these columns is the latest; ties in time go to END over START.
+LATEST_EVENT = ["last_event", "ended", "ride_id", "arrival_time", "taxi_id", "lon", "lat"]
+
+
+def latest_events(rides: DataFrame) -> DataFrame:
+    """driver_id and the driver's latest event: its time, whether it ended the ride, and where it happened.
+
+    Rows without a kind or an event time are skipped.
+    """
+    at = lambda start, end: F.when(F.col("is_start"), F.col(start)).otherwise(F.col(end))
+    events = rides.select(
+        "driver_id", event_time().alias("last_event"), (~F.col("is_start")).alias("ended"), "ride_id", "arrival_time", "taxi_id",
+        at("start_lon", "end_lon").alias("lon"), at("start_lat", "end_lat").alias("lat"),
+    ).where("last_event is not null")
+    return events.groupBy("driver_id").agg(F.max(F.struct(*LATEST_EVENT)).alias("latest")).select("driver_id", "latest.*")
+
+
+def fleet_status(latest: DataFrame) -> DataFrame:
+    """What a driver's latest event says: on a ride or free, in which taxi, and where."""
+    return latest.select("driver_id", "last_event", (~F.col("ended")).alias("on_ride"), "ride_id", "taxi_id", "lon", "lat")

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators import shop
 from tidewater.operators.topk import top_k_per_group
+from tidewater.session import new_folder
 from tidewater.sources import behavior as behavior_source
+from tidewater.sources.catalog import insert_into
 from tidewater.tables import read_table
 
 STANDARD_BEHAVIORS = ["view", "cart", "like", "buy", "share"]
@@ -43,6 +46,23 @@ def approx_distinct_users_per_item(spark: SparkSession, data_dir: str, rsd: floa
     )
 
 
+def item_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's way from viewers to carts to buyers, by way of two named tables in a database of their own."""
+    folder = new_folder(spark, "shop")
+    database = folder.rsplit("/", 1)[1].replace("-", "_")
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{folder}'")
+    spark.sql(f"CREATE TABLE {database}.behavior_events (id BIGINT, user_id BIGINT, item_id BIGINT, behavior STRING) USING parquet")
+    spark.sql(f"CREATE TABLE {database}.item_funnel (item_id BIGINT, viewers BIGINT, carted BIGINT, bought BIGINT) USING parquet")
+    insert_into(behavior_load_job(spark, data_dir), f"{database}.behavior_events")
+    insert_into(shop.item_funnel(spark.table(f"{database}.behavior_events")), f"{database}.item_funnel")
+    return spark.table(f"{database}.item_funnel")
+
+
+def related_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each item, the ten others that most of its users also dealt with."""
+    return shop.related_items(behavior_load_job(spark, data_dir))
+
+
 # DuckDB statements of what the behaviour jobs return.
 
 DECODED_BEHAVIOR_SQL = r"""
@@ -90,3 +110,24 @@ SELECT behavior, CAST(rank AS INTEGER) AS rank, item_id, events FROM (
 APPROX_DISTINCT_USERS_PER_ITEM_SQL = f"""
 SELECT item_id, COUNT(DISTINCT user_id) AS users FROM ({STORED_BEHAVIOR_SQL}) GROUP BY 1
 """
+
+ITEM_FUNNEL_JOB_SQL = f"""
+SELECT item_id, COUNT(*) AS viewers, COUNT(*) FILTER (WHERE carted) AS carted, COUNT(*) FILTER (WHERE carted AND bought) AS bought
+FROM (
+  SELECT item_id, user_id, bool_or(behavior = 'view') AS viewed, bool_or(behavior = 'cart') AS carted, bool_or(behavior = 'buy') AS bought
+  FROM ({BEHAVIOR_LOAD_JOB_SQL}) WHERE behavior IS NOT NULL GROUP BY 1, 2
+) WHERE viewed GROUP BY 1
+"""
+
+RELATED_ITEMS_SQL = f"""
+WITH d AS (SELECT DISTINCT user_id, item_id FROM ({BEHAVIOR_LOAD_JOB_SQL})),
+p AS (
+  SELECT a.item_id, b.item_id AS related_item_id, COUNT(*) AS shared_users
+  FROM d a JOIN d b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY 1, 2
+)
+SELECT * FROM (
+  SELECT item_id, CAST(ROW_NUMBER() OVER (PARTITION BY item_id ORDER BY shared_users DESC, related_item_id) AS INTEGER) AS rank,
+    related_item_id, shared_users
+  FROM p
+) WHERE rank <= 10
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.formats import CLICK_TIME_PATTERN
 from tidewater.operators import lateness, reports
+from tidewater.session import materialize
 from tidewater.sources.clicks import decode_clicks
 from tidewater.tables import read_table
 
@@ -32,7 +33,8 @@ def top_page_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks a 200 ms watermark would drop because their window had closed."""
-    return lateness.late_clicks(_clicks(spark, data_dir))
+    clicks = _clicks(spark, data_dir).select("msg_offset", "msg_time", "click_time", "page")
+    return lateness.late_clicks(materialize(clicks))  # read twice, decoded once
 
 
 def click_messages(clicks: DataFrame, time_pattern: str = CLICK_TIME_PATTERN) -> DataFrame:

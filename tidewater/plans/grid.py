@@ -159,8 +159,7 @@ RIDE_DIRECTIONS_SQL = """
 SELECT ride_id, is_start,
   CASE WHEN start_lon IS NULL OR start_lat IS NULL OR end_lon IS NULL OR end_lat IS NULL
     OR isnan(start_lon) OR isnan(start_lat) OR isnan(end_lon) OR isnan(end_lat) THEN NULL
-  ELSE CAST(trunc(degrees(atan2(CAST(end_lat - start_lat AS DOUBLE),
-    CASE WHEN b = 0 THEN 0e0 ELSE b END))) AS INTEGER) + 179 END AS heading
+  ELSE CAST(trunc(degrees(atan2(CAST(end_lat - start_lat AS DOUBLE), b))) AS INTEGER) + 179 END AS heading
 FROM (SELECT *, CAST(end_lon - start_lon AS DOUBLE) * cos(CAST(start_lat AS DOUBLE)) AS b FROM ride_events)
 """
 

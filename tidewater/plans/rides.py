@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.formats import iso_instant, null_text, shortest_decimal
-from tidewater.operators import lateness
+from tidewater.operators import capacity, lateness
 from tidewater.operators import rides as ride_ops
 from tidewater.tables import read_table
 
@@ -109,6 +109,16 @@ def ride_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return ride_lines(_rides(spark, data_dir))
 
 
+def peak_rides_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, the largest number of rides under way at one moment, and when it was reached."""
+    return capacity.peak_in_progress(completed_rides(spark, data_dir))
+
+
+def taxi_driver_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who had which taxi when."""
+    return capacity.driver_periods(_rides(spark, data_dir))
+
+
 # DuckDB statements of what the ride jobs return, over views named after the tables.
 
 KIND_RANK_SQL = "CASE WHEN is_start THEN 0 WHEN NOT is_start THEN 1 ELSE 2 END"
@@ -213,3 +223,28 @@ SELECT date_trunc('hour', {EVENT_TIME_SQL}) AS hour_start,
   COUNT(DISTINCT ride_id) FILTER (WHERE is_start) AS rides_started
 FROM ride_events WHERE {EVENT_TIME_SQL} IS NOT NULL GROUP BY 1
 """
+
+PEAK_RIDES_IN_PROGRESS_SQL = f"""
+WITH c AS (
+  SELECT moment, SUM(SUM(d)) OVER (ORDER BY moment) AS n FROM (
+    SELECT start_time AS moment, 1 AS d FROM ({COMPLETED_RIDES_SQL}) WHERE duration_s > 0
+    UNION ALL SELECT end_time, -1 FROM ({COMPLETED_RIDES_SQL}) WHERE duration_s > 0
+  ) GROUP BY moment
+), h AS (SELECT DISTINCT date_trunc('hour', moment) AS hour_start FROM c),
+p AS (
+  SELECT date_trunc('hour', moment) AS hour_start, moment, n FROM c
+  UNION ALL SELECT hour_start, hour_start, COALESCE(n, 0) FROM h ASOF LEFT JOIN c ON c.moment <= h.hour_start
+)
+SELECT DISTINCT ON (hour_start) hour_start, CAST(n AS BIGINT) AS peak, moment AS peak_time FROM p ORDER BY hour_start, n DESC, moment
+"""
+
+TAXI_DRIVER_HISTORY_SQL = """
+WITH s AS (SELECT DISTINCT taxi_id, start_time, ride_id, driver_id FROM ride_events WHERE is_start AND start_time IS NOT NULL),
+f AS (
+  SELECT *, CASE WHEN LAG(driver_id) OVER w IS DISTINCT FROM driver_id THEN 1 ELSE 0 END AS begins
+  FROM s WINDOW w AS (PARTITION BY taxi_id ORDER BY start_time, ride_id, driver_id)
+), n AS (SELECT *, SUM(begins) OVER (PARTITION BY taxi_id ORDER BY start_time, ride_id, driver_id) AS period FROM f)
+SELECT taxi_id, CAST(period AS BIGINT) AS period, driver_id, MIN(start_time) AS first_start, MAX(start_time) AS last_start,
+  COUNT(DISTINCT ride_id) AS rides
+FROM n GROUP BY 1, 2, 3
+"""

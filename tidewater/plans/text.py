@@ -93,7 +93,7 @@ FROM block_list WHERE key IS NOT NULL GROUP BY key
 
 CONTROL_FILTER_JOB_SQL = f"""
 SELECT d.seq, d.key, d.arrival_time FROM word_feed d LEFT JOIN ({FIRST_BLOCKS_SQL}) b ON d.key = b.key
-WHERE b.key IS NULL OR (d.arrival_time, d.seq) < (b.first_blocked, b.first_seq)
+WHERE b.key IS NULL OR (d.arrival_time, d.seq) <= (b.first_blocked, b.first_seq)
 """
 
 CONTROL_FILTER_FIXED_LIST_SQL = """

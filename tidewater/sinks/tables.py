@@ -1,9 +1,10 @@
 """Tables kept in a folder of Parquet files.
 
 ``KeyedTable`` is an upsert table for keyed results such as the hourly spend
-report.  Each micro-batch writes its changed rows into its own folder
+report, and ``SummedTable`` one whose values add up.  Each micro-batch writes its
+changed rows into its own folder
 ``batch=<position>-<writer>-<number>``.  Positions count up over all writers,
-and reading takes, per key, the row with the highest one.  Writer and number
+and reading takes, per key, the row with the highest one unless told otherwise.  Writer and number
 identify a batch: the writer is the streaming query, whose id survives restarts
 but not a new checkpoint.  So a replayed batch is skipped, while a new stream or
 a snapshot never takes another batch's place.  A folder without ``_SUCCESS`` is
@@ -44,9 +45,15 @@ def _write_batch(rows: DataFrame, path: str, number: int, writer: str | None = N
 
 
 class KeyedTable:
-    def __init__(self, path: str, keys: Sequence[str]):
+    """An upsert table; of a key's rows the largest by the columns ``newest`` is current, by default the latest batch's.
+
+    With event times as ``newest``, an old event that arrives late changes nothing.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str], newest: Sequence[str] = ("batch",)):
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.newest = list(newest)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Write the changed rows of one batch; a replayed, finished batch is skipped."""
@@ -58,12 +65,17 @@ class KeyedTable:
         fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(hpath)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Current rows: per key, the row written by the latest batch."""
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        """The rows of all finished batches."""
         finished = [f"{self.path}/batch={name}" for name, done in _batches(spark, self.path).items() if done]
-        raw = spark.read.option("basePath", self.path).parquet(*finished)
+        return spark.read.option("basePath", self.path).parquet(*finished)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Current rows, one per key."""
+        raw = self._stored(spark)
         values = [c for c in raw.columns if c not in self.keys and c != "batch"]
-        latest = F.max(F.struct(F.col("batch").alias("_b"), *[F.col(c).alias(c) for c in values]))
+        rank = [F.col(c).alias(f"_n{i}") for i, c in enumerate(self.newest)]
+        latest = F.max(F.struct(*rank, *[F.col(c).alias(c) for c in values]))
         return raw.groupBy(*self.keys).agg(latest.alias("_r")).select(*self.keys, *[F.col(f"_r.{c}").alias(c) for c in values])
 
     def compact(self, spark: SparkSession) -> None:
@@ -71,6 +83,26 @@ class KeyedTable:
         _write_batch(materialize(self.read(spark)), self.path, 0, f"snapshot-{uuid.uuid4().hex}")
 
 
+class SummedTable(KeyedTable):
+    """A keyed table whose values grow: a batch holds what it adds to each key, and reading adds up.
+
+    A stream needs no state for its sums then, and as replayed batches are skipped, nothing counts twice.
+    """
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        """The rows since the last snapshot, which holds all before it."""
+        names = [name for name, done in _batches(spark, self.path).items() if done]
+        snapshots = [i for i, name in enumerate(names) if "-snapshot-" in name]
+        since = names[snapshots[-1] :] if snapshots else names
+        return spark.read.option("basePath", self.path).parquet(*[f"{self.path}/batch={name}" for name in since])
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Current sums, one row per key."""
+        raw = self._stored(spark)
+        values = [c for c in raw.columns if c not in self.keys and c != "batch"]
+        return raw.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in values])
+
+
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Append-only table: one folder per batch, so a replayed batch adds nothing twice."""
     _write_batch(rows, path.rstrip("/"), batch_id)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.formats import json_object
+from tidewater.functions.formats import with_json_object
 
 MAX_BEHAVIOR_CHARS = 256
 
@@ -29,7 +29,7 @@ def _json_long(text: Column) -> Column:
 def decode_behavior(feed: DataFrame) -> DataFrame:
     """Object messages with decoded user_id, item_id, behavior and a ``storable`` flag."""
     decoded = (
-        feed.withColumn("_j", json_object(F.col("body"), BEHAVIOR_JSON_SCHEMA))
+        with_json_object(feed, "body", BEHAVIOR_JSON_SCHEMA, "_j")
         .where(F.col("_j").isNotNull())
         .select(
             *feed.columns,

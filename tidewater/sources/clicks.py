@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.formats import CLICK_TIME_PATTERN, json_object
+from tidewater.functions.formats import CLICK_TIME_PATTERN, computed_once, with_json_object
 
 CLICK_JSON_SCHEMA = "timestamp STRING, page VARIANT"
 
@@ -21,13 +21,10 @@ CLICK_JSON_SCHEMA = "timestamp STRING, page VARIANT"
 def decode_clicks(feed: DataFrame, time_pattern: str = CLICK_TIME_PATTERN) -> DataFrame:
     """Feed rows plus ``click_time`` and ``page``; raises on a bad body.
 
-    The JSON is parsed once per message into a column; the checks then read
-    its fields.
+    The JSON is parsed once per message; the checks then read its fields.
     """
-    staged = feed.select(*feed.columns, json_object(F.col("body"), CLICK_JSON_SCHEMA).alias("_click"))
-    timed = staged.select(
-        *feed.columns, "_click", F.try_to_timestamp(F.col("_click.timestamp"), F.lit(time_pattern)).alias("_t")
-    )
+    parsed = with_json_object(feed, "body", CLICK_JSON_SCHEMA, "_click")
+    timed = computed_once(parsed, F.try_to_timestamp(F.col("_click.timestamp"), F.lit(time_pattern)), "_t")
     page = F.col("_click.page")
     good = F.col("_t").isNotNull() & (page.isNull() | F.schema_of_variant(page).isin("STRING", "VOID"))
     # As a filter the check runs whichever columns a job reads.

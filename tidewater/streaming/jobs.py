@@ -12,16 +12,17 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators import reports
 from tidewater.operators import rides as ride_ops
+from tidewater.operators.joins import merged_sides
 from tidewater.plans.clicks import click_statistics_messages
 from tidewater.plans.text import word_count_lines
 from tidewater.sinks.messages import as_messages
-from tidewater.sinks.tables import KeyedTable, append_batch
+from tidewater.sinks.tables import KeyedTable, SummedTable, append_batch
 from tidewater.sources import behavior as behavior_source
 from tidewater.sources import payments as payment_source
 from tidewater.sources.clicks import decode_clicks
@@ -49,6 +50,11 @@ def _to_sink(df: DataFrame, sink: dict | None, default_path: str | None, output_
     return writer
 
 
+def _task() -> Column:
+    """Spreads a batch's messages over tasks, for steps that need neither keys nor order."""
+    return F.pmod(F.xxhash64("msg_offset"), F.lit(200))
+
+
 def _start(writer, checkpoint: str, name: str | None, trigger: dict | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if name:
@@ -137,10 +143,10 @@ def late_click_stream(
 ) -> StreamingQuery:
     """Route clicks whose 15 s window had closed behind the watermark to a side table."""
     clicks = decode_clicks(feed).withWatermark("click_time", watermark).select(
-        "msg_offset", "msg_partition", "msg_time", "click_time", "page"
+        _task().alias("task"), "msg_offset", "msg_time", "click_time", "page"
     )
-    schema = "msg_offset long, msg_partition int, msg_time timestamp, click_time timestamp, page string, is_late boolean"
-    tagged = state.tag_behind_watermark(clicks, "msg_partition", "click_time", schema, window_ms=15_000)
+    schema = "task long, msg_offset long, msg_time timestamp, click_time timestamp, page string, is_late boolean"
+    tagged = state.tag_behind_watermark(clicks, "task", "click_time", schema, window_ms=15_000)
     late = tagged.where("is_late").select(
         "msg_offset", F.window("click_time", "15 seconds").start.alias("window_start"), "page", "msg_time"
     )
@@ -157,11 +163,11 @@ def late_payment_stream(
     parsed = (
         payment_source.decode_payments(feed)
         .where(F.col("parsed").isNotNull())
-        .select("msg_offset", "msg_partition", "parsed.*")
+        .select(_task().alias("task"), "msg_offset", "parsed.*")
         .withWatermark("payment_time", watermark)
     )
-    schema = "msg_offset long, msg_partition int, account_id long, amount long, payment_time timestamp, is_late boolean"
-    tagged = state.tag_behind_watermark(parsed, "msg_partition", "payment_time", schema, window_ms=3_600_000)
+    schema = "task long, msg_offset long, account_id long, amount long, payment_time timestamp, is_late boolean"
+    tagged = state.tag_behind_watermark(parsed, "task", "payment_time", schema, window_ms=3_600_000)
     late = tagged.where("is_late").select(
         "msg_offset", "account_id", F.date_trunc("hour", "payment_time").alias("log_ts"), "amount"
     )
@@ -193,6 +199,23 @@ def payment_export_stream(
     return _start(_to_sink(messages, sink, out_path), checkpoint, "payment_export", trigger)
 
 
+def card_spend_stream(messages: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Hourly card spend per account from the messages of ``payment_export_stream``, added up in a ``SummedTable``.
+
+    Late messages count too.  The query keeps no state: every batch only adds its own sums.
+    """
+    spend = SummedTable(table_path, ["account_id", "log_ts"])
+    writer = messages.writeStream.foreachBatch(lambda batch, number: spend.upsert(reports.card_spend(batch), number))
+    return _start(writer, checkpoint, "card_spend", trigger)
+
+
+def fleet_status_stream(rides: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """The latest event of every driver, upserted by event time into a table keyed by driver."""
+    status = KeyedTable(table_path, ["driver_id"], newest=ride_ops.LATEST_EVENT)
+    writer = rides.writeStream.foreachBatch(lambda batch, number: status.upsert(ride_ops.latest_events(batch), number))
+    return _start(writer, checkpoint, "fleet_status", trigger)
+
+
 def behavior_load_stream(
     feed: DataFrame, table_path: str, rejects_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -458,16 +481,16 @@ def consume_once_stream(
     rides: DataFrame, fares: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Pair STARTs and fares one at a time per ride, pending rows kept across batches and restarts."""
-    starts = rides.where("is_start").select(
-        "ride_id", F.lit(0).alias("side"), "arrival_time", "start_time", "driver_id",
-        F.lit(None).cast("float").alias("tip"), F.lit(None).cast("float").alias("total_fare"),
-    )
-    f = fares.select(
-        "ride_id", F.lit(1).alias("side"), "arrival_time", F.lit(None).cast("timestamp").alias("start_time"),
-        F.lit(None).cast("long").alias("driver_id"), "tip", "total_fare",
-    )
+    return pairing_stream(merged_sides(rides, fares), out_path, checkpoint, trigger)
+
+
+def pairing_stream(sides: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """The same for STARTs and fares in one stream, as ``merged_sides`` gives them.
+
+    A single stream keeps both sides in their common order of arrival wherever it is cut into batches.
+    """
     schema = "ride_id long, ride_arrival timestamp, fare_arrival timestamp, start_time timestamp, driver_id long, tip float, total_fare float"
-    pairs = state.pair_one_at_a_time(starts.unionByName(f), schema)
+    pairs = state.pair_one_at_a_time(sides, schema)
     return _start(pairs.writeStream.format("parquet").option("path", out_path), checkpoint, "consume_once", trigger)
 
 

@@ -82,7 +82,8 @@ def small_then_large(
                 out.append((r.account_id, r.txn_id, r.amount, r.txn_time, prev[0]))
             small_now = r.amount is not None and not pd.isna(r.amount) and r.amount < small
             prev = (int(r.txn_id), float(r.amount), t_ms) if small_now else None
-        if prev is None:
+        # A payment can arrive so late that its time limit is over already.
+        if prev is None or prev[2] + within_ms <= state.getCurrentWatermarkMs():
             if state.exists:
                 state.remove()
         else:
@@ -162,23 +163,27 @@ def pair_one_at_a_time(df: DataFrame, output_schema: str) -> DataFrame:
     """
     cols = ["side", "arrival_time", "start_time", "driver_id", "tip", "total_fare"]
 
+    def place(row: tuple) -> tuple:
+        side, arrival, start, driver = row[:4]
+        return arrival, side, start is not None, start or 0, driver is not None, driver or 0
+
     def step(key_value, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         pending = state.get if state.exists else None
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(["arrival_time", "side"], kind="stable")
+        rows = [tuple(None if pd.isna(v) else v for v in row) for frame in batches for row in zip(*(frame[c] for c in cols), strict=True)]
         out = []
-        for r in rows.itertuples(index=False):
-            mine = tuple(getattr(r, c) for c in cols)
-            if pending is not None and pending[0] != r.side:
-                ride, fare = (pending, mine) if r.side == 1 else (mine, pending)
+        for row in sorted(rows, key=place):
+            if pending is not None and pending[0] != row[0]:
+                ride, fare = (pending, row) if row[0] == 1 else (row, pending)
                 out.append((key_value[0], ride[1], fare[1], ride[2], ride[3], fare[4], fare[5]))
                 pending = None
             else:
-                pending = mine
+                pending = row
         if pending is None:
             if state.exists:
                 state.remove()
         else:
-            state.update(tuple(None if pd.isna(v) else v for v in pending))
+            # Pandas turns a column of ids with gaps into floats.
+            state.update(tuple(int(v) if c == "driver_id" and v is not None else v for c, v in zip(cols, pending, strict=True)))
         if out:
             yield pd.DataFrame(
                 out,
@@ -195,11 +200,12 @@ def block_list_filter(df: DataFrame, output_schema: str) -> DataFrame:
     """Data rows whose key has not been blocked yet; control rows block their key for good.
 
     Input rows are tagged with ``is_control`` and carry seq, key, arrival_time.
+    A data row that ties with a block comes before it.
     """
 
     def step(key_value, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         blocked = state.exists
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(["arrival_time", "seq"], kind="stable")
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(["arrival_time", "seq", "is_control"], kind="stable")
         keep = []
         for r in rows.itertuples(index=False):
             if r.is_control:
