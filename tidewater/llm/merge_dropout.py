@@ -18,6 +18,7 @@ import os
 import re
 from collections.abc import Iterator
 from itertools import chain, islice
+from typing import TYPE_CHECKING
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,8 +26,12 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.shared import Numbers, ranges, read_documents, use_small_batches
 
-CACHED_WORDS = 500_000
-CACHED_SEGMENTS = 2_000_000
+if TYPE_CHECKING:
+    import pyarrow as pa
+
+# A task forgets its words and segmentations when they take more memory than this.
+CACHE_BYTES = 96 << 20
+WORD_BYTES = 250  # of a remembered word, besides its segmentations
 # Longer words rarely repeat a series of drops, so each of their occurrences with drops is merged by itself.
 WIDTHS = (4, 8, 12, 16, 24, 32)
 SPACE = "▁"
@@ -51,27 +56,61 @@ def _slot(pairs: np.ndarray) -> np.ndarray:
     return ((pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - 19)).astype(np.int64)
 
 
-class MergeModel:
-    """A merge-type SentencePiece model whose merges can be dropped."""
+class Pieces:
+    """What the pieces of a SentencePiece model stand for."""
 
-    def __init__(self, model_file: str, dropout: float, seed: int):
+    def __init__(self, model_file: str):
         from sentencepiece import SentencePieceProcessor
 
+        model = self.model = SentencePieceProcessor(model_file=model_file)
+        self.bytes = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
+        text = [p.replace(SPACE, " ").encode() for p in map(model.id_to_piece, range(model.get_piece_size()))]
+        for b, i in enumerate(self.bytes):
+            text[i] = bytes([b])
+        self.text, self.text_sizes = np.frombuffer(b"".join(text), np.uint8), np.array([len(t) for t in text])
+        self.text_starts = np.cumsum(self.text_sizes) - self.text_sizes
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of piece ids, without the space that encoding puts in front."""
+        spelled = self.text[ranges(self.text_starts[ids], self.text_sizes[ids])]
+        return spelled[1:].tobytes().decode("utf-8", "replace")
+
+
+class Growing:
+    """Numbers that are added in runs; the room for them doubles when it is full, so they are seldom copied."""
+
+    def __init__(self):
+        self.values, self.size = np.zeros(1 << 12, np.int32), 0
+
+    def __getitem__(self, at: np.ndarray) -> np.ndarray:
+        return self.values[at]
+
+    def __setitem__(self, at: np.ndarray, new: np.ndarray) -> None:
+        self.values[at] = new
+
+    def extend(self, more: np.ndarray) -> None:
+        end = self.size + len(more)
+        if end > len(self.values):
+            old, self.values = self.values, np.zeros(max(end, 2 * len(self.values)), np.int32)
+            self.values[: self.size] = old[: self.size]
+        self.values[self.size : end] = more
+        self.size = end
+
+
+class MergeModel(Pieces):
+    """A merge-type SentencePiece model whose merges can be dropped."""
+
+    def __init__(self, model_file: str, dropout: float, seed: int):
         if not 0 <= dropout < 1:
             raise ValueError("dropout must be at least 0 and below 1")
-        model = SentencePieceProcessor(model_file=model_file)
+        super().__init__(model_file)
+        model = self.model
         size = model.get_piece_size()
         special = [model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i) for i in range(size)]
         pieces = {model.id_to_piece(i): i for i in range(size) if not special[i]}
         if any(SPACE in p.lstrip(SPACE) or "\n" in p for p in pieces) or not model.is_byte(model.piece_to_id("<0x00>")):
             raise ValueError("the model needs byte pieces, and no piece may continue behind a space or line feed")
         self.seed, self.dropout = seed, dropout
-        self.bytes = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
-        text = [p.replace(SPACE, " ").encode() for p in map(model.id_to_piece, range(size))]
-        for b, i in enumerate(self.bytes):
-            text[i] = bytes([b])
-        self.text, self.text_sizes = np.frombuffer(b"".join(text), np.uint8), np.array([len(t) for t in text])
-        self.text_starts = np.cumsum(self.text_sizes) - self.text_sizes
         # Merges in a hash table: pairs of left and right id, and the piece they form.
         best = {i: rank for rank, i in enumerate(sorted(pieces.values(), key=lambda i: -model.get_score(i)))}
         self.size = size
@@ -95,11 +134,16 @@ class MergeModel:
 
     def _forget(self) -> None:
         self.known = Numbers()
-        self.root = np.zeros(0, np.int32)  # by word: its segment without drops
-        # By segment: its pieces, the merges behind its last drop, and where its next segments start in ``next``,
-        # one for each merge that can be dropped next; -1 where none has come up.  Long words have no next segments.
-        self.starts, self.ids = np.zeros(1, np.int32), np.zeros(0, np.int32)
-        self.merges, self.next_starts, self.next = np.zeros(0, np.int32), np.zeros(1, np.int32), np.zeros(0, np.int32)
+        self.root = Growing()  # by word: its segment without drops
+        # By segment: where its pieces start in ``ids``, the merges behind its last drop, and where its next segments start
+        # in ``next``, one for each merge that can be dropped next; -1 where none has come up.  Long words have none.
+        self.starts, self.ids, self.merges, self.next_starts, self.next = (Growing() for _ in range(5))
+        self.starts.extend(np.zeros(1))
+        self.next_starts.extend(np.zeros(1))
+
+    def _cached_bytes(self) -> int:
+        segments = (self.root, self.starts, self.ids, self.merges, self.next_starts, self.next)
+        return WORD_BYTES * len(self.known) + sum(part.values.nbytes for part in segments)
 
     def _gaps(self, keys: np.ndarray, drops: np.ndarray | int) -> np.ndarray:
         """How many merges succeed before the next drop, after so many drops."""
@@ -257,14 +301,14 @@ class MergeModel:
 
     def _remember(self, words: list[str], keys: np.ndarray, most: int) -> np.ndarray:
         """Numbers of new segments, one for each word with the first ``most`` drops of its key."""
-        first = len(self.merges)
+        first = self.merges.size
         ids, counts, merges, long = self._segment(words, keys, most)
         slots = np.where(long, 0, merges)
-        self.ids = np.append(self.ids, ids.astype(np.int32))
-        self.starts = np.append(self.starts, (self.starts[-1] + np.cumsum(counts)).astype(np.int32))
-        self.merges = np.append(self.merges, merges.astype(np.int32))
-        self.next_starts = np.append(self.next_starts, (self.next_starts[-1] + np.cumsum(slots)).astype(np.int32))
-        self.next = np.append(self.next, np.full(slots.sum(), -1, np.int32))
+        self.starts.extend(self.ids.size + np.cumsum(counts))
+        self.ids.extend(ids)
+        self.merges.extend(merges)
+        self.next_starts.extend(self.next.size + np.cumsum(slots))
+        self.next.extend(np.full(slots.sum(), -1))
         return np.arange(first, first + len(words), dtype=np.int32)
 
     def _drop(self, words: list[str], segment: np.ndarray, keys: np.ndarray) -> None:
@@ -291,37 +335,34 @@ class MergeModel:
         """All piece ids and the offsets of the texts; ``keys`` (one per text) vary the segmentations."""
         words = [CHUNK.findall(" " + t) if t else [] for t in texts]
         flat = list(chain.from_iterable(words))
-        if len(self.known) > CACHED_WORDS or len(self.merges) > CACHED_SEGMENTS:
+        if self._cached_bytes() > CACHE_BYTES:
             self._forget()
         before = len(self.known)
         word = np.fromiter(map(self.known.__getitem__, flat), np.int64, len(flat))
         new = list(islice(self.known, before, None))
         if new:
-            self.root = np.append(self.root, self._remember(new, np.zeros(len(new), np.uint64), 0))
+            self.root.extend(self._remember(new, np.zeros(len(new), np.uint64), 0))
         segment = self.root[word]
         sizes = np.array([len(w) for w in words], np.int64)
         if self.dropout:
             ordinal = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             text_keys = _mix(np.array(keys, np.int64).view(np.uint64) ^ _mix(np.array([self.seed], np.int64).view(np.uint64)))
             self._drop(flat, segment, _mix(np.repeat(text_keys, sizes) + ordinal.astype(np.uint64)))
-        lengths = self.starts[segment + 1] - self.starts[segment]
+        starts = self.starts[segment].astype(np.int64)
+        lengths = self.starts[segment + 1] - starts
         ends = np.append(0, np.cumsum(lengths))
-        ids = self.ids[ranges(self.starts[segment], lengths)]
+        ids = self.ids[ranges(starts, lengths)]
         return ids, ends[np.append(0, np.cumsum(sizes))]
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of piece ids, without the space that encoding puts in front."""
-        spelled = self.text[ranges(self.text_starts[ids], self.text_sizes[ids])]
-        return spelled[1:].tobytes().decode("utf-8", "replace")
 
+_models: dict[tuple, Pieces] = {}
 
-_models: dict[tuple, MergeModel] = {}
 
-
-def _model(*key) -> MergeModel:
-    if key not in _models:
-        _models[key] = MergeModel(*key)
-    return _models[key]
+def _model(kind: type[Pieces], *settings) -> Pieces:
+    """A model that the tasks of one Python worker share."""
+    if (kind, *settings) not in _models:
+        _models[kind, *settings] = kind(*settings)
+    return _models[kind, *settings]
 
 
 def number_copies(documents: DataFrame) -> DataFrame:
@@ -338,40 +379,48 @@ def number_copies(documents: DataFrame) -> DataFrame:
     return back.select("doc_id", "text", "copy")
 
 
-def encode_documents(documents: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 42, copy: str | None = None) -> DataFrame:
+def encode_documents(
+    documents: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 42, copy: str | None = None, decode: bool = False
+) -> DataFrame:
     """doc_id and pieces, the ids of each whole text; a null or empty text has none.
 
     ``model_file`` must exist on every executor.  Repeated rows are encoded alike unless the column ``copy`` tells them
-    apart.  Other columns are ignored.
+    apart.  With ``decode``, ``text`` is what the pieces decode to, as ``decode_documents`` gives it, without sending
+    them to another worker.  Other columns are ignored.
     """
     import pyarrow as pa
 
     use_small_batches(documents.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _model(model_file, dropout, seed)
+        model = _model(MergeModel, model_file, dropout, seed)
         for batch in batches:
             ids, offsets = model.encode([t or "" for t in batch.column(1).to_pylist()], batch.column(2).to_pylist())
             pieces = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pieces], names=["doc_id", "pieces"])
+            encoded = pa.RecordBatch.from_arrays([batch.column(0), pieces], names=["doc_id", "pieces"])
+            yield _with_texts(encoded, model) if decode else encoded
 
     key = F.xxhash64(F.lit(seed), "doc_id", *([copy] if copy else []))
     columns = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), key.alias("key"))
-    return columns.mapInArrow(encode, "doc_id long, pieces array<int>")
+    return columns.mapInArrow(encode, "doc_id long, pieces array<int>" + (", text string" if decode else ""))
 
 
-def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
-    """doc_id, pieces and the text they stand for."""
+def _with_texts(encoded: pa.RecordBatch, pieces: Pieces) -> pa.RecordBatch:
+    """Add the texts that the pieces of a batch stand for."""
     import pyarrow as pa
 
+    ids, ends = encoded.column(1).values.to_numpy(), encoded.column(1).offsets.to_numpy()
+    texts = [pieces.decode(ids[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+    return encoded.append_column("text", pa.array(texts, pa.string()))
+
+
+def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
+    """doc_id, pieces and the text they stand for."""
     use_small_batches(encoded.sparkSession)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _model(model_file, 0.0, 0)
         for batch in batches:
-            ids, ends = batch.column(1).values.to_numpy(), batch.column(1).offsets.to_numpy()
-            texts = [model.decode(ids[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "pieces", "text"])
+            yield _with_texts(batch, _model(Pieces, model_file))
 
     return encoded.select("doc_id", "pieces").mapInArrow(decode, "doc_id long, pieces array<int>, text string")
 
@@ -384,5 +433,5 @@ def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_decode(documents: DataFrame, copy: str | None = None) -> DataFrame:
     """doc_id, n_pieces, pieces and the SHA-256 of the text that the pieces decode to; ``copy`` as in ``encode_documents``."""
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    decoded = decode_documents(encode_documents(documents, model_file, copy=copy), model_file)
+    decoded = encode_documents(documents, model_file, copy=copy, decode=True)
     return decoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.sha2("text", 256).alias("decoded_sha256"))
