@@ -133,6 +133,22 @@ def test_mix_meets_targets(spark, odd_documents, no_documents):
     assert mixing.mix(no_documents).collect() == []
 
 
+@pytest.mark.parametrize("long_words", [300_000, 200_000])
+def test_a_document_as_long_as_a_third_of_its_source(long_words):
+    """Whatever the order of blocks, the others meet the target where the long one doesn't fit."""
+    import pyarrow as pa
+
+    words = [long_words] + [1000] * 600
+    for seed in range(20):
+        place = np.random.default_rng(seed).permutation(len(words))
+        for share in (0.2, 0.5, 1.1, 1.6):
+            target = share * sum(words)
+            blocks = pa.table({"source": ["s"] * len(words), "block": range(len(words)), "words": words, "place": place, "target": [target] * len(words)})
+            drawn = mixing.draw_blocks(blocks, 2)["block"].to_pylist()
+            assert sum(words[b] for b in drawn) == pytest.approx(target, rel=0.02)
+            assert max(Counter(drawn).values()) <= 2
+
+
 def test_scores_match_counts(spark, odd_documents):
     docs = odd_documents.where("doc_id is not null")
     held = lambda d: zlib.crc32(str(d).encode()) % 5 == 1

@@ -1,7 +1,7 @@
 """Mixing sources to target weights with exact quotas.
 
 Every source is cut into blocks of documents by hash.  A source's target is met by drawing its blocks in a
-permuted order, a second time once all are drawn.  A tree of multivariate hypergeometric draws splits the block
+permuted order, a second time once all are drawn; blocks that would overshoot it are left out.  A tree of multivariate hypergeometric draws splits the block
 quotas of all sources between the halves of the output shards, and so on down to single shards; each shard then
 takes the next blocks of each source.  So shards differ in composition only as random samples do, their totals are
 exact, and every choice follows from the seed.
@@ -10,13 +10,17 @@ exact, and every choice follows from the seed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import TYPE_CHECKING
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.shared import read_documents, stage
 
+if TYPE_CHECKING:
+    import pyarrow as pa
+
 WEIGHTS = (5.0, 2.0, 1.0)
 BLOCKS = 1024
 WORD = r"[^ \t-\r]+"
@@ -52,6 +56,30 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> n
     return np.concatenate([split_quotas(half, left, rng), split_quotas(quotas - half, shards - left, rng)])
 
 
+def draw_blocks(blocks: pa.Table, most: int) -> pa.Table:
+    """Draw the blocks of one source (block, words, place, target), each up to ``most`` times, to meet its target.
+
+    They come in the order of ``place``, round after round.  A block that doesn't fit is left out, and the next ones
+    may fit.  At last one more block is drawn if the sum comes nearer to the target with it.
+    """
+    import pyarrow as pa
+
+    rows = sorted(zip(*(blocks[c].to_pylist() for c in ("place", "block", "words")), strict=True))
+    left, drawn, skipped = (blocks["target"][0].as_py() if rows else 0.0), [], []
+    if left > 0:
+        for _ in range(most):
+            for _, block, words in rows:
+                if words <= left:
+                    drawn.append(block)
+                    left -= words
+                else:
+                    skipped.append((words, block))
+        if skipped and min(skipped)[0] < 2 * left:
+            drawn.append(min(skipped)[1])
+    source = pa.array([blocks["source"][0].as_py()] * len(drawn), pa.string())
+    return pa.table({"source": source, "block": pa.array(drawn, pa.int32()), "draw": pa.array(range(len(drawn)), pa.int32())})
+
+
 def mix(
     documents: DataFrame,
     weights: Sequence[float] = WEIGHTS,
@@ -65,8 +93,8 @@ def mix(
 
     Sources, by code point and null last, take the ``weights`` in turn.  Adds a struct ``mix``: size (words),
     source_size, target (its source's) and shards, the output shards that hold the document, one entry per copy.
-    There are as many shards as shuffle partitions unless ``shards`` says otherwise.  Null texts have no words.  The source totals, one row per source, and ``blocks`` rows per source pass through
-    the driver or a broadcast; documents never do.
+    There are as many shards as shuffle partitions unless ``shards`` says otherwise.  Null texts have no words.  One
+    row per source passes through the driver; blocks and documents never do.
     """
     spark = documents.sparkSession
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -82,27 +110,24 @@ def mix(
     names = sorted(totals, key=lambda s: (s is None, s or ""))
     targets = source_targets([totals[s] for s in names], [weights[i % len(weights)] for i in range(len(names))], share, most)
     rows = [(s, int(totals[s]), float(t)) for s, t in zip(names, targets, strict=True)]
-    wanted = F.broadcast(spark.createDataFrame(rows, "name string, source_size long, target double"))
+    wanted = spark.createDataFrame(rows, "name string, source_size long, target double")
 
-    # A draw counts when its middle lies within the target, so the sum ends as near to the target as blocks allow.
-    order = Window.partitionBy("source").orderBy("round", F.xxhash64(F.lit(seed), "source", "block"), "block")
-    draws = table.withColumn("round", F.explode(F.sequence(F.lit(1), F.lit(most)))).withColumns(
-        {"draw": F.row_number().over(order) - 1, "sum": F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, 0))}
-    )
-    draws = draws.join(wanted, F.col("source").eqNullSafe(F.col("name"))).where("sum - words / 2 <= target and target > 0")
-    draws = stage(draws.select("source", "block", "draw"), "block-draws")
+    permuted = table.withColumn("place", F.xxhash64(F.lit(seed), "source", "block")).join(wanted, F.col("source").eqNullSafe(F.col("name")))
+    permuted = permuted.select("source", "block", "words", "place", "target")
+    drawn = permuted.groupBy("source").applyInArrow(lambda blocks: draw_blocks(blocks, most), "source string, block int, draw int")
+    draws = stage(drawn, "block-draws")
 
     counts = {r.source: r["count"] for r in draws.groupBy("source").count().collect()}
     quotas = np.array([counts.get(s, 0) for s in names], np.int64)
     ends = np.cumsum(split_quotas(quotas, shards, np.random.default_rng(seed)), axis=0) if names else np.zeros((shards, 0))
-    bounds = F.broadcast(spark.createDataFrame([(s, ends[:, i].tolist()) for i, s in enumerate(names)], "name string, ends array<long>"))
+    bounds = spark.createDataFrame([(s, ends[:, i].tolist()) for i, s in enumerate(names)], "name string, ends array<long>")
     placed = draws.join(bounds, F.col("source").eqNullSafe(F.col("name"))).select(
         "source", "block", F.size(F.filter("ends", lambda e: e <= F.col("draw"))).alias("shard")
     )
     placed = placed.groupBy("source", "block").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
 
     joined = sized.join(wanted, F.col("own.source").eqNullSafe(F.col("name")), "left").join(
-        F.broadcast(placed), F.col("own.source").eqNullSafe(F.col("source")) & (F.col("own.block") == F.col("block")), "left"
+        placed, F.col("own.source").eqNullSafe(F.col("source")) & (F.col("own.block") == F.col("block")), "left"
     )
     none = F.array().cast("array<int>")
     part = F.struct(F.col("own.size"), "source_size", "target", F.coalesce("shards", none).alias("shards"))
