@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def replay(feed: DataFrame, order: Sequence[str], path: str, steps: int = 8, rows_per_file: int = 1_000_000) -> DataFrame:
+def replay(feed: DataFrame, order: Sequence[str], path: str, steps: int = 4, rows_per_file: int = 1_000_000) -> DataFrame:
     """A stream of the feed's rows in the given order, one file of consecutive rows per trigger.
 
     The rows are written to the new folder ``path`` in at least ``steps`` files (fewer for very few rows) of about
