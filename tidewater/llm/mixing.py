@@ -110,7 +110,8 @@ def mix(
     names = sorted(totals, key=lambda s: (s is None, s or ""))
     targets = source_targets([totals[s] for s in names], [weights[i % len(weights)] for i in range(len(names))], share, most)
     rows = [(s, int(totals[s]), float(t)) for s, t in zip(names, targets, strict=True)]
-    wanted = spark.createDataFrame(rows, "name string, source_size long, target double")
+    # Staged, the small tables have a known size, so the planner can tell whether to broadcast them.
+    wanted = stage(spark.createDataFrame(rows, "name string, source_size long, target double"), "source-targets")
 
     permuted = table.withColumn("place", F.xxhash64(F.lit(seed), "source", "block")).join(wanted, F.col("source").eqNullSafe(F.col("name")))
     permuted = permuted.select("source", "block", "words", "place", "target")
@@ -124,7 +125,7 @@ def mix(
     placed = draws.join(bounds, F.col("source").eqNullSafe(F.col("name"))).select(
         "source", "block", F.size(F.filter("ends", lambda e: e <= F.col("draw"))).alias("shard")
     )
-    placed = placed.groupBy("source", "block").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
+    placed = stage(placed.groupBy("source", "block").agg(F.sort_array(F.collect_list("shard")).alias("shards")), "placed-blocks")
 
     joined = sized.join(wanted, F.col("own.source").eqNullSafe(F.col("name")), "left").join(
         placed, F.col("own.source").eqNullSafe(F.col("source")) & (F.col("own.block") == F.col("block")), "left"
