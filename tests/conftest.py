@@ -42,6 +42,11 @@ def sf001() -> str:
     return str(data_root() / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return str(data_root() / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return str(data_root() / "sf0.001")

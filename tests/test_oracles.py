@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same
 from tests.conftest import data_root
-from tidewater.plans import behavior, clicks, fares, grid, pairing, payments, replays, rides, text
+from tidewater.plans import behavior, clicks, fares, grid, operations, pairing, payments, replays, rides, text
 
 CASES = {
     "long_rides_job": (rides.long_rides_job, rides.LONG_RIDES_JOB_SQL),
@@ -65,6 +65,8 @@ CASES = {
     "taxi_driver_history": (rides.taxi_driver_history, rides.TAXI_DRIVER_HISTORY_SQL),
     "card_spend_relay_job": (replays.card_spend_relay_job, replays.CARD_SPEND_RELAY_JOB_SQL),
     "fleet_status_job": (replays.fleet_status_job, replays.FLEET_STATUS_JOB_SQL),
+    "spend_spike_alerts": (operations.spend_spike_alerts, operations.SPEND_SPIKE_ALERTS_SQL),
+    "shareable_rides": (operations.shareable_rides, operations.SHAREABLE_RIDES_SQL),
     "word_count_job": (text.word_count_job, text.WORD_COUNT_JOB_SQL),
     "word_count_sliding": (text.word_count_sliding, text.WORD_COUNT_SLIDING_SQL),
     "word_totals": (text.word_totals, text.WORD_TOTALS_SQL),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.functions import geo
 from tidewater.operators import rides as ride_ops
 from tidewater.operators.topk import top_k_per_group
+from tidewater.session import materialize
 
 
 def ride_grid_cells(rides: DataFrame) -> DataFrame:
@@ -116,6 +117,29 @@ def ride_path_cells(rides: DataFrame, corrected: bool = False) -> DataFrame:
     return ends.mapInPandas(geo.path_rows(corrected), "ride_id long, step int, cell int")
 
 
+def cell_speeds(rides: DataFrame) -> DataFrame:
+    """Per grid cell and hour of day, the number of trips that cross the cell and their speed in km/h.
+
+    A trip is an END row in the box that ends after it starts; exact copies count once.  Trips between the same two
+    cells in the same hour of day cross the same cells, so their sums are walked along the path together.
+    """
+    trips = ride_ops.cleanse(rides).where("not is_start and start_time is not null and end_time > start_time").distinct()
+    ends = {"x0": geo.grid_x("start_lon"), "y0": geo.grid_y("start_lat"), "x1": geo.grid_x("end_lon"), "y1": geo.grid_y("end_lat")}
+    routes = trips.groupBy(F.hour("start_time").alias("hour_of_day"), *[c.cast("int").alias(n) for n, c in ends.items()]).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum(geo.planar_km("start_lon", "start_lat", "end_lon", "end_lat")).alias("km"),
+        (F.sum(ride_ops.seconds_between("end_time", "start_time")) / 3600).alias("hours"),
+    )
+    # The ends and the hour as one number name a route.
+    number = F.col("hour_of_day").cast("long")
+    for name in ends:
+        number = number * 512 + F.col(name)
+    routes = materialize(routes.withColumn("route", number))
+    cells = routes.select(F.col("route").alias("ride_id"), *ends).mapInPandas(geo.path_rows(False), "ride_id long, step int, cell int")
+    crossed = cells.join(routes, F.col("ride_id") == F.col("route")).groupBy("cell", "hour_of_day")
+    return crossed.agg(F.sum("trips").alias("trips"), (F.sum("km") / F.sum("hours")).alias("kmh"))
+
+
 def ride_distances(rides: DataFrame, point_lon: float, point_lat: float, corrected: bool = False) -> DataFrame:
     """Trip length and distance to a point for each event, by the planar formula."""
     plon = F.lit(point_lon).cast("float")
