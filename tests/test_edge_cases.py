@@ -270,6 +270,13 @@ def test_distance_and_heading(spark):
     assert got == [359, 89, 179, 269, 359, 179]
 
 
+def test_a_word_that_ties_with_its_block_passes(spark):
+    control = spark.createDataFrame([(5, "a", T0)], "seq long, key string, arrival_time timestamp")
+    data = spark.createDataFrame([(4, "a", T0), (5, "a", T0), (6, "a", T0)], "seq long, key string, arrival_time timestamp")
+    assert sorted(r.seq for r in joins.control_filter(control, data).collect()) == [4, 5]
+    assert joins.blocked_words_report(control, data).first().dropped == 1
+
+
 def test_text_formats(spark):
     df = spark.createDataFrame(
         [(datetime(2026, 3, 2, 0, 0, 4, 14000), 12.5), (datetime(1970, 1, 1), 7.0), (datetime(2026, 1, 1, 0, 0, 0, 1), 0.00001)],

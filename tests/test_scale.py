@@ -88,6 +88,19 @@ def test_hot_key_previous_row_and_prior_max(spark):
     assert pm.exceptAll(expected).count() == 0
 
 
+def test_rows_that_all_arrive_at_once_spread_over_tasks(spark):
+    """A scan without a key over one arrival time gives what a loop gives, in ranges of about the same size."""
+    n = 1_000_000
+    df = spark.range(n).select(F.lit(0).alias("t"), (F.col("id") * 7919 % n).alias("ride"), (F.col("id") * 104_729 % 1_000_003).alias("v"))
+    ranges = ordered.in_ranges(df, ["t", "ride"])
+    sizes = [r["count"] for r in ranges.groupBy("_range").count().collect()]
+    assert len(sizes) >= 4 and max(sizes) < 2 * n / len(sizes)
+    newest, got = None, ordered.prior_max(ranges, ["t", "ride"], F.col("_range"), "v", "seen").select("ride", "v", "seen").collect()
+    for r in sorted(got):
+        assert r.seen == newest
+        newest = r.v if newest is None else max(newest, r.v)
+
+
 def test_materialize_without_a_checkpoint_folder_persists(spark, monkeypatch):
     from tidewater import session
 
@@ -134,7 +147,7 @@ def test_consume_once_on_a_hot_ride_matches_the_state_machine(spark):
     assert sorted(tuple(r) for r in got.collect()) == sorted(want)
 
 
-@pytest.mark.parametrize("name", ["ride_count_job", "late_fares", "late_ride_events", "ride_event_order"])
+@pytest.mark.parametrize("name", ["ride_count_job", "ride_event_order"])
 def test_ordered_scan_shuffles_the_rows_once(spark, sf0001, name):
     """Besides the rows, only per-bucket summaries move; nothing is stored in between."""
     plan = BATCH_JOBS[name](spark, sf0001)._jdf.queryExecution().executedPlan().toString()

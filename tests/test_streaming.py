@@ -142,6 +142,21 @@ def test_ride_count_stream_matches_batch(spark, sf0001):
     assert rows_of(got.select(*want.columns)) == rows_of(want)
 
 
+def test_fraud_stream_takes_payments_whose_time_limit_is_over(spark):
+    """In the third batch two accounts have small payments two hours late; the one followed at once still alerts."""
+    work = tempfile.mkdtemp(prefix="stream-late-fraud-", dir="/tmp")
+    t0 = datetime(2026, 3, 2)
+    late = t0 + timedelta(hours=1)
+    rows = [
+        (1, 1, 20.0, t0, t0), (2, 1, 20.0, t0 + timedelta(hours=3), t0),
+        (3, 2, 0.5, late, t0), (4, 3, 0.5, late, t0), (5, 3, 600.0, late + timedelta(seconds=30), t0),
+        (6, 2, 700.0, t0 + timedelta(hours=4), t0),
+    ]
+    stage(rows, schemas.TABLES["card_txns"], f"{work}/in", [0, 1, 2, 5, 6])
+    jobs.fraud_alert_stream(stream_of(spark, "card_txns", f"{work}/in"), f"{work}/out", f"{work}/ckpt", trigger=ONCE).awaitTermination()
+    assert [(r.txn_id, r.small_txn_id) for r in spark.read.parquet(f"{work}/out").collect()] == [(5, 4)]
+
+
 def test_fraud_stream_matches_batch(spark, sf001):
     work = tempfile.mkdtemp(prefix="stream-fraud-", dir="/tmp")
     txns = read_table(spark, sf001, "card_txns")

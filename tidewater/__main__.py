@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import argparse
 
-from tidewater.plans import behavior, clicks, fares, grid, models, pairing, payments, rides, text
+from tidewater.plans import behavior, clicks, fares, grid, models, operations, pairing, payments, replays, rides, text
 from tidewater.session import build_session
 
-JOB_MODULES = (payments, clicks, behavior, text, rides, fares, pairing, grid, models)
+JOB_MODULES = (payments, clicks, behavior, text, rides, fares, pairing, grid, models, operations, replays)
 
 
 def jobs() -> dict:

@@ -18,9 +18,9 @@ FEATURES = ["log_yesterday", "log_same_hour", "log_expected"]
 def demand_history(pickups: DataFrame, until: date) -> DataFrame:
     """cell, day, hour, rides and features for every cell with rides, from the second day of ``pickups`` to ``until``.
 
-    ``pickups`` has cell, hour_start and pickups, the rides that start there.  A day's features come from the days before it alone: the same hour of
-    yesterday, the mean of that hour over all earlier days, and what the cell's daily rides and the city's spread over
-    the day lead one to expect.  Hours without rides count as zero.  The table has one row per cell, day and hour, a
+    ``pickups`` has cell, hour_start and pickups, the rides that start there.  A day's features come from the days
+    before it alone: the same hour of yesterday, the mean of that hour over all earlier days, and what the cell's daily
+    rides and the city's spread over the day lead one to expect.  Hours without rides count as zero.  The table has one row per cell, day and hour, a
     number that the grid bounds.
     """
     counts = pickups.select("cell", F.to_date("hour_start").alias("day"), F.hour("hour_start").alias("hour"), F.col("pickups").alias("rides"))
@@ -53,9 +53,17 @@ def demand_history(pickups: DataFrame, until: date) -> DataFrame:
 
 
 def fit_demand(history: DataFrame) -> PipelineModel:
-    """A Poisson regression of an hour's rides on its features."""
-    regression = GeneralizedLinearRegression(family="poisson", link="log", labelCol="rides", predictionCol="forecast", regParam=1e-3, maxIter=10)
-    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), regression]).fit(history)
+    """A Poisson regression of an hour's rides on its features.
+
+    Hours with the same features, to a twentieth, count as one weighted row with their mean, which gives nearly the
+    same fit.  So the regression's passes run over a small table, however many cells and days there are.
+    """
+    alike = history.groupBy(*[(F.round(F.col(name) * 20) / 20).alias(name) for name in FEATURES])
+    rows = materialize(alike.agg(F.avg("rides").alias("rides"), F.count(F.lit(1)).cast("double").alias("hours")))
+    regression = GeneralizedLinearRegression(
+        family="poisson", link="log", labelCol="rides", weightCol="hours", predictionCol="forecast", regParam=1e-3, maxIter=25
+    )
+    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), regression]).fit(rows)
 
 
 def forecast_day(pickups: DataFrame, day: date | None) -> DataFrame:
