@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from tidewater.llm import merge_dropout, token_files
 
@@ -15,8 +18,6 @@ PIECE_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
 def test_token_files_hold_the_library_ids_in_order(spark, odd_documents, folder):
-    from tokenizers import Tokenizer
-
     path = folder()
     token_files.write_token_files(odd_documents, WORD_FILE, path)
     tokens = token_files.read_token_files(spark, path)
@@ -47,6 +48,23 @@ def test_token_files_of_nothing(spark, no_documents, folder):
     assert token_files.token_digests(token_files.read_token_files(spark, path)).collect() == []
 
 
+def test_word_ids_equal_the_library_on_mixed_scripts():
+    """Texts made up from letters of many scripts, signs that join or fall apart, and names of special tokens."""
+    signs = [*"aB zéÈİſKÅßΣς'ıªº²1٣,.!?&#Ñक़יִ́가가中𠀀🙂\n\t\x0b\x85\u2003", "<|endoftext|>", "'s", "'ll", "  "]
+    draw = random.Random(1)
+    texts = ["".join(draw.choices(signs, k=draw.randint(0, 30))) for _ in range(5000)] + [None, "", " ", "ab" * 200_000]
+    ids, offsets = token_files.WordTokenizer(WORD_FILE).encode(pa.array(texts), 1)
+    library = Tokenizer.from_file(WORD_FILE).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    for start, end, expected in zip(offsets[:-1], offsets[1:], library, strict=True):
+        assert ids[start:end].tolist() == [*expected.ids, 1]
+
+
+def test_bytes_that_are_no_utf8_count_as_replaced():
+    broken = pa.Array.from_buffers(pa.string(), 1, pa.array([b"ab\xff c"], pa.binary()).buffers())
+    tokenizer = token_files.WordTokenizer(WORD_FILE)
+    assert tokenizer.encode(broken, 1)[0].tolist() == tokenizer.encode(pa.array(["ab\ufffd c"]), 1)[0].tolist()
+
+
 def test_pieces_without_dropout_equal_the_library(odd_documents):
     from sentencepiece import SentencePieceProcessor
 

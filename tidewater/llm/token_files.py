@@ -3,7 +3,7 @@
 Every row of a token file holds one document's ids as an integer array, which ORC stores with run-length
 encoding.  Files are cut by ranges of document ids and sorted inside, so stripe statistics, row indexes and a
 Bloom filter on ``doc_id`` let a reader skip all other stripes.  A file's rows count tokens from the start of
-the file; the global position adds the totals of the files before it, one small row per file.
+the file; a small table beside the files holds the tokens before each of them, one row per file.
 """
 
 from __future__ import annotations
@@ -11,80 +11,123 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import chain, compress, islice
+from typing import TYPE_CHECKING
+from unicodedata import normalize
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.shared import ASCII_LOWER, Numbers, new_folder, ranges, read_documents, use_small_batches, utf8_texts
+from tidewater.llm.shared import Numbers, new_folder, ranges, read_documents, use_small_batches, utf8_texts
+
+if TYPE_CHECKING:
+    import pyarrow as pa
 
 FILE_SCHEMA = "file long, doc_id long, file_start long, n_tokens long, ids array<int>"
-CACHED_WORDS = 1_000_000
-CACHED_PARTS = 500_000
+CACHED_PARTS = 1_000_000
+PUNCTUATION = ",.;:!?*#$%&"
+WORD_END = "</w>"
+FILE_STARTS = "/_file_starts"  # a folder that readers of the token files skip
 
 
-def word_parts(word: bytes) -> tuple[bytes, bytes]:
-    """A word's letters with A-Z in lower case, and the punctuation behind them.
+def letters_first(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Words without the punctuation behind their letters, A-Z in lower case, and which of them are only letters.
 
-    This suits tokenizers that ignore case and never join letters with punctuation.  All other words stay whole,
-    as their signs may belong together or name a special token.
+    This suits tokenizers that ignore case and never join letters with punctuation.  Letters that fall apart into
+    letter and sign when normalised don't count as such, nor do those beyond the basic plane, which tokenizers may not know.
     """
-    stem = word.rstrip(b",.;:!?*#$%&")
-    if stem.isalpha() or stem.decode("utf-8", "replace").isalpha():
-        return stem.translate(ASCII_LOWER), word[len(stem) :]
-    return word, b""
+    import pyarrow.compute as pc
+
+    stems = pc.ascii_lower(pc.ascii_rtrim(words, characters=PUNCTUATION))
+    letters = pc.utf8_is_alpha(stems).to_numpy(zero_copy_only=False)
+    foreign = np.flatnonzero(letters & ~pc.string_is_ascii(stems).to_numpy(zero_copy_only=False))
+    texts = stems.take(foreign).to_numpy(zero_copy_only=False)
+    letters[foreign] = [max(text) < "\U00010000" and normalize("NFC", text).lower().isalpha() for text in texts]
+    return stems, letters
 
 
 class WordTokenizer:
     """Encodes whole texts with a tokenizer that never joins text across white space.
 
-    Such a tokenizer gives a text the ids of its words one after another, so each distinct word is encoded
-    once and remembered.  New words are first reduced to parts that they share with others: ``The,`` has the ids of
-    ``the`` and ``,``.  Each memory is emptied when it
-    is full.
+    Such a tokenizer gives a text the ids of its words one after another, so each distinct word is looked up
+    once.  Words consist of parts that they share with others: ``The,`` has the ids of ``the`` and ``,``.  Each
+    distinct part is encoded once and remembered, until the memory is full and starts anew.
     """
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.parts: dict[bytes, list[int]] = {}
+        # Runs of letters need no search for places to split at, and many of them fit into one text.
+        self.letters = Tokenizer.from_file(tokenizer_file)
+        self.letters.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if token.endswith(WORD_END)]] = True
         self._forget()
 
     def _forget(self) -> None:
-        self.known = Numbers()
-        self.starts = np.zeros(1, np.int64)  # start of each known word's ids, and the end of the last
+        self.parts = Numbers()
+        self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)  # where each known part's ids are
         self.ids = np.zeros(0, np.int32)
 
-    def _learn(self, new: list[bytes]) -> None:
-        if not new:
-            return
+    def _learn(self, parts: list[str], simple: np.ndarray) -> None:
+        """Encode new parts; the simple ones are only letters."""
+        joined = self.letters.encode_batch_fast([" ".join(compress(parts, simple))], add_special_tokens=False)
+        others = self.tokenizer.encode_batch_fast(list(compress(parts, ~simple)), add_special_tokens=False)
+        lists = [encoding.ids for encoding in others]
+        letter_ids = np.array(joined[0].ids, np.int32)
+        lengths = np.zeros(len(parts), np.int64)
+        lengths[simple] = np.diff(np.flatnonzero(self.ends_word[letter_ids]), prepend=-1)
+        lengths[~simple] = list(map(len, lists))
+        # The ids of runs of letters come first, then those of all other parts.
+        starts = np.zeros(len(parts), np.int64)
+        order = np.concatenate([np.flatnonzero(simple), np.flatnonzero(~simple)])
+        starts[order] = np.cumsum(lengths[order]) - lengths[order] + len(self.ids)
+        self.starts, self.lengths = np.concatenate([self.starts, starts]), np.concatenate([self.lengths, lengths])
+        self.ids = np.concatenate([self.ids, letter_ids, np.fromiter(chain.from_iterable(lists), np.int32)])
+
+    def _parts(self, words: pa.Array) -> np.ndarray:
+        """The numbers of the two parts of each word; the second is empty but for punctuation behind letters."""
+        import pyarrow.compute as pc
+
         if len(self.parts) > CACHED_PARTS:
-            self.parts = {}
-        split = [word_parts(w) for w in new]
-        unknown = [p for p in set(chain.from_iterable(split)) if p not in self.parts]
-        encoded = self.tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in unknown], add_special_tokens=False)
-        self.parts.update((p, e.ids) for p, e in zip(unknown, encoded, strict=True))
-        ids = [self.parts[stem] + self.parts[end] if end else self.parts[stem] for stem, end in split]
-        ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))) + self.starts[-1]
-        self.starts = np.concatenate([self.starts, ends])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.int32)])
-
-    def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, ``end_id`` after each text, and the offsets at which texts start and end."""
-        words = [text.split() for text in texts]
-        flat = list(chain.from_iterable(words))
-        if len(self.known) > CACHED_WORDS:
             self._forget()
-        before = len(self.known)
-        word = np.fromiter(map(self.known.__getitem__, flat), np.int64, len(flat))
-        self._learn(list(islice(self.known, before, None)))
-        lengths = self.starts[word + 1] - self.starts[word]
+        before = len(self.parts)
+        stems, letters = letters_first(words)
+        cut = letters & pc.not_equal(pc.binary_length(stems), pc.binary_length(words)).to_numpy(zero_copy_only=False)
+        first = pc.if_else(letters, stems, words).to_numpy(zero_copy_only=False).tolist()
+        both = np.full((len(words), 2), self.parts[""], np.int64)
+        both[:, 0] = np.fromiter(map(self.parts.__getitem__, first), np.int64, len(first))
+        whole = words.filter(cut).to_pylist()
+        both[cut, 1] = [self.parts[word[len(stem) :]] for word, stem in zip(whole, compress(first, cut), strict=True)]
+        if len(self.parts) > before:
+            simple = np.zeros(len(self.parts), bool)
+            simple[both[letters, 0]] = True
+            self._learn(list(islice(self.parts, before, None)), simple[before:])
+        return both
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of a string column, ``end_id`` after each text, and the offsets at which texts start and end."""
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        try:
+            texts.validate(full=True)
+        except pa.ArrowInvalid:  # bytes that aren't UTF-8
+            texts = pa.array([text.decode("utf-8", "replace") for text in utf8_texts(texts)], pa.string())
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        distinct = split.flatten().dictionary_encode()
+        parts = self._parts(distinct.dictionary)[distinct.indices.to_numpy()].ravel()
+        lengths = self.lengths[parts]
+        ids = self.ids[ranges(self.starts[parts], lengths)]
         ends = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.ids[ranges(self.starts[word], lengths)]
-        offsets = ends[np.concatenate([[0], np.cumsum([len(w) for w in words])]).astype(np.int64)]
+        offsets = ends[2 * (split.offsets.to_numpy().astype(np.int64) - split.offsets[0].as_py())]
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
@@ -113,7 +156,7 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, path: str, end_
 
         tokenizer, file, position = _tokenizer(tokenizer_file), TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids, offsets = tokenizer.encode(utf8_texts(batch.column(1)), end_id)
+            ids, offsets = tokenizer.encode(batch.column(1), end_id)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.full(batch.num_rows, file, np.int64)),
@@ -136,17 +179,19 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, path: str, end_
         .option("orc.row.index.stride", "1000")
         .orc(path)
     )
+    totals = documents.sparkSession.read.schema(FILE_SCHEMA).orc(path).groupBy("file").agg(F.sum("n_tokens").alias("total"))
+    before = F.sum("total").over(Window.orderBy("file")) - F.col("total")
+    totals.select("file", before.alias("before")).write.parquet(path + FILE_STARTS)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Documents of a token file set: doc_id, start (tokens before it), n_tokens and ids.
 
-    Filters on ``doc_id`` reach the stripe statistics and Bloom filters.
+    Filters on ``doc_id`` reach the stripe statistics and Bloom filters; the tokens before each file were added up when
+    the files were written, so that no other rows are read.
     """
     rows = spark.read.schema(FILE_SCHEMA).orc(path)
-    totals = rows.groupBy("file").agg(F.sum("n_tokens").alias("total"))
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select("file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before"))
+    starts = spark.read.schema("file long, before long").parquet(path + FILE_STARTS)
     return rows.join(F.broadcast(starts), "file").select(
         "doc_id", (F.col("before") + F.col("file_start")).alias("start"), "n_tokens", "ids"
     )
