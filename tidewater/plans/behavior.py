@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import shop
+from tidewater.operators.recommendations import recommendations
 from tidewater.operators.topk import top_k_per_group
 from tidewater.session import new_folder
 from tidewater.sources import behavior as behavior_source
@@ -63,6 +64,11 @@ def related_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return shop.related_items(behavior_load_job(spark, data_dir))
 
 
+def user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each user, ten items that are new to them, with an estimate of how likely they are to want each."""
+    return recommendations(behavior_load_job(spark, data_dir))
+
+
 # DuckDB statements of what the behaviour jobs return.
 
 DECODED_BEHAVIOR_SQL = r"""
