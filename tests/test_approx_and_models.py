@@ -171,21 +171,8 @@ def test_driver_taxi_groups_on_a_long_chain(spark):
     assert all(got[1000 + i] == (1000, 300, 300) for i in range(300))
 
 
-def test_pagerank_on_dataframes_matches_the_dense_form(spark, sf001):
-    od = grid.origin_destination_counts(spark, sf001).transform(lambda d: d.checkpoint(eager=True))
-    dense = {r.node: r.rank for r in graph.pagerank_of_cells(od, "start_cell", "end_cell", "rides", cells=250 * 401).collect()}
-    joined = {
-        r.node: r.rank
-        for r in graph.pagerank(od, "start_cell", "end_cell", "rides").collect()
-    }
-    assert set(joined) == set(dense)
-    assert max(abs(joined[v] - dense[v]) / dense[v] for v in dense) < 1e-6
-
-
 def test_unfinished_graph_results_are_errors(spark):
     edges = spark.createDataFrame([(0, 1, 1), (1, 0, 1), (1, 2, 1)], "a int, b int, w int")
-    with pytest.raises(RuntimeError, match="did not converge"):
-        graph.pagerank(edges, "a", "b", "w", max_iter=1, unroll=1)
     with pytest.raises(RuntimeError, match="did not converge"):
         graph.pagerank_of_cells(edges, "a", "b", "w", cells=3, max_iter=1)
     with pytest.raises(ValueError, match="node 2"):

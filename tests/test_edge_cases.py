@@ -6,9 +6,11 @@ import random
 import re
 from datetime import datetime, timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.grid_walk import walk
 from tidewater import schemas
 from tidewater.functions import geo
 from tidewater.functions.formats import iso_instant, shortest_decimal
@@ -93,6 +95,12 @@ def test_behavior_decoding_is_lenient(spark):
     assert rejected == [0, 1, 4, 5, 6]
 
 
+def test_behavior_ids_differ_between_partitions(spark):
+    body = '{"user_id": 1, "item_id": 2, "behavior": "view"}'
+    feed = spark.createDataFrame([(offset, partition, body, T0) for offset in (0, 7) for partition in (0, 1, 300)], schemas.MESSAGES)
+    assert behavior_rows(feed).select("id").distinct().count() == 6
+
+
 def test_click_time_reads_twelve_as_zero_and_round_trips(spark):
     # Click messages made up for the test.
     bodies = ['{"timestamp":"02-03-2026 12:05:00:123","page":"/a"}', '{"page":null, "timestamp":"02-03-2026 01:05:00:000"}']
@@ -251,13 +259,8 @@ def test_grid_cell_and_centre(spark):
     ],
 )
 def test_path_walk(a, b, corrected, cells):
-    assert geo.walk_cells(a[0], a[1], b[0], b[1], corrected) == cells
-
-
-def test_path_cells_on_spark(spark):
-    df = spark.createDataFrame([(0, 0, 2, 2), (2, 0, 0, 0)], "x0 int, y0 int, x1 int, y1 int")
-    got = [r[0] for r in df.select(geo.path_cells("x0", "y0", "x1", "y1")).collect()]
-    assert got == [[0, 251, 502], [0, 1, 2]]
+    assert walk(*a, *b, corrected) == cells
+    assert geo.walk_paths(*np.array([a, b]).reshape(4, 1), corrected)[2].tolist() == cells
 
 
 def test_distance_and_heading(spark):
@@ -293,8 +296,9 @@ def test_vectorised_walk_matches_the_step_rule():
     pts = [tuple(rng.randint(0, 40) for _ in range(4)) for _ in range(400)]
     pts += [(5, 5, 5, 5), (0, 9, 9, 0), (9, 0, 0, 9), (0, 0, 30, 1), (0, 1, 30, 0)]
     for corrected in (False, True):
-        batch = geo.walk_cells_batch(*zip(*pts), corrected=corrected)
-        assert batch == [geo.walk_cells(*p, corrected=corrected) for p in pts]
+        got = zip(*geo.walk_paths(*np.array(pts).T, corrected), strict=True)
+        assert list(got) == [(i, step, cell) for i, p in enumerate(pts) for step, cell in enumerate(walk(*p, corrected))]
+    assert [len(a) for a in geo.walk_paths(*np.empty((4, 0), int))] == [0, 0, 0]
 
 
 def test_corrected_distance_and_compass(spark):

@@ -8,6 +8,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from tests.grid_walk import walk
 from tidewater.functions import geo
 from tidewater.operators import delays, demand, joins
 from tidewater.operators import rides as ride_ops
@@ -46,7 +47,7 @@ def test_cell_speeds_match_a_walk_of_every_trip(spark, sf001):
     rows = trips.select("ride_id", "start_time", "end_time", *[c.cast("int").alias(n) for c, n in zip(cells, "abcd", strict=True)]).collect()
     assert len({r.ride_id for r in rows}) == len(rows)
     for r in rows:
-        for cell in geo.walk_cells(r.a, r.b, r.c, r.d):
+        for cell in walk(r.a, r.b, r.c, r.d):
             entry = sums[cell, r.start_time.hour]
             entry[0] += 1
             entry[1] += km[r.ride_id]

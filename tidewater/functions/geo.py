@@ -148,135 +148,54 @@ def heading(
     return F.when(ok, truncated + F.lit(179))
 
 
-def walk_cells(x0: int, y0: int, x1: int, y1: int, corrected: bool = False) -> list[int]:
-    """Cells on the straight path between two grid points, by the feed's stepping rule.
-
-    The walk starts at the endpoint with the smaller x (the first point on a
-    tie) and records its cell.  While x < x_end or y != y_end it takes one
-    step and records the new cell.  With h = (x - x_start + 0.5) * slope +
-    y_start and slope = dy / (dx + 1e-8): for slope > 0 and t = h - 0.5, a t
-    within 0.05 of y moves diagonally, else t < y moves right and otherwise
-    down; for slope <= 0 and t = h + 0.5, a t within 0.05 of y first moves
-    (x+1, y-1), and then, always, t > y moves right and otherwise up.  That
-    second move can skip a column; ``corrected`` makes the cases exclusive.
-    Each step moves toward the end, so a walk ends within dx + |dy| steps.
+def walk_paths(x0: np.ndarray, y0: np.ndarray, x1: np.ndarray, y1: np.ndarray, corrected: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cells on the straight paths between pairs of grid points, by the feed's stepping rule.
+
+    Returns flat arrays: the number of each cell's path, its step from 0, and the cell.  All paths advance together,
+    one step at a time, so only cells that are visited take memory.
+
+    A walk starts at the endpoint with the smaller x (the first point on a tie) and records its cell.  While
+    x < x_end or y != y_end it takes one step and records the new cell.  With h = (x - x_start + 0.5) * slope +
+    y_start and slope = dy / (dx + 1e-8): for slope > 0 and t = h - 0.5, a t within 0.05 of y moves diagonally, else
+    t < y moves right and otherwise down; for slope <= 0 and t = h + 0.5, a t within 0.05 of y first moves
+    (x+1, y-1), and then, always, t > y moves right and otherwise up.  That second move can skip a column;
+    ``corrected`` makes the cases exclusive.  Each step moves toward the end, so a walk ends within dx + |dy| steps.
     """
-    if x0 <= x1:
-        sx, sy, ex, ey = x0, y0, x1, y1
-    else:
-        sx, sy, ex, ey = x1, y1, x0, y0
-    slope = (ey - sy) / ((ex - sx) + 1e-8)
-    x, y = sx, sy
-    cells = [x + GRID_X * y]
-    limit = (ex - sx) + abs(ey - sy)
-    while (x < ex or y != ey) and len(cells) <= limit:
-        h = (x - sx + 0.5) * slope + sy
-        if slope > 0:
-            t = h - 0.5
-            if abs(t - y) < 0.05:
-                x, y = x + 1, y + 1
-            elif t < y:
-                x += 1
-            else:
-                y += 1
-        else:
-            t = h + 0.5
-            if abs(t - y) < 0.05:
-                x, y = x + 1, y - 1
-                if not corrected:
-                    if t > y:
-                        x += 1
-                    else:
-                        y -= 1
-            elif t > y:
-                x += 1
-            else:
-                y -= 1
-        cells.append(x + GRID_X * y)
-    return cells
-
-
-def walk_cells_batch(x0, y0, x1, y1, corrected: bool = False) -> list[list[int]]:
-    """:func:`walk_cells` for many walks at once: all walks advance in lock-step on numpy arrays."""
-    x0, y0, x1, y1 = (np.asarray(a, dtype=np.int64) for a in (x0, y0, x1, y1))
     swap = x0 > x1
-    sx, sy = np.where(swap, x1, x0), np.where(swap, y1, y0)
-    ex, ey = np.where(swap, x0, x1), np.where(swap, y0, y1)
-    slope = (ey - sy) / ((ex - sx) + 1e-8)
-    limit = (ex - sx) + np.abs(ey - sy)
-    n = len(x0)
-    if n == 0:
-        return []
-    width = int(limit.max()) + 1
-    cells = np.empty((n, width), dtype=np.int64)
-    lengths = np.ones(n, dtype=np.int64)
-    x, y = sx.copy(), sy.copy()
-    cells[:, 0] = x + GRID_X * y
-    active = (x < ex) | (y != ey)
-    for k in range(1, width):
-        idx = np.nonzero(active)[0]
-        if idx.size == 0:
+    first_x, last_x = np.where(swap, x1, x0).astype(np.int64), np.where(swap, x0, x1)
+    first_y, last_y = np.where(swap, y1, y0).astype(np.int64), np.where(swap, y0, y1)
+    slope = (last_y - first_y) / ((last_x - first_x) + 1e-8)
+    most = (last_x - first_x) + np.abs(last_y - first_y)
+    x, y, walking = first_x.copy(), first_y.copy(), np.arange(len(first_x))
+    paths, cells = [walking], [x + GRID_X * y]
+    while True:
+        open_end = (x[walking] < last_x[walking]) | (y[walking] != last_y[walking])
+        walking = walking[open_end & (most[walking] >= len(paths))]
+        if not len(walking):
             break
-        xa, ya, sl = x[idx], y[idx], slope[idx]
-        h = (xa - sx[idx] + 0.5) * sl + sy[idx]
-        t_up, t_dn = h - 0.5, h + 0.5
-        near_up = np.abs(t_up - ya) < 0.05
-        below = t_up < ya
-        nx_up = xa + (near_up | below)
-        ny_up = ya + (near_up | ~below)
-        near_dn = np.abs(t_dn - ya) < 0.05
-        if corrected:
-            right = ~near_dn & (t_dn > ya)
-            nx_dn = xa + (near_dn | right)
-            ny_dn = ya - (near_dn | ~right)
-        else:
-            cx, cy = xa + near_dn, ya - near_dn
-            right = t_dn > cy
-            nx_dn = cx + right
-            ny_dn = cy - ~right
-        going_up = sl > 0
-        x[idx] = np.where(going_up, nx_up, nx_dn)
-        y[idx] = np.where(going_up, ny_up, ny_dn)
-        cells[idx, k] = x[idx] + GRID_X * y[idx]
-        lengths[idx] += 1
-        active[idx] = ((x[idx] < ex[idx]) | (y[idx] != ey[idx])) & (lengths[idx] <= limit[idx])
-    return [cells[i, : lengths[i]].tolist() for i in range(n)]
-
-
-def path_cells(x0: str, y0: str, x1: str, y1: str, corrected: bool = False) -> Column:
-    """Array of cells on the path between two grid points (int columns); see :func:`walk_cells`.
-
-    The walk is sequential within a ride, so it runs as an Arrow-batched
-    pandas UDF: Spark distributes the rides, and each batch advances all of
-    its walks together with numpy.
-    """
-    # Ship this module's code with the UDF, so executors need no installed copy.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-    @F.pandas_udf("array<int>")
-    def _walk(a: pd.Series, b: pd.Series, c: pd.Series, d: pd.Series) -> pd.Series:
-        return pd.Series(walk_cells_batch(a.to_numpy(), b.to_numpy(), c.to_numpy(), d.to_numpy(), corrected))
-
-    return _walk(F.col(x0), F.col(y0), F.col(x1), F.col(y1))
+        px, py, rising = x[walking], y[walking], slope[walking] > 0
+        t = (px - first_x[walking] + 0.5) * slope[walking] + first_y[walking] + np.where(rising, -0.5, 0.5)
+        diagonal = np.abs(t - py) < 0.05
+        px, py = px + diagonal, py + np.where(rising, diagonal, -1 * diagonal)
+        straight = ~diagonal if corrected else ~(diagonal & rising)
+        right = np.where(rising, t < py, t > py)
+        x[walking] = px + (straight & right)
+        y[walking] = py + np.where(rising, 1, -1) * (straight & ~right)
+        paths.append(walking)
+        cells.append(x[walking] + GRID_X * y[walking])
+    path, step = np.concatenate(paths), np.repeat(np.arange(len(paths)), [len(p) for p in paths])
+    order = np.argsort(path, kind="stable")
+    return path[order], step[order], np.concatenate(cells)[order]
 
 
 def path_rows(corrected: bool = False):
-    """A ``mapInPandas`` function: rows (ride_id, x0, y0, x1, y1) to rows (ride_id, step, cell).
-
-    Same walk as :func:`path_cells`, but emitting flat rows straight from each
-    Arrow batch, so no array column is built and exploded.
-    """
+    """A ``mapInPandas`` function: rows (ride_id, x0, y0, x1, y1) to rows (ride_id, step, cell) of :func:`walk_paths`."""
+    # Ship this module's code with the function, so executors need no installed copy.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
     def walk(batches):
         for b in batches:
-            paths = walk_cells_batch(b["x0"].to_numpy(), b["y0"].to_numpy(), b["x1"].to_numpy(), b["y1"].to_numpy(), corrected)
-            lengths = np.fromiter((len(p) for p in paths), dtype=np.int64, count=len(paths))
-            if len(paths):
-                steps = np.concatenate([np.arange(n, dtype=np.int32) for n in lengths])
-                cells = np.concatenate([np.asarray(p, dtype=np.int32) for p in paths])
-            else:
-                steps = cells = np.array([], dtype=np.int32)
-            yield pd.DataFrame({"ride_id": np.repeat(b["ride_id"].to_numpy(), lengths), "step": steps, "cell": cells})
+            path, step, cell = walk_paths(*(b[c].to_numpy() for c in ("x0", "y0", "x1", "y1")), corrected)
+            yield pd.DataFrame({"ride_id": b["ride_id"].to_numpy()[path], "step": step.astype(np.int32), "cell": cell.astype(np.int32)})
 
     return walk

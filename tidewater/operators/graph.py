@@ -1,9 +1,9 @@
 """Iterative graph jobs on DataFrames: PageRank and connected components.
 
-Each iteration is a join and an aggregation.  Intermediate results are
-reliably checkpointed every few iterations (in the session's checkpoint
-folder), so the lineage stays short and a lost executor recomputes from the
-last checkpoint instead of from the first iteration.
+PageRank keeps one value per grid cell and broadcasts them to edges that stay
+in place.  Components spread labels by joins and checkpoint them every round
+(in the session's checkpoint folder), so the lineage stays short and a lost
+executor recomputes from the last checkpoint.
 """
 
 from __future__ import annotations
@@ -38,67 +38,27 @@ def _jacobi_edges(edges: DataFrame, src: str, dst: str, weight: str, damping: fl
     return trans, scale
 
 
-def pagerank(
+def pagerank_of_cells(
     edges: DataFrame,
     src: str,
     dst: str,
     weight: str,
+    cells: int,
     damping: float = 0.85,
     tol: float = 1e-10,
-    max_iter: int = 400,
-    unroll: int = 10,
+    max_iter: int = 1000,
+    extrapolate_every: int = 5,
 ) -> DataFrame:
-    """Weighted PageRank: one row per node (``node``, ``rank``), ranks summing to 1.
+    """Weighted PageRank of nodes numbered from 0 to ``cells`` - 1, a number that does not grow with the data.
 
+    Returns one row per node with edges (``node``, ``rank``), ranks summing to 1:
     rank(v) = (1 - d) / n + d * (sum over edges u->v of rank(u) * w(u,v) / W(u)
     + sum over nodes without outgoing edges of rank / n).
 
     The teleport and the mass of nodes without outgoing edges add the same
     scalar to every node, so the solution is proportional to the solution z of
-    (I - d * P^T) z = 1, which needs no global sum per iteration: each
-    iteration is one join and one aggregation and reads the previous vector
-    once.  The system is solved by Jacobi iteration (self-loops solved
-    exactly), which converges at least as fast as the power method.
-    ``unroll`` iterations run in one plan before a reliable checkpoint cuts
-    the lineage and the change since the last checkpoint is measured; the
-    vector is normalised once at the end.  Raises an error if ``max_iter``
-    iterations do not reach ``tol``.
-    """
-    trans, scale = _jacobi_edges(edges, src, dst, weight, damping)
-    trans = materialize(trans)
-    ones = scale.select(F.col("node").alias("dst"), F.col("s").alias("c")).transform(materialize)
-    z = ones.select(F.col("dst").alias("node"), F.col("c").alias("z"))
-    for _ in range(0, max_iter, unroll):
-        last = z
-        for _ in range(unroll):
-            contrib = trans.join(z, trans.src == z.node).select("dst", (F.col("dp") * F.col("z")).alias("c"))
-            z = contrib.unionByName(ones).groupBy("dst").agg(F.sum("c").alias("z")).withColumnRenamed("dst", "node")
-        z = z.transform(materialize)
-        change = (
-            z.alias("a").join(last.alias("b"), "node")
-            .agg(F.max(F.abs(F.col("a.z") - F.col("b.z")) / F.col("a.z")).alias("d"))
-            .first()["d"]
-        )
-        if change is None or change < tol:
-            break
-    else:
-        raise RuntimeError(f"PageRank did not converge in {max_iter} iterations")
-    total = z.agg(F.sum("z").alias("t")).first()["t"]
-    return z.select("node", (F.col("z") / F.lit(total)).alias("rank"))
-
-
-def pagerank_of_cells(
-    edges: DataFrame,
-    src: str,
-    dst: str,
-    weight: str,
-    cells: int,
-    damping: float = 0.85,
-    tol: float = 1e-10,
-    max_iter: int = 1000,
-    extrapolate_every: int = 5,
-) -> DataFrame:
-    """:func:`pagerank` for nodes numbered from 0 to ``cells`` - 1, a number that does not grow with the data.
+    (I - d * P^T) z = 1, found by Jacobi steps with self-loops solved exactly
+    and normalised once at the end.
 
     The vector is kept as a dense array, broadcast each iteration like model state in
     iterative learners, while the edges stay partitioned by destination and

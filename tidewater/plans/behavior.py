@@ -72,7 +72,7 @@ def user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 # DuckDB statements of what the behaviour jobs return.
 
 DECODED_BEHAVIOR_SQL = r"""
-SELECT msg_offset, body,
+SELECT msg_offset, msg_partition, body,
   CASE WHEN json_type(u) IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(CAST(u AS VARCHAR) AS BIGINT)
        WHEN json_type(u) = 'VARCHAR' AND regexp_full_match(trim(json_extract_string(u, '$'), ' '), '-?[0-9]+')
          THEN TRY_CAST(trim(json_extract_string(u, '$'), ' ') AS BIGINT) END AS user_id,
@@ -83,14 +83,14 @@ SELECT msg_offset, body,
        WHEN json_type(b) = 'VARCHAR' THEN json_extract_string(b, '$')
        ELSE CAST(b AS VARCHAR) END AS behavior
 FROM (
-  SELECT msg_offset, body, json_extract(body, '$.user_id') AS u, json_extract(body, '$.item_id') AS i,
+  SELECT msg_offset, msg_partition, body, json_extract(body, '$.user_id') AS u, json_extract(body, '$.item_id') AS i,
     json_extract(body, '$.behavior') AS b
   FROM behavior_feed WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
 )
 """
 
 STORED_BEHAVIOR_SQL = f"""
-SELECT msg_offset AS id, user_id, item_id, behavior FROM ({DECODED_BEHAVIOR_SQL})
+SELECT (CAST(msg_partition AS BIGINT) << 48) + msg_offset AS id, user_id, item_id, behavior FROM ({DECODED_BEHAVIOR_SQL})
 WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND (behavior IS NULL OR length(behavior) <= 256)
 """
 

@@ -46,13 +46,18 @@ def decode_behavior(feed: DataFrame) -> DataFrame:
     return decoded.withColumn("storable", storable)
 
 
+def stored_columns(decoded: DataFrame) -> DataFrame:
+    """The table's columns of decoded messages.
+
+    Offsets repeat between the partitions of a topic, so the id has the partition above the offset's 48 bits.
+    """
+    row_id = F.shiftleft(F.col("msg_partition").cast("long"), 48) + F.col("msg_offset")
+    return decoded.select(row_id.alias("id"), "user_id", "item_id", "behavior")
+
+
 def behavior_rows(feed: DataFrame) -> DataFrame:
-    """Rows the behaviour table stores: id (the message offset), user_id, item_id, behavior."""
-    return (
-        decode_behavior(feed)
-        .where("storable")
-        .select(F.col("msg_offset").alias("id"), "user_id", "item_id", "behavior")
-    )
+    """Rows the behaviour table stores: id, user_id, item_id, behavior."""
+    return stored_columns(decode_behavior(feed).where("storable"))
 
 
 def behavior_rejects(feed: DataFrame) -> DataFrame:

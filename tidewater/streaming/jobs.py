@@ -219,13 +219,13 @@ def fleet_status_stream(rides: DataFrame, table_path: str, checkpoint: str, trig
 def behavior_load_stream(
     feed: DataFrame, table_path: str, rejects_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Append decodable behaviour rows (id = message offset) and set aside the rows the table cannot hold."""
+    """Append decodable behaviour rows and set aside the rows the table cannot hold."""
     decoded = behavior_source.decode_behavior(feed)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         append_batch(
-            batch.where("storable").select(F.col("msg_offset").alias("id"), "user_id", "item_id", "behavior"),
+            behavior_source.stored_columns(batch.where("storable")),
             table_path,
             batch_id,
         )
