@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tests.llm.conftest import SCHEMA, prose, rows
@@ -54,6 +55,13 @@ def test_links_find_every_close_pair(spark):
     assert {tuple(r) for r in got.collect()} == close
 
 
+def test_proposed_pairs_are_never_broadcast(spark):
+    """Every fingerprint is proposed under 28 keys, so even a small table of fingerprints gives many rows."""
+    pairs = simhash.links(spark.range(1000).select(F.xxhash64("id").alias("print")))
+    pairs.collect()
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_long_chain_is_one_component(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(1000, 1001)], "a long, b long")
     assert {(r.node, r.component) for r in connected_components(chain).collect()} == {(i, 0) for i in range(301)} | {(1000, 1000), (1001, 1000)}

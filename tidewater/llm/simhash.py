@@ -82,7 +82,8 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS, pivots: int = PIVOTS) ->
     near_pivots = F.forall(F.zip_with("a.far", "b.far", lambda x, y: F.abs(x - y)), lambda d: d <= max_bits)
     bits = F.bit_count(F.col("a.print").bitwiseXOR(F.col("b.print")))
     same_key = (F.col("a.k") == F.col("b.k")) & (F.col("a.m") == F.col("b.m"))
-    pairs = a.join(b, same_key & (F.col("a.print") < F.col("b.print")) & near_pivots & (bits <= max_bits))
+    # The planner judges the proposals by the small files of the table they are made from, and would broadcast them all.
+    pairs = a.join(b.hint("merge"), same_key & (F.col("a.print") < F.col("b.print")) & near_pivots & (bits <= max_bits))
     return pairs.select(F.col("a.print").alias("a"), F.col("b.print").alias("b")).distinct()
 
 
