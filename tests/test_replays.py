@@ -17,6 +17,7 @@ from tidewater.plans import payments, replays
 from tidewater.sinks.tables import KeyedTable, SummedTable
 from tidewater.sources.replay import replay
 from tidewater.streaming import jobs
+from tidewater.streaming.state import RIDE_GROUPS
 from tidewater.tables import read_table
 
 T0 = datetime(2026, 3, 2, 8)
@@ -133,6 +134,21 @@ def test_pending_rides_are_those_without_a_fare_left(spark, sf001):
     assert {tuple(r) for r in replays.pending_rides_report(spark, sf001).collect()} == expected and len(expected) > 100
 
 
+def test_rides_share_saved_groups_and_keep_large_ids(spark, work):
+    """Far more rides than groups: the saved state holds a row per group, and ids beyond the whole numbers of a float."""
+    schema = joins.merged_sides(spark.createDataFrame([], schemas.RIDE_EVENTS), spark.createDataFrame([], schemas.FARES)).schema
+    n, big = 4 * RIDE_GROUPS, 2**60 + 1
+    starts = [(big + i, T0, 0, T0 if i % 3 else None, None if i % 5 == 0 else big + i, None, None) for i in range(n)]
+    fares = [(big + i, T0, 1, None, 0, 1.0, None) for i in range(0, n, 2)]
+    spark.createDataFrame(starts + fares, schema).write.parquet(f"{work}/in")
+    jobs.pairing_stream(spark.readStream.schema(schema).parquet(f"{work}/in"), f"{work}/pairs", f"{work}/ckpt", ONCE).awaitTermination()
+    assert spark.read.format("statestore").load(f"{work}/ckpt").count() <= RIDE_GROUPS
+    waiting = {(r.ride_id, r.driver_id, r.start_time) for r in replays.pending_rides(spark, f"{work}/ckpt").collect()}
+    assert waiting == {(s[0], s[4], s[3]) for s in starts[1::2]}
+    pairs = {(r.ride_id, r.driver_id, r.start_time, r.tip, r.total_fare) for r in spark.read.parquet(f"{work}/pairs").collect()}
+    assert pairs == {(s[0], s[4], s[3], 1.0, None) for s in starts[::2]}
+
+
 def test_a_pending_ride_pairs_after_the_report(spark, work):
     schema = joins.merged_sides(spark.createDataFrame([], schemas.RIDE_EVENTS), spark.createDataFrame([], schemas.FARES)).schema
     start = (1, T0, 0, T0, 7, None, None)

@@ -16,6 +16,7 @@ from tidewater.session import new_folder
 from tidewater.sinks.tables import KeyedTable, SummedTable
 from tidewater.sources.replay import replay
 from tidewater.streaming import jobs
+from tidewater.streaming.state import pending_rows
 from tidewater.tables import read_table
 
 TO_THE_END = {"availableNow": True}
@@ -72,10 +73,8 @@ def pending_rides(spark: SparkSession, checkpoint: str) -> DataFrame:
 
     Reading changes nothing, so the stream can go on and pair these rides later.
     """
-    pending = spark.read.format("statestore").load(checkpoint)
-    return pending.select("key.ride_id", "value.groupState.*").where("side = 0").select(
-        "ride_id", "driver_id", "start_time", F.col("arrival_time").alias("waiting_since")
-    )
+    pending = pending_rows(spark.read.format("statestore").load(checkpoint))
+    return pending.where("side = 0").select("ride_id", "driver_id", "start_time", F.col("arrival_time").alias("waiting_since"))
 
 
 def pending_rides_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -489,8 +489,7 @@ def pairing_stream(sides: DataFrame, out_path: str, checkpoint: str, trigger: di
 
     A single stream keeps both sides in their common order of arrival wherever it is cut into batches.
     """
-    schema = "ride_id long, ride_arrival timestamp, fare_arrival timestamp, start_time timestamp, driver_id long, tip float, total_fare float"
-    pairs = state.pair_one_at_a_time(sides, schema)
+    pairs = state.pair_one_at_a_time(sides)
     return _start(pairs.writeStream.format("parquet").option("path", out_path), checkpoint, "consume_once", trigger)
 
 

@@ -14,7 +14,8 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.errors import PySparkValueError
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 # Executors get this module's code with each function; nothing needs installing there.
@@ -154,45 +155,65 @@ def overdue_rides(df: DataFrame, timeout_ms: int, remember_ms: int, output_schem
     )
 
 
-def pair_one_at_a_time(df: DataFrame, output_schema: str) -> DataFrame:
+# Calling Python for one ride costs far more than pairing it, so each call takes all rides of a group.
+RIDE_GROUPS = 1024
+# Stands for null in columns of longs, which pandas would turn into floats; it sorts first.
+NO_LONG = -(1 << 63)
+
+
+def _or_null(column: str) -> Column:
+    return F.nullif(F.col(column), F.lit(NO_LONG))
+
+
+def pair_one_at_a_time(df: DataFrame) -> DataFrame:
     """Rides and fares paired one at a time per ride_id, each side holding one pending row.
 
-    Input rows are tagged with ``side`` (0 START, 1 fare) and carry
+    Input rows are tagged with ``side`` (0 START, 1 fare) and carry ride_id,
     arrival_time, start_time, driver_id, tip and total_fare.  Pending rows
-    stay in state across batches and restarts.
+    stay in state across batches and restarts (see :func:`pending_rows`).
     """
-    cols = ["side", "arrival_time", "start_time", "driver_id", "tip", "total_fare"]
-
-    def place(row: tuple) -> tuple:
-        side, arrival, start, driver = row[:4]
-        return arrival, side, start is not None, start or 0, driver is not None, driver or 0
+    longs = {"ride_id": "ride_id", "arrival_us": F.unix_micros("arrival_time"), "start_us": F.unix_micros("start_time"), "driver_id": "driver_id"}
+    known = {name: F.coalesce(column, F.lit(NO_LONG)).alias(name) for name, column in longs.items()}
+    cols = ["ride_id", "arrival_us", "side", "start_us", "driver_id", "tip", "total_fare"]
+    rows = df.select(F.pmod(F.xxhash64("ride_id"), F.lit(RIDE_GROUPS)).alias("ride_group"), *[known.get(c, c) for c in cols])
 
     def step(key_value, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pending = state.get if state.exists else None
-        rows = [tuple(None if pd.isna(v) else v for v in row) for frame in batches for row in zip(*(frame[c] for c in cols), strict=True)]
+        pending = {row[0]: row for row in zip(*state.get, strict=True)} if state.exists else {}
+        arrived = [row for frame in batches for row in zip(*(frame[c].tolist() for c in cols), strict=True)]
         out = []
-        for row in sorted(rows, key=place):
-            if pending is not None and pending[0] != row[0]:
-                ride, fare = (pending, row) if row[0] == 1 else (row, pending)
-                out.append((key_value[0], ride[1], fare[1], ride[2], ride[3], fare[4], fare[5]))
-                pending = None
+        for row in sorted(arrived, key=lambda row: row[1:5]):
+            held = pending.pop(row[0], None)
+            if held is None or held[2] == row[2]:
+                pending[row[0]] = row
             else:
-                pending = row
-        if pending is None:
-            if state.exists:
-                state.remove()
-        else:
-            # Pandas turns a column of ids with gaps into floats.
-            state.update(tuple(int(v) if c == "driver_id" and v is not None else v for c, v in zip(cols, pending, strict=True)))
+                ride, fare = (held, row) if row[2] == 1 else (row, held)
+                out.append((row[0], ride[1], fare[1], ride[3], ride[4], fare[5], fare[6]))
+        if pending:
+            state.update(tuple(map(list, zip(*pending.values(), strict=True))))
+        elif state.exists:
+            state.remove()
         if out:
-            yield pd.DataFrame(
-                out,
-                columns=["ride_id", "ride_arrival", "fare_arrival", "start_time", "driver_id", "tip", "total_fare"],
-            )
+            yield pd.DataFrame(out, columns=["ride_id", "ride_us", "fare_us", "start_us", "driver_id", "tip", "total_fare"])
 
-    state_schema = "side int, arrival_time timestamp, start_time timestamp, driver_id long, tip float, total_fare float"
-    return df.groupBy("ride_id").applyInPandasWithState(
-        step, output_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    output_schema = "ride_id long, ride_us long, fare_us long, start_us long, driver_id long, tip float, total_fare float"
+    state_schema = (
+        "ride_id array<long>, arrival_us array<long>, side array<int>, start_us array<long>, driver_id array<long>, "
+        "tip array<float>, total_fare array<float>"
+    )
+    pairs = rows.groupBy("ride_group").applyInPandasWithState(step, output_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+    return pairs.select(
+        _or_null("ride_id").alias("ride_id"), F.timestamp_micros(_or_null("ride_us")).alias("ride_arrival"),
+        F.timestamp_micros(_or_null("fare_us")).alias("fare_arrival"), F.timestamp_micros(_or_null("start_us")).alias("start_time"),
+        _or_null("driver_id").alias("driver_id"), "tip", "total_fare",
+    )
+
+
+def pending_rows(saved: DataFrame) -> DataFrame:
+    """ride_id, side, arrival_time, start_time and driver_id of the rows that ``pair_one_at_a_time`` has in its saved state."""
+    held = saved.select("value.groupState.*")
+    return held.select(F.explode(F.arrays_zip("ride_id", "side", "arrival_us", "start_us", "driver_id")).alias("row")).select("row.*").select(
+        _or_null("ride_id").alias("ride_id"), "side", F.timestamp_micros(_or_null("arrival_us")).alias("arrival_time"),
+        F.timestamp_micros(_or_null("start_us")).alias("start_time"), _or_null("driver_id").alias("driver_id"),
     )
 
 
