@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.grid_walk import walk
+from tidewater import schemas
 from tidewater.functions import geo
-from tidewater.operators import delays, demand, joins
+from tidewater.operators import delays, demand, joins, spikes
 from tidewater.operators import rides as ride_ops
 from tidewater.operators.grid import hourly_pickups, ride_distances
 from tidewater.plans import operations
 from tidewater.tables import read_table
 
+T0 = datetime(2026, 3, 2)
+
 
 def test_driver_shifts_match_a_walk_over_each_drivers_trips(spark, sf001):
     trips = joins.trip_facts(read_table(spark, sf001, "ride_events"), read_table(spark, sf001, "fares")).where("duration_s >= 0")
@@ -67,6 +70,27 @@ def test_delays_are_the_smallest_that_do(spark):
         assert got["b", one_in] == (1, 0, 0)
 
 
+def test_spikes_of_a_busy_account_match_a_loop(spark):
+    """One made-up account with many payments, some at the same instant and some exactly a day apart."""
+    day = 86_400
+    seconds = [i * 97 % (3 * day) // 50 * 50 for i in range(3000)]
+    rows = [(i, i % 40 == 0, T0 + timedelta(seconds=s), 500.0 if i % 37 == 0 else 1.0 + i % 5) for i, s in enumerate(seconds)]
+    txns = spark.createDataFrame([(i, 2 if other else 1, a, t, t) for i, other, t, a in rows], schemas.TABLES["card_txns"])
+    want = {}
+    for i, other, t, amount in rows:
+        past = [round(a * 100) for _, o, u, a in rows if o == other and t - timedelta(days=1) <= u < t]
+        if len(past) >= 10 and round(amount * 100) * len(past) > 10 * sum(past):
+            want[i] = pytest.approx(sum(past) / len(past) / 100)
+    assert {r.txn_id: r.usual for r in spikes.spend_spikes(txns).collect()} == want and want
+
+
+def test_spikes_take_no_window_that_slides_over_payments(spark):
+    """A sliding frame adds up a busy account's whole day again for every payment."""
+    txns = spark.createDataFrame([], schemas.TABLES["card_txns"])
+    plan = spikes.spend_spikes(txns)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RowFrame" in plan and "RangeFrame" not in plan
+
+
 def test_every_feed_has_delays(spark, sf001):
     rows = operations.watermark_delays(spark, sf001).collect()
     assert len(rows) == 12 and all(r.late_rows * r.one_in <= r.total_rows for r in rows)

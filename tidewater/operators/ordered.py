@@ -51,30 +51,35 @@ def _earlier(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _scan(rows: DataFrame, carried: DataFrame, keys: Sequence[str], order: Sequence[str], out: str, prefix) -> DataFrame:
-    """Put the ``carried`` rows in front of their buckets, add ``prefix(window)`` as ``out`` and drop them again."""
+def _scan(rows: DataFrame, carried: DataFrame, keys: Sequence[str], order: Sequence[str], prefixes) -> DataFrame:
+    """Put the ``carried`` rows in front of their buckets, add the columns ``prefixes(window)`` and drop them again."""
     both = rows.withColumn(_OWN, F.lit(True)).unionByName(carried.withColumn(_OWN, F.lit(False)), allowMissingColumns=True)
     window = Window.partitionBy(_B, *keys).orderBy(_OWN, *order)
-    return both.withColumn(out, prefix(window)).where(_OWN).drop(_B, _OWN)
+    return both.withColumns(prefixes(window)).where(_OWN).drop(_B, _OWN)
 
 
-def running_sum(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, value: str | Column, out: str
+def running_sums(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, sums: dict[str, str | Column]
 ) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over rows with the same keys up to and including this one.
+    """Add each name in ``sums``: the sum of its value over rows with the same keys up to and including this one.
 
     ``order`` columns are sorted ascending with nulls first; rows that tie on
     every order column are taken in an arbitrary order.  ``bucket`` must never
     fall along that order.  Null values add 0.
     """
-    val = F.coalesce(F.col(value) if isinstance(value, str) else value, F.lit(0))
-    rows = df.withColumn(_B, bucket).withColumn("_val", val)
-    sums = rows.groupBy(_B, *keys).agg(F.sum("_val").alias("_sum"))
-    carried = sums.select(_B, *keys, F.sum("_sum").over(_earlier(keys)).alias("_val")).where("_val IS NOT NULL")
-    return _scan(
-        rows, carried, keys, order, out,
-        lambda w: F.sum("_val").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-    ).drop("_val")
+    values = {f"_val_{out}": F.coalesce(F.col(value) if isinstance(value, str) else value, F.lit(0)) for out, value in sums.items()}
+    rows = df.withColumn(_B, bucket).withColumns(values)
+    held = rows.groupBy(_B, *keys).agg(*[F.sum(v).alias(v) for v in values])
+    carried = held.select(_B, *keys, *[F.sum(v).over(_earlier(keys)).alias(v) for v in values]).where(F.col(next(iter(values))).isNotNull())
+    to_here = lambda w: w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return _scan(rows, carried, keys, order, lambda w: {out: F.sum(f"_val_{out}").over(to_here(w)) for out in sums}).drop(*values)
+
+
+def running_sum(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, value: str | Column, out: str
+) -> DataFrame:
+    """Add ``out``, one running sum as in :func:`running_sums`."""
+    return running_sums(df, keys, order, bucket, {out: value})
 
 
 def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, out: str) -> DataFrame:
@@ -108,7 +113,7 @@ def prior_max(
     largest = rows.groupBy(_B, *keys).agg(F.max("_val").alias("_max"))
     carried = largest.select(_B, *keys, F.max("_max").over(_earlier(keys)).alias("_val")).where("_val IS NOT NULL")
     return _scan(
-        rows, carried, keys, order, out, lambda w: F.max("_val").over(w.rowsBetween(Window.unboundedPreceding, -1))
+        rows, carried, keys, order, lambda w: {out: F.max("_val").over(w.rowsBetween(Window.unboundedPreceding, -1))}
     ).drop("_val")
 
 
@@ -126,5 +131,5 @@ def previous_row(
     last = rows.groupBy(_B, *keys).agg(F.max(position).alias("_last"))
     before = F.lag("_last._row").over(Window.partitionBy(*keys).orderBy(_B))
     carried = last.select(_B, *keys, before.alias("_row")).where("_row IS NOT NULL")
-    found = _scan(rows, carried, keys, order, "_prev", lambda w: F.lag("_row").over(w))
+    found = _scan(rows, carried, keys, order, lambda w: {"_prev": F.lag("_row").over(w)})
     return found.withColumns({prefix + c: F.col("_prev")[c] for c in cols}).drop("_row", "_prev")
