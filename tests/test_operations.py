@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.grid_walk import walk
 from tidewater import schemas
 from tidewater.functions import geo
-from tidewater.operators import delays, demand, joins, spikes
+from tidewater.operators import delays, demand, joins, ordered, spikes
 from tidewater.operators import rides as ride_ops
 from tidewater.operators.grid import hourly_pickups, ride_distances
 from tidewater.plans import operations
@@ -70,6 +70,20 @@ def test_delays_are_the_smallest_that_do(spark):
         assert got["b", one_in] == (1, 0, 0)
 
 
+def test_no_task_gets_all_lateness_counts_of_a_feed(spark):
+    """A join by feed alone would sort every count of a feed in one task."""
+    df = spark.range(1000).select(F.lit("a").alias("feed"), F.col("id").alias("behind_ms"))
+    plan = delays.watermark_delays(df)._jdf.queryExecution().optimizedPlan().toString()
+    joined = [line for line in plan.splitlines() if "Join" in line and "one_in" not in line]
+    assert joined and all("strategy=broadcast" in line for line in joined)
+
+
+def test_late_row_scans_have_ranges_of_bounded_size(spark):
+    rows = spark.range(3 * ordered.ROWS_PER_RANGE).select((F.col("id") * 7 % 1001).alias("at"), "id")
+    sizes = [r["count"] for r in ordered.in_ranges(rows, ["at", "id"]).groupBy("_range").count().collect()]
+    assert len(sizes) >= 3 and max(sizes) < 1.5 * ordered.ROWS_PER_RANGE
+
+
 def test_spikes_of_a_busy_account_match_a_loop(spark):
     """One made-up account with many payments, some at the same instant and some exactly a day apart."""
     day = 86_400

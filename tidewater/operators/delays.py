@@ -30,8 +30,9 @@ def watermark_delays(behind: DataFrame, shares: Sequence[int] = SHARES) -> DataF
     # The least late of the rows that are too many: the delay must be longer than that.
     too_many = F.col("late_rows") * F.col("one_in") > F.col("total_rows")
     first = F.max(F.when(too_many, F.struct(-F.col("ahead_ms"), F.col("late_rows") - F.col("rows"))))
-    found = wanted.join(late, "feed", "left").groupBy("feed", "one_in", "total_rows").agg(first.alias("first"), F.max("late_rows").alias("all_late"))
-    return found.select(
+    # The few wanted rows go to the counts, so that no task gets all counts of a feed.
+    found = late.join(F.broadcast(wanted), "feed").groupBy("feed", "one_in").agg(first.alias("first"), F.max("late_rows").alias("all_late"))
+    return wanted.join(found, ["feed", "one_in"], "left").select(
         "feed", "one_in", "total_rows",
         F.coalesce(F.col("first.col1") + 1, F.lit(0)).cast("long").alias("delay_ms"),
         F.coalesce("first.col2", "all_late", F.lit(0)).cast("long").alias("late_rows"),

@@ -20,7 +20,7 @@ def with_watermark_at_row(
     df: DataFrame, offset: str, time_col: str, delay: str, out: str = "watermark"
 ) -> DataFrame:
     """Add ``out``: the largest ``time_col`` among rows of a lower ``offset`` minus ``delay`` (null for none)."""
-    scanned = ordered.prior_max(df, [offset], ordered.number_bucket(offset), time_col, "_seen")
+    scanned = ordered.prior_max(df, [offset], ordered.number_bucket(offset, 100_000), time_col, "_seen")
     return scanned.withColumn(out, F.col("_seen") - F.expr(f"INTERVAL {delay}")).drop("_seen")
 
 

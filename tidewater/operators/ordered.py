@@ -32,6 +32,8 @@ from pyspark.sql import functions as F
 
 from tidewater.session import materialize
 
+ROWS_PER_RANGE = 100_000
+
 _B = "_scan_bucket"
 _OWN = "_scan_own"  # false for the row that stands for all earlier buckets, which sorts first
 
@@ -95,9 +97,11 @@ def in_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """The rows with ``_range``, a bucket number for scans without keys, where times can't bound a bucket.
 
     Ranges of the whole order hold about as many rows each, even if all rows have the same time.  They follow from a
-    sample, so the rows are fixed before a scan reads them twice.
+    sample, so the rows are fixed before a scan reads them twice.  The number of ranges follows from the number of rows:
+    many small ranges spread evenly over the tasks of a scan.
     """
-    return materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id().cast("long")))
+    ranges = 1 + df.count() // ROWS_PER_RANGE
+    return materialize(df.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id().cast("long")))
 
 
 def prior_max(
