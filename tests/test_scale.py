@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tidewater.operators import ordered
+from tidewater.operators import ordered, reports
 from tidewater.plans import behavior, clicks, fares, grid, pairing, payments, rides, text
 
 # Jobs whose batch plans are checked; models and PageRank run Spark ML or a bounded dense vector.
@@ -155,3 +155,12 @@ def test_ordered_scan_shuffles_the_rows_once(spark, sf0001, name):
     lines = plan.splitlines()
     exchanges = [lines[i + 1] for i, line in enumerate(lines) if "Exchange " in line]
     assert sum("HashAggregate" not in below for below in exchanges) == 1, exchanges
+
+
+def test_sliding_word_counts_use_more_tasks_for_more_text(spark):
+    """A task holds all windows and words that it adds up, so its share of the text is bounded."""
+    lines = spark.range(8000).selectExpr("timestamp_seconds(id) AS arrival_time", "repeat(concat('w', id, ' '), 50) AS line")
+    characters = lines.agg(F.sum(F.length("line"))).first()[0]
+    counts = reports.sliding_word_counts(lines)
+    assert counts.rdd.getNumPartitions() > characters // reports.CHARACTERS_PER_TASK >= 3
+    assert counts.count() == 5 * 8000 and counts.where("count != 50").isEmpty()

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tidewater.functions.formats import PAYMENT_TIME_PATTERN
 from tidewater.functions.text import split_tokens, words
 
+# Of text whose sliding word counts one task adds up.
+CHARACTERS_PER_TASK = 500_000
+
 
 def spend_report(payments: DataFrame, time_col: str = "payment_time") -> DataFrame:
     """Sum of amounts per account per clock hour [h, h + 1 h), labelled by the hour's start."""
@@ -87,11 +90,15 @@ def word_counts(lines: DataFrame, size: str = "5 seconds", slide: str | None = N
 def sliding_word_counts(lines: DataFrame, size: str = "5 seconds", slide: str = "1 second") -> DataFrame:
     """Token counts per sliding arrival-time window; ``size`` must be a multiple of ``slide``.
 
-    Tokens are counted per slide first, so only those counts are copied into every window they belong to.
+    Tokens are counted per slide first, so only those counts are copied into every window they belong to.  The copies
+    are spread over as many tasks as the text needs, since each task holds all of its windows and words in memory.
     """
     steps = window_counts(tokens(lines), "arrival_time", "word", slide)
+    characters = lines.agg(F.sum(F.length("line"))).first()[0] or 0
+    copies = steps.select(F.window("window_start", size, slide).alias("w"), "word", "count")
     return (
-        steps.groupBy(F.window("window_start", size, slide).alias("w"), "word")
+        copies.repartition(2 + characters // CHARACTERS_PER_TASK, "w", "word")
+        .groupBy("w", "word")
         .agg(F.sum("count").alias("count"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
     )
