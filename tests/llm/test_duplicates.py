@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tests.llm.conftest import SCHEMA, prose, rows
-from tidewater.llm import digest_index, line_dedup, simhash
+from tidewater.llm import components, digest_index, line_dedup, simhash
 from tidewater.llm.components import connected_components
 from tidewater.llm.shared import stage
 
@@ -62,6 +62,24 @@ def test_proposed_pairs_are_never_broadcast(spark):
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
 
 
+def test_grouping_sends_no_table_through_the_driver(spark, monkeypatch):
+    """Groups and labels grow with the documents, however small their files are."""
+    plans = []
+
+    def recorded(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stage(df, label)
+
+    monkeypatch.setattr(simhash, "stage", recorded)
+    monkeypatch.setattr(components, "stage", recorded)
+    monkeypatch.setattr(components, "BROADCAST_NODES", 0)
+    base = prose(1, 300)
+    near = rows(*[base.replace(" ", f" w{i} ", 1) for i in range(30)], base)
+    recorded(simhash.near_duplicates(spark.createDataFrame(near, SCHEMA)), "result")
+    assert sum("SortMergeJoin" in plan for plan in plans) >= 5
+    assert not [plan for plan in plans if "Broadcast" in plan]
+
+
 def test_long_chain_is_one_component(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(1000, 1001)], "a long, b long")
     assert {(r.node, r.component) for r in connected_components(chain).collect()} == {(i, 0) for i in range(301)} | {(1000, 1000), (1001, 1000)}

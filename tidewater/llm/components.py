@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.shared import stage
 
+# Labels of more nodes than this are never broadcast, as every pass would send them through the driver.
+BROADCAST_NODES = 100_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """node and component, the smallest node it reaches, for every node of ``edges`` (a, b).
@@ -17,12 +20,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     both = stage(edges.select("a", "b").union(edges.select("b", "a")).where("a != b"), "edges")
     labels = stage(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("component")), "labels")
+    many = labels.count() > BROADCAST_NODES
     while True:
-        around = both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("component").alias("near"))
-        spread = labels.join(around, F.col("a") == F.col("node")).select(
+        known = labels.hint("merge") if many else labels
+        around = both.join(known, F.col("b") == F.col("node")).groupBy("a").agg(F.min("component").alias("near"))
+        spread = known.join(around, F.col("a") == F.col("node")).select(
             "node", "component", F.least("component", "near").alias("spread")
         )
-        above = labels.select(F.col("node").alias("up"), F.col("component").alias("higher"))
+        above = known.select(F.col("node").alias("up"), F.col("component").alias("higher"))
         moved = spread.join(above, F.col("spread") == F.col("up"), "left").select(
             "node", F.least("spread", "higher").alias("component"), (F.least("spread", "higher") < F.col("component")).alias("changed")
         )

@@ -103,13 +103,15 @@ def _grouped(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits:
     prints = stage(fingerprints(documents, shingle_words), "fingerprints")
     groups = stage(connected_components(links(prints, max_bits, pivots)), "fingerprint-groups")
     # A group's name is its smallest fingerprint; a fingerprint without links is its own group.
+    # These tables grow with the documents, so they are merged: a broadcast would pass them through the driver.
     classes = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-    named = classes.join(groups.withColumnRenamed("node", "print"), "print", "left").select(
+    named = classes.join(groups.withColumnRenamed("node", "print").hint("merge"), "print", "left").select(
         "print", "first_id", F.coalesce("component", "print").alias("component")
     )
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = stage(named.join(smallest, "component").select(F.col("print").alias("p"), "component_id"), "fingerprint-classes")
-    return prints.join(named, F.col("print") == F.col("p")).select(
+    smallest = stage(named.groupBy("component").agg(F.min("first_id").alias("component_id")), "first-documents")
+    named = named.join(smallest.hint("merge"), "component").select(F.col("print").alias("p"), "component_id")
+    named = stage(named, "fingerprint-classes")
+    return prints.join(named.hint("merge"), F.col("print") == F.col("p")).select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id", "text_hash"
     )
 
