@@ -6,6 +6,7 @@ import tempfile
 from collections import defaultdict
 from datetime import datetime, timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from tidewater.plans import payments, replays
 from tidewater.sinks.tables import KeyedTable, SummedTable
 from tidewater.sources.replay import replay
 from tidewater.streaming import jobs
-from tidewater.streaming.state import RIDE_GROUPS
+from tidewater.streaming.state import RIDE_GROUPS, one_at_a_time
 from tidewater.tables import read_table
 
 T0 = datetime(2026, 3, 2, 8)
@@ -134,6 +135,44 @@ def test_pending_rides_are_those_without_a_fare_left(spark, sf001):
     assert {tuple(r) for r in replays.pending_rides_report(spark, sf001).collect()} == expected and len(expected) > 100
 
 
+def test_rows_pair_or_wait_as_one_at_a_time():
+    rng = np.random.default_rng(5)
+    for n in (1, 2, 7, 400):
+        ride, side = np.sort(rng.integers(0, 1 + n // 6, n)), rng.integers(0, 2, n)
+        pending, paired = {}, set()
+        for i in range(n):
+            held = pending.pop(ride[i], None)
+            if held is None or side[held] == side[i]:
+                pending[ride[i]] = i
+            else:
+                paired.add((held, i))
+        waits, pairs = one_at_a_time(ride, side)
+        assert {(i - 1, i) for i in np.flatnonzero(pairs)} == paired
+        assert set(np.flatnonzero(waits)) == set(pending.values())
+
+
+def test_odd_rows_pair_alike_however_the_stream_is_cut(spark, work):
+    """Rides without an id, repeated and replaced rows, missing values, and rows that arrive after later ones."""
+    schema = joins.merged_sides(spark.createDataFrame([], schemas.RIDE_EVENTS), spark.createDataFrame([], schemas.FARES)).schema
+    at = lambda minute: T0 + timedelta(minutes=minute)
+    start = lambda ride, minute, driver: (ride, at(minute), 0, at(minute), driver, None, None)
+    fare = lambda ride, minute, tip: (ride, at(minute), 1, None, 0, tip, 9.0)
+    batches = [
+        [start(None, 1, 1), start(1, 1, 11), start(1, 2, 12), start(1, 2, 12), start(2, 3, 21), fare(3, 3, None), start(5, 3, 51), fare(5, 3, 5.0)],
+        [fare(None, 4, 0.5), fare(1, 5, 1.0), fare(1, 6, 1.5), start(2, 2, 22), start(3, 7, None), start(4, 7, None)],
+        [start(1, 8, 13), fare(2, 8, None), start(3, 8, 31)],
+    ]
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{work}/in")
+        jobs.pairing_stream(spark.readStream.schema(schema).parquet(f"{work}/in"), f"{work}/pairs", f"{work}/ckpt", ONCE).awaitTermination()
+    pairs = {(r.ride_id, r.ride_arrival, r.fare_arrival, r.driver_id, r.tip) for r in spark.read.parquet(f"{work}/pairs").collect()}
+    assert pairs == {
+        (None, at(1), at(4), 1, 0.5), (1, at(2), at(5), 12, 1.0), (1, at(8), at(6), 13, 1.5), (2, at(2), at(8), 22, None),
+        (3, at(7), at(3), None, None), (5, at(3), at(3), 51, 5.0),
+    }
+    assert {tuple(r) for r in replays.pending_rides(spark, f"{work}/ckpt").collect()} == {(3, 31, at(8), at(8)), (4, None, at(7), at(7))}
+
+
 def test_rides_share_saved_groups_and_keep_large_ids(spark, work):
     """Far more rides than groups: the saved state holds a row per group, and ids beyond the whole numbers of a float."""
     schema = joins.merged_sides(spark.createDataFrame([], schemas.RIDE_EVENTS), spark.createDataFrame([], schemas.FARES)).schema

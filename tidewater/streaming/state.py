@@ -11,6 +11,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.errors import PySparkValueError
@@ -155,8 +156,9 @@ def overdue_rides(df: DataFrame, timeout_ms: int, remember_ms: int, output_schem
     )
 
 
-# Calling Python for one ride costs far more than pairing it, so each call takes all rides of a group.
-RIDE_GROUPS = 1024
+# Calling Python for one ride costs far more than pairing it, so each call takes all rides of a group.  The saved state is
+# kept by group, so a stream can't go on with a checkpoint that has another number of groups.
+RIDE_GROUPS = 512
 # Stands for null in columns of longs, which pandas would turn into floats; it sorts first.
 NO_LONG = -(1 << 63)
 
@@ -165,6 +167,19 @@ def _or_null(column: str) -> Column:
     return F.nullif(F.col(column), F.lit(NO_LONG))
 
 
+def one_at_a_time(ride: np.ndarray, side: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For rows sorted by ride and then by arrival: which are left waiting at the end, and which pair with the row before them.
+
+    The first row of a ride waits, and so does one that follows a row of its own side, replacing it if it still waits.  From there on
+    the sides alternate, so every second row meets a waiting one.
+    """
+    at = np.arange(len(ride))
+    same_ride = ride[1:] == ride[:-1]
+    waits_anyway = np.append(True, ~same_ride | (side[1:] == side[:-1]))
+    pairs = (at - np.maximum.accumulate(np.where(waits_anyway, at, 0))) % 2 == 1
+    return ~pairs & np.append(~same_ride, True), pairs
+
+
 def pair_one_at_a_time(df: DataFrame) -> DataFrame:
     """Rides and fares paired one at a time per ride_id, each side holding one pending row.
 
@@ -175,25 +190,31 @@ def pair_one_at_a_time(df: DataFrame) -> DataFrame:
     longs = {"ride_id": "ride_id", "arrival_us": F.unix_micros("arrival_time"), "start_us": F.unix_micros("start_time"), "driver_id": "driver_id"}
     known = {name: F.coalesce(column, F.lit(NO_LONG)).alias(name) for name, column in longs.items()}
     cols = ["ride_id", "arrival_us", "side", "start_us", "driver_id", "tip", "total_fare"]
-    rows = df.select(F.pmod(F.xxhash64("ride_id"), F.lit(RIDE_GROUPS)).alias("ride_group"), *[known.get(c, c) for c in cols])
+    rows = df.select(F.pmod(F.xxhash64("ride_id"), F.lit(RIDE_GROUPS)).cast("int").alias("ride_group"), *[known.get(c, c) for c in cols])
 
     def step(key_value, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pending = {row[0]: row for row in zip(*state.get, strict=True)} if state.exists else {}
-        arrived = [row for frame in batches for row in zip(*(frame[c].tolist() for c in cols), strict=True)]
-        out = []
-        for row in sorted(arrived, key=lambda row: row[1:5]):
-            held = pending.pop(row[0], None)
-            if held is None or held[2] == row[2]:
-                pending[row[0]] = row
-            else:
-                ride, fare = (held, row) if row[2] == 1 else (row, held)
-                out.append((row[0], ride[1], fare[1], ride[3], ride[4], fare[5], fare[6]))
-        if pending:
-            state.update(tuple(map(list, zip(*pending.values(), strict=True))))
+        parts = [[frame[c].to_numpy() for c in cols] for frame in batches]
+        waiting = 0
+        if state.exists:
+            held = [np.array(values, like.dtype) for values, like in zip(state.get, parts[0], strict=True)]
+            waiting = len(held[0])
+            parts.insert(0, held)
+        ride, arrival, side, start, driver, tip, total = (np.concatenate(x) for x in zip(*parts, strict=True))
+        arrived = np.arange(len(ride)) >= waiting
+        order = np.lexsort((driver, start, side, arrival, arrived, ride))
+        waits, pairs = one_at_a_time(ride[order], side[order])
+        if waits.any():
+            state.update(tuple(column[order[waits]].tolist() for column in (ride, arrival, side, start, driver, tip, total)))
         elif state.exists:
             state.remove()
-        if out:
-            yield pd.DataFrame(out, columns=["ride_id", "ride_us", "fare_us", "start_us", "driver_id", "tip", "total_fare"])
+        if pairs.any():
+            later, earlier = order[pairs], order[np.flatnonzero(pairs) - 1]
+            fare_last = side[later] == 1
+            starts, fares = np.where(fare_last, earlier, later), np.where(fare_last, later, earlier)
+            yield pd.DataFrame({
+                "ride_id": ride[starts], "ride_us": arrival[starts], "fare_us": arrival[fares],
+                "start_us": start[starts], "driver_id": driver[starts], "tip": tip[fares], "total_fare": total[fares],
+            })
 
     output_schema = "ride_id long, ride_us long, fare_us long, start_us long, driver_id long, tip float, total_fare float"
     state_schema = (
