@@ -13,7 +13,7 @@ from tidewater import schemas
 from tidewater.functions import geo
 from tidewater.operators import delays, demand, joins, ordered, spikes
 from tidewater.operators import rides as ride_ops
-from tidewater.operators.grid import hourly_pickups, ride_distances
+from tidewater.operators.grid import cell_speeds, hourly_pickups, ride_distances
 from tidewater.plans import operations
 from tidewater.tables import read_table
 
@@ -59,6 +59,32 @@ def test_cell_speeds_match_a_walk_of_every_trip(spark, sf001):
     assert got == {k: (n, pytest.approx(km / hours)) for k, (n, km, hours) in sums.items()}
 
 
+def test_cell_speeds_of_odd_rides(spark):
+    """Exact copies count once, rows that share only their ride_id count each; rows without a time or place don't count."""
+    at = lambda minute: T0 + timedelta(minutes=minute)
+    place = dict(start_lon=-73.9493, start_lat=40.7506, end_lon=-73.9493, end_lat=40.7506)
+
+    def end(ride, start, stop, **other):
+        p = place | other
+        return (ride, False, start, stop, p["start_lon"], p["start_lat"], p["end_lon"], p["end_lat"], 1, 5, 1, T0)
+
+    rows = [
+        end(1, at(0), at(30)), end(1, at(0), at(30)), end(1, at(0), at(45), end_lat=40.7507), end(2, at(70), at(80)),
+        end(3, None, at(30)), end(4, at(30), at(30)), end(5, at(0), at(30), start_lon=None), end(6, at(0), at(30), end_lat=float("nan")),
+    ]
+    got = {(r.cell, r.hour_of_day): (r.trips, r.kmh) for r in cell_speeds(spark.createDataFrame(rows, schemas.RIDE_EVENTS)).collect()}
+    cell = 71 + 250 * 199
+    assert got == {(cell, 0): (2, pytest.approx(110.25 * 0.0001 / 1.25, rel=0.05)), (cell, 1): (1, 0.0)}
+    assert cell_speeds(spark.createDataFrame([], schemas.RIDE_EVENTS)).count() == 0
+
+
+def test_walked_cells_are_summed_where_they_are_walked(spark, sf0001):
+    """A path has far more cells than a trip has rows, so the cells are neither joined nor shuffled one by one."""
+    plan = operations.traffic_speed_map(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    above = plan[: plan.index("MapInPandas")]
+    assert "Join" not in plan and above.count("Exchange") == 1 and "partial_sum" in above[above.index("Exchange") :]
+
+
 def test_delays_are_the_smallest_that_do(spark):
     behind = [None, -5, 0, 0, 3, 3, 3, 70_000, 999, *[-1] * 191]
     df = spark.createDataFrame([("a", b) for b in behind] + [("b", None)], "feed string, behind_ms long")

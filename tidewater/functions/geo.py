Sum speeds where paths are walked, without joining every cell (traffic_speed_map)

Symptom: traffic_speed_map shuffled about twelve times the size of the table it reads, and its largest task took hundreds of megabytes.
Evidence: Over 0.05 GB it shuffled 653 MB. 257 MB were the 36 million cells of all paths, which were joined with their routes to get the sums back, and 323 MB were partial sums, as routes from all over the city met in every task.
Fix: The walk repeats a route's hour and sums along its path, so the join is gone. Routes of the same hour that start near each other are walked by one task, in ranges that grow in number with the shuffle partitions, so most of their cells are added up before the shuffle. Exact copies still count once.
Effect: at 1 GB of input CPU 1033 -> 530 s, shuffle 5.53 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 24 -> 31 s, peak JVM execution memory of a task 742 -> 168 MB; at 6 GB of input CPU 4696 -> 1980 s, shuffle 29.85 -> 4.81 GB, spill 12.64 -> 0.00 GB, read 3.18 -> 3.18 GB, longest task 84 -> 93 s, peak JVM execution memory of a task 1116 -> 302 MB; with hot keys, at 1 GB of input CPU 874 -> 467 s, shuffle 5.54 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 17 -> 26 s, peak JVM execution memory of a task 742 -> 168 MB.

@@ -8,6 +8,7 @@ FLOAT columns; comparisons and grid arithmetic widen them exactly to DOUBLE.
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -188,14 +189,18 @@ def walk_paths(x0: np.ndarray, y0: np.ndarray, x1: np.ndarray, y1: np.ndarray, c
     return path[order], step[order], np.concatenate(cells)[order]
 
 
-def path_rows(corrected: bool = False):
-    """A ``mapInPandas`` function: rows (ride_id, x0, y0, x1, y1) to rows (ride_id, step, cell) of :func:`walk_paths`."""
+def path_rows(corrected: bool = False, kept: Sequence[str] = ("ride_id",)):
+    """A ``mapInPandas`` function: rows with x0, y0, x1 and y1 to rows (*kept, step, cell) of :func:`walk_paths`.
+
+    The columns ``kept`` are repeated along the path of their row.
+    """
     # Ship this module's code with the function, so executors need no installed copy.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
     def walk(batches):
         for b in batches:
             path, step, cell = walk_paths(*(b[c].to_numpy() for c in ("x0", "y0", "x1", "y1")), corrected)
-            yield pd.DataFrame({"ride_id": b["ride_id"].to_numpy()[path], "step": step.astype(np.int32), "cell": cell.astype(np.int32)})
+            rows = {c: b[c].to_numpy()[path] for c in kept} | {"step": step.astype(np.int32), "cell": cell.astype(np.int32)}
+            yield pd.DataFrame(rows, copy=False)
 
     return walk

@@ -125,19 +125,17 @@ def cell_speeds(rides: DataFrame) -> DataFrame:
     """
     trips = ride_ops.cleanse(rides).where("not is_start and start_time is not null and end_time > start_time").distinct()
     ends = {"x0": geo.grid_x("start_lon"), "y0": geo.grid_y("start_lat"), "x1": geo.grid_x("end_lon"), "y1": geo.grid_y("end_lat")}
-    routes = trips.groupBy(F.hour("start_time").alias("hour_of_day"), *[c.cast("int").alias(n) for n, c in ends.items()]).agg(
+    routes = materialize(trips.groupBy(F.hour("start_time").alias("hour_of_day"), *[c.cast("int").alias(n) for n, c in ends.items()]).agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum(geo.planar_km("start_lon", "start_lat", "end_lon", "end_lat")).alias("km"),
         (F.sum(ride_ops.seconds_between("end_time", "start_time")) / 3600).alias("hours"),
+    ))
+    # A task gets routes of the same hour that start near each other.  They share many cells, so few sums are left to shuffle.
+    near = routes.repartitionByRange("hour_of_day", *ends)
+    cells = near.mapInPandas(
+        geo.path_rows(kept=("hour_of_day", "trips", "km", "hours")), "hour_of_day int, trips long, km double, hours double, step int, cell int"
     )
-    # The ends and the hour as one number name a route.
-    number = F.col("hour_of_day").cast("long")
-    for name in ends:
-        number = number * 512 + F.col(name)
-    routes = materialize(routes.withColumn("route", number))
-    cells = routes.select(F.col("route").alias("ride_id"), *ends).mapInPandas(geo.path_rows(False), "ride_id long, step int, cell int")
-    crossed = cells.join(routes, F.col("ride_id") == F.col("route")).groupBy("cell", "hour_of_day")
-    return crossed.agg(F.sum("trips").alias("trips"), (F.sum("km") / F.sum("hours")).alias("kmh"))
+    return cells.groupBy("cell", "hour_of_day").agg(F.sum("trips").alias("trips"), (F.sum("km") / F.sum("hours")).alias("kmh"))
 
 
 def ride_distances(rides: DataFrame, point_lon: float, point_lat: float, corrected: bool = False) -> DataFrame:
