@@ -223,6 +223,30 @@ def test_consume_once_pairs_latest_pending(spark):
     assert got == [(102, 1.0), (103, 2.0)]
 
 
+@pytest.mark.parametrize("rows_per_ride", [joins.ROWS_PER_RIDE, 2])
+def test_consume_once_pairs_of_odd_rows(spark, monkeypatch, rows_per_ride):
+    """Rides without an id, exact copies, rows that arrive at the same time, missing values, and no rows at all."""
+    monkeypatch.setattr(joins, "ROWS_PER_RIDE", rows_per_ride)
+
+    def m(x):
+        return T0 + timedelta(minutes=x)
+
+    starts = [
+        (None, m(0), 1, m(1)), (None, m(0), 2, m(90)), (1, m(0), 11, m(1)), (1, m(0), 11, m(1)), (1, m(5), 12, m(60)),
+        (2, m(0), 22, m(3)), (2, None, 21, m(3)), (3, None, 31, m(9)), (4, m(0), 41, m(1)),
+    ]
+    rides_df = ride(spark, [(i, True, start, m(0), 0.0, 0.0, 0.0, 0.0, driver, at) for i, start, driver, at in starts])
+    fares_df = fare_rows(spark, [
+        (None, 7, m(0), 0.5, m(2)), (1, 7, m(0), 1.0, m(30)), (1, 7, m(0), 1.0, m(30)), (2, 7, m(0), None, m(3)), (3, 7, m(0), 3.0, m(1)), (5, 7, m(0), 5.0, m(1)),
+    ])
+    got = {(r.ride_id, r.ride_arrival, r.fare_arrival, r.start_time, r.driver_id, r.tip) for r in joins.consume_once_pairs(rides_df, fares_df).collect()}
+    assert got == {
+        (None, m(1), m(2), m(0), 1, 0.5), (1, m(1), m(30), m(0), 11, 1.0), (1, m(60), m(30), m(5), 12, 1.0),
+        (2, m(3), m(3), m(0), 22, None), (3, m(9), m(1), None, 31, 3.0),
+    }
+    assert joins.consume_once_pairs(rides_df.limit(0), fares_df).isEmpty()
+
+
 def keyed(spark, rows):
     return spark.createDataFrame([(s, k, T0 + timedelta(seconds=s)) for s, k in rows], schemas.KEYED_WORDS)
 

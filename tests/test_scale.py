@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tidewater.operators import ordered, reports
+from tidewater.operators import joins, ordered, reports
 from tidewater.plans import behavior, clicks, fares, grid, pairing, payments, rides, text
+from tidewater.tables import read_table
 
 # Jobs whose batch plans are checked; models and PageRank run Spark ML or a bounded dense vector.
 BATCH_JOBS = {
@@ -110,12 +111,13 @@ def test_materialize_without_a_checkpoint_folder_persists(spark, monkeypatch):
     df.unpersist()
 
 
-def test_consume_once_on_a_hot_ride_matches_the_state_machine(spark):
+@pytest.mark.parametrize("rows_per_ride", [joins.ROWS_PER_RIDE, 60])
+def test_consume_once_on_a_hot_ride_matches_the_state_machine(spark, monkeypatch, rows_per_ride):
+    monkeypatch.setattr(joins, "ROWS_PER_RIDE", rows_per_ride)
     import random
     from datetime import datetime, timedelta
 
     from tidewater import schemas
-    from tidewater.operators import joins
 
     rng = random.Random(5)
     t0 = datetime(2024, 1, 1)
@@ -147,6 +149,16 @@ def test_consume_once_on_a_hot_ride_matches_the_state_machine(spark):
     assert sorted(tuple(r) for r in got.collect()) == sorted(want)
 
 
+def test_consume_once_shuffles_the_rows_of_small_rides_once(spark, sf0001, monkeypatch):
+    scanned, runs = [], joins._runs
+    monkeypatch.setattr(joins, "_runs", lambda merged: scanned.append(merged.count()) or runs(merged))
+    assert not pairing.rides_fares_consume_once(spark, sf0001).isEmpty()
+    assert scanned == [0]
+    merged = joins.merged_sides(read_table(spark, sf0001, "ride_events"), read_table(spark, sf0001, "fares"))
+    plan = joins._pairs_in_one_task(merged)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
 @pytest.mark.parametrize("name", ["ride_count_job", "ride_event_order"])
 def test_ordered_scan_shuffles_the_rows_once(spark, sf0001, name):
     """Besides the rows, only per-bucket summaries move; nothing is stored in between."""

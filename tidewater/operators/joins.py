Pair the rows of small rides with one shuffle (rides_fares_consume_once)

Symptom: rides_fares_consume_once shuffled over five times the size of the tables it reads.
Evidence: Over 0.07 GB it wrote 391 MB and read 430 MB of shuffle data. Every ride went through four scans that can spread one ride over many tasks, and each scan moved the rows and a summary of nearly the same size, though rides have two rows as a rule.
Fix: Rows are counted by ride first. Rides of up to 100,000 rows are each sorted in one task and paired there. Only larger rides take the scans; their ids, at most one in 100,000 rows, are broadcast. Pairs stay the same, also for missing ids and exact copies.
Effect: at 1 GB of input CPU 651 -> 237 s, shuffle 4.08 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.44 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 436 -> 235 MB; at 6 GB of input CPU 2697 -> 685 s, shuffle 24.73 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 2.62 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 570 -> 336 MB; with hot keys, at 1 GB of input CPU 667 -> 260 s, shuffle 4.07 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.43 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -2,12 +2,13 @@
 
 Joins are declared as plain equi-joins.  Adaptive execution measures the
 smaller side at run time and broadcasts it only when it fits the threshold;
-otherwise it keeps the shuffle join and splits skewed partitions.
+otherwise it keeps the shuffle join and splits skewed partitions.  Only the
+ids of very busy rides are always broadcast (:func:`consume_once_pairs`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import ordered
@@ -31,6 +32,8 @@ def rides_with_fares(rides: DataFrame, fares: DataFrame) -> DataFrame:
 
 
 PAIR_ORDER = ["arrival_time", "side", "start_time", "driver_id", "tip", "total_fare"]
+# A ride with more STARTs and fares than this is spread over tasks when they are paired one at a time.
+ROWS_PER_RIDE = 100_000
 
 
 def merged_sides(rides: DataFrame, fares: DataFrame) -> DataFrame:
@@ -58,14 +61,41 @@ def _runs(merged: DataFrame) -> DataFrame:
     )
 
 
-def consume_once_pairs(rides: DataFrame, fares: DataFrame) -> DataFrame:
-    """Pair STARTs and fares one at a time per ride_id in arrival order.
+def _pairs(paired: DataFrame, earlier: str, later: str) -> DataFrame:
+    """The pairs of two rows in the struct columns ``earlier`` and ``later``, one of each side."""
+    ride_first = F.col(f"{earlier}.side") == 0
+    ride = F.when(ride_first, F.col(earlier)).otherwise(F.col(later))
+    fare = F.when(ride_first, F.col(later)).otherwise(F.col(earlier))
+    return paired.select(
+        "ride_id",
+        ride["arrival_time"].alias("ride_arrival"),
+        fare["arrival_time"].alias("fare_arrival"),
+        ride["start_time"].alias("start_time"),
+        ride["driver_id"].alias("driver_id"),
+        fare["tip"].alias("tip"),
+        fare["total_fare"].alias("total_fare"),
+    )
 
-    Each side holds one pending row; a new row replaces its side's pending row,
-    and a row meeting a pending row of the other side forms a pair and clears
-    it.  So START r1, r2, fare f1, f2, START r3 give (r2, f1) and (r3, f2).
 
-    In run terms: the merged sequence splits into runs of one side.  Runs k and
+def _pairs_in_one_task(merged: DataFrame) -> DataFrame:
+    """Pairs of rides that are small enough to be sorted whole.
+
+    A ride's first row waits, and so does a row that follows one of its own side.  From there on the sides alternate, so
+    every second row meets a waiting one, which is the row before it.
+    """
+    ride = Window.partitionBy("ride_id").orderBy(*PAIR_ORDER)
+    row = F.struct(*PAIR_ORDER)
+    rows = merged.withColumns({"before": F.lag(row).over(ride), "at": F.row_number().over(ride)})
+    waits = F.when(F.col("before").isNull() | (F.col("before.side") == F.col("side")), F.col("at"))
+    last_wait = F.max(waits).over(ride.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    paired = rows.withColumn("last_wait", last_wait).where((F.col("at") - F.col("last_wait")) % 2 == 1)
+    return _pairs(paired.select("ride_id", "before", row.alias("row")), "before", "row")
+
+
+def _pairs_over_tasks(merged: DataFrame) -> DataFrame:
+    """Pairs of rides with any number of rows.
+
+    The merged sequence splits into runs of one side.  Runs k and
     k+1 pair (last of k with first of k+1) exactly when p(k) holds, where
     p(k) is true for a run of two or more rows and otherwise the negation of
     p(k-1), with p(0) false.  So p(k) only depends on the distance to the last
@@ -74,7 +104,7 @@ def consume_once_pairs(rides: DataFrame, fares: DataFrame) -> DataFrame:
     All steps are bucketed scans (:mod:`tidewater.operators.ordered`), so a
     ride with a huge number of rows is spread over many tasks.
     """
-    runs = materialize(_runs(merged_sides(rides, fares)))
+    runs = materialize(_runs(merged))
     runs = runs.withColumn("_long", F.when(F.col("len") >= 2, F.col("run"))).withColumn("_back", -F.col("run"))
     runs = ordered.prior_max(runs, ["run"], ordered.number_bucket("run"), "_long", "_seen_long", keys=["ride_id"])
     runs = ordered.previous_row(
@@ -83,18 +113,27 @@ def consume_once_pairs(rides: DataFrame, fares: DataFrame) -> DataFrame:
     pairs_here = F.when(F.col("_last_long").isNull(), F.col("run") % 2 == 1).otherwise(
         (F.col("run") - F.col("_last_long")) % 2 == 0
     )
-    paired = runs.where(pairs_here & F.col("next_first_row").isNotNull())
-    ride = F.when(F.col("last_row.side") == 0, F.col("last_row")).otherwise(F.col("next_first_row"))
-    fare = F.when(F.col("last_row.side") == 0, F.col("next_first_row")).otherwise(F.col("last_row"))
-    return paired.select(
-        "ride_id",
-        ride["arrival_time"].alias("ride_arrival"),
-        fare["arrival_time"].alias("fare_arrival"),
-        ride["start_time"].alias("start_time"),
-        ride["driver_id"].alias("driver_id"),
-        fare["tip"].alias("tip"),
-        fare["total_fare"].alias("total_fare"),
-    )
+    return _pairs(runs.where(pairs_here & F.col("next_first_row").isNotNull()), "last_row", "next_first_row")
+
+
+def consume_once_pairs(rides: DataFrame, fares: DataFrame) -> DataFrame:
+    """Pair STARTs and fares one at a time per ride_id in arrival order.
+
+    Each side holds one pending row; a new row replaces its side's pending row,
+    and a row meeting a pending row of the other side forms a pair and clears
+    it.  So START r1, r2, fare f1, f2, START r3 give (r2, f1) and (r3, f2).
+
+    Nearly all rides have few rows and are each sorted in one task, which
+    shuffles the rows once.  Only the rides with more than ``ROWS_PER_RIDE``
+    rows take several scans.  There can only be one such ride in so many rows,
+    so their ids are few and can be broadcast.
+    """
+    merged = merged_sides(rides, fares)
+    counts = merged.groupBy(F.col("ride_id").alias("busy_ride")).count()
+    busy = F.broadcast(materialize(counts.where(F.col("count") > ROWS_PER_RIDE).select("busy_ride")))
+    is_busy = F.col("ride_id").eqNullSafe(F.col("busy_ride"))
+    spread = _pairs_over_tasks(merged.join(busy, is_busy, "left_semi"))
+    return _pairs_in_one_task(merged.join(busy, is_busy, "left_anti")).unionByName(spread)
 
 
 def first_blocks(control: DataFrame) -> DataFrame:
